@@ -1,7 +1,7 @@
 """DuckDB SQL that states, independently of the Spark code, what each query returns. The tests compare the two.
 
 Each file is named for the table that it computes. ``{{ other }}`` reads the table of another file, and
-``{{ macro(argument) }}`` stands for an expression of ``macros.py``.
+``{{ macro(first ;; second) }}`` stands for an expression of ``macros.py``.
 """
 
 import re
@@ -30,12 +30,17 @@ def _tables_read(text: str) -> dict[str, str]:
     return sources
 
 
+def _expand_call(call: re.Match) -> str:
+    arguments = call[2].split(" ;; ")
+    return "(" + re.sub(r"\$(\d)", lambda place: arguments[int(place[1]) - 1], MACROS[call[1]]) + ")"
+
+
 def expand(text: str) -> str:
     """The text as one self-contained statement."""
     parts = ",\n".join(f"{name} AS (\n{source})" for name, source in {**_tables_read(text), "result": text}.items())
     text, replaced = _TABLE.sub(r"\1", f"WITH {parts}\nSELECT * FROM result"), 1
     while replaced:
-        text, replaced = _INNERMOST_MACRO.subn(lambda call: f"({MACROS[call[1]].replace('$1', call[2])})", text)
+        text, replaced = _INNERMOST_MACRO.subn(_expand_call, text)
     return text
 
 
