@@ -1 +1 @@
-"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
+"""Column expressions. All but the Avro decoder are built from Spark's own functions and run in the JVM."""

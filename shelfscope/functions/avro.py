@@ -1,14 +1,19 @@
 """The listing topic's wire format: a schemaless Avro record whose fields are all ``["null", "string"]``.
 
 A field is byte 0 for null, or byte 2, its length and that many bytes of UTF-8. The length is doubled and written in
-groups of seven bits, lowest first. These expressions need no ``spark-avro`` package and, unlike ``from_avro``,
-refuse values with bytes left over or with invalid UTF-8.
+groups of seven bits, lowest first. Nothing here needs the ``spark-avro`` package, and unlike ``from_avro`` the decoder
+refuses values with bytes left over or with invalid UTF-8.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, bind
+from shelfscope.functions.binding import ColumnOrName
 
 _NULL_TAG = 0
 _STRING_TAG = 2
@@ -35,43 +40,67 @@ def encode_record(fields: ColumnOrName) -> Column:
     return F.aggregate(fields, F.lit(b""), append)
 
 
-def _read_length(head: Column, index: int = 1) -> tuple[Column, Column]:
-    """The doubled length and the count of bytes that state it, given the tag and the next bytes as one number."""
-    byte = F.shiftright(head, 8 * (_MAX_LENGTH_BYTES - index)).bitwiseAND(0xFF)
-    doubled, width = F.when(byte < _MORE, byte), F.when(byte < _MORE, index)
-    if index == _MAX_LENGTH_BYTES:
-        return doubled, width
-    higher, longer = _read_length(head, index + 1)
-    return doubled.otherwise(byte - _MORE + higher * _MORE), width.otherwise(longer)
+def _read_lengths(octets: np.ndarray, position: np.ndarray, reading: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length stated at each position where ``reading`` is set, -1 if malformed, and the position after it."""
+    doubled = np.zeros(len(position), np.int64)
+    for group in range(_MAX_LENGTH_BYTES):
+        if reading.any():
+            byte = np.where(reading, octets.take(position, mode="clip"), 0).astype(np.int64)
+            doubled |= byte % _MORE << 7 * group
+            position, reading = position + reading, byte >= _MORE
+    return np.where(reading | (doubled % 2 == 1), -1, doubled // 2), position
+
+
+def _invalid_utf8(pieces: pa.Array, first: int = 0) -> list[int]:
+    """The indexes of the pieces that are not UTF-8. Arrow checks only whole arrays, so a failing one is halved."""
+    try:
+        pieces.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        half = len(pieces) // 2
+        return _invalid_utf8(pieces[:half], first) + _invalid_utf8(pieces[half:], first + half) if half else [first]
+    return []
+
+
+def _decode_batch(values: pa.Array, field_count: int) -> pa.Array:
+    """Step through all records of a batch at once, field by field, and then cut the fields out of its buffer."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    octets = np.append(np.frombuffer(data, np.uint8), np.uint8(_MORE))
+    position, end = offsets[:-1], offsets[1:]
+    valid = np.ones(len(values), bool)
+    present = np.empty((len(values), field_count), bool)
+    bounds = np.empty((len(values), field_count, 2), np.int64)
+    for field in range(field_count):
+        tag = octets.take(position, mode="clip")
+        present[:, field] = tag == _STRING_TAG
+        length, start = _read_lengths(octets, position + 1, present[:, field])
+        valid &= (present[:, field] | (tag == _NULL_TAG)) & (length >= 0) & (start + length <= end)
+        position = np.where(valid, start + length, end)
+        bounds[:, field, 0], bounds[:, field, 1] = np.where(valid, start, end), position
+    valid &= position == end
+
+    # Read as offsets, the bounds cut the buffer into fields at the even indexes and what lies between them at the odd.
+    pieces = pa.Array.from_buffers(pa.large_binary(), max(bounds.size - 1, 0), [None, pa.py_buffer(bounds), data])
+
+    def fields() -> pa.Array:
+        return pieces.take(pa.array(np.arange(0, bounds.size, 2), mask=~(present & valid[:, None]).ravel()))
+
+    valid[[index // field_count for index in _invalid_utf8(fields())]] = False
+    firsts = np.arange(0, present.size + 1, field_count, dtype=np.int32)
+    return pa.ListArray.from_arrays(firsts, fields().cast(pa.string()), mask=pa.array(~valid))
 
 
 def decode_record(value: ColumnOrName, field_count: int) -> Column:
-    """The fields of a record as an array of strings, or null unless the bytes are exactly one such record."""
-    end = F.length(value) + 1
-
-    def progress(position: Column, fields: Column) -> Column:
-        return F.struct(position.cast("int").alias("position"), fields.alias("fields"))
-
-    def read_field(so_far: Column, _: Column) -> Column:
-        position, fields = so_far["position"], so_far["fields"]
-
-        def advance(head: Column) -> Column:
-            tag = F.shiftright(head, 8 * _MAX_LENGTH_BYTES)
-            doubled, width = _read_length(head)
-            start, length = position + 1 + width, F.shiftright(doubled, 1)
-            text = F.substring(value, start, length.cast("int")).cast("string")
-            is_string = (tag == _STRING_TAG) & (doubled % 2 == 0) & (start + length <= end)
-            skipped = progress(position + 1, F.array_append(fields, F.lit(None).cast("string")))
-            taken = progress(start + length, F.array_append(fields, text))
-            return F.when(tag == _NULL_TAG, skipped).when(is_string, taken)
-
-        head_size = 1 + _MAX_LENGTH_BYTES
-        digits = F.rpad(F.hex(F.substring(value, position, head_size)), 2 * head_size, "F")
-        return bind(F.conv(digits, 16, 10).cast("long"), advance)
-
-    def finish(read: Column) -> Column:
-        all_utf8 = F.forall(read["fields"], lambda field: field.isNull() | F.is_valid_utf8(field))
-        return F.when((read["position"] == end) & all_utf8, read["fields"])
-
-    nothing_read = progress(F.lit(1), F.array().cast("array<string>"))
-    return F.aggregate(F.array_repeat(F.lit(0), field_count), nothing_read, read_field, finish)
+    """The fields of a record as an array of strings, or null unless the bytes are exactly one such record.
+
+    Each field's place depends on all before it. Spark can only interpret such a loop, which is over ten times slower
+    than this vectorized function. It is sent by value, so the executors need not have this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    @F.arrow_udf("array<string>")
+    def decode_avro(values: pa.Array) -> pa.Array:
+        return _decode_batch(values, field_count)
+
+    return decode_avro(value)

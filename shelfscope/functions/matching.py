@@ -1,7 +1,10 @@
 """Small dictionaries and ordered rules compiled into expressions, so that applying them needs no join."""
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +12,12 @@ from pyspark.sql import functions as F
 from shelfscope.functions.binding import ColumnOrName, as_column
 from shelfscope.functions.text import WORD_END, WORD_START, any_of, extract_all
 
+ANYWHERE = ("", "")
+WHOLE_WORDS = (WORD_START, WORD_END)
+
+_PHRASE = r"[a-z0-9]+(?:[ &']+[a-z0-9]+)*(?:[a-z]\?)?"
+_PHRASE_LIST = re.compile(rf"\\b(?:({_PHRASE})|\((?:\?:)?({_PHRASE}(?:\|{_PHRASE})*)\))\\b")
+
 
 def constant(value: Mapping | Sequence, data_type: str) -> Column:
     """A map or array literal that reaches the JVM in one call instead of one per element."""
@@ -20,30 +29,54 @@ def mapped(key: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(constant(dict(mapping), "map<string, string>"), as_column(key))
 
 
-def first_matching_rule(text: ColumnOrName, rules: Iterable[tuple[str, str]]) -> Column:
-    """The label of the first ``(regular expression, label)`` that matches anywhere in the text, or null."""
-    text = as_column(text)
-    cases = F.when(text.isNull(), F.lit(None).cast("string"))
-    for pattern, label in rules:
-        cases = cases.when(text.rlike(pattern), label)
-    return cases
+def longest_first(labels: Mapping[str, str]) -> dict[str, str]:
+    """The same phrases from longest to shortest; those of equal length keep their order."""
+    return dict(sorted(labels.items(), key=lambda entry: -len(entry[0])))
+
+
+def _by_initial(phrases: Iterable[str]) -> str:
+    """A pattern for the first of the phrases that fits, which tries only those with the right first letter."""
+    endings = defaultdict(list)
+    for phrase in phrases:
+        endings[phrase[:1]].append(phrase[1:])
+    return "|".join(re.escape(initial) + any_of(endings[initial]) for initial in sorted(endings, reverse=True))
 
 
-def first_listed_phrase(text: ColumnOrName, labels: Mapping[str, str], *, whole_words: bool) -> Column:
-    """The label of the earliest phrase of ``labels`` that occurs anywhere in the text, or null.
+def first_listed_phrase(text: ColumnOrName, labels: Mapping[str, str], between: tuple[str, str]) -> Column:
+    """The label of the earliest phrase of ``labels`` that occurs in the text ``between`` two patterns, or null.
 
     The text is scanned once, however many phrases there are. A look-ahead finds the best phrase at each position,
     so phrases that overlap cannot hide each other.
     """
     if not labels:
         return F.lit(None).cast("string")
-    start, end = (WORD_START, WORD_END) if whole_words else ("", "")
-    found = extract_all(text, f"{start}(?=({any_of(labels)}){end})", 1)
+    before, after = between
+    found = extract_all(text, f"{before}(?=({_by_initial(labels)}){after})", 1)
     phrases = constant(list(labels), "array<string>")
     best = F.array_min(F.transform(found, lambda phrase: F.array_position(phrases, phrase)))
     return F.try_element_at(constant(list(labels.values()), "array<string>"), best.cast("int"))
 
 
-def longest_first(labels: Mapping[str, str]) -> dict[str, str]:
-    """The same phrases from longest to shortest; those of equal length keep their order."""
-    return dict(sorted(labels.items(), key=lambda entry: -len(entry[0])))
+def _listed_phrases(pattern: str) -> list[str]:
+    r"""All that a pattern such as ``\b(cat food|pets?)\b`` matches; nothing for patterns of other shapes."""
+    listed = _PHRASE_LIST.fullmatch(pattern)
+    entries = (listed[1] or listed[2]).split("|") if listed else []
+    return [phrase for entry in entries for phrase in ((entry[:-1], entry[:-2]) if entry.endswith("?") else (entry,))]
+
+
+def first_matching_rule(text: ColumnOrName, rules: Iterable[tuple[str, str]]) -> Column:
+    """The label of the first ``(regular expression, label)`` that matches anywhere in the text, or null.
+
+    Most rules only list words. Neighbouring ones of that shape share one scan of the text.
+    """
+    text = as_column(text)
+    attempts = []
+    for only_words, neighbours in groupby(rules, key=lambda rule: bool(_listed_phrases(rule[0]))):
+        if only_words:
+            labels = {}
+            for pattern, label in neighbours:
+                labels |= {phrase: label for phrase in _listed_phrases(pattern) if phrase not in labels}
+            attempts.append(first_listed_phrase(text, labels, (r"\b", r"\b")))
+        else:
+            attempts += [F.when(text.rlike(pattern), label) for pattern, label in neighbours]
+    return F.coalesce(*attempts, F.lit(None).cast("string"))

@@ -1,6 +1,7 @@
 """Cleaning and comparing the English and Arabic text of listings."""
 
 import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from shelfscope.functions.binding import ColumnOrName, as_column, bind
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 ARABIC = r"\u0600-\u06FF"
+# Spelled out because Java 17 matches a negated class of three or more ranges some thirty times slower than a list.
+ASCII_WORD = string.ascii_lowercase + string.digits
 WORD_START = r"(?<![\p{L}\p{N}_])"
 WORD_END = r"(?![\p{L}\p{N}_])"
 
@@ -114,7 +117,7 @@ def clean_or_null(text: ColumnOrName) -> Column:
 def without_arabic(text: ColumnOrName) -> Column:
     """The text less its Arabic characters; empty if no ASCII letter or digit remains."""
     rest = collapse_spaces(F.regexp_replace(text, f"[{ARABIC}]+", ""))
-    return F.regexp_replace(rest, r"\A[^A-Za-z0-9]*+\z", "")
+    return F.regexp_replace(rest, r"\A\P{Alnum}*+\z", "")
 
 
 def is_mostly_arabic(text: ColumnOrName) -> Column:
@@ -128,10 +131,10 @@ def matching_form(label: ColumnOrName) -> Column:
     ``Health&amp;Beauty`` becomes ``health & beauty``. Text without such words, and a bare placeholder word, is null.
     """
     form = F.regexp_replace(F.lower(F.trim(label)), "&(?:amp;){0,2}", " & ")
-    form = F.regexp_replace(replace(form, "+", " plus "), "[^a-z0-9&']+", " ")
+    form = F.regexp_replace(replace(form, "+", " plus "), f"[^{ASCII_WORD}&']+", " ")
     return non_empty(F.trim(F.regexp_replace(form, rf"\A{any_of(PLACEHOLDERS)}\z", "")))
 
 
 def slug(text: ColumnOrName) -> Column:
     """Lower-case ASCII words joined by underscores, or null without any."""
-    return non_empty(F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit("_")))
+    return non_empty(F.btrim(F.regexp_replace(F.lower(text), f"[^{ASCII_WORD}]+", "_"), F.lit("_")))

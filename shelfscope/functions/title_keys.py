@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName
-from shelfscope.functions.text import ARABIC, collapse_spaces, non_empty, or_empty, replace, whole
+from shelfscope.functions.text import ARABIC, ASCII_WORD, collapse_spaces, non_empty, or_empty, replace, whole
 
 # What tells the variants of one product apart: sizes, pack counts and bare numbers, removed in this order.
 _VARIANT_MARKS = (
@@ -17,7 +17,7 @@ _VARIANT_MARKS = (
 def name_key(title: ColumnOrName) -> Column:
     """The title's English and Arabic words without case or punctuation. Never null."""
     key = F.regexp_replace(F.lower(or_empty(title)), "&amp;(?:amp;)?", "&")
-    return F.trim(F.regexp_replace(replace(key, "+", " plus "), f"[^a-z0-9_&'{ARABIC}]+", " "))
+    return F.trim(F.regexp_replace(replace(key, "+", " plus "), f"[^{ASCII_WORD}_&'{ARABIC}]+", " "))
 
 
 def classification_key(key: ColumnOrName) -> Column:

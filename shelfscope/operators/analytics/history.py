@@ -19,7 +19,7 @@ MOMENT = ("date_id", "time_id")
 
 
 def _observations(staged: DataFrame, *values: str) -> DataFrame:
-    return fact_product(staged.where(~is_placeholder("product_url"))).select(*SERIES, *MOMENT, *values)
+    return fact_product(staged.where(~is_placeholder("product_url")), prunable=True).select(*SERIES, *MOMENT, *values)
 
 
 def _with_history(observations: DataFrame, running: Mapping[str, Running]) -> DataFrame:

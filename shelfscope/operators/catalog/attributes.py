@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import bind
-from shelfscope.functions.matching import first_listed_phrase, longest_first, mapped
+from shelfscope.functions.matching import WHOLE_WORDS, first_listed_phrase, longest_first, mapped
 from shelfscope.functions.numbers import NUMERAL, NUMERAL_START, number
 from shelfscope.functions.text import WORD_END, WORD_START, any_of, extract, extract_all, non_placeholder, trimmed
 from shelfscope.operators.cleaning.taxonomy import Taxonomy
@@ -110,7 +110,7 @@ def match_known_brands(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     brands = taxonomy.labels("brand_name")
     stated = F.col("_stated")
     spelled = bind(F.lower(stated), lambda spelling: F.coalesce(mapped(spelling, brands), stated))
-    in_title = first_listed_phrase(F.lower("title"), longest_first(brands), whole_words=True)
+    in_title = first_listed_phrase(F.lower("title"), longest_first(brands), WHOLE_WORDS)
     source = F.when(stated.isNotNull(), "stated").when(F.isnotnull("brand"), "title").otherwise("none")
     return (
         listings.withColumn("_stated", trimmed(non_placeholder("product_brand")))
@@ -122,5 +122,5 @@ def match_known_brands(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 def extract_color(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add ``color``: the first colour of the dictionary that the title names, in English or Arabic."""
-    color = first_listed_phrase(F.lower("title"), taxonomy.labels("color"), whole_words=True)
+    color = first_listed_phrase(F.lower("title"), taxonomy.labels("color"), WHOLE_WORDS)
     return listings.withColumn("color", color)

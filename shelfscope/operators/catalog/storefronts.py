@@ -62,7 +62,8 @@ def primary_collection(snapshots: DataFrame) -> DataFrame:
 
 def _current_products(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """What all variants of a product share, computed once from its latest snapshot."""
-    latest = apply_seller_profiles(latest_per_key(snapshots, PRODUCT, ["snapshot_id"]), profiles, "feed")
+    described = snapshots.select(*PRODUCT, "snapshot_id", "shop_url", "title", "vendor", "tags", "images", "variants")
+    latest = apply_seller_profiles(latest_per_key(described, PRODUCT, ["snapshot_id"]), profiles, "feed")
     tagged_out = F.exists("tags", lambda tag: tag.rlike("(?i)out-of-stock|out of stock"))
     return lookup(latest, primary_collection(snapshots), PRODUCT).select(
         *PRODUCT,

@@ -35,7 +35,9 @@ DAY_PART_HOURS = {
 
 
 def _group_of(column: str, groups: dict[str, tuple[int, ...]]) -> str:
-    return f"CASE {' '.join(f'WHEN {column} IN {values} THEN {name!r}' for name, values in groups.items())} END"
+    """SQL that looks up the name of the group holding the column's value; the groups cover a range without gaps."""
+    names = {value: name for name, values in groups.items() for value in values}
+    return f"array{tuple(names[value] for value in sorted(names))}[{column} - {min(names)}]"
 
 
 _DATE_PARTS = {
@@ -48,6 +50,7 @@ _DATE_PARTS = {
     "day_of_week": "weekday(date) + 1",
     "day_of_year": "dayofyear(date)",
     "week_of_year": "weekofyear(date)",
+    "season": _group_of("month(date)", SEASON_MONTHS),
 }
 _DATE_ATTRIBUTES = {
     "date_id": "year * 10000L + month * 100 + day",
@@ -62,8 +65,7 @@ _DATE_ATTRIBUTES = {
     "is_year_end": "month = 12 AND day = 31",
     "is_week_start": "day_of_week = 1",
     "is_week_end": "day_of_week = 7",
-    "season": _group_of("month", SEASON_MONTHS),
-    **{f"is_{season.lower()}": f"month IN {months}" for season, months in SEASON_MONTHS.items()},
+    **{f"is_{season.lower()}": f"season = '{season}'" for season in SEASON_MONTHS},
 }
 
 _CLOCK_PARTS = {
@@ -71,19 +73,19 @@ _CLOCK_PARTS = {
     "hour_12": "(hour(local_time) + 11) % 12 + 1",
     "minute": "minute(local_time)",
     "second": "second(local_time)",
+    "time_id": "hour(local_time) * 10000 + minute(local_time) * 100 + second(local_time)",
+    "time_24": "substring(string(local_time), 12, 8)",
+    "part_of_day": _group_of("hour(local_time)", DAY_PART_HOURS),
 }
 _CLOCK_ATTRIBUTES = {
-    "time_id": "hour_24 * 10000 + minute * 100 + second",
-    "time_12": "concat_ws(':', lpad(hour_12, 2, '0'), lpad(minute, 2, '0'), lpad(second, 2, '0'))",
-    "time_24": "concat_ws(':', lpad(hour_24, 2, '0'), lpad(minute, 2, '0'), lpad(second, 2, '0'))",
+    "time_12": "lpad(hour_12, 2, '0') || substring(time_24, 3)",
     "meridiem": "if(hour_24 < 12, 'AM', 'PM')",
     "is_am": "hour_24 < 12",
     "is_pm": "hour_24 >= 12",
-    "part_of_day": _group_of("hour_24", DAY_PART_HOURS),
-    **{f"is_{part}": f"hour_24 IN {hours}" for part, hours in DAY_PART_HOURS.items()},
-    "is_noon": "hour_24 = 12 AND minute = 0 AND second = 0",
-    "is_midday": "hour_24 = 12 AND minute = 0 AND second = 0",
-    "is_midnight": "hour_24 = 0 AND minute = 0 AND second = 0",
+    **{f"is_{part}": f"part_of_day = '{part}'" for part in DAY_PART_HOURS},
+    "is_noon": "time_id = 120000",
+    "is_midday": "time_id = 120000",
+    "is_midnight": "time_id = 0",
 }
 
 
@@ -93,15 +95,24 @@ def _with_expressions(rows: DataFrame, *layers: dict[str, str]) -> DataFrame:
     return rows
 
 
-def localize_event_time(listings: DataFrame, as_of: datetime, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """Add ``event_time`` in UTC and ``local_time`` on the market's clock, from ``scraping_time``.
+def with_event_time(listings: DataFrame, as_of: datetime) -> DataFrame:
+    """Add ``event_time``, which is ``scraping_time`` in UTC.
 
     An unreadable time, or one after ``as_of``, becomes ``as_of``. Times without an offset are UTC, unless the rows
     have a ``source_zone`` column, as from their seller's profile, that names another zone.
     """
     source_zone = F.coalesce("source_zone", F.lit("UTC")) if "source_zone" in listings.columns else None
-    timed = listings.withColumn("event_time", F.least(parse_utc("scraping_time", source_zone), utc_literal(as_of)))
-    return timed.withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.lit(market.time_zone), "event_time"))
+    return listings.withColumn("event_time", F.least(parse_utc("scraping_time", source_zone), utc_literal(as_of)))
+
+
+def with_local_time(listings: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Add ``local_time``, which is ``event_time`` on the market's clock, with summer time."""
+    return listings.withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.lit(market.time_zone), "event_time"))
+
+
+def localize_event_time(listings: DataFrame, as_of: datetime, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Add both ``event_time`` and ``local_time``."""
+    return with_local_time(with_event_time(listings, as_of), market)
 
 
 def calendar_features(listings: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from shelfscope.operators.cleaning.profiles import apply_seller_profiles
 from shelfscope.operators.imputation.gaps import TARGETS, impute_defaults
 from shelfscope.schemas import STAGING_COLUMNS
 
+_SETTINGS_FOR_DEDUP = "`feed|dedup_key|source_zone`"
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -50,12 +52,14 @@ def clean_listings(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """
     survivors = (
         with_known_feed(raw)
-        .transform(apply_seller_profiles, rules.profiles)
-        .transform(calendar.localize_event_time, rules.as_of, rules.market)
+        .transform(apply_seller_profiles, rules.profiles.select(rules.profiles.colRegex(_SETTINGS_FOR_DEDUP)))
+        .transform(calendar.with_event_time, rules.as_of)
+        .drop("name", "product_unit", "scraping_time", "source_zone")
         .transform(dedup_listings)
     )
     labelled = (
-        survivors.transform(taxonomy.normalize_labels)
+        survivors.transform(apply_seller_profiles, rules.profiles)
+        .transform(taxonomy.normalize_labels)
         .transform(taxonomy.resolve_taxonomy, rules.taxonomy)
         .transform(taxonomy.resolve_brand, rules.taxonomy)
         .transform(rules.impute)
@@ -69,6 +73,7 @@ def clean_listings(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         .transform(defaults.name_sellers, rules.market)
         .transform(defaults.fill_defaults)
         .transform(defaults.flag_attribute_presence)
+        .transform(calendar.with_local_time, rules.market)
         .transform(calendar.calendar_features)
         .transform(calendar.holiday_features, rules.holidays)
         .transform(calendar.clock_features)

@@ -25,4 +25,5 @@ def dedup_listings(listings: DataFrame) -> DataFrame:
     by_title = has_setting("dedup_key", "product_name")
     title, url = non_placeholder("title", UNKNOWN_PRODUCT), non_placeholder("product_url", UNKNOWN)
     keys = {"batch_date": F.to_date("datetimezone"), "dedup_value": F.when(by_title, title).otherwise(url)}
-    return latest_per_key(listings.withColumns(keys), BATCH_PRODUCT, RECENCY, F.count("*").alias("copies"))
+    keyed = listings.withColumns(keys).drop("datetimezone", "dedup_key")
+    return latest_per_key(keyed, BATCH_PRODUCT, RECENCY, F.count("*").alias("copies"))

@@ -11,7 +11,8 @@ CATEGORY = ["feed", "category_id"]
 
 
 def _category_lineages(sightings: DataFrame) -> DataFrame:
-    nodes = latest_per_key(sightings, CATEGORY, ["entry_id"]).select(
+    placed = sightings.select(*CATEGORY, "entry_id", "category_name", "parent_category")
+    nodes = latest_per_key(placed, CATEGORY, ["entry_id"]).select(
         "feed",
         F.col("category_id").alias("node"),
         non_empty("parent_category").alias("parent"),
@@ -40,7 +41,7 @@ def category_tree_rollup(sightings: DataFrame, items: DataFrame) -> DataFrame:
     A product counts where its last catalog item puts it. Products are totalled per category first, so only those
     totals are repeated for the ancestors.
     """
-    products = latest_per_key(items, ["feed", "url"], ["fetch_id", "item_index"])
+    products = latest_per_key(items, ["feed", "url"], ["fetch_id", "item_index"], prunable=True)
     is_product = F.isnotnull("url")
     price = F.when(is_product, F.col("current_price"))
     direct = products.groupBy(*CATEGORY).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName, bind, first_per_key, record
 from shelfscope.functions.markup import Selector, meta_content, meta_tags
-from shelfscope.functions.matching import first_listed_phrase, longest_first
+from shelfscope.functions.matching import ANYWHERE, first_listed_phrase, longest_first
 from shelfscope.functions.numbers import amount, percent_off
 from shelfscope.functions.stock import OUT_OF_STOCK, stock_status
 from shelfscope.functions.text import any_of, clean_or_null, clean_text, extract, non_blank, non_empty, replace
@@ -118,7 +118,7 @@ def map_category_keywords(pages: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add ``mapped_category``: the label of the longest keyword in ``category_path``, else in the URL's path."""
     keywords = longest_first(taxonomy.labels("category_keyword"))
     texts = (replace("category_path", " ", "-"), path_of("url"))
-    labels = [first_listed_phrase(F.lower(text), keywords, whole_words=False) for text in texts]
+    labels = [first_listed_phrase(F.lower(text), keywords, ANYWHERE) for text in texts]
     return pages.withColumn("mapped_category", F.coalesce(*labels))
 
 

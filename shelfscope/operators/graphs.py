@@ -4,37 +4,72 @@ Every step is a join whose result is written to shared storage, so plans stay sh
 one step. Nodes are named within their ``feed``, and a feed may be as large as the whole graph.
 """
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.relational import lookup, union_all
-from shelfscope.sources.workspace import materialize, materialize_counting
+from shelfscope.operators.relational import lookup
+from shelfscope.sources.stored import StoredTable
+from shelfscope.sources.workspace import materialize, materialize_counting, new_folder
 
 NODE = ["feed", "node"]
+MAX_EDGES_PER_TASK = 500_000
+
+
+def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    deeper = (F.col("depth") + 1).alias("depth")
+    return edges.join(frontier, NODE).select("feed", F.col("target").alias("node"), deeper)
+
+
+def _walk_by_joins(edges: DataFrame) -> DataFrame:
+    """One distributed join per level, for feeds of any size."""
+    levels = StoredTable(edges.sparkSession, new_folder(edges.sparkSession, "levels"))
+    starts = edges.where(F.isnull("node")).select("feed", F.col("target").alias("node"), F.lit(0).alias("depth"))
+    frontier = levels.append(starts)
+    while not frontier.isEmpty():
+        frontier = levels.append(_step(frontier, edges).distinct().join(levels.read(), NODE, "left_anti"))
+    return levels.read()
+
+
+def _walk_in_tasks(edges: DataFrame) -> DataFrame:
+    """All levels of a feed in one task, for feeds known to be small."""
+
+    def walk(of_feed: pa.Table) -> pa.Table:
+        targets = defaultdict(list)
+        for node, target in zip(of_feed["node"].to_pylist(), of_feed["target"].to_pylist(), strict=True):
+            targets[node].append(target)
+        depths, frontier, depth = {}, set(targets[None]), 0
+        while frontier:
+            depths |= dict.fromkeys(frontier, depth)
+            frontier = {target for node in frontier for target in targets[node] if target not in depths}
+            depth += 1
+        columns = {"node": pa.array(list(depths), pa.string()), "depth": pa.array(depths.values(), pa.int32())}
+        return pa.table({"feed": pa.repeat(of_feed["feed"][0], len(depths)), **columns})
+
+    return edges.groupBy("feed").applyInArrow(walk, "feed string, node string, depth int")
 
 
-def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def shortest_depths(starts: DataFrame, edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """The ``depth`` of every ``node`` that the edges, from ``node`` to ``target``, lead to from the starts.
 
     The breadth-first walk covers only nodes that lead further. Dead ends, which in a shop are all the products, are
-    attached by one join afterwards.
+    attached by one join afterwards. Walking by joins costs a job per level, and a chain of "next page" links can be
+    thousands long, so feeds that are counted to have few edges are each walked within one task instead.
     """
-    onward_nodes = edges.select("feed", F.col("node").alias("target")).distinct()
-    onward = materialize(edges.distinct().join(onward_nodes, ["feed", "target"], "left_semi"), "edges")
-
-    def step(frontier: DataFrame, along: DataFrame) -> DataFrame:
-        deeper = (F.col("depth") + 1).alias("depth")
-        return along.join(frontier, NODE).select("feed", F.col("target").alias("node"), deeper)
-
-    levels = []
-    candidates = starts.select(*NODE, F.lit(0).alias("depth")).distinct()
-    while True:
-        frontier, size = materialize_counting(candidates, "frontier", F.lit(True))
-        levels.append(frontier)
-        reached = union_all(levels)
-        if not size:
-            return reached.unionByName(step(reached, edges)).groupBy(*NODE).agg(F.min("depth").alias("depth"))
-        candidates = step(frontier, onward).distinct().join(reached, NODE, "left_anti")
+    leads_further = edges.select("feed", F.col("node").alias("target")).distinct()
+    entrances = starts.select("feed", F.lit(None).alias("node"), F.col("node").alias("target"))
+    inner = edges.dropna().distinct().join(leads_further, ["feed", "target"], "left_semi")
+    inner, edge_count = materialize_counting(inner.unionByName(entrances.distinct()), "edges", F.lit(True))
+    if edge_count <= max_edges_per_task:
+        walked = _walk_in_tasks(inner)
+    else:
+        large_feeds = materialize(inner.groupBy("feed").count().where(F.col("count") > max_edges_per_task), "feeds")
+        small, large = (inner.join(large_feeds, "feed", how) for how in ("left_anti", "left_semi"))
+        walked = _walk_in_tasks(small).unionByName(_walk_by_joins(large))
+    reached = materialize(walked, "depths")
+    return reached.unionByName(_step(reached, edges)).groupBy(*NODE).agg(F.min("depth").alias("depth"))
 
 
 def lineages(nodes: DataFrame) -> DataFrame:

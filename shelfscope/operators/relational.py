@@ -17,27 +17,44 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], also: Sequence[Column]
-) -> DataFrame:
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
+def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     # Sorting compares the first eight bytes of the first key before anything else, and feeds and URLs share those.
     lead = [F.xxhash64(*keys).alias("_lead")] if len(keys) > 1 else []
-    return rows.groupBy(*lead, *keys).agg(*picked, *also).drop("_lead")
+    return rows.groupBy(*lead, *keys).agg(*aggregates).drop("_lead")
+
+
+def _rank(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def _whole_row_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], also: Sequence[Column]
+) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    grouped = _grouped(rows, keys, [pick(values).alias("_row"), *also])
+    return grouped.select(*("_row.*" if name == "_row" else name for name in grouped.columns))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
-    """Each key's row with the highest ``order``, plus any aggregates in ``also``.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column, prunable: bool = False
+) -> DataFrame:
+    """Each key's row with the highest ``order``, keys first, plus any aggregates in ``also``.
 
     This is an aggregation: every task reduces its own rows first, so a hot key sends one row per task.
+
+    A ``prunable`` result picks each column by itself, so that Spark drops unread ones from the scan and the shuffle.
+    That is slower when all of them are read.
     """
-    return _one_per_key(rows, keys, order, F.max_by, also)
+    rank = _rank(order)
+    if prunable:
+        picked = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+        return _grouped(rows, keys, [*picked, *also])
+    return _whole_row_per_key(rows, keys, lambda values: F.max_by(values, rank), also)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """Like :func:`latest_per_key`, for the lowest ``order``."""
-    return _one_per_key(rows, keys, order, F.min_by, also)
+    return _whole_row_per_key(rows, keys, lambda values: F.min_by(values, _rank(order)), also)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The star schema: one fact per price observation, described by product, seller, date and time of day."""
+"""The star schema: one fact per price observation, described by product, seller, date and time of day.
+
+Ask for ``prunable`` tables when only a few of their columns will be read; see ``latest_per_key``.
+"""
 
 from typing import NamedTuple
 
@@ -48,10 +51,10 @@ class Star(NamedTuple):
     dim_time: DataFrame
 
 
-def fact_product(staged: DataFrame) -> DataFrame:
+def fact_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """One row per product, seller and second; where staging has several, the last one loaded counts."""
     fact_id = F.md5(F.concat_ws("", "product_url", "date_id", "time_id", "product_seller"))
-    return latest_per_key(staged.select(*GRAIN, "row_id", *FACT_VALUES), GRAIN, ["row_id"]).select(
+    return latest_per_key(staged.select(*GRAIN, "row_id", *FACT_VALUES), GRAIN, ["row_id"], prunable=prunable).select(
         fact_id.alias("fact_id"),
         F.md5("product_url").alias("product_sk"),
         F.md5("product_seller").alias("seller_sk"),
@@ -65,9 +68,10 @@ def _product_observations(staged: DataFrame) -> DataFrame:
     return staged.select(F.md5("product_url").alias("product_sk"), *PRODUCT_ATTRIBUTES, *OBSERVATION_ORDER)
 
 
-def dim_product(staged: DataFrame) -> DataFrame:
+def dim_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """Each product URL as it was last observed, whenever that observation was loaded."""
-    return latest_per_key(_product_observations(staged), ["product_sk"], OBSERVATION_ORDER).drop(*OBSERVATION_ORDER)
+    latest = latest_per_key(_product_observations(staged), ["product_sk"], OBSERVATION_ORDER, prunable=prunable)
+    return latest.drop(*OBSERVATION_ORDER)
 
 
 def merge_dim_product(stored: DataFrame | None, load: DataFrame, load_number: int) -> DataFrame:
@@ -105,15 +109,16 @@ def dim_seller(staged: DataFrame) -> DataFrame:
     return sellers.select(F.md5("product_seller").alias("seller_sk"), "*")
 
 
-def dim_date(staged: DataFrame) -> DataFrame:
+def dim_date(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """Each observed date with its attributes as last staged. They are not recomputed, so that tests see faults."""
-    return latest_per_key(staged.select(*CALENDAR_COLUMNS, "row_id"), ["date_id"], ["row_id"]).drop("row_id")
+    dates = staged.select(*CALENDAR_COLUMNS, "row_id")
+    return latest_per_key(dates, ["date_id"], ["row_id"], prunable=prunable).drop("row_id")
 
 
-def dim_time(staged: DataFrame) -> DataFrame:
+def dim_time(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """Each observed second of the day with its attributes as last staged."""
     seconds = staged.select(*CLOCK_COLUMNS, "timestamp_timezone", "row_id")
-    return latest_per_key(seconds, ["time_id"], ["row_id"]).drop("row_id")
+    return latest_per_key(seconds, ["time_id"], ["row_id"], prunable=prunable).drop("row_id")
 
 
 def time_spine(dates: DataFrame) -> DataFrame:
@@ -121,6 +126,12 @@ def time_spine(dates: DataFrame) -> DataFrame:
     return dates.select(F.col("date").alias("date_day"))
 
 
-def build_star(staged: DataFrame) -> Star:
+def build_star(staged: DataFrame, *, prunable: bool = False) -> Star:
     """The star schema as plans over staging."""
-    return Star(fact_product(staged), dim_product(staged), dim_seller(staged), dim_date(staged), dim_time(staged))
+    return Star(
+        fact_product(staged, prunable=prunable),
+        dim_product(staged, prunable=prunable),
+        dim_seller(staged),
+        dim_date(staged, prunable=prunable),
+        dim_time(staged, prunable=prunable),
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
-from shelfscope.plans.refresh import Staging
 from shelfscope.sources.feeds import conform_feed_records
 from shelfscope.sources.rejects import set_aside
+from shelfscope.sources.staging import Staging
 
 
 def batch_load(files: DataFrame, rules: CleaningRules, staging: Staging, folder: str) -> DataFrame:

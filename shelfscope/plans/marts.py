@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.quality.checks import quality_report
 from shelfscope.operators.quality.suites import STAGING, warehouse_checks
 from shelfscope.operators.relational import union_all
-from shelfscope.operators.warehouse.star import TABLE_KEYS, Star, build_star, merge_dim_product, time_spine
+from shelfscope.operators.warehouse.star import TABLE_KEYS, Star, build_star, dim_date, merge_dim_product, time_spine
 from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.workspace import concurrently
 
@@ -27,7 +27,7 @@ class Marts:
     def rebuild(self, staged: DataFrame) -> Star:
         """Replace all six tables from staging and return the star as stored."""
         star = build_star(staged)
-        plans = {**star._asdict(), "time_spine": time_spine(star.dim_date)}
+        plans = {**star._asdict(), "time_spine": time_spine(dim_date(staged, prunable=True))}
         stored = concurrently(self._spark, [partial(self.tables[name].replace, rows) for name, rows in plans.items()])
         return Star(*stored[: len(star)])
 

@@ -1,19 +1,16 @@
 """The nightly run: validate, publish, stream into bronze, silver and staging, rebuild the marts and test them."""
 
 import logging
-from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.temporal import utc_literal
 from shelfscope.operators.cleaning.chain import CleaningRules
-from shelfscope.operators.relational import next_id
 from shelfscope.operators.warehouse.star import Star
 from shelfscope.plans.marts import Marts
-from shelfscope.schemas import STAGING_COLUMNS, TABLE_SCHEMAS
 from shelfscope.sources.feeds import validate_feed_files
+from shelfscope.sources.staging import Staging
 from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.topic import FileTopic
 from shelfscope.streaming.bronze import Bronze
@@ -22,30 +19,6 @@ from shelfscope.streaming.silver import Silver
 log = logging.getLogger(__name__)
 
 
-class Staging:
-    """Warehouse staging: the loads made here, after any earlier ``history``, which is read where it lies."""
-
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
-        self.loads = StoredTable(spark, path, TABLE_SCHEMAS["staged_listings"])
-        self._history = history
-
-    def read(self) -> DataFrame:
-        """Every staged row."""
-        return self.loads.read() if self._history is None else self._history.unionByName(self.loads.read())
-
-    def append(self, cleaned: DataFrame, loaded_at: datetime, number: int | None = None) -> DataFrame:
-        """Stage cleaned listings in the order of their ids, above every existing ``row_id``, and return that load."""
-        position = F.col("listing_id") - cleaned.agg(F.min("listing_id")).scalar()
-        stamps = {"row_id": next_id(self.read(), "row_id") + position, "loaded_at": utc_literal(loaded_at)}
-        return self.loads.append(cleaned.withColumns(stamps).select(*stamps, *STAGING_COLUMNS), number)
-
-    def catch_up(self, silver: Silver, loaded_at: datetime) -> None:
-        """Stage the silver batches that are not staged yet. A load bears the number of the last batch it holds."""
-        staged_up_to = max((load.number for load in self.loads.batches()), default=-1)
-        if waiting := [batch for batch in silver.table.batches() if batch.number > staged_up_to]:
-            self.append(silver.listings(waiting), loaded_at, waiting[-1].number)
-
-
 class Refresh(NamedTuple):
     """What a run stored. A validation-only run has no ``star`` and no ``test_results``."""
 
@@ -90,7 +63,7 @@ def daily_refresh(
     silver = Silver(spark, f"{folder}/silver")
     silver.load(bronze.subscribe(), rules.without_model() if skip_model else rules)
     staging = Staging(spark, f"{folder}/staging", history)
-    staging.catch_up(silver, rules.as_of)
+    silver.stage(staging, rules.as_of)
 
     marts = Marts(spark, f"{folder}/marts")
     staged = staging.read()

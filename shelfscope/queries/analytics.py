@@ -47,7 +47,7 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category report straight from raw listings: cleaned, modelled and aggregated in one plan."""
     cleaned = clean_listings(read_table(spark, data_dir, "raw_listings"), cleaning_rules(spark, data_dir))
-    star = build_star(cleaned.withColumnRenamed("listing_id", "row_id"))
+    star = build_star(cleaned.withColumnRenamed("listing_id", "row_id"), prunable=True)
     return summaries.category_summary(wide_listings(star, ["dim_product"]))
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.imputation import answers, gaps, learning
 from shelfscope.operators.imputation.predictors import unavailable_predictor, word_predictor
-from shelfscope.operators.warehouse.star import dim_product
 from shelfscope.plans import imputation
-from shelfscope.queries.inputs import read_to_parse, staged_listings
+from shelfscope.queries.inputs import read_to_parse, staged_star
 from shelfscope.sources.prediction_cache import PredictionCache
 from shelfscope.sources.rejects import set_aside
 from shelfscope.sources.tables import read_table
@@ -82,9 +81,9 @@ def compact_prediction_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories learned from labelled products' names, predicted for unlabelled products and a held-out test set."""
-    return learning.learn_categories(dim_product(staged_listings(spark, data_dir)))
+    return learning.learn_categories(staged_star(spark, data_dir).dim_product)
 
 
 def learn_brand_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands learned from labelled products' names, predicted for unbranded products and a held-out test set."""
-    return learning.learn_brands(dim_product(staged_listings(spark, data_dir)))
+    return learning.learn_brands(staged_star(spark, data_dir).dim_product)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.batch_load import batch_load
-from shelfscope.plans.refresh import Staging, daily_refresh
+from shelfscope.plans.refresh import daily_refresh
 from shelfscope.queries.inputs import RUN_TIME, cleaning_rules, read_to_parse, staged_listings
 from shelfscope.schemas import LISTING_FIELDS, STAGING_COLUMNS
 from shelfscope.sources import feeds
 from shelfscope.sources.rejects import set_aside
+from shelfscope.sources.staging import Staging
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.sources.topic import FileTopic
 from shelfscope.sources.workspace import new_folder

@@ -43,5 +43,5 @@ def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema over warehouse staging."""
-    return build_star(staged_listings(spark, data_dir))
+    """The star schema over warehouse staging, for reports that read a few of its columns."""
+    return build_star(staged_listings(spark, data_dir), prunable=True)

@@ -56,7 +56,7 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed days, along which metrics are reported."""
-    return star.time_spine(dim_date(spark, data_dir))
+    return star.time_spine(staged_star(spark, data_dir).dim_date)
 
 
 def wide_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose discount flag, amount or percentage contradicts their prices."""
-    return audits.discount_rule_violations(fact_product(spark, data_dir))
+    return audits.discount_rule_violations(staged_star(spark, data_dir).fact_product)
 
 
 def dimension_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def dimension_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_facts(spark: SparkSession, data_dir: str, dimensions_built_at: datetime = DIMENSIONS_BUILT_AT) -> DataFrame:
     """The facts that would lack a dimension row if the dimensions had last been built at the given time."""
     staged = staged_listings(spark, data_dir)
-    stale = star.build_star(staged.where(_loaded_before(dimensions_built_at)))
-    return audits.orphan_facts(stale._replace(fact_product=star.fact_product(staged)))
+    stale = star.build_star(staged.where(_loaded_before(dimensions_built_at)), prunable=True)
+    return audits.orphan_facts(stale._replace(fact_product=star.fact_product(staged, prunable=True)))
 
 
 def grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

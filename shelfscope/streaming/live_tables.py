@@ -51,7 +51,11 @@ def track_daily_seller_metrics(priced: DataFrame, folder: str, every: str | None
     table = UpsertTable(stored, SELLER_DAY, ["batch_id"])
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        table.merge(stamped(changed, batch_id), batch_id)
+        if any(batch.number == batch_id for batch in stored.batches()):
+            # A replayed batch is stored already, but Spark saves the running totals only when its rows are read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.merge(stamped(changed, batch_id), batch_id)
 
     run_stream(figures.writeStream.outputMode("update").foreachBatch(merge), f"{folder}/progress", every)
     return table

@@ -1,6 +1,7 @@
 """The silver table: raw listings cleaned as they arrive."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
 from shelfscope.operators.cleaning.dedup import BATCH_PRODUCT, RECENCY
 from shelfscope.operators.relational import latest_per_key
 from shelfscope.schemas import STAGING_COLUMNS, ddl
+from shelfscope.sources.staging import Staging
 from shelfscope.sources.stored import Batch, StoredTable
 from shelfscope.streaming.runner import run_stream
 
@@ -41,3 +43,9 @@ class Silver:
         batches = self.table.batches() if batches is None else batches
         rows = self.table.read(batches)
         return latest_per_key(rows, BATCH_PRODUCT, RECENCY) if len(batches) > 1 else rows
+
+    def stage(self, staging: Staging, loaded_at: datetime) -> None:
+        """Append the batches that are not staged yet to staging, as one load."""
+        staged_up_to = staging.last_stream_batch()
+        if waiting := [batch for batch in self.table.batches() if batch.number > staged_up_to]:
+            staging.append(self.listings(waiting), loaded_at, waiting[-1].number)

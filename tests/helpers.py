@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -41,6 +43,17 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return table.sort_by(table.column_names[0]).to_pylist()
 
 
+def read_csv_files(folder: Path) -> list[dict]:
+    """The records of an exported folder, as the standard library reads them."""
+    texts = (path.read_bytes().decode() for path in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(text.splitlines(keepends=True))]
+
+
+def read_json_files(folder: Path) -> list[dict]:
+    """The objects of an exported folder."""
+    return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_bytes().splitlines()]
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
     """An expression over the column ``value``, for each of the values."""
     rows = frame(spark, f"position int, value {data_type}", enumerate(values))
