@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,7 @@ from shelfscope.sources.files import scan_feed_files
 from shelfscope.sources.prediction_cache import PredictionCache
 from shelfscope.sources.staging import Staging
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.workspace import new_folder
+from shelfscope.sources.workspace import materialize, new_folder
 
 
 def _list_queries(_: argparse.Namespace) -> int:
@@ -50,7 +49,10 @@ def _files_and_rules(spark: SparkSession, options: argparse.Namespace) -> tuple[
     if options.skip_model:
         return files, rules
     cache = PredictionCache(spark, f"{options.warehouse}/prediction_cache")
-    impute = partial(impute_with_predictors, cache=cache, predictors=configured_models(spark))
+
+    def impute(listings: DataFrame) -> DataFrame:
+        return impute_with_predictors(materialize(listings, "labelled"), cache, configured_models(spark))
+
     return files, replace(rules, impute=impute)
 
 

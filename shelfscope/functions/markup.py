@@ -15,13 +15,14 @@ from shelfscope.functions.text import any_of, clean_or_null, extract, extract_al
 
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
-_OTHER_ATTRIBUTES = rf"(?:\s*+[^\s=>]++(?:\s*+=\s*+(?>{_QUOTED}|[^\s>]*+))?+)*?"
+_ATTRIBUTE = rf"[^\s=>]++(?:\s*+=\s*+(?>{_QUOTED}|[^\s>]*+))?+"
 _VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _CONTENT = r"((?:[^<]++|<(?!/?\1[\s/>]))*+)</\1\s*+>"
 
 
 def _up_to_value_of(attribute: str) -> str:
-    return rf"{_OTHER_ATTRIBUTES}\s*+{re.escape(attribute)}\s*+=\s*+"
+    name = rf"{re.escape(attribute)}\s*+="
+    return rf"(?:\s*+(?!{name}){_ATTRIBUTE})*+\s*+{name}\s*+"
 
 
 @dataclass(frozen=True)

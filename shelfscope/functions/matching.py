@@ -3,7 +3,7 @@
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -24,6 +24,16 @@ def constant(value: Mapping | Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def sql_list(values: Iterable[str]) -> str:
+    """Text values as a parenthesized list of SQL literals."""
+    return "(" + ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values) + ")"
+
+
+def is_one_of(column: str, values: Collection[str]) -> Column:
+    """``isin`` for a long list, which reaches the JVM in one call."""
+    return F.expr(f"`{column}` IN {sql_list(values)}") if values else F.lit(False)
+
+
 def mapped(key: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     """The mapping's value for the key, or null."""
     return F.try_element_at(constant(dict(mapping), "map<string, string>"), as_column(key))

@@ -2,6 +2,7 @@
 
 import re
 import string
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -31,6 +32,7 @@ _MISWRITTEN = {
     "â€“": "-",
     "â€™": "'",
 }
+_LATIN_EXTENSIONS = range(0xC0, 0x250)
 _INVISIBLE_MARKS = r"[Â\uFFFD\u200B-\u200F\u202A-\u202E]"
 
 
@@ -120,18 +122,26 @@ def without_arabic(text: ColumnOrName) -> Column:
     return F.regexp_replace(rest, r"\A\P{Alnum}*+\z", "")
 
 
+def without_accents(text: ColumnOrName) -> Column:
+    """The text with accented Latin letters replaced by their plain ones."""
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _LATIN_EXTENSIONS)}
+    plain = {letter: base for letter, base in bases.items() if base.isascii()}
+    return F.translate(text, "".join(plain), "".join(plain.values()))
+
+
 def is_mostly_arabic(text: ColumnOrName) -> Column:
     """Whether more than five characters, and more than a third of all, are Arabic."""
     return bind(text, lambda it: F.regexp_count(it, F.lit(f"[{ARABIC}]")) > F.greatest(F.lit(5), F.length(it) / 3))
 
 
-def matching_form(label: ColumnOrName) -> Column:
+def matching_form(label: ColumnOrName, *, keep_arabic: bool = False) -> Column:
     """The form in which labels meet aliases and rules: lower-case ASCII words with ``&`` and ``+`` spelled apart.
 
     ``Health&amp;Beauty`` becomes ``health & beauty``. Text without such words, and a bare placeholder word, is null.
     """
+    letters = ASCII_WORD + ARABIC if keep_arabic else ASCII_WORD
     form = F.regexp_replace(F.lower(F.trim(label)), "&(?:amp;){0,2}", " & ")
-    form = F.regexp_replace(replace(form, "+", " plus "), f"[^{ASCII_WORD}&']+", " ")
+    form = F.regexp_replace(replace(form, "+", " plus "), f"[^{letters}&']+", " ")
     return non_empty(F.trim(F.regexp_replace(form, rf"\A{any_of(PLACEHOLDERS)}\z", "")))
 
 

@@ -4,9 +4,10 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, which for a file scan is the size of the files. Runs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that the frame reads; huge if that is unknown. Runs no job."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
 def is_valid_regex(spark: SparkSession, pattern: str) -> bool:

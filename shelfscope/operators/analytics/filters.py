@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.warehouse.wide import PLATFORM_SOURCE
 
+FILTERED_ATTRIBUTES = ("date", "product_category", "product_brand", "product_seller", PLATFORM_SOURCE)
+
 
 @dataclass(frozen=True)
 class ListingFilter:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import as_column, record
 from shelfscope.functions.temporal import date_of_id
-from shelfscope.operators.relational import keep, lookup
+from shelfscope.operators.relational import keep
 from shelfscope.operators.warehouse.star import DIMENSION_KEYS, Star
 
 METRICS = {
@@ -55,7 +55,7 @@ def _facts_with(star: Star, dimensions: Sequence[str], where: Where) -> DataFram
     facts = star.fact_product
     for table, key in DIMENSION_KEYS.items():
         if any(sources[name][0] == table for name in names):
-            facts = lookup(facts, getattr(star, table), [key])
+            facts = star.describe(facts, star.tables()[table], key)
     facts = facts.withColumns({name: as_column(sources[name][1]) for name in names})
     for name, allowed in where.items():
         facts = facts.where(F.col(name).isin(list(allowed)) | (F.isnull(name) & F.lit(None in allowed)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.analytics.filters import ListingFilter
 from shelfscope.operators.cleaning.calendar import DAY_NAMES, WEEKEND
-from shelfscope.operators.relational import lookup, lookup_settings
+from shelfscope.operators.joins import lookup
 from shelfscope.operators.warehouse.wide import PLATFORM_SOURCE
 from shelfscope.sources.workspace import materialize
 
@@ -120,7 +120,7 @@ def holiday_discount_effect(wide: DataFrame, holidays: DataFrame) -> DataFrame:
     day_type = F.when(F.isnotnull("holidays"), "holiday").when(is_weekend, "weekend").otherwise("workday")
     on_workdays = F.when(F.col("day_type") == "workday", F.col("avg_discount"))
     return (
-        lookup_settings(wide.where(F.isnotnull("date")), holiday_dates, ["date"])
+        lookup(wide.where(F.isnotnull("date")), holiday_dates, ["date"])
         .groupBy(F.col("product_category").alias("category"), day_type.alias("day_type"))
         .agg(
             F.count("*").alias("listings"),

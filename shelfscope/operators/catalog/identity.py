@@ -8,7 +8,7 @@ from shelfscope.functions.urls import query_parameter
 from shelfscope.operators.catalog.attributes import extract_memory_storage, match_known_brands
 from shelfscope.operators.catalog.titles import split_titles
 from shelfscope.operators.cleaning.taxonomy import Taxonomy, normalize_labels, resolve_taxonomy
-from shelfscope.operators.relational import lookup
+from shelfscope.operators.joins import lookup
 from shelfscope.sources.workspace import materialize
 
 FAMILY_ID_LENGTH = 12
@@ -33,7 +33,8 @@ def dedup_by_identity(listings: DataFrame) -> DataFrame:
     )
     first = F.coalesce("_first", "listing_id")
     marks = [first.alias("kept_listing_id"), (first == F.col("listing_id")).alias("is_kept")]
-    return lookup(identified, repeated, list(keys)).select(*listings.columns, "identity_kind", *marks)
+    compared = lookup(identified, repeated, list(keys), salt_by=["listing_id"])
+    return compared.select(*listings.columns, "identity_kind", *marks)
 
 
 def product_families(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -56,6 +57,6 @@ def product_families(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         F.count("*").alias("family_listings"), F.count_distinct("seller").alias("family_sellers")
     )
     family_id = F.substring(F.sha1("family_slug"), 1, FAMILY_ID_LENGTH).alias("family_id")
-    return lookup(members, families, ["family_slug"]).select(
+    return lookup(members, families, ["family_slug"], salt_by=["listing_id"]).select(
         "listing_id", "family_slug", family_id, "family_listings", "family_sellers"
     )

@@ -8,18 +8,20 @@ from shelfscope.functions.stock import stock_status
 from shelfscope.functions.text import trimmed
 
 
-def standardize_prices(listings: DataFrame) -> DataFrame:
+def standardize_prices(listings: DataFrame, *, minor_units: bool = False, decimals: int | None = None) -> DataFrame:
     """Add ``current_price``, ``old_price`` and ``discount_percent`` as plain numbers.
 
-    An old price counts only above the current one. A stated percentage goes before a computed one.
+    An old price counts only above the current one. A stated percentage goes before a computed one, which is
+    given to ``decimals`` places if that is set. With ``minor_units`` the prices are written in hundredths.
     """
     current, old = F.col("current_price"), F.col("old_price")
     stated = [exact_numeral(trimmed("product_discount")), number("product_discount", f"({NUMERAL})%", 1)]
-    amounts = {"current_price": amount("product_current_price"), "old_price": amount("product_old_price")}
+    computed = percent_off(current, old) if decimals is None else F.round(percent_off(current, old), decimals)
+    amounts = {name: amount(f"product_{name}") / (100 if minor_units else 1) for name in ("current_price", "old_price")}
     return (
         listings.withColumns(amounts)
         .withColumn("old_price", F.when(old > current, old))
-        .withColumn("discount_percent", F.coalesce(*stated, percent_off(current, old)))
+        .withColumn("discount_percent", F.coalesce(*stated, computed))
     )
 
 

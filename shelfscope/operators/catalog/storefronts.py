@@ -8,7 +8,8 @@ from shelfscope.functions.stock import IN_STOCK, OUT_OF_STOCK
 from shelfscope.functions.text import clean_or_null, is_blank, non_blank
 from shelfscope.functions.urls import with_scheme
 from shelfscope.operators.cleaning.profiles import apply_seller_profiles, has_setting
-from shelfscope.operators.relational import latest_per_key, lookup
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import latest_per_key
 
 PRODUCT = ("feed", "handle")
 
@@ -30,11 +31,8 @@ MARKETING_HANDLES = (
 )
 
 
-def primary_collection(snapshots: DataFrame) -> DataFrame:
-    """Each product's collections, and the most specific of them as its ``category``.
-
-    That is the smallest one that is not for marketing; a product in none falls back to its type.
-    """
+def _memberships(snapshots: DataFrame) -> DataFrame:
+    """Each product as last seen in each collection, and outside any, where ``membership`` and ``title`` are null."""
     is_member = ~is_blank("collection.handle") & ~is_blank("collection.title")
     sightings = snapshots.select(
         *PRODUCT,
@@ -44,13 +42,27 @@ def primary_collection(snapshots: DataFrame) -> DataFrame:
         "product_type",
         "snapshot_id",
     )
+    return latest_per_key(sightings, [*PRODUCT, "membership"], ["snapshot_id"])
+
+
+def collection_memberships(snapshots: DataFrame) -> DataFrame:
+    """One row per product and collection; join it to the variants to list each of them under every collection."""
+    return _memberships(snapshots).where(F.isnotnull("membership")).select(*PRODUCT, F.col("title").alias("collection"))
+
+
+def primary_collection(snapshots: DataFrame) -> DataFrame:
+    """Each product's collections, and the most specific of them as its ``category``.
+
+    That is the smallest one that is not for marketing; a product in none falls back to its type. Sightings are reduced
+    to one per collection first, so the list of titles does not grow with how often a product was seen.
+    """
     membership = F.col("membership")
     specificity = F.struct(
         membership.isin(*MARKETING_HANDLES), F.isnull("products_count"), "products_count", F.length("title"), "title"
     )
     most_specific = F.min_by("title", F.when(membership.isNotNull(), specificity))
     return (
-        latest_per_key(sightings, [*PRODUCT, "membership"], ["snapshot_id"])
+        _memberships(snapshots)
         .groupBy(*PRODUCT)
         .agg(
             F.count(membership).cast("int").alias("collection_count"),

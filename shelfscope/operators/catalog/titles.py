@@ -14,6 +14,7 @@ from shelfscope.functions.text import (
     slug,
     trimmed,
     whole,
+    without_accents,
     without_arabic,
 )
 from shelfscope.functions.urls import path_of
@@ -32,9 +33,10 @@ _MEASUREMENT = whole(rf"[48]K|[0-9]+\s*{any_of(SPECIFICATION_UNITS)}|{NUMERAL}\s
 _SPECIFICATION_MARK = f"(?:{any_of(FEATURE_WORDS)}|(?=[0-9]){_MEASUREMENT})"
 
 
-def clean_catalog_text(rows: DataFrame, column: str) -> DataFrame:
+def clean_catalog_text(rows: DataFrame, column: str, *, fold_accents: bool = False) -> DataFrame:
     """Add ``clean_text``, the column without markup, and ``latin_text``, that without Arabic."""
-    return rows.withColumn("clean_text", clean_text(column)).withColumn("latin_text", without_arabic("clean_text"))
+    text = without_accents(clean_text(column)) if fold_accents else clean_text(column)
+    return rows.withColumn("clean_text", text).withColumn("latin_text", without_arabic("clean_text"))
 
 
 def split_titles(listings: DataFrame) -> DataFrame:

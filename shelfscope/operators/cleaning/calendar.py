@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.temporal import parse_utc, utc_literal
 from shelfscope.market import DEFAULT_MARKET, Market
-from shelfscope.operators.relational import earliest_per_key, lookup_settings
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import earliest_per_key
 
 MONTH_NAMES = (
     "January",
@@ -127,7 +128,7 @@ def holiday_features(rows: DataFrame, holidays: DataFrame) -> DataFrame:
         "is_holyday": F.isnotnull("holiday_id").cast("int"),
         "holyday_name": F.coalesce("holiday_name", F.lit("N/A")),
     }
-    dated = lookup_settings(rows, earliest_per_key(entries, ["date"], ["holiday_id"]), ["date"])
+    dated = lookup(rows, earliest_per_key(entries, ["date"], ["holiday_id"]), ["date"])
     return dated.withColumns(columns).drop("holiday_id", "holiday_name")
 
 

@@ -13,6 +13,7 @@ from shelfscope.operators.cleaning import calendar, defaults, prices, taxonomy
 from shelfscope.operators.cleaning.dedup import BATCH_PRODUCT, RECENCY, dedup_listings, with_known_feed
 from shelfscope.operators.cleaning.measures import extract_measure
 from shelfscope.operators.cleaning.profiles import apply_seller_profiles
+from shelfscope.operators.cleaning.taxonomy import Taxonomy, normalize_labels, resolve_brand, resolve_taxonomy
 from shelfscope.operators.imputation.gaps import TARGETS, impute_defaults
 from shelfscope.schemas import STAGING_COLUMNS
 
@@ -30,14 +31,16 @@ class CleaningRules:
         as_of: The time of the run, which stands in for unusable observation times.
         impute: Fills the categories and brands that no rule found; by default without asking a model.
         market: The local clock and the delivery platform.
+        normalize: Adds the labels' matching forms; ``normalize_labels`` has options for it.
     """
 
     profiles: DataFrame
-    taxonomy: taxonomy.Taxonomy
+    taxonomy: Taxonomy
     holidays: DataFrame
     as_of: datetime
     impute: Callable[[DataFrame], DataFrame] = impute_defaults
     market: Market = DEFAULT_MARKET
+    normalize: Callable[[DataFrame], DataFrame] = normalize_labels
 
     def without_model(self) -> Self:
         """The same rules with only defaults for what no rule found."""
@@ -59,9 +62,9 @@ def clean_listings(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
     labelled = (
         survivors.transform(apply_seller_profiles, rules.profiles)
-        .transform(taxonomy.normalize_labels)
-        .transform(taxonomy.resolve_taxonomy, rules.taxonomy)
-        .transform(taxonomy.resolve_brand, rules.taxonomy)
+        .transform(rules.normalize)
+        .transform(resolve_taxonomy, rules.taxonomy)
+        .transform(resolve_brand, rules.taxonomy)
         .transform(rules.impute)
         .withColumns({target: non_placeholder(target) for target in TARGETS})
     )

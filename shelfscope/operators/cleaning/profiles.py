@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.relational import lookup_settings
+from shelfscope.operators.joins import lookup
 
 
 def apply_seller_profiles(rows: DataFrame, profiles: DataFrame, feed_column: str = "seller") -> DataFrame:
     """Add the settings of each row's feed; they are null for a feed without a profile."""
-    return lookup_settings(rows, profiles.withColumnRenamed("feed", feed_column), [feed_column])
+    return lookup(rows, profiles.withColumnRenamed("feed", feed_column), [feed_column])
 
 
 def has_setting(name: str, value: str | bool = True) -> Column:

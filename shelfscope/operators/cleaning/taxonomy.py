@@ -1,19 +1,19 @@
 """Mapping sellers' own labels to shared categories and brands."""
 
-from __future__ import annotations
-
 import logging
 from collections import defaultdict
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.matching import first_matching_rule, mapped
+from shelfscope.functions.matching import first_matching_rule, is_one_of, mapped
 from shelfscope.functions.text import is_placeholder, matching_form, non_placeholder, trimmed
 from shelfscope.jvm import is_valid_regex
 from shelfscope.operators.cleaning.profiles import has_setting
-from shelfscope.operators.relational import earliest_per_key, lookup_settings
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import earliest_per_key
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ class Taxonomy:
     rules: dict[str, dict[str, str]]
 
     @classmethod
-    def load(cls, table: DataFrame, max_rules: int = MAX_RULES) -> Taxonomy:
+    def load(cls, table: DataFrame, max_rules: int = MAX_RULES) -> Self:
         """Read a table of ``rule_id``, ``kind``, ``pattern`` and ``label``.
 
         Patterns are brought into the form in which they are compared; of equal ones the lowest ``rule_id`` counts.
@@ -63,12 +63,18 @@ class Taxonomy:
 
     def is_brand(self, form: str) -> Column:
         """Whether a category's matching form is really a brand."""
-        return F.col(form).isin(list(self.labels("brand_noise")))
+        return is_one_of(form, self.labels("brand_noise"))
+
 
+def normalize_labels(listings: DataFrame, *, keep_arabic: bool = False, drop_placeholders: bool = False) -> DataFrame:
+    """Add the matching forms of category, subcategory, brand and title.
 
-def normalize_labels(listings: DataFrame) -> DataFrame:
-    """Add the matching forms of category, subcategory, brand and title."""
-    return listings.withColumns({form: matching_form(label) for form, label in LABEL_FORMS.items()})
+    Args:
+        keep_arabic: Keep Arabic words, for a taxonomy that has Arabic aliases or rules.
+        drop_placeholders: Treat ``N/A`` as missing, which otherwise survives as ``n a``.
+    """
+    labels = {form: non_placeholder(label) if drop_placeholders else label for form, label in LABEL_FORMS.items()}
+    return listings.withColumns({form: matching_form(label, keep_arabic=keep_arabic) for form, label in labels.items()})
 
 
 def lookup_aliases(listings: DataFrame, aliases: DataFrame, column: str, output: str) -> DataFrame:
@@ -78,7 +84,7 @@ def lookup_aliases(listings: DataFrame, aliases: DataFrame, column: str, output:
     """
     keyed = aliases.select(F.lower(trimmed("pattern")).alias("_alias"), "rule_id", F.col("label").alias(output))
     first = earliest_per_key(keyed, ["_alias"], ["rule_id"]).drop("rule_id")
-    return lookup_settings(listings.withColumn("_alias", F.lower(trimmed(column))), first, ["_alias"]).drop("_alias")
+    return lookup(listings.withColumn("_alias", F.lower(trimmed(column))), first, ["_alias"]).drop("_alias")
 
 
 def resolve_taxonomy(listings: DataFrame, taxonomy: Taxonomy, default: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import non_empty
 from shelfscope.operators.graphs import lineages
-from shelfscope.operators.relational import latest_per_key, lookup
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import latest_per_key
 
 CATEGORY = ["feed", "category_id"]
 

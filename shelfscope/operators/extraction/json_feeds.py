@@ -7,20 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName, bind
-from shelfscope.functions.json_values import (
-    amount_at,
-    elements,
-    is_object,
-    member,
-    number_at,
-    parse_json,
-    string_at,
-)
+from shelfscope.functions.json_values import amount_at, elements, is_object, member, number_at, parse_json, string_at
 from shelfscope.functions.markup import Selector
 from shelfscope.functions.text import non_empty
 from shelfscope.functions.urls import site_of
 from shelfscope.operators.extraction.fetches import good_fetches, one_row_per_record
-from shelfscope.operators.relational import lookup
+from shelfscope.operators.joins import lookup
 
 PAGE_STATE = Selector("script", having=("id", "page-state"))
 
@@ -77,7 +69,8 @@ def mark_repeated_skus(items: DataFrame) -> DataFrame:
         .where(F.col("_items") > 1)
     )
     is_repeat = F.coalesce(position > F.col("_first"), F.lit(False)).alias("is_repeat")
-    return lookup(keyed, repeated, ["feed", "_sku"], scatter_by="fetch_id").select(*items.columns, is_repeat)
+    compared = lookup(keyed, repeated, ["feed", "_sku"], salt_by=["fetch_id", "item_index"])
+    return compared.select(*items.columns, is_repeat)
 
 
 def menu_items(body: ColumnOrName) -> Column:

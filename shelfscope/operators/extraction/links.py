@@ -8,7 +8,7 @@ from shelfscope.functions.markup import Selector
 from shelfscope.functions.urls import bare_host, canonical_url, path_of, query_parameter, resolve_link
 from shelfscope.operators.extraction.fetches import good_fetches
 from shelfscope.operators.graphs import shortest_depths
-from shelfscope.operators.relational import lookup
+from shelfscope.operators.joins import lookup
 from shelfscope.sources.workspace import materialize
 
 

@@ -7,7 +7,8 @@ from shelfscope.functions.markup import Selector
 from shelfscope.functions.numbers import amount
 from shelfscope.functions.text import clean_or_null, is_blank
 from shelfscope.functions.urls import resolve_link
-from shelfscope.operators.relational import earliest_per_key, lookup
+from shelfscope.operators.joins import hot_keys, lookup
+from shelfscope.operators.relational import earliest_per_key
 
 CARD = Selector("article")
 CARD_KEY = ("feed", "product_id")
@@ -46,5 +47,6 @@ def harvest_products(pages: DataFrame, worklist: DataFrame) -> DataFrame:
     page = ["feed", "page_url"]
     plans = worklist.where(~is_blank("category")).select("feed", F.col("url").alias("page_url"), "category", "entry_id")
     category = F.coalesce("category", F.lit("unknown")).alias("category")
-    planned = lookup(first_cards, earliest_per_key(plans, page, ["entry_id"]), page)
+    first_plans = earliest_per_key(plans, page, ["entry_id"])
+    planned = lookup(first_cards, first_plans, page, salt_by=["product_id"], hot=hot_keys(pages, ["feed", "url"]))
     return planned.select(*first_cards.columns, category).drop("page_url", "card_index")

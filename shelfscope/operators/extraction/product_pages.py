@@ -17,7 +17,8 @@ from shelfscope.functions.urls import absolute_url, path_of, site_of
 from shelfscope.operators.cleaning.taxonomy import Taxonomy
 from shelfscope.operators.extraction.fetches import good_fetches
 from shelfscope.operators.extraction.linked_data import linked_products
-from shelfscope.operators.relational import latest_per_key, lookup
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import latest_per_key
 
 # The meta tag behind each metadata column.
 PRODUCT_META_TAGS = {
@@ -179,7 +180,7 @@ def enrich_from_pages(listings: DataFrame, pages: DataFrame) -> DataFrame:
     own_price, page_old_price = F.col("own_price"), F.col("page_old_price")
     higher_old_price = F.when(page_old_price > F.coalesce(own_price, F.lit(0.0)), page_old_price)
     priced = listings.withColumn("own_price", amount("product_current_price"))
-    return lookup(priced, latest, ["product_url"], scatter_by="listing_id").select(
+    return lookup(priced, latest, ["product_url"], salt_by=["listing_id"]).select(
         "listing_id",
         "fetch_id",
         F.coalesce("image_url", "product_image_url").alias("image_url"),

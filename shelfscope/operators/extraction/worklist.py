@@ -8,7 +8,8 @@ from shelfscope.functions.urls import canonical_url
 from shelfscope.operators.extraction.fetches import good_fetches, is_good_fetch
 from shelfscope.operators.extraction.links import page_links
 from shelfscope.operators.extraction.sitemaps import sitemap_entries
-from shelfscope.operators.relational import keep, latest_per_key, lookup, union_all
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import keep, latest_per_key, union_all
 
 URL_KEY = ["feed", "url"]
 

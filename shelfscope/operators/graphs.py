@@ -5,31 +5,39 @@ one step. Nodes are named within their ``feed``, and a feed may be as large as t
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.relational import lookup
+from shelfscope.operators.joins import hot_keys, lookup
 from shelfscope.sources.stored import StoredTable
-from shelfscope.sources.workspace import materialize, materialize_counting, new_folder
+from shelfscope.sources.workspace import materialize, new_folder
 
 NODE = ["feed", "node"]
+TARGET = ["feed", "target"]
 MAX_EDGES_PER_TASK = 500_000
 
 
-def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    deeper = (F.col("depth") + 1).alias("depth")
-    return edges.join(frontier, NODE).select("feed", F.col("target").alias("node"), deeper)
+def _step(frontier: DataFrame, edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
+    followed = lookup(edges, frontier, NODE, salt_by=["target"], hot=hubs).where(F.isnotnull("depth"))
+    return followed.select("feed", F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
 
 
-def _walk_by_joins(edges: DataFrame) -> DataFrame:
-    """One distributed join per level, for feeds of any size."""
+def _without_dead_ends(edges: DataFrame, popular: Sequence[int]) -> DataFrame:
+    leads_further = edges.groupBy("feed", F.col("node").alias("target")).agg(F.count("*").alias("_exits"))
+    marked = lookup(edges, leads_further, TARGET, salt_by=["node"], hot=popular)
+    return marked.where(F.isnotnull("_exits")).select(*NODE, "target")
+
+
+def _walk_by_joins(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
+    """One distributed join per level, for feeds of any size. Edges without a ``node`` lead to the starts."""
     levels = StoredTable(edges.sparkSession, new_folder(edges.sparkSession, "levels"))
     starts = edges.where(F.isnull("node")).select("feed", F.col("target").alias("node"), F.lit(0).alias("depth"))
     frontier = levels.append(starts)
     while not frontier.isEmpty():
-        frontier = levels.append(_step(frontier, edges).distinct().join(levels.read(), NODE, "left_anti"))
+        frontier = levels.append(_step(frontier, edges, hubs).distinct().join(levels.read(), NODE, "left_anti"))
     return levels.read()
 
 
@@ -58,18 +66,19 @@ def shortest_depths(starts: DataFrame, edges: DataFrame, max_edges_per_task: int
     attached by one join afterwards. Walking by joins costs a job per level, and a chain of "next page" links can be
     thousands long, so feeds that are counted to have few edges are each walked within one task instead.
     """
-    leads_further = edges.select("feed", F.col("node").alias("target")).distinct()
-    entrances = starts.select("feed", F.lit(None).alias("node"), F.col("node").alias("target"))
-    inner = edges.dropna().distinct().join(leads_further, ["feed", "target"], "left_semi")
-    inner, edge_count = materialize_counting(inner.unionByName(entrances.distinct()), "edges", F.lit(True))
-    if edge_count <= max_edges_per_task:
+    hubs, popular = hot_keys(edges, NODE), hot_keys(edges, TARGET)
+    edges = edges.dropna().distinct()
+    entrances = starts.select("feed", F.lit(None).alias("node"), F.col("node").alias("target")).distinct()
+    inner = materialize(_without_dead_ends(edges, popular).unionByName(entrances), "edges")
+    large_feeds = inner.groupBy("feed").count().where(F.col("count") > max_edges_per_task)
+    if large_feeds.isEmpty():
         walked = _walk_in_tasks(inner)
     else:
-        large_feeds = materialize(inner.groupBy("feed").count().where(F.col("count") > max_edges_per_task), "feeds")
-        small, large = (inner.join(large_feeds, "feed", how) for how in ("left_anti", "left_semi"))
-        walked = _walk_in_tasks(small).unionByName(_walk_by_joins(large))
+        sized = lookup(inner, materialize(large_feeds, "large-feeds"), ["feed"], salt_by=["node", "target"])
+        small, large = (sized.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
+        walked = _walk_in_tasks(small).unionByName(_walk_by_joins(large, hubs))
     reached = materialize(walked, "depths")
-    return reached.unionByName(_step(reached, edges)).groupBy(*NODE).agg(F.min("depth").alias("depth"))
+    return reached.unionByName(_step(reached, edges, hubs)).groupBy(*NODE).agg(F.min("depth").alias("depth"))
 
 
 def lineages(nodes: DataFrame) -> DataFrame:
@@ -82,17 +91,15 @@ def lineages(nodes: DataFrame) -> DataFrame:
     ancestor = F.col("_ancestor")
     climbing = ancestor.isNotNull()
     start = nodes.select(*NODE, F.array("payload").alias("lineage"), F.col("parent").alias("_ancestor"))
-    paths, remaining = materialize_counting(start, "lineages", climbing)
-    while remaining:
+    paths, climbing_before = materialize(start, "lineages"), None
+    # Every step brings some node to its root, until only nodes without one are left.
+    while (still_climbing := paths.where(climbing).count()) not in (0, climbing_before):
         above = paths.select(
             "feed", F.col("node").alias("_ancestor"), F.col("lineage").alias("_above"), ancestor.alias("_next")
         )
         longer = F.coalesce(F.concat("_above", "lineage"), "lineage").alias("lineage")
-        climbed = lookup(paths.where(climbing), above, ["feed", "_ancestor"]).select(
+        climbed = lookup(paths.where(climbing), above, ["feed", "_ancestor"], salt_by=["node"]).select(
             *NODE, longer, F.col("_next").alias("_ancestor")
         )
-        before = remaining
-        paths, remaining = materialize_counting(climbed.unionByName(paths.where(~climbing)), "lineages", climbing)
-        if remaining == before:
-            break
+        paths, climbing_before = materialize(climbed.unionByName(paths.where(~climbing)), "lineages"), still_climbing
     return paths.select(*NODE, "lineage", (~climbing).alias("is_rooted"))

@@ -13,8 +13,8 @@ from shelfscope.functions.json_values import elements, members, parse_json, stri
 from shelfscope.functions.text import trimmed
 from shelfscope.operators.extraction.fetches import good_fetches, one_row_per_record
 from shelfscope.operators.imputation import predictors as predictors_module
-from shelfscope.operators.imputation.gaps import cache_key
 from shelfscope.operators.imputation.predictors import Predictor, answer_in_batches
+from shelfscope.schemas import ddl
 
 BATCH_SIZE = 50
 
@@ -26,7 +26,7 @@ _ANSWERS_PER_ARROW_BATCH = 10_000
 def predict_missing(
     misses: DataFrame, predictors: Sequence[Predictor], batch_size: int = BATCH_SIZE, max_callers: int | None = None
 ) -> DataFrame:
-    """Ask the predictors for the keys of ``cache_misses`` and return cache entries.
+    """Ask the predictors for the keys of ``cache_misses``, giving each answered one its ``predicted_value``.
 
     The calls are made by the executors, at most ``max_callers`` at a time if that is given. Spark may run a plan more
     than once, so store the result before using it.
@@ -42,11 +42,7 @@ def predict_missing(
     questions = misses.select(*_QUESTION)
     if max_callers:
         questions = questions.repartition(max_callers, "cache_key")
-    answers = questions.sortWithinPartitions("target_field").mapInArrow(ask, ", ".join(f"{n} string" for n in _ANSWER))
-    # Stored keys are simplified again when they are read. The rare key which that would change is stored as its title.
-    key = F.col("cache_key")
-    input_key = F.when(cache_key(key) == key, key).otherwise(F.col("product_name"))
-    return answers.select("target_field", input_key.alias("input_key"), "predicted_value")
+    return questions.sortWithinPartitions("target_field").mapInArrow(ask, ddl(dict.fromkeys(_ANSWER, "string")))
 
 
 def parse_model_replies(payloads: DataFrame) -> DataFrame:

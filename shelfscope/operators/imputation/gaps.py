@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, bind
-from shelfscope.functions.text import is_placeholder, non_placeholder
+from shelfscope.functions.binding import ColumnOrName, bind, record
+from shelfscope.functions.text import non_placeholder
 from shelfscope.functions.title_keys import classification_key, name_key
-from shelfscope.operators.relational import keep, lookup
+from shelfscope.operators.joins import hot_keys, lookup
+from shelfscope.operators.relational import keep, union_all
 
 BRAND = "product_brand"
 CATEGORY_LEVELS = ("product_category", "product_subcategory")
@@ -50,17 +51,21 @@ def _with_gap_keys(listings: DataFrame) -> DataFrame:
     )
 
 
-def cache_misses(listings: DataFrame, cache: DataFrame) -> DataFrame:
-    """The keys that still need a prediction, with how many ``listings`` wait for each and one ``product_name``."""
+def _gaps(listings: DataFrame) -> DataFrame:
+    """One row per gap that has a key, with its ``target_field``, ``cache_key`` and ``title``."""
     gaps = [
-        F.struct(F.lit(target).alias("target_field"), F.when(F.isnull(target), F.col(key)).alias("cache_key"))
+        record(target_field=F.lit(target), cache_key=F.when(F.isnull(target), F.col(key)))
         for key, targets in _TARGETS_BY_KEY.items()
         for target in targets
     ]
-    wanted = _with_gap_keys(listings).select(F.inline(F.array(*gaps)), "title").where(F.isnotnull("cache_key"))
+    return _with_gap_keys(listings).select(F.inline(F.array(*gaps)), "title").where(F.isnotnull("cache_key"))
+
+
+def cache_misses(listings: DataFrame, cache: DataFrame) -> DataFrame:
+    """The keys that still need a prediction, with how many ``listings`` wait for each and one ``product_name``."""
     cached = cache.select("target_field", cache_key("input_key").alias("cache_key"), "entry_id")
     return (
-        wanted.unionByName(cached, allowMissingColumns=True)
+        union_all([_gaps(listings), cached])
         .groupBy("cache_key", "target_field")
         .agg(F.count("title").alias("listings"), F.min("title").alias("product_name"), F.max("entry_id").alias("entry"))
         .where(F.isnull("entry"))
@@ -68,6 +73,16 @@ def cache_misses(listings: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def as_cache_entries(answers: DataFrame) -> DataFrame:
+    """Rows of :func:`cache_misses` that have a ``predicted_value``, in the layout of the cache.
+
+    Cached keys are simplified again when they are read. The rare key which that would change is stored as its title.
+    """
+    key = F.col("cache_key")
+    input_key = F.when(cache_key(key) == key, key).otherwise(F.col("product_name"))
+    return answers.select("target_field", input_key.alias("input_key"), "predicted_value")
+
+
 def _latest_answers(cache: DataFrame, key: str) -> DataFrame:
     """One row per key with the newest answer for each target that is cached under that kind of key."""
     targets, target_field = _TARGETS_BY_KEY[key], F.col("target_field")
@@ -84,9 +99,9 @@ def impute_from_cache(listings: DataFrame, cache: DataFrame) -> DataFrame:
 
     ``<target>_origin`` says where each value came from: ``listing``, ``prediction`` or ``default``.
     """
-    rows = _with_gap_keys(listings)
+    rows, hot = _with_gap_keys(listings), hot_keys(listings, ["cache_key"], derive=_gaps)
     for key in _TARGETS_BY_KEY:
-        rows = lookup(rows, _latest_answers(cache, key), [key], scatter_by="listing_id")
+        rows = lookup(rows, _latest_answers(cache, key), [key], salt_by=["listing_id"], hot=hot)
     filled = {}
     for target, default in DEFAULTS.items():
         cached = f"_cached_{target}"

@@ -5,14 +5,17 @@ its vote counts. The model is a table with one row per term, so predicting costs
 where a classifier that scores every label would grow with the number of brands.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, bind
+from shelfscope.functions.binding import ColumnOrName, bind, record
 from shelfscope.functions.text import extract_all, is_placeholder, non_placeholder, trimmed
 from shelfscope.functions.title_keys import name_key
-from shelfscope.operators.imputation.gaps import BRAND, DEFAULTS
-from shelfscope.operators.relational import latest_per_key, lookup
+from shelfscope.operators.imputation.gaps import BRAND, DEFAULTS, TARGETS
+from shelfscope.operators.joins import hot_keys, lookup
+from shelfscope.operators.relational import latest_per_key
 from shelfscope.sources.workspace import materialize
 
 # Half a counter-example is assumed for every term, so that one seen once is not taken as certain.
@@ -35,29 +38,56 @@ def terms(name: ColumnOrName) -> Column:
     return bind(extract_all(name_key(F.upper(name)), "[^ ]+"), with_pairs)
 
 
-def train(examples: DataFrame) -> DataFrame:
-    """From ``name`` and ``label``, each ``term`` with the label ``predicted`` by it and the ``weight`` of its vote."""
-    counts = examples.select(F.explode(terms("name")).alias("term"), "label").groupBy("term", "label").count()
-    commonest = latest_per_key(counts, ["term"], ["count", "label"], F.sum("count").alias("seen"))
+def known_label(target: str) -> Column:
+    """A product's label for the target, or null if it has none. Brands are compared in lower case."""
+    if target != BRAND:
+        return non_placeholder(target)
+    brand = F.lower(trimmed(BRAND))
+    return F.when(~is_placeholder(brand) & ~brand.isin(*NO_BRAND), brand)
+
+
+def train(examples: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """From ``name`` and ``label``, each ``term`` with the label ``predicted`` by it and the ``weight`` of its vote.
+
+    Each value of the columns in ``per`` gets a model of its own.
+    """
+    keys = ["term", *per]
+    counts = examples.select(F.explode(terms("name")).alias("term"), *per, "label").groupBy(*keys, "label").count()
+    commonest = latest_per_key(counts, keys, ["count", "label"], F.sum("count").alias("seen"))
     confidence = F.col("count") / (F.col("seen") + PRIOR_MISSES)
     weight = F.ceil(F.pow(confidence, SHARPNESS) * FULL_VOTE)
-    return commonest.select("term", F.col("label").alias("predicted"), weight.alias("weight"))
+    return commonest.select(*keys, F.col("label").alias("predicted"), weight.alias("weight"))
 
 
-def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the label ``predicted`` from ``name`` to distinct rows, in its place; null if the model knows no term."""
-    identity = rows.drop("name").columns
-    votes = lookup(rows.select(*identity, F.explode_outer(terms("name")).alias("term")), model, ["term"])
+def predict(rows: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``name`` of distinct rows by the label ``predicted`` from it; null if the model knows no term."""
+    identity, keys = rows.drop("name").columns, [*per, "term"]
+
+    def one_row_per_term(named: DataFrame) -> DataFrame:
+        return named.select(*identity, F.explode_outer(terms("name")).alias("term"))
+
+    common = hot_keys(rows, keys, derive=one_row_per_term)
+    votes = lookup(one_row_per_term(rows), model, keys, salt_by=identity, hot=common)
     tallies = votes.groupBy(*identity, "predicted").agg(F.sum("weight").alias("votes"))
     return latest_per_key(tallies, identity, ["votes", "predicted"]).drop("votes")
 
 
-def _train_and_predict(products: DataFrame, label: Column) -> tuple[DataFrame, DataFrame]:
+def answer_from_products(misses: DataFrame, products: DataFrame) -> DataFrame:
+    """Answer the keys of ``cache_misses`` by what the product dimension teaches, with a ``predicted_value`` each."""
+    labels = F.inline(F.array(*(record(target_field=F.lit(target), label=known_label(target)) for target in TARGETS)))
+    examples = products.select(F.col("product_name").alias("name"), labels).where(F.isnotnull("label"))
+    questions = misses.select("target_field", "cache_key", "product_name", F.col("cache_key").alias("name"))
+    answers = predict(questions, train(examples, ["target_field"]), ["target_field"])
+    return answers.where(F.isnotnull("predicted")).withColumnRenamed("predicted", "predicted_value")
+
+
+def _train_and_predict(products: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """The training products, and the others with their ``split``, ``label`` and ``predicted`` label.
 
     Three sixteenths of the labelled products, chosen by their hashed key, are held out so that accuracy can be read
     off the result.
     """
+    label = known_label(target)
     split = F.when(label.isNull(), "missing").when(F.col("product_sk").rlike(HELD_OUT_KEYS), "test").otherwise("train")
     examples = products.select("product_sk", split.alias("split"), label.alias("label"), "product_name")
     examples = materialize(examples.withColumnRenamed("product_name", "name"), "examples")
@@ -67,7 +97,7 @@ def _train_and_predict(products: DataFrame, label: Column) -> tuple[DataFrame, D
 
 def learn_categories(products: DataFrame) -> DataFrame:
     """Predict the category of the unlabelled and held-out products; the commonest one if the name says nothing."""
-    training, predictions = _train_and_predict(products, non_placeholder("product_category"))
+    training, predictions = _train_and_predict(products, "product_category")
     commonest = training.groupBy("label").count().agg(F.max_by("label", F.struct("count", "label"))).scalar()
     return predictions.select(
         "product_sk",
@@ -79,8 +109,7 @@ def learn_categories(products: DataFrame) -> DataFrame:
 
 def learn_brands(products: DataFrame) -> DataFrame:
     """Predict the lower-case brand of the unbranded and held-out products; ``unbranded`` if the name says nothing."""
-    brand = F.lower(trimmed(BRAND))
-    _, predictions = _train_and_predict(products, F.when(~is_placeholder(brand) & ~brand.isin(*NO_BRAND), brand))
+    _, predictions = _train_and_predict(products, BRAND)
     return predictions.select(
         "product_sk",
         "split",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.binding import record
 from shelfscope.operators.quality.checks import broken_rules
 from shelfscope.operators.quality.suites import CONTRADICTIONS, FACT, consistency_checks
-from shelfscope.operators.relational import lookup, union_all
+from shelfscope.operators.relational import union_all
 from shelfscope.operators.warehouse.star import DIMENSION_KEYS, GRAIN, Star
 
 FACT_KEYS = ("fact_id", "product_sk", "seller_sk")
@@ -29,7 +29,7 @@ def discount_rule_violations(facts: DataFrame) -> DataFrame:
 def dimension_rule_violations(star: Star) -> DataFrame:
     """One row per dimension row and rule by which its attributes contradict each other."""
     return union_all(
-        broken_rules(getattr(star, table), consistency_checks(table)).select(
+        broken_rules(star.tables()[table], consistency_checks(table)).select(
             F.lit(table).alias("table_name"), "check_name", F.col(key).cast("string").alias("row_key")
         )
         for table, key in DIMENSION_KEYS.items()
@@ -41,7 +41,7 @@ def orphan_facts(star: Star) -> DataFrame:
     """One row per fact and dimension that lacks its key, from one pass over the facts."""
     facts, gaps = star.fact_product, []
     for table, key in DIMENSION_KEYS.items():
-        facts = lookup(facts, getattr(star, table).select(key, F.lit(True).alias(f"in_{table}")), [key])
+        facts = star.describe(facts, star.tables()[table].select(key, F.lit(True).alias(f"in_{table}")), key)
         gap = record(table_name=F.lit(table), missing_key=F.col(key).cast("string"))
         gaps.append(F.when(F.isnull(f"in_{table}"), gap))
     orphans = facts.select(*FACT_KEYS, F.inline(F.array_compact(F.array(*gaps))))

@@ -10,8 +10,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.matching import constant
-from shelfscope.operators.relational import lookup, union_all
+from shelfscope.functions.matching import constant, sql_list
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import union_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -97,10 +98,6 @@ class RowCountCheck:
 Check = RowCheck | UniqueCheck | ForeignKeyCheck | RowCountCheck
 
 
-def _sql_list(values: Iterable[str]) -> str:
-    return "(" + ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values) + ")"
-
-
 def not_null(table: str, column: str) -> RowCheck:
     """The value must be there."""
     return RowCheck(table, column, "not_null", f"`{column}` IS NULL")
@@ -123,12 +120,12 @@ def in_range(table: str, column: str, lowest: float, highest: float) -> RowCheck
 
 def accepted_values(table: str, column: str, values: Iterable[str]) -> RowCheck:
     """The value, if any, must be one of those given."""
-    return RowCheck(table, column, "accepted_values", f"`{column}` NOT IN {_sql_list(values)}")
+    return RowCheck(table, column, "accepted_values", f"`{column}` NOT IN {sql_list(values)}")
 
 
 def boolean(table: str, column: str) -> RowCheck:
     """The value, if any, must read as 0, 1, true or false."""
-    spellings = _sql_list(("false", "true", "0", "1", "FALSE", "TRUE"))
+    spellings = sql_list(("false", "true", "0", "1", "FALSE", "TRUE"))
     failing = f"typeof(`{column}`) != 'boolean' AND string(`{column}`) NOT IN {spellings}"
     return RowCheck(table, column, "boolean", failing)
 

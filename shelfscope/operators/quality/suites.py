@@ -6,19 +6,12 @@ from shelfscope.operators.cleaning.calendar import DAY_NAMES, DAY_PART_HOURS, MO
 from shelfscope.operators.cleaning.defaults import MISSING_IMAGE
 from shelfscope.operators.quality import checks
 from shelfscope.operators.quality.checks import Check, ForeignKeyCheck, RowCheck, RowCountCheck, UniqueCheck
-from shelfscope.operators.warehouse.star import DIMENSION_KEYS, FACT_VALUES, GRAIN, PRODUCT_ATTRIBUTES
-from shelfscope.schemas import CALENDAR_COLUMNS, CLOCK_COLUMNS, STAGING_COLUMNS
+from shelfscope.operators.warehouse.star import DIMENSION_KEYS, GRAIN, MART_COLUMNS
+from shelfscope.schemas import STAGING_COLUMNS
 
 STAGING = "staged_listings"
 FACT = "fact_product"
 
-MART_COLUMNS = {
-    FACT: ("fact_id", *DIMENSION_KEYS.values(), *FACT_VALUES),
-    "dim_product": ("product_sk", *PRODUCT_ATTRIBUTES),
-    "dim_seller": ("seller_sk", "product_seller", "product_is_platform_seller"),
-    "dim_date": tuple(CALENDAR_COLUMNS),
-    "dim_time": (*CLOCK_COLUMNS, "timestamp_timezone"),
-}
 UNIQUE_COLUMNS = {
     FACT: ("fact_id",),
     "dim_product": ("product_sk", "product_url"),

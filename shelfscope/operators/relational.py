@@ -1,15 +1,12 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName
-from shelfscope.jvm import estimated_bytes
-
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,15 +20,15 @@ def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column])
     return rows.groupBy(*lead, *keys).agg(*aggregates).drop("_lead")
 
 
-def _rank(order: Sequence[str]) -> Column:
-    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+def _rank(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})" if len(order) > 1 else order[0]
 
 
 def _whole_row_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], also: Sequence[Column]
+    rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str], also: Sequence[Column]
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    grouped = _grouped(rows, keys, [pick(values).alias("_row"), *also])
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    grouped = _grouped(rows, keys, [F.expr(f"{pick}(struct({values}), {_rank(order)}) AS _row"), *also])
     return grouped.select(*("_row.*" if name == "_row" else name for name in grouped.columns))
 
 
@@ -45,16 +42,15 @@ def latest_per_key(
     A ``prunable`` result picks each column by itself, so that Spark drops unread ones from the scan and the shuffle.
     That is slower when all of them are read.
     """
-    rank = _rank(order)
     if prunable:
-        picked = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+        picked = [F.expr(f"max_by(`{name}`, {_rank(order)}) AS `{name}`") for name in rows.columns if name not in keys]
         return _grouped(rows, keys, [*picked, *also])
-    return _whole_row_per_key(rows, keys, lambda values: F.max_by(values, rank), also)
+    return _whole_row_per_key(rows, keys, "max_by", order, also)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """Like :func:`latest_per_key`, for the lowest ``order``."""
-    return _whole_row_per_key(rows, keys, lambda values: F.min_by(values, _rank(order)), also)
+    return _whole_row_per_key(rows, keys, "min_by", order, also)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
@@ -66,28 +62,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, scatter_by: str | None = None) -> DataFrame:
-    """Left-join a table of any size that has at most one row per key.
-
-    Adaptive execution broadcasts the table if it measures small and otherwise splits the partitions of hot keys, but
-    it can split only when both sides come straight from a shuffle. A table that was just grouped by the key does not,
-    so the key's hash is joined on as well, which gives each side a shuffle of its own.
-
-    Rows whose last key is null can match nothing; ``scatter_by`` names a column that spreads them over all tasks.
-    """
-    route = F.xxhash64(*keys)
-    row_route = F.when(F.isnull(keys[-1]), F.xxhash64(scatter_by)).otherwise(route) if scatter_by else route
-    joined = rows.withColumn("_route", row_route).join(table.withColumn("_route", route), ["_route", *keys], "left")
-    return joined.drop("_route")
-
-
-def lookup_settings(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`lookup` for a table of settings: broadcast up front if its files are small, so the rows never move."""
-    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return lookup(rows, table, keys)
-
-
 def keep(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute.
 
@@ -103,6 +77,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows that are costly to work on afterwards, without merging them into fewer partitions than cores."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+
+
 def next_id(existing: DataFrame, column: str) -> Column:
     """The lowest id above all those in a column, as a subquery; 0 if there are none."""
     return existing.agg(F.coalesce(F.max(column) + 1, F.lit(0))).scalar()

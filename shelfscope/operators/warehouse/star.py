@@ -3,13 +3,15 @@
 Ask for ``prunable`` tables when only a few of their columns will be read; see ``latest_per_key``.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.joins import hot_keys, is_small, lookup
 from shelfscope.operators.relational import latest_per_key
 from shelfscope.schemas import CALENDAR_COLUMNS, CLOCK_COLUMNS
+from shelfscope.sources.workspace import materialize
 
 GRAIN = ("product_url", "product_seller", "date_id", "time_id")
 OBSERVATION_ORDER = ("date_id", "time_id", "row_id")
@@ -39,33 +41,58 @@ PRODUCT_ATTRIBUTES = (
     "product_ram",
     "product_storage",
 )
+MART_COLUMNS = {
+    "fact_product": ("fact_id", *DIMENSION_KEYS.values(), *FACT_VALUES),
+    "dim_product": ("product_sk", *PRODUCT_ATTRIBUTES),
+    "dim_seller": ("seller_sk", "product_seller", "product_is_platform_seller"),
+    "dim_date": tuple(CALENDAR_COLUMNS),
+    "dim_time": (*CLOCK_COLUMNS, "timestamp_timezone"),
+}
 
 
-class Star(NamedTuple):
-    """The fact table and its four dimensions."""
+@dataclass(frozen=True)
+class Star:
+    """The fact table and its four dimensions, and ``staged`` where they are plans over it instead of stored tables."""
 
     fact_product: DataFrame
     dim_product: DataFrame
     dim_seller: DataFrame
     dim_date: DataFrame
     dim_time: DataFrame
+    staged: DataFrame | None = None
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The five tables by name."""
+        return {name: getattr(self, name) for name in MART_COLUMNS}
+
+    def describe(self, facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        """Add columns of one of the star's dimensions to rows of its fact table.
+
+        Sellers, dates and times are few, but while they are plans over a large staging table their size is unknown, so
+        they are stored first, which saves shuffling the facts. Hot keys are looked for in staging if there is one,
+        which saves building the facts twice.
+        """
+        if self.staged is not None and key != "product_sk" and not is_small(dimension):
+            dimension = materialize(dimension, "dimension")
+        observed = self.fact_product if self.staged is None else _with_surrogate_keys(self.staged)
+        hot = [] if is_small(dimension) else hot_keys(observed, [key])
+        other_keys = [name for name in DIMENSION_KEYS.values() if name != key]
+        return lookup(facts, dimension, [key], salt_by=other_keys if hot else [], hot=hot)
+
+
+def _with_surrogate_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"product_sk": F.md5("product_url"), "seller_sk": F.md5("product_seller")})
 
 
 def fact_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """One row per product, seller and second; where staging has several, the last one loaded counts."""
     fact_id = F.md5(F.concat_ws("", "product_url", "date_id", "time_id", "product_seller"))
-    return latest_per_key(staged.select(*GRAIN, "row_id", *FACT_VALUES), GRAIN, ["row_id"], prunable=prunable).select(
-        fact_id.alias("fact_id"),
-        F.md5("product_url").alias("product_sk"),
-        F.md5("product_seller").alias("seller_sk"),
-        "date_id",
-        "time_id",
-        *FACT_VALUES,
-    )
+    latest = latest_per_key(staged.select(*GRAIN, "row_id", *FACT_VALUES), GRAIN, ["row_id"], prunable=prunable)
+    return _with_surrogate_keys(latest).select(fact_id.alias("fact_id"), *DIMENSION_KEYS.values(), *FACT_VALUES)
 
 
 def _product_observations(staged: DataFrame) -> DataFrame:
-    return staged.select(F.md5("product_url").alias("product_sk"), *PRODUCT_ATTRIBUTES, *OBSERVATION_ORDER)
+    return _with_surrogate_keys(staged).select("product_sk", *PRODUCT_ATTRIBUTES, *OBSERVATION_ORDER)
 
 
 def dim_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
@@ -134,4 +161,5 @@ def build_star(staged: DataFrame, *, prunable: bool = False) -> Star:
         dim_seller(staged),
         dim_date(staged, prunable=prunable),
         dim_time(staged, prunable=prunable),
+        staged,
     )

@@ -1,13 +1,12 @@
 """Facts joined to their dimensions, with the types and labels that reports expect."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import any_of, non_blank
 from shelfscope.market import DEFAULT_MARKET, Market
-from shelfscope.operators.relational import lookup
 from shelfscope.operators.warehouse.star import DIMENSION_KEYS, FACT_VALUES, PRODUCT_ATTRIBUTES, Star
 from shelfscope.schemas import STAGING_COLUMNS
 
@@ -28,6 +27,7 @@ FLAGS = (
     "is_weekend",
 )
 PLATFORM_SOURCE = "product_is_platform_source"
+ALL_ATTRIBUTES = (*(name for names in REPORTED_ATTRIBUTES.values() for name in names), PLATFORM_SOURCE)
 
 
 def coerce_report_types(table: DataFrame) -> DataFrame:
@@ -48,21 +48,17 @@ def _with_platform_source(sellers: DataFrame, market: Market) -> DataFrame:
     return sellers.withColumn(PLATFORM_SOURCE, F.col("product_is_platform_seller") | named_after_platform)
 
 
-def wide_listings(
-    star: Star, dimensions: Iterable[str] = tuple(DIMENSION_KEYS), market: Market = DEFAULT_MARKET
-) -> DataFrame:
-    """One row per fact with the attributes of the named dimensions; a report should name only those it reads.
+def wide_listings(star: Star, attributes: Sequence[str] = ALL_ATTRIBUTES, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """One row per fact with the named attributes; only the dimensions that supply one are joined.
 
     Labels are prepared on the dimensions, once per member, before they are joined.
     """
     wide = coerce_report_types(star.fact_product)
-    attributes, derived = [], []
-    for name in dimensions:
-        key = DIMENSION_KEYS[name]
-        dimension = coerce_report_types(getattr(star, name).select(key, *REPORTED_ATTRIBUTES[name]))
-        if name == "dim_seller":
-            dimension = _with_platform_source(dimension, market)
-            derived.append(PLATFORM_SOURCE)
-        wide = lookup(wide, dimension, [key])
-        attributes += REPORTED_ATTRIBUTES[name]
-    return wide.select("fact_id", "product_sk", "seller_sk", *FACT_VALUES, *attributes, *derived)
+    for table, key in DIMENSION_KEYS.items():
+        offered = REPORTED_ATTRIBUTES[table] + ((PLATFORM_SOURCE,) if table == "dim_seller" else ())
+        if wanted := [name for name in attributes if name in offered]:
+            dimension = coerce_report_types(star.tables()[table])
+            if PLATFORM_SOURCE in wanted:
+                dimension = _with_platform_source(dimension, market)
+            wide = star.describe(wide, dimension.select(key, *wanted), key)
+    return wide.select("fact_id", "product_sk", "seller_sk", *FACT_VALUES, *attributes)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
+from shelfscope.operators.relational import in_order
 from shelfscope.sources.feeds import conform_feed_records
 from shelfscope.sources.rejects import set_aside
 from shelfscope.sources.staging import Staging
@@ -14,7 +15,8 @@ def batch_load(files: DataFrame, rules: CleaningRules, staging: Staging, folder:
 
     The conformed records are kept in the new ``folder``, beside what could not be read, which does not stop the rest.
     """
-    records = conform_feed_records(files.orderBy("file_id")).withColumn("listing_id", F.monotonically_increasing_id())
-    readable = set_aside(records, folder, "unreadable files and records").accepted
+    records = conform_feed_records(in_order(files, "file_id"))
+    numbered = records.withColumn("listing_id", F.monotonically_increasing_id())
+    readable = set_aside(numbered, folder, "unreadable files and records").accepted
     raw = readable.withColumnsRenamed({"feed": "seller", "landed_at": "datetimezone"})
     return staging.append(clean_listings(raw, rules), rules.as_of)

@@ -10,18 +10,18 @@ from shelfscope.operators.extraction.worklist import URL_KEY, merge_worklist
 from shelfscope.operators.quality.catalog_rows import issue_counts, validate_catalog_rows
 from shelfscope.operators.relational import latest_per_key, union_all
 from shelfscope.sources.exports import export_catalog, export_json
-from shelfscope.sources.rejects import Sorted, set_aside
+from shelfscope.sources.rejects import Screened, set_aside
 from shelfscope.sources.stored import StoredTable
 
 
-def export_storefronts(snapshots: DataFrame, profiles: DataFrame, folder: str) -> Sorted:
+def export_storefronts(snapshots: DataFrame, profiles: DataFrame, folder: str) -> Screened:
     """Export one listing per usable variant as CSV and JSON to a new folder, keeping the dropped variants beside."""
     variants = set_aside(explode_variants(snapshots, profiles), f"{folder}/variants", "unusable variants")
     export_catalog(variants.accepted, folder)
     return variants
 
 
-def export_product_pages(payloads: DataFrame, parsed: StoredTable, folder: str) -> Sorted:
+def export_product_pages(payloads: DataFrame, parsed: StoredTable, folder: str) -> Screened:
     """Export one listing per product URL, from its latest fetch, to a new folder, keeping the failed pages beside.
 
     ``parsed`` remembers what every fetch held, so a rerun reads only the bodies of new ones.
@@ -58,7 +58,7 @@ def upsert_worklist(worklist: StoredTable, log: DataFrame, merge_number: int) ->
     return worklist.replace(merge_worklist(log, stored), merge_number)
 
 
-def screen_catalog(listings: DataFrame, folder: str) -> Sorted:
+def screen_catalog(listings: DataFrame, folder: str) -> Screened:
     """Store usable and unusable listings apart in a new folder, with a summary of how often each issue occurs."""
     screened = set_aside(validate_catalog_rows(listings), f"{folder}/listings", "unusable listings")
     export_json(issue_counts(union_all([screened.accepted, screened.rejected])), f"{folder}/summary")

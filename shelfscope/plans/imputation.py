@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.imputation.answers import BATCH_SIZE, predict_missing
-from shelfscope.operators.imputation.gaps import cache_misses, impute_defaults, impute_from_cache
+from shelfscope.operators.imputation.gaps import as_cache_entries, cache_misses, impute_defaults, impute_from_cache
+from shelfscope.operators.imputation.learning import answer_from_products
 from shelfscope.operators.imputation.predictors import ChatModel, Predictor
 from shelfscope.sources.prediction_cache import PredictionCache
+from shelfscope.sources.workspace import materialize
 
 MODEL_URL_SETTING = "spark.shelfscope.model.url"
 MODEL_NAMES_SETTING = "spark.shelfscope.model.names"
@@ -31,7 +33,15 @@ def impute_with_predictors(
     if skip_model:
         return impute_defaults(listings)
     if predictors:
-        cache.append(predict_missing(cache_misses(listings, cache.entries()), predictors, batch_size, max_callers))
+        answers = predict_missing(cache_misses(listings, cache.entries()), predictors, batch_size, max_callers)
+        cache.append(as_cache_entries(answers))
+    return impute_from_cache(listings, cache.entries())
+
+
+def impute_with_learned_model(listings: DataFrame, cache: PredictionCache, products: DataFrame) -> DataFrame:
+    """Like :func:`impute_with_predictors`, but answering from the labelled products, so nothing leaves the cluster."""
+    misses = materialize(cache_misses(listings, cache.entries()), "cache-misses")
+    cache.append(as_cache_entries(answer_from_products(misses, products)))
     return impute_from_cache(listings, cache.entries())
 
 

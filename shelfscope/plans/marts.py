@@ -1,46 +1,70 @@
 """Building, storing and testing the star schema."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.jvm import input_bytes
 from shelfscope.operators.quality.checks import quality_report
-from shelfscope.operators.quality.suites import STAGING, warehouse_checks
+from shelfscope.operators.quality.suites import FACT, STAGING, warehouse_checks
 from shelfscope.operators.relational import union_all
-from shelfscope.operators.warehouse.star import TABLE_KEYS, Star, build_star, dim_date, merge_dim_product, time_spine
+from shelfscope.operators.warehouse.star import (
+    MART_COLUMNS,
+    TABLE_KEYS,
+    Star,
+    build_star,
+    dim_date,
+    merge_dim_product,
+    time_spine,
+)
+from shelfscope.schemas import STAGING_COLUMNS, ddl
 from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
+# Below this size of staging, a partition per day would only make tiny files.
+PARTITION_FACTS_FROM_BYTES = 64 * 1024**3
+
+_STORED_COLUMNS = {**MART_COLUMNS, "time_spine": ("date_day",)}
+_TYPES = {**STAGING_COLUMNS, "fact_id": "string", "product_sk": "string", "seller_sk": "string", "date_day": "date"}
+
 
 class Marts:
     """The fact table, its four dimensions and the time spine, stored under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.tables = {name: StoredTable(spark, f"{folder}/{name}") for name in TABLE_KEYS}
+        self.tables = {
+            name: StoredTable(spark, f"{folder}/{name}", ddl({column: _TYPES[column] for column in columns}))
+            for name, columns in _STORED_COLUMNS.items()
+        }
         self.test_results = StoredTable(spark, f"{folder}/test_results")
 
-    def rebuild(self, staged: DataFrame) -> Star:
-        """Replace all six tables from staging and return the star as stored."""
-        star = build_star(staged)
-        plans = {**star._asdict(), "time_spine": time_spine(dim_date(staged, prunable=True))}
-        stored = concurrently(self._spark, [partial(self.tables[name].replace, rows) for name, rows in plans.items()])
-        return Star(*stored[: len(star)])
+    def rebuild(self, staged: DataFrame) -> None:
+        """Replace all six tables from staging. A large fact table is partitioned by date."""
+        plans = {**build_star(staged).tables(), "time_spine": time_spine(dim_date(staged, prunable=True))}
+        targets = dict(self.tables)
+        if input_bytes(staged) >= PARTITION_FACTS_FROM_BYTES:
+            plans[FACT] = plans[FACT].hint("rebalance", "date_id")
+            targets[FACT] = replace(targets[FACT], partition_by=["date_id"])
+        concurrently(self._spark, [partial(targets[name].replace, rows) for name, rows in plans.items()])
+
+    def table(self, name: str) -> DataFrame:
+        """One table as last built."""
+        return self.tables[name].read().selectExpr(*_STORED_COLUMNS[name])
 
     def read(self) -> Star:
         """The star as last built."""
-        return Star(*(self.tables[name].read() for name in Star._fields))
+        return Star(*map(self.table, MART_COLUMNS))
 
     def inventory(self) -> DataFrame:
         """Each stored table's rows, distinct keys and range of keys."""
         return union_all(
-            self.tables[name]
-            .read()
-            .agg(
+            self.table(name).agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.count_distinct(key).alias("distinct_keys"),
@@ -52,7 +76,7 @@ class Marts:
 
     def run_tests(self, staged: DataFrame) -> DataFrame:
         """Run every test of staging and the stored marts, and store the results. Failures remove no rows."""
-        report = quality_report({STAGING: staged, **self.read()._asdict()}, warehouse_checks())
+        report = quality_report({STAGING: staged, **self.read().tables()}, warehouse_checks())
         results = self.test_results.replace(report.hint("rebalance"))
         if failed := results.where(F.col("status") == "fail").count():
             log.warning("%d warehouse tests failed; see %s", failed, self.test_results.path)

@@ -49,14 +49,13 @@ def daily_refresh(
         skip_model: Fill missing categories and brands with defaults, whatever ``rules.impute`` is.
     """
     spark = files.sparkSession
-    report = StoredTable(spark, f"{folder}/validation")
-    validation = report.replace(validate_feed_files(files))
+    topic, report = FileTopic(spark, f"{folder}/topic"), StoredTable(spark, f"{folder}/validation")
+    validation = report.replace(validate_feed_files(topic.unpublished(files)))
     if held_back := validation.where(F.col("status") != "valid").count():
         log.warning("%d files are held back; see %s", held_back, report.path)
     if validate_only:
         return Refresh(validation)
 
-    topic = FileTopic(spark, f"{folder}/topic")
     topic.publish(files)
     bronze = Bronze(spark, f"{folder}/bronze")
     bronze.ingest(topic.subscribe(), run_number=len(report.batches()))
@@ -67,4 +66,5 @@ def daily_refresh(
 
     marts = Marts(spark, f"{folder}/marts")
     staged = staging.read()
-    return Refresh(validation, marts.rebuild(staged), marts.run_tests(staged))
+    marts.rebuild(staged)
+    return Refresh(validation, marts.read(), marts.run_tests(staged))

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.analytics import estimates, history, metrics, rankings, summaries
-from shelfscope.operators.analytics.filters import ListingFilter
+from shelfscope.operators.analytics.filters import FILTERED_ATTRIBUTES, ListingFilter
 from shelfscope.operators.cleaning.chain import clean_listings
 from shelfscope.operators.warehouse.star import build_star
-from shelfscope.operators.warehouse.wide import wide_listings
+from shelfscope.operators.warehouse.wide import PLATFORM_SOURCE, wide_listings
 from shelfscope.queries.inputs import cleaning_rules, staged_listings, staged_star
 from shelfscope.sources.tables import read_table
 
@@ -25,35 +25,36 @@ SAVED_VIEWS = {
 ACTIVE_FILTER = ListingFilter(start=date(2026, 4, 1), in_stock=True)
 
 
-def _wide(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
-    return wide_listings(staged_star(spark, data_dir), dimensions)
+def _wide(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    return wide_listings(staged_star(spark, data_dir), attributes)
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's size, prices, discounts, stock and observed period, in one row."""
-    return summaries.market_summary(_wide(spark, data_dir, "dim_seller", "dim_date"))
+    return summaries.market_summary(_wide(spark, data_dir, PLATFORM_SOURCE, "date"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, views: dict[str, ListingFilter] = SAVED_VIEWS) -> DataFrame:
     """The headline figures under each of the dashboard's saved filters."""
-    return summaries.view_summaries(wide_listings(staged_star(spark, data_dir)), views)
+    return summaries.view_summaries(_wide(spark, data_dir, *FILTERED_ATTRIBUTES), views)
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, mean price, mean discount and stock rate per category."""
-    return summaries.category_summary(_wide(spark, data_dir, "dim_product"))
+    return summaries.category_summary(_wide(spark, data_dir, "product_category"))
 
 
 def category_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category report straight from raw listings: cleaned, modelled and aggregated in one plan."""
     cleaned = clean_listings(read_table(spark, data_dir, "raw_listings"), cleaning_rules(spark, data_dir))
     star = build_star(cleaned.withColumnRenamed("listing_id", "row_id"), prunable=True)
-    return summaries.category_summary(wide_listings(star, ["dim_product"]))
+    return summaries.category_summary(wide_listings(star, ["product_category"]))
 
 
 def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's scale, breadth, prices and stock rate, placed against the other sellers."""
-    return summaries.seller_positioning(summaries.seller_summary(_wide(spark, data_dir, "dim_seller")))
+    sellers = summaries.seller_summary(_wide(spark, data_dir, "product_seller", PLATFORM_SOURCE))
+    return summaries.seller_positioning(sellers)
 
 
 def band_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,22 +65,22 @@ def band_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's discounts on holidays and weekends compared with workdays."""
     holidays = read_table(spark, data_dir, "holiday_calendar")
-    return summaries.holiday_discount_effect(_wide(spark, data_dir, "dim_product", "dim_date"), holidays)
+    return summaries.holiday_discount_effect(_wide(spark, data_dir, "product_category", "date"), holidays)
 
 
 def dashboard_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's top lists of categories, sellers and brands."""
-    return rankings.dashboard_rankings(_wide(spark, data_dir, "dim_product", "dim_seller"))
+    return rankings.dashboard_rankings(_wide(spark, data_dir, *rankings.LABELS.values(), PLATFORM_SOURCE))
 
 
 def seller_source_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings split among the delivery platform, the six largest other sellers and the rest."""
-    return rankings.seller_source_split(_wide(spark, data_dir, "dim_seller"))
+    return rankings.seller_source_split(_wide(spark, data_dir, "product_seller", PLATFORM_SOURCE))
 
 
 def filter_options(spark: SparkSession, data_dir: str, active: ListingFilter = ACTIVE_FILTER) -> DataFrame:
     """The choices that the dashboard's filters offer, with their counts."""
-    return rankings.filter_options(_wide(spark, data_dir, "dim_product", "dim_seller", "dim_date"), active)
+    return rankings.filter_options(_wide(spark, data_dir, *FILTERED_ATTRIBUTES), active)
 
 
 def semantic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's typical price range, which outliers do not distort as they do the mean."""
-    return estimates.approx_price_quantiles(_wide(spark, data_dir, "dim_product"))
+    return estimates.approx_price_quantiles(_wide(spark, data_dir, "product_category"))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ def extract_memory_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_pack_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multipack and net content that each listing's title states."""
-    listings = attributes.extract_pack_size(_listings(spark, data_dir))
-    return listings.select("listing_id", "pack_count", "unit_size", "unit", "total_size", "display_size", "display_unit")
+    sized = attributes.extract_pack_size(_listings(spark, data_dir))
+    return sized.select("listing_id", "pack_count", "unit_size", "unit", "total_size", "display_size", "display_unit")
 
 
 def match_brand_and_color(spark: SparkSession, data_dir: str) -> DataFrame:

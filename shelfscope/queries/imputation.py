@@ -15,6 +15,8 @@ from shelfscope.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+_ORIGINS = tuple(f"{target}_origin" for target in gaps.TARGETS)
+
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_to_parse(spark, data_dir, "raw_listings")
@@ -62,7 +64,14 @@ def impute_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if not models:
         log.warning("%s is not set, so no model is asked", imputation.MODEL_URL_SETTING)
     filled = imputation.impute_with_predictors(_listings(spark, data_dir), _copy_of_cache(spark, data_dir), models)
-    return filled.select("listing_id", *gaps.TARGETS, *(f"{target}_origin" for target in gaps.TARGETS))
+    return filled.select("listing_id", *gaps.TARGETS, *_ORIGINS)
+
+
+def impute_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's filled labels and their origin, with uncached gaps answered from the warehouse's products."""
+    cache, products = _copy_of_cache(spark, data_dir), staged_star(spark, data_dir).dim_product
+    filled = imputation.impute_with_learned_model(_listings(spark, data_dir), cache, products)
+    return filled.select("listing_id", *gaps.TARGETS, *_ORIGINS)
 
 
 def store_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The star schema and its tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,7 +85,7 @@ def staging_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each column, uniqueness and relationship test on freshly built marts."""
-    return quality_report(_built_marts(spark, data_dir).read()._asdict(), suites.mart_checks()).drop("status")
+    return quality_report(_built_marts(spark, data_dir).read().tables(), suites.mart_checks()).drop("status")
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def orphan_facts(spark: SparkSession, data_dir: str, dimensions_built_at: dateti
     """The facts that would lack a dimension row if the dimensions had last been built at the given time."""
     staged = staged_listings(spark, data_dir)
     stale = star.build_star(staged.where(_loaded_before(dimensions_built_at)), prunable=True)
-    return audits.orphan_facts(stale._replace(fact_product=star.fact_product(staged, prunable=True)))
+    return audits.orphan_facts(replace(stale, fact_product=star.fact_product(staged, prunable=True), staged=staged))
 
 
 def grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

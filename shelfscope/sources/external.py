@@ -28,6 +28,6 @@ def load_warehouse(
 
 
 def scan_warehouse(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:
-    """Read a table through a connector, with lower-case names. Give ``jdbc`` its partitioning options for large ones."""
+    """Read a table through a connector, with lower-case names. Large ``jdbc`` ones need its partition options."""
     rows = spark.read.format(connector).options(**options).load()
     return rows.toDF(*(name.lower() for name in rows.columns))

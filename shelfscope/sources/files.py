@@ -9,7 +9,8 @@ from shelfscope.functions.temporal import to_utc
 from shelfscope.functions.text import non_empty, trimmed
 from shelfscope.jvm import Folder
 from shelfscope.operators.extraction.fetches import HTTP_OK
-from shelfscope.operators.relational import lookup, union_all
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.relational import union_all
 from shelfscope.schemas import ddl
 from shelfscope.sources.feeds import FIELD_ALIASES, Aliases, source_names
 
@@ -78,6 +79,11 @@ def scan_seller_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
+def scan_listing_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files that use the listing fields' own names: just those fields, trimmed, with null for blank."""
+    return conform_listings(scan_seller_csv(spark, path), aliases={})
+
+
 def scan_json_records(spark: SparkSession, path: str | list[str], aliases: Aliases = FIELD_ALIASES) -> DataFrame:
     """JSON Lines files, or whole-file arrays if the path ends in ``.json``, with the known names read as text."""
     names = {name: "string" for candidates in source_names(aliases).values() for name in candidates}

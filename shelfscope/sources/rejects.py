@@ -3,13 +3,13 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
-class Sorted(NamedTuple):
+class Screened(NamedTuple):
     """Stored rows, parted by whether they have a ``problem``."""
 
     accepted: DataFrame
@@ -17,20 +17,15 @@ class Sorted(NamedTuple):
     rejected_count: int
 
 
-def set_aside(rows: DataFrame, path: str, what: str) -> Sorted:
+def set_aside(rows: DataFrame, path: str, what: str) -> Screened:
     """Store the rows whose ``problem`` is null apart from the others, in one pass, and log how many those are.
 
     They land in ``outcome=accepted`` and ``outcome=rejected`` under ``path``, which must be new.
     """
-    observation = Observation()
-    outcome = F.when(F.isnull("problem"), "accepted").otherwise("rejected")
-    labelled = rows.withColumn("outcome", outcome)
-    labelled.observe(observation, F.count("problem").alias("rejected")).write.parquet(path, partitionBy="outcome")
-    rejected_count = observation.get["rejected"]
-    log.log(logging.WARNING if rejected_count else logging.INFO, "Set aside %d %s in %s", rejected_count, what, path)
+    labelled = rows.withColumn("outcome", F.when(F.isnull("problem"), "accepted").otherwise("rejected"))
+    labelled.write.parquet(path, partitionBy="outcome")
     stored = rows.sparkSession.read.schema(labelled.schema).parquet(path)
-    return Sorted(
-        accepted=stored.where(F.col("outcome") == "accepted").drop("outcome", "problem"),
-        rejected=stored.where(F.col("outcome") == "rejected").drop("outcome"),
-        rejected_count=rejected_count,
-    )
+    accepted, rejected = (stored.where(F.col("outcome") == it).drop("outcome") for it in ("accepted", "rejected"))
+    rejected_count = rejected.count()
+    log.log(logging.WARNING if rejected_count else logging.INFO, "Set aside %d %s in %s", rejected_count, what, path)
+    return Screened(accepted.drop("problem"), rejected, rejected_count)

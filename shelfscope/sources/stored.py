@@ -1,7 +1,5 @@
 """Parquet tables whose every write appears whole or not at all."""
 
-from __future__ import annotations
-
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -13,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfscope.jvm import Folder
 
+_ATTEMPT = "_attempt-"
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|replace)")
 
 
@@ -56,6 +55,12 @@ class StoredTable:
         start = max((index for index, batch in enumerate(batches) if batch.mode == "replace"), default=0)
         return batches[start:]
 
+    def obsolete_folders(self) -> list[str]:
+        """Replaced batches and failed attempts, which a retention job may delete while nothing uses the table."""
+        live = {batch.folder for batch in self.live_batches()}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name.startswith(("batch=", _ATTEMPT)) and name not in live]
+
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table as it is now, or only the given batches."""
         batches = self.live_batches() if batches is None else batches
@@ -84,7 +89,7 @@ class StoredTable:
         if number is not None and number < following:
             raise ValueError(f"batch {number} comes too late: {self.path} already has batch {following - 1}")
         batch = Batch(following if number is None else number, mode)
-        attempt = f"_attempt-{uuid.uuid4().hex}"
+        attempt = _ATTEMPT + uuid.uuid4().hex
         rows.write.options(**self.write_options).parquet(f"{self.path}/{attempt}", partitionBy=list(self.partition_by))
         Folder(self.spark, self.path).rename(attempt, batch.folder)
         return self.read([batch])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.avro import decode_record, encode_record
 from shelfscope.functions.temporal import to_utc
 from shelfscope.operators.cleaning.defaults import UNKNOWN_SELLER
-from shelfscope.operators.relational import next_id
+from shelfscope.operators.relational import in_order, next_id
 from shelfscope.schemas import LISTING_FIELDS, TABLE_SCHEMAS
 from shelfscope.sources.feeds import valid_records
 from shelfscope.sources.stored import StoredTable
@@ -50,15 +50,18 @@ class FileTopic:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, f"{TABLE_SCHEMAS['listing_messages']}, file_id bigint")
 
+    def unpublished(self, files: DataFrame) -> DataFrame:
+        """The files that have no message in the topic."""
+        return files.join(self.read().select("file_id").distinct(), "file_id", "left_anti")
+
     def publish(self, files: DataFrame) -> int:
         """Publish the valid files that are not in the topic yet, all or none, and return the number of messages.
 
         Message ids rise by file and then by record.
         """
-        published = self.read()
-        new_files = files.join(published.select("file_id").distinct(), "file_id", "left_anti")
-        message_id = next_id(published, "message_id") + F.monotonically_increasing_id()
-        messages = listing_messages(new_files.orderBy("file_id")).select(message_id.alias("message_id"), "*")
+        message_id = next_id(self.read(), "message_id") + F.monotonically_increasing_id()
+        new_files = in_order(self.unpublished(files), "file_id")
+        messages = listing_messages(new_files).select(message_id.alias("message_id"), "*")
         count = self._table.append(messages).count()
         log.info("Published %d messages to %s", count, self._table.path)
         return count

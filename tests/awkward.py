@@ -66,7 +66,9 @@ URLS = [
     "ftp://shop.example/a",
     "products/a",
 ]
-LABELS = [None, "", "-", "N/A", "Unknown", "unknown!", "ACME", "acme pro", "Health&amp;Beauty", "TV/Audio+", "ألعاب", "Dairy"]
+LABELS = [None, "", "-", "N/A", "Unknown", "unknown!", "ACME", "acme pro"]
+LABELS += ["Health&amp;Beauty", "TV/Audio+", "ألعاب", "Dairy"]
+STOCK_WORDS = [None, "", " Y ", "\tf", "In Stock", "IN_STOCK", "unavailable", "غير متوفر", "000", "1" * 10]
 LISTING_VALUES = {
     "seller": [None, "", " ", "n/a", "shop", "Shop", "texts", "zajelo", "titles", "blank"],
     "title": TITLES,
@@ -76,7 +78,7 @@ LISTING_VALUES = {
     "product_url": URLS,
     "product_image_url": [None, "", "N/A", "unknown", "https://cdn.example/PlaceHolder.png", " http://cdn.example/a"],
     "product_seller": [None, "zajelo", "Zajelo Mart", "none"],
-    "product_availability": [None, "", " Y ", "\tf", "In Stock", "IN_STOCK", "unavailable", "غير متوفر", "000", "1" * 10],
+    "product_availability": STOCK_WORDS,
     "product_category": LABELS,
     "product_subcategory": LABELS,
     "product_brand": [*LABELS, " acme ", "\t"],
@@ -175,7 +177,8 @@ def _feed_files() -> list[dict]:
 def _messages(listings: list[dict]) -> list[dict]:
     whole = encode(["é" * 9000, "", *[None] * 15, "x" * 64])
     values = [None, b"", whole, whole[:-1], whole + b"\0", b"\0" * 17, b"\0" * 18, b'{"title": 1}', b"\xff" * 40]
-    values += [start + b"\0" * 17 for start in (b"\2\2\xff", b"\2\3a", b"\4\2a", b"\2\x82\0a", b"\2\xfe\xff\xff\xff\x7f")]
+    first_fields = (b"\2\2\xff", b"\2\3a", b"\4\2a", b"\2\x82\0a", b"\2\xfe\xff\xff\xff\x7f")
+    values += [field + b"\0" * 17 for field in first_fields]
     keys = [None, b"", "زاجيلو".encode(), b"sh\xffop"]
     rows = [{"message_key": key, "message_value": value, "broker_time": MOMENT} for key in keys for value in values]
     for listing in listings:
@@ -196,6 +199,7 @@ def _product_pages() -> list[tuple[str, str]]:
         nested = [{"@graph": [nested]}]
     wrong_types = {"@type": [3, "x/PRODUCTGroup"], "name": 5, "brand": {"name": 1}, "image": {"url": "x"}, "offers": []}
     own_graph = {"@type": "Product", "name": " <b>Outer</b>", "image": " ", "@graph": {"@type": "product", "sku": ""}}
+    named = '{"@type": "Product", "name": "a,]"'
     table = (
         "<table><tr><th> : Size: </th><td>S</td></tr><tr><th>One</th></tr><tr><td>SIZE</td><td><b>L</b></td><td>3</td>"
         "</tr><tr><th>:</th><td>none</td></tr><tr class='x'><th>اللون</th><td></td></tr></table>"
@@ -208,17 +212,18 @@ def _product_pages() -> list[tuple[str, str]]:
         '<meta property="og:title" content=" "><meta content=\'5 > 4 "pack"\' name="og:title"/>'
         '<meta property="og:image" content="/LOGO.png"><meta name="product:availability" content="Sold OUT">'
         '<meta property="product:sale_price:amount" content="90"><meta name=product:brand content=Acme>'
-        '<img class="product-image-x" src="/no.jpg"><img data-src="/no.jpg" alt="src=no" src="/a.jpg" class="a product-image">'
+        '<img class="product-image-x" src="/no.jpg">'
+        '<img data-src="/no.jpg" alt="src=no" src="/a.jpg" class="a product-image">'
     )
     return [
         ("/products/a", _linked(nested) + "<del>1,100</del><del>1,500</del><del>1,300</del>"),
         ("/products/a", tags + '<h1></h1><h1>Second</h1><p class="special-price">ask</p><i data-price-amount="0"></i>'),
         ("/products/b", tags + crumbs + table + "<b class='special-price'>EGP 40</b><del>9</del><u class=saving>5</u>"),
         ("/Pets/c", _linked([wrong_types, None, 3]) + _linked(own_graph) + '<i data-price-amount="7"><title>T</title>'),
-        ("/products/d", _linked('{"@type": "Product", "name": "a,]", "offers": [{"price": 3, "availability": ""},\n],}')),
-        ("/products/e", _linked('{"@type": "Product"} x') + _linked('{"@type": "Product", "name": "a,]"}') + _linked("")),
+        ("/products/d", _linked(named + ', "offers": [{"price": 3, "availability": ""},\n],}')),
+        ("/products/e", _linked(named + "} x") + _linked(named + "}") + _linked("")),
         ("/products/f", _linked(own_graph) + tags + '<meta name="product:price:amount" content="12">'),
-        ("/products/g", "<p>" + "long text " * 20000 + "</p><h1>Last</h1><span class='special-price'>1</span>"),
+        ("/products/g", "<p " + "long text " * 20000 + "></p><h1>Last</h1><span class='special-price'>1</span>"),
         ("/products/h", ""),
     ]
 
@@ -229,7 +234,8 @@ def _category_pages() -> list[tuple[str, str]]:
 
     cards = (
         '<article data-id=""><h2>Advert</h2></article><article class="data-id=1"><h2>Advert</h2></article>'
-        "<article data-id='P1'><a>no link</a><a href='//cdn.example/products/1#x'><img alt='From &amp; alt'></a><h2> </h2>"
+        "<article data-id='P1'><a>no link</a><a href='//cdn.example/products/1#x'>"
+        "<img alt='From &amp; alt'></a><h2> </h2>"
         "<s class='old-price'>1,200</s><b class='x amount'>EGP <i>999.5</i></b><hr class='sold-out'></article>"
         "<article data-id='P1'><h2>Repeat</h2></article><article data-id='P2'></article>"
         "<article data-id='P3'><h2>Cut off</h2><span class='amount'>12"
@@ -250,7 +256,8 @@ def _sitemaps() -> list[tuple[str, str]]:
         return "<sitemapindex>" + "".join(f"<sitemap><loc>{SHOP}/{name}</loc></sitemap>" for name in names)
 
     products = (
-        f"<urlset><url><image:image><image:loc> /i.jpg?a&amp;b </image:loc></image:image><loc>\n{SHOP}/products/a\n</loc>"
+        f"<urlset><url><image:image><image:loc> /i.jpg?a&amp;b </image:loc></image:image>"
+        f"<loc>\n{SHOP}/products/a\n</loc>"
         f"<loc>second</loc></url><url><loc>{SHOP}/products/a</loc></url><url><loc> </loc></url><url></url>"
         f"<sitemap><loc>{SHOP}/products/a</loc></sitemap><url><loc>/products/relative</loc></url><url><loc>{SHOP}/cut"
     )
@@ -266,8 +273,8 @@ def _sitemaps() -> list[tuple[str, str]]:
 
 def _json_bodies() -> dict[str, list]:
     def priced(regular: object, final: object, percent: object = 0) -> dict:
-        lowest = {"regular_price": {"value": regular}, "final_price": {"value": final}, "discount": {"percent_off": percent}}
-        return {"price_range": {"minimum_price": lowest}}
+        lowest = {"regular_price": {"value": regular}, "final_price": {"value": final}}
+        return {"price_range": {"minimum_price": {**lowest, "discount": {"percent_off": percent}}}}
 
     items = [
         None,
@@ -279,7 +286,8 @@ def _json_bodies() -> dict[str, list]:
         {"sku": 7, "url_key": "d", "categories": [{"id": "loop"}], **priced(4, 4)},
         {"url_key": "b", "categories": [{"id": "chain40"}]},
     ]
-    dishes = [None, 3, {}, {"id": "", "title": "", "name": "N", "price": 5, "originalPrice": 9, "discountPercentage": 44}]
+    dishes = [None, 3, {}]
+    dishes += [{"id": "", "title": "", "name": "N", "price": 5, "originalPrice": 9, "discountPercentage": 44}]
     dishes += [{"id": 7, "price": "5", "originalPrice": 9, "discount": 0.0, "discountPercentage": 0}] * 2
     sections = [None, {"items": dishes, "subCategories": [None, {"items": dishes}, {"name": "", "items": dishes}]}]
     state = [
@@ -339,10 +347,8 @@ def _storefront_products() -> list[dict]:
         },
         9,
     )
-    collections = _mixed(
-        {"handle": [None, " ", "all", "a", "b", "c"], "title": ["", "Zed", "ب", "Alphabet"], "products_count": [None, 3, 9]},
-        20,
-    )
+    handles, titles = [None, " ", "all", "a", "b", "c"], ["", "Zed", "ب", "Alphabet"]
+    collections = _mixed({"handle": handles, "title": titles, "products_count": [None, 3, 9]}, 20)
     choices = {
         "feed": ["shop", "texts", "nobody"],
         "handle": [f"product-{number}" for number in range(20)],
@@ -375,10 +381,15 @@ def _taxonomy_rules() -> list[dict]:
     rules = {
         "category_alias": {" Health & Beauty ": "beauty", "health & beauty": "health", "acme": "never"},
         "subcategory_alias": {"tv audio plus": "audio"},
-        "category_rule": {"(broken": "never", r"\b(cola|milk)\b": "drinks", r"\bphones?\b": "tech", "(pro|l)$": "tools"},
+        "category_rule": {
+            "(broken": "never",
+            r"\b(cola|milk)\b": "drinks",
+            r"\bphones?\b": "tech",
+            "(pro|l)$": "tools",
+        },
         "subcategory_rule": {r"\bdairy\b": "dairy", r"\b(milk|tv)\b": "mixed"},
         "brand_noise": {"Acme": "Acme", "ACME!": "Acme", "ماركة": "Arabic"},
-        "brand_name": {"ACME": "Acme", "acme": "Acme again", "Acme Pro": "Acme Pro", "Pro Kettle": "Pro", "élan": "Élan"},
+        "brand_name": {"ACME": "Acme", "acme": "Again", "Acme Pro": "Acme Pro", "Pro Kettle": "Pro", "élan": "Élan"},
         "color": {"red": "Red", "gold": "Gold", "أسود": "Black", "blue": "Blue", "black": "Black", "(x+": "Odd"},
         "category_keyword": {"pets": "pets", "pet-food": "pet food", "homeware": "home", "s/b": "slash"},
     }
@@ -393,7 +404,8 @@ def tables() -> dict[str, list[dict]]:
     staged_choices = {name: STAGED_VALUES.get(name) or VALUES_BY_TYPE[kind] for name, kind in STAGING_COLUMNS.items()}
     loads = [datetime(2026, 6, 30), datetime(2026, 7, 1), *[datetime(2026, 9, 1)] * 60]
     staged = _numbered("row_id", _mixed({**staged_choices, "loaded_at": loads}, 800))
-    paths = ["", "/products/a", "/products/h", "/en/collections/a?utm_x=1", "/collections/all/pet_--food/products/x-Y.html"]
+    paths = ["", "/products/a", "/products/h", "/en/collections/a?utm_x=1"]
+    paths += ["/collections/all/pet_--food/products/x-Y.html"]
     log = {
         "feed": ["shop", "quiet"],
         "url": [*(SHOP + path for path in paths), "/collections/products/.html", "//a.example/collections//b/#c", "?"],
@@ -420,7 +432,12 @@ def tables() -> dict[str, list[dict]]:
         "url_worklist": _numbered("entry_id", _mixed(log, 70)),
         "prediction_cache": _numbered("entry_id", _mixed(cache, 40)),
         "seller_profiles": [
-            {"feed": "shop", "site_url": SHOP, "availability_strategy": "stock_string", "image_handling": "placeholder"},
+            {
+                "feed": "shop",
+                "site_url": SHOP,
+                "availability_strategy": "stock_string",
+                "image_handling": "placeholder",
+            },
             {"feed": "texts", "price_strategy": "discount_text", "image_handling": "unknown", "minor_units": True},
             {"feed": "zajelo", "price_strategy": "percent", "keep_row_seller": True},
             {"feed": "titles", "brand_strategy": "title_only", "dedup_key": "product_name", "price_strategy": "new"},

@@ -169,8 +169,9 @@ def page_prices(data_dir):
 
 def spec_attributes(data_dir):
     for fetch in fetches(data_dir, "product_page"):
-        rows = [[clean(cell) or "" for cell in Markup(row).inners("th", "td")] for row in Markup(fetch["body"]).inners("tr")]
-        values = {cells[0].lower().strip(": "): cells[1] for cells in rows if len(cells) > 1}
+        rows = [Markup(row).inners("th", "td") for row in Markup(fetch["body"]).inners("tr")]
+        texts = [[clean(cell) or "" for cell in cells] for cells in rows if len(cells) > 1]
+        values = {cells[0].lower().strip(": "): cells[1] for cells in texts}
         yield from ((fetch["fetch_id"], label, value) for label, value in values.items() if label)
 
 
@@ -301,7 +302,8 @@ def entries(fetch):
 
     found = {}
     if fetch["kind"] == "robots":
-        found = {name(line[8:]): ("sitemap", None) for line in fetch["body"].split("\n") if line[:8].lower() == "sitemap:"}
+        lines = fetch["body"].split("\n")
+        found = {name(line[8:]): ("sitemap", None) for line in lines if line[:8].lower() == "sitemap:"}
     for element in Markup(fetch["body"]).find("sitemap", "url") if fetch["kind"] == "sitemap" else []:
         url, image = (name(first(*Markup(element.inner).inners(tag))) for tag in ("loc", "image:loc"))
         kind = "product" if "/products/" in str(url) else "collection" if "/collections/" in str(url) else "other"
@@ -397,7 +399,8 @@ def vendor_menu_listings(data_dir):
         menu = load_json(fetch["body"])
         for path, section in menu_sections(menu):
             for item in (item for item in dig(section, "items", list) or [] if isinstance(item, dict)):
-                item_id, price, original = dig(item, "id", str), dig(item, "price", float), dig(item, "originalPrice", float)
+                item_id = dig(item, "id", str)
+                price, original = dig(item, "price", float), dig(item, "originalPrice", float)
                 yield (
                     fetch["fetch_id"],
                     first(dig(menu, "vendor.name", str), "Unknown"),

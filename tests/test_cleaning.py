@@ -47,7 +47,8 @@ def test_only_the_canonical_strategy_understands_denials(spark):
         ("canonical", None, 10.0): 1,
         ("canonical", None, 0.0): 0,
     }
-    rows = frame(spark, "availability_strategy string, product_availability string, product_current_price double", cases)
+    schema = "availability_strategy string, product_availability string, product_current_price double"
+    rows = frame(spark, schema, cases)
     assert [row.product_availability for row in prices.derive_availability(rows).collect()] == list(cases.values())
 
 
@@ -60,7 +61,8 @@ def test_units_can_be_redefined(spark):
 
 
 def test_times_without_an_offset_can_be_on_a_sellers_clock(spark):
-    rows = [("2026-06-13 13:40:38", "Africa/Cairo"), ("2026-06-13 13:40:38Z", "Africa/Cairo"), ("2026-06-13T13:40:38", None)]
+    clock = "2026-06-13 13:40:38"
+    rows = [(clock, "Africa/Cairo"), (f"{clock}Z", "Africa/Cairo"), (clock, None)]
     timed = calendar.localize_event_time(frame(spark, "scraping_time string, source_zone string", rows), RUN_TIME)
     assert [row.local_time.hour for row in timed.collect()] == [13, 16, 16]
 
@@ -83,6 +85,14 @@ def test_unresolved_labels_can_get_a_default(spark, awkward_dir):
     assert tuples(resolved.select("product_category", "product_subcategory")) == [("drinks", "other")]
 
 
+def test_forms_can_keep_arabic_and_drop_placeholders(spark):
+    listings = frame(spark, "raw_listings", [{"product_category": "ألعاب/Toys", "product_brand": "N/A"}])
+    forms = ("category_form", "brand_form")
+    assert tuples(normalize_labels(listings).select(*forms)) == [("toys", "n a")]
+    corrected = normalize_labels(listings, keep_arabic=True, drop_placeholders=True)
+    assert tuples(corrected.select(*forms)) == [("ألعاب toys", None)]
+
+
 def test_one_listing_through_the_whole_chain(spark, awkward_dir):
     listing = {
         "listing_id": 1,
@@ -119,6 +129,14 @@ def test_another_market_has_its_own_clock_and_platform(spark, awkward_dir):
     assert tuples(cleaned.select("date_id", "time_id", "product_is_platform_seller")) == [(20260614, 30000, True)]
 
 
+def test_a_profile_can_name_the_sellers_clock(spark, awkward_dir):
+    listing = {"listing_id": 1, "seller": "shop", "datetimezone": RUN_TIME, "scraping_time": "2026-06-13 23:00:00"}
+    rules = cleaning_rules(spark, awkward_dir)
+    rules = replace(rules, profiles=rules.profiles.withColumn("source_zone", F.lit("Africa/Cairo")))
+    cleaned = clean_listings(frame(spark, "raw_listings", [listing]), rules)
+    assert tuples(cleaned.select("date_id", "time_id")) == [(20260613, 230000)]
+
+
 def test_cleaning_ignores_how_rows_are_partitioned(spark, awkward_dir):
     raw, rules = read_table(spark, awkward_dir, "raw_listings"), cleaning_rules(spark, awkward_dir)
     assert_same_rows(clean_listings(raw.repartition(7), rules), clean_listings(raw, rules))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import avro, csv_text, json_values, matching, numbers, stock, temporal, text, title_keys, urls
 from shelfscope.functions.markup import Selector
-from tests.brute_force import feeds
-from tests.brute_force import text as plain
+from tests.brute_force import feeds, text as plain
 from tests.helpers import evaluate
 
 # The corrupted text in these examples is made up for the test.

@@ -167,7 +167,9 @@ def test_without_a_configured_model_only_the_cache_is_used(spark, data_dir):
     assert_same_rows(hosted, queries.impute_from_cache(spark, data_dir))
 
 
-@pytest.mark.parametrize(("learn", "least"), [(queries.learn_category_from_name, 0.85), (queries.learn_brand_from_name, 0.7)])
+@pytest.mark.parametrize(
+    ("learn", "least"), [(queries.learn_category_from_name, 0.85), (queries.learn_brand_from_name, 0.7)]
+)
 def test_held_out_accuracy(spark, data_root, learn, least):
     held_out = [row[2:] for row in tuples(learn(spark, str(data_root / "sf0.1"))) if row[1] == "test"]
     correct = sum(actual == predicted for actual, predicted in held_out)
@@ -181,6 +183,23 @@ def test_every_unlabelled_product_gets_one_prediction(spark, data_dir, learn):
     assert all((split == "missing") == (actual is None) and predicted for _, split, actual, predicted in rows)
 
 
+def test_the_learned_model_fills_gaps_that_known_words_speak_for(spark, listings, cache):
+    known = [("Zed cola", "drinks", "soda", "ZED"), ("حليب طازج", "dairy", None, "unbranded"), (None, "x", "x", "x")]
+    products = frame(spark, ", ".join(f"{name} string" for name in ("product_name", *gaps.TARGETS)), known)
+    filled = by_key(imputation.impute_with_learned_model(listings, cache, products), "listing_id", *gaps.TARGETS)
+    cola = ("drinks", "Stated", "zed")
+    assert filled == {0: cola, 1: cola, 2: ("dairy", "Stated", "unbranded"), 3: ("unknown", "Stated", "unbranded")}
+
+
+def test_the_learned_model_replaces_only_defaults(spark, data_dir):
+    learned = by_key(queries.impute_with_learned_model(spark, data_dir), "listing_id", *gaps.TARGETS)
+    cached = by_key(queries.impute_from_cache(spark, data_dir), "listing_id", *gaps.TARGETS)
+    assert learned.keys() == cached.keys()
+    for listing_id, labels in cached.items():
+        for before, after, default in zip(labels, learned[listing_id], gaps.DEFAULTS.values(), strict=True):
+            assert before in (after, default)
+
+
 def test_predictions_ignore_case_and_held_out_labels(spark):
     products = [
         ("a1", "Acme milk", "dairy", " Acme"),
@@ -191,7 +210,8 @@ def test_predictions_ignore_case_and_held_out_labels(spark):
         ("f2", "حليب", None, "N A"),
         ("f3", None, "", None),
     ]
-    rows = frame(spark, "product_sk string, product_name string, product_category string, product_brand string", products)
+    schema = "product_sk string, product_name string, product_category string, product_brand string"
+    rows = frame(spark, schema, products)
     categories = by_key(learning.learn_categories(rows), "product_sk", "predicted_category")
     assert categories == {"01": "tools", "f1": "tools", "f2": "dairy", "f3": "dairy"}
     brands = by_key(learning.learn_brands(rows), "product_sk", "predicted_brand")

@@ -54,13 +54,18 @@ def test_a_refresh_can_be_retried_after_a_failure_and_after_success(spark, awkwa
     assert run.test_results.count() == 276
 
 
-def test_a_rebuild_replaces_the_marts(spark, tables, tmp_path):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_rebuild_replaces_the_marts(spark, tables, tmp_path, monkeypatch, partitioned):
+    if partitioned:
+        monkeypatch.setattr("shelfscope.plans.marts.PARTITION_FACTS_FROM_BYTES", 0)
     staged = tables("staged_listings")
     fewer = staged.where(F.col("product_seller") == "a")
     for source in (staged, fewer):
         Marts(spark, str(tmp_path)).rebuild(source)
-    for table, expected in zip(Marts(spark, str(tmp_path)).read(), build_star(fewer, prunable=True), strict=True):
-        assert_same_rows(table, expected)
+    rebuilt = Marts(spark, str(tmp_path)).read().tables()
+    for name, expected in build_star(fewer, prunable=True).tables().items():
+        assert_same_rows(rebuilt[name], expected)
+    assert any(tmp_path.glob("fact_product/*/date_id=*")) == partitioned
 
 
 def test_merged_loads_equal_a_rebuild_and_repeats_change_nothing(tables, stored):
@@ -132,7 +137,7 @@ def test_the_command_line_keeps_a_warehouse_from_night_to_night(spark, awkward_d
     landing.mkdir()
 
     def run(command, *switches):
-        return cli.main([command, awkward_dir, warehouse, "--landing", str(landing), "--as-of", "2027-01-05", *switches])
+        return cli.main([command, awkward_dir, warehouse, f"--landing={landing}", "--as-of=2027-01-05", *switches])
 
     def land(name, price):
         record = f"Cola,,{price},,,{awkward.SHOP}/a,,shop,,,,,,2026-11-01 10:00:00"

@@ -69,7 +69,7 @@ def test_a_year_of_sound_listings_passes_every_test(spark, awkward_dir):
     ]
     cleaned = clean_listings(frame(spark, "raw_listings", raw), cleaning_rules(spark, awkward_dir))
     staged = materialize(cleaned.withColumnRenamed("listing_id", "row_id"), "staged")
-    report = checks.quality_report({suites.STAGING: staged, **build_star(staged)._asdict()}, suites.warehouse_checks())
+    report = checks.quality_report({suites.STAGING: staged, **build_star(staged).tables()}, suites.warehouse_checks())
     assert [row.status for row in report.collect()] == ["pass"] * 276
 
 

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import relational
+from shelfscope.operators import joins, relational
 from shelfscope.operators.graphs import lineages, shortest_depths
 from shelfscope.operators.series import with_earlier
 from shelfscope.queries.directory import all_queries
 from shelfscope.sources.tables import read_table
 from tests.brute_force.payloads import depths
-from tests.helpers import assert_same_rows, by_key, frame
+from tests.helpers import assert_same_rows, by_key, frame, tuples
 
 QUERIES = all_queries()
 LARGEST_METHOD_THE_JIT_COMPILES = 8000
@@ -31,9 +31,10 @@ def plan_of(rows, mode="simple"):
 def lopsided(spark):
     """A third of the rows share one key."""
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.md5(F.col("id").cast("string")))
-    return spark.range(0, 90_000, numPartitions=8).select("id", key.alias("key"), F.sha2(F.hex("id"), 512).alias("text"))
+    return spark.range(0, 90_000, numPartitions=8).withColumns({"key": key, "text": F.sha2(F.hex("id"), 512)})
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_a_lookup_splits_a_hot_key_even_when_grouped_by_it_before_and_after(lopsided, settings):
     settings(
         {
@@ -43,27 +44,58 @@ def test_a_lookup_splits_a_hot_key_even_when_grouped_by_it_before_and_after(lops
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
     )
-    joined = relational.lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
+    joined = joins.lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
     regrouped = joined.groupBy("key").agg(F.max("count").alias("count"), F.max("text")).where(F.col("count") > 1)
     assert [row[:2] for row in regrouped.collect()] == [("hot", 30_000)]
     assert "skew=true" in plan_of(regrouped)
 
 
-def test_rows_without_a_key_are_scattered(spark, lopsided, settings):
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Treat even the smallest input like a large one: searched for hot keys and not broadcast up front."""
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+@pytest.mark.usefixtures("nothing_is_small")
+def test_salting_gives_every_task_a_like_share(lopsided, settings, hot_key):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    rows = lopsided.withColumn("key", F.nullif("key", F.lit("hot")))
-    joined = relational.lookup(rows, rows.groupBy("key").count(), ["key"], scatter_by="id")
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("count")).collect()]
-    assert sum(sizes) == 90_000
-    assert max(sizes) < 1.2 * min(sizes)
+    rows = lopsided.replace("hot", hot_key, "key")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"], salt_by=["id"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("count")).collect()
+    assert max(task.rows for task in tasks) < 1.5 * 90_000 / len(tasks)
+    assert_same_rows(joined.drop("text"), rows.join(rows.groupBy("key").count(), "key", "left").drop("text"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "wide_listings",
+        "semantic_metrics",
+        "orphan_facts",
+        "impute_from_cache",
+        "learn_brand_from_name",
+        "enrich_from_pages",
+        "dedup_by_identity",
+        "product_families",
+        "catalog_api_listings",
+        "listing_page_harvest",
+        "category_hierarchy",
+        "crawl_depths",
+    ],
+)
+def test_salting_changes_no_result(spark, awkward_dir, request, name):
+    unsalted = tuples(QUERIES[name](spark, awkward_dir))
+    request.getfixturevalue("nothing_is_small")
+    assert_same_rows(QUERIES[name](spark, awkward_dir), unsalted)
 
 
 def test_settings_are_broadcast_only_while_they_are_small(spark, sample_dir, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, profiles = (read_table(spark, sample_dir, name) for name in ("url_worklist", "seller_profiles"))
-    small = relational.lookup_settings(rows, profiles, ["feed"])
-    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 10)
-    large = relational.lookup_settings(rows, profiles, ["feed"])
+    small = joins.lookup(rows, profiles, ["feed"])
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 10)
+    large = joins.lookup(rows, profiles, ["feed"])
     assert "Broadcast" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(large, small)
@@ -139,7 +171,8 @@ def test_work_within_a_row_needs_no_python_and_no_keyed_shuffle(spark, sample_di
 
 
 def test_reports_read_only_their_columns(spark, sample_dir):
-    scanned = " ".join(re.findall("ReadSchema: (.*)", plan_of(QUERIES["category_summary"](spark, sample_dir), "formatted")))
+    plan = plan_of(QUERIES["category_summary"](spark, sample_dir), "formatted")
+    scanned = " ".join(re.findall("ReadSchema: (.*)", plan))
     assert "product_category" in scanned
     assert not re.search("product_name|product_old_price|month_name", scanned)
 

@@ -60,7 +60,8 @@ def extracted(spark):
         ("cents", "catalog_api", hits),
     ]
     shared = {"url": "https://shop.example/c", "http_status": 200}
-    rows = [{"fetch_id": at, "feed": feed, "kind": kind, "body": body, **shared} for at, (feed, kind, body) in enumerate(fetches)]
+    columns = ("fetch_id", "feed", "kind", "body")
+    rows = [dict(zip(columns, (number, *fetch), strict=True)) | shared for number, fetch in enumerate(fetches)]
     return extract_by_site_rules(frame(spark, "landed_payloads", rows), load_site_rules(json.dumps(RULES)))
 
 

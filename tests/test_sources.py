@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfscope.queries.inputs import RUN_TIME
-from shelfscope.schemas import TABLE_SCHEMAS
+from shelfscope.schemas import LISTING_FIELDS, TABLE_SCHEMAS
 from shelfscope.sources import exports, external, files, topic, workspace
 from shelfscope.sources.feeds import conform_feed_records
 from shelfscope.sources.rejects import set_aside
@@ -37,6 +37,7 @@ def test_a_table_is_its_last_replacement_and_what_followed(spark, table):
     table.append(spark.range(5, 6))
     assert ids(StoredTable(spark, table.path).read()) == [1, 5]
     assert ids(earlier) == [0, 1]
+    assert table.obsolete_folders() == [f"{table.path}/{table.batches()[0].folder}"]
 
 
 def test_a_batch_number_is_written_once(spark, table):
@@ -111,11 +112,17 @@ def test_a_landing_folder_reads_like_the_table_of_files(spark, landing):
 
 
 def test_feeds_of_any_layout_unite(spark, landing):
-    lines, array = (files.scan_json_records(spark, f"{landing}/south/{name}") for name in ("2026/more.jsonl", "all.json"))
+    lines = files.scan_json_records(spark, f"{landing}/south/2026/more.jsonl")
+    array = files.scan_json_records(spark, f"{landing}/south/all.json")
     sellers = {"north shop": files.scan_seller_csv(spark, f"{landing}/north shop.csv"), "south": lines.union(array)}
     assert_same_rows(files.union_seller_feeds(sellers).select("seller", "title", "product_current_price"), LANDED)
 
 
+def test_a_listing_file_is_read_by_its_own_names_only(spark, landing):
+    listing = files.scan_listing_csv(spark, f"{landing}/north shop.csv").first().asDict()
+    assert listing == dict.fromkeys(LISTING_FIELDS) | {"name": "Kettle"}
+
+
 def test_saved_pages_get_their_planned_columns(spark, landing):
     planned = [("south/page_1.html", "https://south.example/c", "state_page", "Toys")]
     plan = frame(spark, "file_path string, url string, kind string, category string", planned)
@@ -128,7 +135,8 @@ def test_saved_pages_get_their_planned_columns(spark, landing):
 def test_published_messages_decode_to_the_records_in_order(spark, awkward_dir, tmp_path):
     all_files, expected = read_table(spark, awkward_dir, "feed_files"), feeds.published(awkward_dir)
     stored = topic.FileTopic(spark, str(tmp_path / "topic"))
-    counts = [stored.publish(part) for part in (all_files.where(F.col("file_id") == expected[0][0]), all_files, all_files)]
+    first_file = all_files.where(F.col("file_id") == expected[0][0])
+    counts = [stored.publish(part) for part in (first_file, all_files, all_files)]
     assert counts == [2, len(expected) - 2, 0]
     decoded = topic.decode_messages(stored.read()).orderBy("message_id").drop("message_id", "raw_value", "decoded")
     assert tuples(decoded) == [tuple(listing.values())[1:] for _, listing in expected]

@@ -38,8 +38,8 @@ def test_bronze_resumes_and_replays_without_loss_or_repeats(spark, awkward_dir,
         arrive(awkward_dir, "listing_messages", tmp_path, parts)
         bronze.ingest(stream_table(spark, str(tmp_path), "listing_messages", max_bytes=1), run_number)
         forget_last_commit(tmp_path / "bronze" / "progress")
-    messages = read_rows(awkward_dir, "listing_messages")
-    undecodable = {row["message_id"]: row["message_value"] for row in messages if not feeds.decode(row["message_value"])}
+    messages = {row["message_id"]: row["message_value"] for row in read_rows(awkward_dir, "listing_messages")}
+    undecodable = {message_id: value for message_id, value in messages.items() if not feeds.decode(value)}
     assert_same_rows(bronze.listings(), feeds.stream_bronze_ingest(awkward_dir))
     assert by_key(bronze.rejects(), "message_id", "raw_value") == undecodable
     report = bronze.run_report().collect()
