@@ -1,17 +1,22 @@
-"""The command line: run the nightly refresh, a direct load, or any ready-made query."""
+"""Keep a price warehouse up to date, report from it, or run any ready-made query."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
+from dataclasses import fields, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.operators.analytics.filters import ListingFilter
+from shelfscope.operators.analytics.metrics import DIMENSIONS, METRICS, TIME_DIMENSION, query_metrics
 from shelfscope.operators.cleaning.chain import CleaningRules
 from shelfscope.plans.batch_load import batch_load
+from shelfscope.plans.dashboard import refresh_dashboard
 from shelfscope.plans.imputation import configured_models, impute_with_predictors
+from shelfscope.plans.marts import Marts
 from shelfscope.plans.refresh import daily_refresh
 from shelfscope.queries.directory import all_queries
 from shelfscope.queries.inputs import cleaning_rules
@@ -22,86 +27,123 @@ from shelfscope.sources.staging import Staging
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.workspace import materialize, new_folder
 
+Options = argparse.Namespace
 
-def _list_queries(_: argparse.Namespace) -> int:
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    return 0
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
-def _run_query(options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-    return 0
 
+def _files(options: Options) -> DataFrame:
+    if options.landing:
+        return scan_feed_files(_session(), options.landing)
+    return read_table(_session(), options.data_dir, "feed_files")
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+
+def _history(options: Options) -> DataFrame | None:
+    return read_table(_session(), options.data_dir, "staged_listings") if options.with_history else None
 
 
-def _files_and_rules(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, CleaningRules]:
-    landing, data_dir = options.landing, options.data_dir
-    files = scan_feed_files(spark, landing) if landing else read_table(spark, data_dir, "feed_files")
-    rules = cleaning_rules(spark, data_dir, options.as_of)
-    if options.skip_model:
-        return files, rules
+def _rules(options: Options) -> CleaningRules:
+    spark = _session()
     cache = PredictionCache(spark, f"{options.warehouse}/prediction_cache")
 
     def impute(listings: DataFrame) -> DataFrame:
         return impute_with_predictors(materialize(listings, "labelled"), cache, configured_models(spark))
 
-    return files, replace(rules, impute=impute)
+    rules = cleaning_rules(spark, options.data_dir, options.as_of)
+    return rules if options.skip_model else replace(rules, impute=impute)
 
 
-def _refresh(options: argparse.Namespace) -> int:
-    spark = _session()
-    files, rules = _files_and_rules(spark, options)
-    history = read_table(spark, options.data_dir, "staged_listings") if options.with_history else None
-    run = daily_refresh(files, rules, options.warehouse, history=history, validate_only=options.validate_only)
-    faults = [run.validation.where("status != 'valid'")]
-    if run.test_results is not None:
-        faults.append(run.test_results.where("status = 'fail'"))
+def _marts(options: Options) -> Marts:
+    return Marts(_session(), f"{options.warehouse}/marts")
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _show_faults(*reports: DataFrame | None) -> int:
+    faults = (report.where("status NOT IN ('valid', 'pass')") for report in reports if report is not None)
     found = [rows for rows in faults if not rows.isEmpty()]
     for rows in found:
         rows.show(truncate=60)
     return 1 if found else 0
 
 
-def _load(options: argparse.Namespace) -> int:
-    spark = _session()
-    history = read_table(spark, options.data_dir, "staged_listings") if options.with_history else None
-    staging = Staging(spark, f"{options.warehouse}/staging", history)
-    load = batch_load(*_files_and_rules(spark, options), staging, new_folder(spark, "records"))
-    print(f"Staged {load.count()} rows")
-    return 0
+def _list(options: Options) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfscope", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list_queries)
+def _query(options: Options) -> None:
+    """Run a ready-made query over the input tables."""
+    _deliver(all_queries()[options.name](_session(), options.data_dir), options)
 
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir", help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the whole result as Parquet; without it, a few rows are shown")
-    query.set_defaults(run=_run_query)
 
-    refresh = commands.add_parser("refresh", help="the nightly run; exits with 1 if a file or a test failed")
-    refresh.add_argument("--validate-only", action="store_true", help="check the files and stop")
-    refresh.set_defaults(run=_refresh)
-    load = commands.add_parser("load", help="clean files of any layout straight into staging")
-    load.set_defaults(run=_load)
-    for command in (refresh, load):
+def _refresh(options: Options) -> int:
+    """Take new CSV files through the topic into the warehouse; exits with 1 if a file or a test failed."""
+    files, rules, history = _files(options), _rules(options), _history(options)
+    run = daily_refresh(files, rules, options.warehouse, history=history, validate_only=options.validate_only)
+    return _show_faults(run.validation, run.test_results)
+
+
+def _load(options: Options) -> int:
+    """Load files of any layout straight into the warehouse; exits with 1 if a test failed."""
+    spark, marts = _session(), _marts(options)
+    staging = Staging(spark, f"{options.warehouse}/staging", _history(options))
+    batch_load(_files(options), _rules(options), staging, new_folder(spark, "records"))
+    marts.rebuild(staging.read())
+    return _show_faults(marts.run_tests(staging.read()))
+
+
+def _metrics(options: Options) -> None:
+    """Ask the warehouse for governed metrics by name."""
+    _deliver(query_metrics(_marts(options).read(), options.metrics, options.by, options.where), options)
+
+
+def _dashboard(options: Options) -> None:
+    """Store the dashboard's tables under a filter and show the headline figures."""
+    chosen = ListingFilter(**{field.name: getattr(options, field.name) for field in fields(ListingFilter)})
+    refresh_dashboard(_marts(options).read(), chosen, f"{options.warehouse}/dashboard")["market"].show(vertical=True)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfscope", description=__doc__)
+    subparsers = parser.add_subparsers(required=True)
+    commands = []
+    for run in (_list, _query, _refresh, _load, _metrics, _dashboard):
+        commands.append(subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__))
+        commands[-1].set_defaults(run=run)
+    _, query, refresh, load, metrics, dashboard = commands
+
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'list' shows")
+    for command in (query, refresh, load):
         command.add_argument("data_dir", help="folder of the input tables")
+    for command in (refresh, load, metrics, dashboard):
         command.add_argument("warehouse", help="folder in which the layers are kept from run to run")
+    for command in (query, metrics):
+        command.add_argument("--output", help="new folder for the whole result as Parquet; else a few rows are shown")
+    for command in (refresh, load):
         command.add_argument("--landing", help="folder of sellers' files, in place of the feed_files table")
         command.add_argument("--with-history", action="store_true", help="start staging from the staged_listings table")
         command.add_argument("--skip-model", action="store_true", help="fill missing labels with defaults only")
         command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="time of the run")
+    refresh.add_argument("--validate-only", action="store_true", help="check the files and stop")
+
+    metrics.add_argument("--metrics", nargs="+", choices=METRICS, default=list(METRICS))
+    metrics.add_argument("--by", nargs="+", choices=[*DIMENSIONS, TIME_DIMENSION], default=[])
+    metrics.add_argument("--where", type=json.loads, help='allowed values, as in {"product_category": ["toys"]}')
+    for limit in ("--start", "--end"):
+        dashboard.add_argument(limit, type=date.fromisoformat)
+    for labels in ("--categories", "--brands", "--sellers"):
+        dashboard.add_argument(labels, nargs="+", default=[])
+    for flag in ("--platform", "--in-stock", "--discounted"):
+        dashboard.add_argument(flag, action=argparse.BooleanOptionalAction)
     return parser
 
 
@@ -110,4 +152,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    return options.run(options)
+    return options.run(options) or 0

@@ -5,17 +5,27 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import as_column, record
+from shelfscope.functions.binding import record
 from shelfscope.functions.temporal import date_of_id
 from shelfscope.operators.relational import keep
 from shelfscope.operators.warehouse.star import DIMENSION_KEYS, Star
 
+# Totals that can be added up again, and the metrics in terms of them.
+_SUBTOTALS = {
+    "facts": "count(*)",
+    "price_sum": "sum(product_current_price)",
+    "prices": "count(product_current_price)",
+    "discount_sum": "sum(product_discount_percentage)",
+    "discounts": "count(product_discount_percentage)",
+    "in_stock": "sum(product_availability)",
+    "discounted": "sum(product_has_discount)",
+}
 METRICS = {
-    "total_product_listings": "count(*)",
-    "average_product_price": "avg(product_current_price)",
-    "discount_rate": "avg(product_discount_percentage)",
-    "in_stock_listings": "sum(product_availability)",
-    "discounted_listings": "sum(product_has_discount)",
+    "total_product_listings": "coalesce(sum(facts), 0)",
+    "average_product_price": "try_divide(sum(price_sum), sum(prices))",
+    "discount_rate": "try_divide(sum(discount_sum), sum(discounts))",
+    "in_stock_listings": "sum(in_stock)",
+    "discounted_listings": "sum(discounted)",
 }
 
 # Each dimension's table and column.
@@ -46,20 +56,26 @@ def _aggregates(metrics: Sequence[str]) -> list[Column]:
     return [F.expr(METRICS[name]).alias(name) for name in metrics]
 
 
-def _facts_with(star: Star, dimensions: Sequence[str], where: Where) -> DataFrame:
-    """The facts that pass the filter, with the dimensions as columns. Only tables that supply one are joined."""
+def _subtotals(star: Star, dimensions: Sequence[str], where: Where) -> DataFrame:
+    """Subtotals of the facts that pass the filter, with the dimensions as columns.
+
+    The facts are totalled by the keys that matter before anything is joined, and only tables that are needed are.
+    """
     where = where or {}
-    names = [*dimensions, *where]
-    sources = {**DIMENSIONS, TIME_DIMENSION: ("fact_product", date_of_id("date_id"))}
-    _require_known(names, sources, "dimension")
-    facts = star.fact_product
+    sources = {**DIMENSIONS, TIME_DIMENSION: ("fact_product", "date_id")}
+    _require_known([*dimensions, *where], sources, "dimension")
+    needed = {name: sources[name] for name in (*dimensions, *where)}
+    keys = sorted({DIMENSION_KEYS.get(table, column) for table, column in needed.values()})
+    totals = star.fact_product.groupBy(*keys).agg(*(F.expr(total).alias(name) for name, total in _SUBTOTALS.items()))
     for table, key in DIMENSION_KEYS.items():
-        if any(sources[name][0] == table for name in names):
-            facts = star.describe(facts, star.tables()[table], key)
-    facts = facts.withColumns({name: as_column(sources[name][1]) for name in names})
+        if columns := [column for source, column in needed.values() if source == table]:
+            totals = star.describe(totals, star.tables()[table].select(key, *columns), key, salted=False)
+    totals = totals.withColumns(
+        {name: date_of_id(column) if name == TIME_DIMENSION else F.col(column) for name, (_, column) in needed.items()}
+    )
     for name, allowed in where.items():
-        facts = facts.where(F.col(name).isin(list(allowed)) | (F.isnull(name) & F.lit(None in allowed)))
-    return facts
+        totals = totals.where(F.col(name).isin(list(allowed)) | (F.isnull(name) & F.lit(None in allowed)))
+    return totals
 
 
 def query_metrics(
@@ -69,7 +85,7 @@ def query_metrics(
 
     For example ``query_metrics(star, ["discount_rate"], ["seller_name"], {"product_category": ["toys"]})``.
     """
-    return _facts_with(star, by, where).groupBy(*by).agg(*_aggregates(metrics))
+    return _subtotals(star, by, where).groupBy(*by).agg(*_aggregates(metrics))
 
 
 def metrics_by_each(
@@ -80,8 +96,8 @@ def metrics_by_each(
 ) -> DataFrame:
     """Metrics by each dimension separately, from one pass over the facts."""
     groups = [record(dimension_name=F.lit(name), dimension_value=F.col(name).cast("string")) for name in dimensions]
-    facts = _facts_with(star, dimensions, where).select("*", F.inline(F.array(*groups)))
-    return facts.groupBy("dimension_name", "dimension_value").agg(*_aggregates(metrics))
+    totals = _subtotals(star, dimensions, where).select("*", F.inline(F.array(*groups)))
+    return totals.groupBy("dimension_name", "dimension_value").agg(*_aggregates(metrics))
 
 
 def metrics_over_time(
@@ -92,5 +108,5 @@ def metrics_over_time(
     day = F.col(TIME_DIMENSION)
     starts = {grain: day if grain == "day" else F.trunc(day, grain) for grain in grains}
     periods = F.array(*(record(grain=F.lit(grain), period_start=start) for grain, start in starts.items()))
-    dated = keep(_facts_with(star, [TIME_DIMENSION], where), day.isNotNull())
+    dated = keep(_subtotals(star, [TIME_DIMENSION], where), day.isNotNull())
     return dated.select("*", F.inline(periods)).groupBy("grain", "period_start").agg(*_aggregates(metrics))

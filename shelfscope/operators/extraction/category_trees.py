@@ -1,8 +1,9 @@
 """Sites' own category trees."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.binding import record
 from shelfscope.functions.text import non_empty
 from shelfscope.operators.graphs import lineages
 from shelfscope.operators.joins import lookup
@@ -11,13 +12,13 @@ from shelfscope.operators.relational import latest_per_key
 CATEGORY = ["feed", "category_id"]
 
 
-def _category_lineages(sightings: DataFrame) -> DataFrame:
+def _category_lineages(sightings: DataFrame, payload: Column) -> DataFrame:
     placed = sightings.select(*CATEGORY, "entry_id", "category_name", "parent_category")
     nodes = latest_per_key(placed, CATEGORY, ["entry_id"]).select(
         "feed",
         F.col("category_id").alias("node"),
         non_empty("parent_category").alias("parent"),
-        F.struct(F.col("category_id").alias("id"), non_empty("category_name").alias("name")).alias("payload"),
+        payload.alias("payload"),
     )
     return lineages(nodes).withColumnRenamed("node", "category_id")
 
@@ -25,7 +26,8 @@ def _category_lineages(sightings: DataFrame) -> DataFrame:
 def category_hierarchy(sightings: DataFrame) -> DataFrame:
     """Each category as last seen, with its parent, depth, root and path; the last three are null on or below a loop."""
     is_rooted = F.col("is_rooted")
-    nodes = _category_lineages(sightings).select(
+    id_and_name = record(id=F.col("category_id"), name=non_empty("category_name"))
+    nodes = _category_lineages(sightings, id_and_name).select(
         *CATEGORY,
         F.try_element_at("lineage.id", F.lit(-2)).alias("parent_id"),
         F.when(is_rooted, F.size("lineage") - 1).alias("depth"),
@@ -48,9 +50,10 @@ def category_tree_rollup(sightings: DataFrame, items: DataFrame) -> DataFrame:
     direct = products.groupBy(*CATEGORY).agg(
         F.count_if(is_product).alias("products"), F.min(price).alias("min_price"), F.max(price).alias("max_price")
     )
-    nodes = lookup(_category_lineages(sightings).where("is_rooted"), direct, CATEGORY).fillna({"products": 0})
+    rooted = _category_lineages(sightings, F.col("category_id")).where("is_rooted")
+    nodes = lookup(rooted, direct, CATEGORY).fillna({"products": 0})
     return (
-        nodes.withColumn("ancestor", F.explode("lineage.id"))
+        nodes.withColumn("ancestor", F.explode("lineage"))
         .groupBy("feed", "ancestor")
         .agg(
             F.sum(F.when(F.col("ancestor") == F.col("category_id"), F.col("products"))).alias("direct_products"),

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.binding import record
+
 HTTP_OK = 200
 
 
@@ -36,9 +38,6 @@ def one_row_per_record(documents: DataFrame, records: Column, problem: str) -> D
 
     A document whose array is null could not be read; it gives one row without a record and with the ``problem``.
     """
-
-    def entry(record: Column, index: Column, fault: str | None = None) -> Column:
-        return F.struct(record.alias("record"), index.alias("record_index"), F.lit(fault).alias("problem"))
-
-    entries = F.transform(records, lambda record, index: entry(record, index))
-    return documents.select("*", F.inline(F.coalesce(entries, F.array(entry(F.lit(None), F.lit(None), problem)))))
+    entries = F.transform(records, lambda found, index: record(record=found, record_index=index, problem=F.lit(None)))
+    unreadable = record(record=F.lit(None), record_index=F.lit(None), problem=F.lit(problem))
+    return documents.select("*", F.inline(F.coalesce(entries, F.array(unreadable))))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, bind
+from shelfscope.functions.binding import ColumnOrName, bind, record
 from shelfscope.functions.json_values import amount_at, elements, member, parse_json, string_at
 from shelfscope.functions.markup import Selector
 from shelfscope.operators.extraction.fetches import good_fetches
@@ -17,24 +17,26 @@ _TYPE = '$["@type"]'
 def _nodes(script: Column) -> Column:
     """The values of a script in document order, with arrays and ``@graph`` members opened to any depth."""
 
-    def entry(node: Column, is_open: bool) -> Column:
-        return F.struct(node.alias("node"), F.lit(is_open).alias("is_open"))
+    def entries(nodes: Column, opened: bool) -> Column:
+        return F.transform(nodes, lambda node: record(node=node, opened=F.lit(opened)))
 
-    def opened(current: Column) -> Column:
-        node = current["node"]
-        graph = F.transform(F.array_compact(F.array(member(node, _GRAPH))), lambda inner: entry(inner, False))
-        as_array = F.transform(elements(node), lambda inner: entry(inner, False))
-        as_object = F.concat(F.array(entry(node, True)), graph)
-        return F.when(current["is_open"], F.array(current)).otherwise(F.coalesce(as_array, as_object))
+    def open_one_level(entry: Column) -> Column:
+        node = entry["node"]
+        graph = entries(F.array_compact(F.array(member(node, _GRAPH))), opened=False)
+        inside = F.coalesce(entries(elements(node), opened=False), F.concat(entries(F.array(node), opened=True), graph))
+        return F.when(entry["opened"], F.array(entry)).otherwise(inside)
+
+    def progress(found: Column) -> Column:
+        return record(found=found, finished=F.forall(found, lambda entry: entry["opened"]))
+
+    def step(so_far: Column, _: Column) -> Column:
+        deeper = bind(F.flatten(F.transform(so_far["found"], open_one_level)), progress)
+        return F.when(so_far["finished"], so_far).otherwise(deeper)
 
     without_trailing_commas = F.regexp_replace(script, r",(?=\s*[\]}])", "")
-    root = F.coalesce(parse_json(script), parse_json(without_trailing_commas))
-    deepest_possible = F.regexp_count(script, F.lit(r"\[|@graph")) + 1
-    return F.aggregate(
-        F.array_repeat(F.lit(0), deepest_possible),
-        F.array(entry(root, False)),
-        lambda entries, _: F.flatten(F.transform(entries, opened)),
-    )["node"]
+    root = F.array(F.coalesce(parse_json(script), parse_json(without_trailing_commas)))
+    enough_steps = F.array_repeat(F.lit(0), F.regexp_count(script, F.lit(r"[\[{]")) + 1)
+    return F.aggregate(enough_steps, bind(entries(root, opened=False), progress), step)["found"]["node"]
 
 
 def _is_product(node: Column) -> Column:

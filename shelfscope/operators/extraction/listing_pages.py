@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.binding import record
 from shelfscope.functions.markup import Selector
 from shelfscope.functions.numbers import amount
 from shelfscope.functions.text import clean_or_null, is_blank
@@ -18,9 +19,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card that names a product, which adverts do not, with its ``page_url`` and ``card_index``."""
     cards = F.transform(
         CARD.elements("body"),
-        lambda card, index: F.struct(
-            CARD.attribute(card, "data-id").alias("product_id"), index.alias("card_index"), card.alias("card")
-        ),
+        lambda card, index: record(product_id=CARD.attribute(card, "data-id"), card_index=index, card=card),
     )
     image_text = clean_or_null(Selector("img").attribute("card", "alt"))
     return (

@@ -14,21 +14,23 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import record
-from shelfscope.functions.json_values import parse_json
+from shelfscope.functions.binding import bind, record
+from shelfscope.functions.json_values import as_text, parse_json
 from shelfscope.functions.markup import Selector, meta_content, meta_tags
-from shelfscope.functions.matching import first_matching_rule
+from shelfscope.functions.matching import first_matching_rule, mapped
 from shelfscope.functions.numbers import NUMERAL, amount, number, percent_off
-from shelfscope.functions.stock import stock_status
+from shelfscope.functions.stock import IN_STOCK, OUT_OF_STOCK, stock_status
 from shelfscope.functions.text import clean_or_null, extract
 from shelfscope.functions.urls import absolute_url, resolve_link, site_of
 from shelfscope.operators.extraction.fetches import good_fetches
 from shelfscope.operators.extraction.json_feeds import menu_items, state_products
 from shelfscope.operators.extraction.linked_data import linked_products
 from shelfscope.operators.extraction.product_pages import breadcrumbs, highest_struck_out, lowest_amount
+from shelfscope.schemas import LISTING_FIELDS
 
 FIELDS = ("sku", "title", "brand", "seller", "category", "price", "old_price", "availability", "url", "image_url")
 
+_MORE_THAN_MARKUP = r"(?s)\A(?=(?:\s|<[^>]++>)*+.)(.*)"
 _DECODERS = {"menu": menu_items, "page_state": state_products, "linked_data": linked_products}
 _PAGE_VALUES = {
     "url": lambda: F.col("url"),
@@ -76,22 +78,22 @@ class Source:
             return F.array_compact(F.try_variant_get(parse_json("body"), self.json, "array<string>"))
         return self._selector().elements("body")
 
-    def read(self) -> Column:
-        """The value for the current record; null if it is absent or only markup and white space."""
-        found = F.col("body" if self.page else "record")
+    def read(self, text: Column, document: Column) -> Column:
+        """The value in a record, given as text and as parsed JSON; null if it is absent or shows nothing."""
+        found = F.col("body") if self.page else text
         if self.builtin:
             found = _PAGE_VALUES[self.builtin]()
         elif self.meta:
             found = meta_content("meta", self.meta)
         elif self.json:
-            found = F.try_variant_get("document", self.json, "string")
+            found = as_text(document, self.json)
         elif self.attribute:
             found = self._selector().attribute(found, self.attribute)
         elif self.tag or self.css_class or self.having:
             found = self._selector().content(found)
         elif not self.pattern:
             return F.lit(self.value)
-        found = extract(found, self.pattern or r"(?s)\A(?=(?:\s|<[^>]++>)*+.)(.*)", 1)
+        found = extract(found, self.pattern or _MORE_THAN_MARKUP, 1)
         return found if self.value is None else F.when(found.isNotNull(), self.value)
 
 
@@ -140,20 +142,39 @@ class SiteRule:
         """Whether any source needs the page's meta tags."""
         return any(source.meta for sources in self.fields.values() for source in sources)
 
-    def record_texts(self) -> Column:
-        """The text of each record that counts."""
+    def listings(self) -> Column:
+        """The current response's listings; one without any value if its records cannot be read."""
+
+        def listing(text: Column) -> Column:
+            document = F.when(text.startswith("{"), F.try_parse_json(text))
+            return bind(bind(document, lambda parsed: self._values(text, parsed)), self._listing)
+
         texts = self.records.records() if self.records else F.array("body")
-        return F.array(F.get(texts, 0)) if self.single else texts
+        counted = F.array(F.get(texts, 0)) if self.single else F.coalesce(texts, F.array(F.lit(None)))
+        return F.transform(counted, listing)
 
-    def values(self) -> Column:
-        """The current record's repaired fields, in the order of :data:`FIELDS`."""
+    def _values(self, text: Column, document: Column) -> Column:
+        """A record's repaired and cleaned fields, in the order of :data:`FIELDS`."""
         values = []
         for name in FIELDS:
-            value = F.coalesce(*(source.read() for source in self.fields.get(name, ())), F.lit(None).cast("string"))
+            found = [source.read(text, document) for source in self.fields.get(name, ())]
+            value = F.coalesce(*found, F.lit(None).cast("string"))
             for pattern, replacement in self.repairs.get(name, ()):
                 value = F.regexp_replace(value, pattern, replacement)
             values.append(value)
-        return F.array(*values)
+        return F.transform(F.array(*values), clean_or_null)
+
+    def _listing(self, values: Column) -> Column:
+        fields = {name: values[index] for index, name in enumerate(FIELDS)}
+        lacking = [F.when(fields[name].isNull(), f"no {name}") for name in ("title", *self.required)]
+        fields["category"] = F.coalesce(fields["category"], first_matching_rule(fields["title"], self.categories))
+        fields |= {name: _price(fields[name]) / self.price_divisor for name in ("price", "old_price")}
+        return record(**fields, problem=F.coalesce(*lacking))
+
+
+def _price(text: Column) -> Column:
+    """The amount in the text, or a large JSON number as Spark prints it, such as ``1.2E7``."""
+    return F.coalesce(number(text, rf"\A{NUMERAL}E[0-9]+\z"), amount(text))
 
 
 def load_site_rules(text: str | None = None) -> list[SiteRule]:
@@ -176,44 +197,54 @@ def extract_by_site_rules(payloads: DataFrame, rules: Sequence[SiteRule]) -> Dat
     """
     rules = sorted(rules, key=lambda rule: not rule.feeds)
 
-    def by_rule(choose: Callable[[SiteRule], Column | float]) -> Column:
+    def by_rule(choose: Callable[[SiteRule], Column | bool]) -> Column:
         return F.coalesce(*(F.when(F.col("rule") == rule.name, choose(rule)) for rule in rules))
 
-    found = {name: F.col("values")[index] for index, name in enumerate(FIELDS)}
-
-    def first_lacking(rule: SiteRule) -> Column:
-        return F.coalesce(*(F.when(found[name].isNull(), f"no {name}") for name in ("title", *rule.required)))
-
-    def price_in(text: Column) -> Column:
-        return F.coalesce(number(text, rf"\A{NUMERAL}E[0-9]+\z"), amount(text)) / divisor
-
-    divisor = by_rule(lambda rule: rule.price_divisor)
-    inferred_category = by_rule(lambda rule: first_matching_rule(found["title"], rule.categories))
-    records = F.coalesce(by_rule(SiteRule.record_texts), F.array(F.lit(None)))
-    price, old_price = F.col("price"), F.when(F.col("old_price") > F.col("price"), F.col("old_price"))
-    listing = record(
-        sku=found["sku"],
-        title=found["title"],
-        brand=found["brand"],
-        seller=F.coalesce(found["seller"], "feed"),
-        category=F.coalesce(found["category"], inferred_category),
-        current_price=price,
-        old_price=old_price,
-        discount_percent=percent_off(price, old_price),
-        stock_status=stock_status(found["availability"]),
-        url=resolve_link(found["url"], "url"),
-        image_url=absolute_url(found["image_url"], site_of("url")),
-        problem=F.coalesce(by_rule(first_lacking), F.when(price.isNull() | (price <= 0), "no price")),
-    )
+    price = F.col("found.price")
+    old_price = F.when(F.col("found.old_price") > price, F.col("found.old_price"))
     return (
-        good_fetches(payloads, *{rule.kind: None for rule in rules})
+        good_fetches(payloads, *sorted({rule.kind for rule in rules}))
         .withColumn("rule", F.coalesce(*(F.when(rule.applies(), rule.name) for rule in rules)))
-        .where(F.isnotnull("rule"))
         .withColumn("meta", F.when(by_rule(SiteRule.reads_meta_tags), meta_tags("body")))
-        .select("*", F.posexplode(records).alias("record_index", "record"))
-        .withColumn("document", F.when(F.col("record").startswith("{"), F.try_parse_json("record")))
-        .withColumn("values", F.transform(by_rule(SiteRule.values), clean_or_null))
-        .withColumns({name: price_in(found[name]) for name in ("price", "old_price")})
-        .select("fetch_id", "record_index", "feed", "rule", listing.alias("listing"))
-        .select("fetch_id", "record_index", "feed", "rule", "listing.*")
+        .select("*", F.posexplode(by_rule(SiteRule.listings)).alias("record_index", "found"))
+        .select(
+            "fetch_id",
+            "record_index",
+            "feed",
+            "fetched_at",
+            "rule",
+            "found.sku",
+            "found.title",
+            "found.brand",
+            F.coalesce("found.seller", "feed").alias("seller"),
+            "found.category",
+            price.alias("current_price"),
+            old_price.alias("old_price"),
+            percent_off(price, old_price).alias("discount_percent"),
+            stock_status("found.availability").alias("stock_status"),
+            resolve_link("found.url", "url").alias("url"),
+            absolute_url("found.image_url", site_of("url")).alias("image_url"),
+            F.coalesce("found.problem", F.when(price.isNull() | (price <= 0), "no price")).alias("problem"),
+        )
     )
+
+
+def as_raw_listings(extracted: DataFrame) -> DataFrame:
+    """Extracted listings that have a ``listing_id``, as raw listings observed when they were fetched.
+
+    Prices and stock are written in the forms that every cleaning strategy reads.
+    """
+    levels = F.split("category", " > ")
+    prices = {f"product_{it}": F.col(it).try_cast("decimal(38, 4)") for it in ("current_price", "old_price")}
+    fields = {
+        "title": F.col("title"),
+        **prices,
+        **{f"product_{name}": F.col(name) for name in ("url", "image_url", "seller", "brand")},
+        "product_availability": mapped("stock_status", {IN_STOCK: "true", OUT_OF_STOCK: "false"}),
+        "product_category": F.get(levels, 0),
+        "product_subcategory": F.get(levels, 1),
+        "scraping_time": F.col("fetched_at"),
+        "timestamp_timezone": F.lit("UTC"),
+    }
+    arrival = ["listing_id", F.col("feed").alias("seller"), F.col("fetched_at").alias("datetimezone")]
+    return extracted.select(*arrival, *(fields.get(it, F.lit(None)).cast("string").alias(it) for it in LISTING_FIELDS))

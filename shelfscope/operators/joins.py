@@ -59,7 +59,8 @@ def lookup(
     row_route = table_route = F.xxhash64(*keys)
     if salt_by:
         scatter = F.xxhash64(*salt_by)
-        if hot := hot_keys(rows, keys) if hot is None else hot:
+        hot = hot_keys(rows, keys) if hot is None else hot
+        if hot:
             salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             copies = F.when(row_route.isin(list(hot)), salts).otherwise(1)
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -65,17 +65,18 @@ class Star:
         """The five tables by name."""
         return {name: getattr(self, name) for name in MART_COLUMNS}
 
-    def describe(self, facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    def describe(self, facts: DataFrame, dimension: DataFrame, key: str, *, salted: bool = True) -> DataFrame:
         """Add columns of one of the star's dimensions to rows of its fact table.
 
         Sellers, dates and times are few, but while they are plans over a large staging table their size is unknown, so
         they are stored first, which saves shuffling the facts. Hot keys are looked for in staging if there is one,
-        which saves building the facts twice.
+        which saves building the facts twice. Facts that are already totalled per key need not be ``salted``.
         """
         if self.staged is not None and key != "product_sk" and not is_small(dimension):
             dimension = materialize(dimension, "dimension")
-        observed = self.fact_product if self.staged is None else _with_surrogate_keys(self.staged)
-        hot = [] if is_small(dimension) else hot_keys(observed, [key])
+        if not salted or is_small(dimension):
+            return lookup(facts, dimension, [key])
+        hot = hot_keys(self.fact_product if self.staged is None else _with_surrogate_keys(self.staged), [key])
         other_keys = [name for name in DIMENSION_KEYS.values() if name != key]
         return lookup(facts, dimension, [key], salt_by=other_keys if hot else [], hot=hot)
 

@@ -1,10 +1,13 @@
-"""Loading sellers' files straight into staging, without the topic."""
+"""Loading sellers' files and saved pages straight into staging, without the topic."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
-from shelfscope.operators.relational import in_order
+from shelfscope.operators.extraction.site_rules import SiteRule, as_raw_listings, extract_by_site_rules
+from shelfscope.operators.relational import in_order, with_ids
 from shelfscope.sources.feeds import conform_feed_records
 from shelfscope.sources.rejects import set_aside
 from shelfscope.sources.staging import Staging
@@ -20,3 +23,15 @@ def batch_load(files: DataFrame, rules: CleaningRules, staging: Staging, folder:
     readable = set_aside(numbered, folder, "unreadable files and records").accepted
     raw = readable.withColumnsRenamed({"feed": "seller", "landed_at": "datetimezone"})
     return staging.append(clean_listings(raw, rules), rules.as_of)
+
+
+def load_saved_pages(
+    payloads: DataFrame, site_rules: Sequence[SiteRule], rules: CleaningRules, staging: Staging, folder: str
+) -> DataFrame:
+    """Extract and clean the listings in saved responses, append them to staging as one load, and return that load.
+
+    What was extracted is kept in the new ``folder``, beside the records that are no product.
+    """
+    products = set_aside(extract_by_site_rules(payloads, site_rules), folder, "records that are no product").accepted
+    raw = as_raw_listings(with_ids(products, "listing_id", ["fetch_id", "record_index"], F.lit(0)))
+    return staging.append(clean_listings(raw, rules), rules.as_of)

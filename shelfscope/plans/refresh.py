@@ -12,7 +12,7 @@ from shelfscope.plans.marts import Marts
 from shelfscope.sources.feeds import validate_feed_files
 from shelfscope.sources.staging import Staging
 from shelfscope.sources.stored import StoredTable
-from shelfscope.sources.topic import FileTopic
+from shelfscope.sources.topic import FileTopic, KafkaTopic
 from shelfscope.streaming.bronze import Bronze
 from shelfscope.streaming.silver import Silver
 
@@ -33,6 +33,7 @@ def daily_refresh(
     folder: str,
     *,
     history: DataFrame | None = None,
+    topic: FileTopic | KafkaTopic | None = None,
     validate_only: bool = False,
     skip_model: bool = False,
 ) -> Refresh:
@@ -45,11 +46,12 @@ def daily_refresh(
         files: Sellers' exports, one per row. Invalid ones are reported and held back; published ones are skipped.
         rules: How listings are cleaned.
         history: Staged rows from before this warehouse's first run.
+        topic: Where the messages go; by default to files in ``folder``.
         validate_only: Stop after the validation report.
         skip_model: Fill missing categories and brands with defaults, whatever ``rules.impute`` is.
     """
     spark = files.sparkSession
-    topic, report = FileTopic(spark, f"{folder}/topic"), StoredTable(spark, f"{folder}/validation")
+    topic, report = topic or FileTopic(spark, f"{folder}/topic"), StoredTable(spark, f"{folder}/validation")
     validation = report.replace(validate_feed_files(topic.unpublished(files)))
     if held_back := validation.where(F.col("status") != "valid").count():
         log.warning("%d files are held back; see %s", held_back, report.path)

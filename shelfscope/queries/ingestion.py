@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.plans.batch_load import batch_load
+from shelfscope.operators.extraction.site_rules import load_site_rules
+from shelfscope.plans.batch_load import batch_load, load_saved_pages
 from shelfscope.plans.refresh import daily_refresh
 from shelfscope.queries.inputs import RUN_TIME, cleaning_rules, read_to_parse, staged_listings
 from shelfscope.schemas import LISTING_FIELDS, STAGING_COLUMNS
@@ -48,6 +49,14 @@ def batch_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_load(files, rules, Staging(spark, f"{folder}/staging"), f"{folder}/records").select(*STAGING_COLUMNS)
 
 
+def saved_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rows that saved pages and API responses give when extracted by site rules and cleaned."""
+    folder = new_folder(spark, "page-load")
+    payloads, rules = read_to_parse(spark, data_dir, "landed_payloads"), cleaning_rules(spark, data_dir)
+    staging = Staging(spark, f"{folder}/staging")
+    return load_saved_pages(payloads, load_site_rules(), rules, staging, f"{folder}/records").select(*STAGING_COLUMNS)
+
+
 def publish_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed binary messages that the valid CSV files give, as published to a new topic."""
     topic = FileTopic(spark, new_folder(spark, "topic"))

@@ -33,9 +33,9 @@ class Staging:
     def append(self, cleaned: DataFrame, loaded_at: datetime, stream_batch: int | None = None) -> DataFrame:
         """Stage cleaned listings in the order of their ids, above every existing ``row_id``, and return that load.
 
-        A load from the stream names the last batch that it holds, and is then staged only once.
+        The ids must not be negative and should start near 0. A load from the stream names the last batch that it holds,
+        and is then staged only once.
         """
-        position = F.col("listing_id") - cleaned.agg(F.min("listing_id")).scalar()
-        stamps = {"row_id": next_id(self.read(), "row_id") + position, "loaded_at": utc_literal(loaded_at)}
+        stamps = {"row_id": next_id(self.read(), "row_id") + F.col("listing_id"), "loaded_at": utc_literal(loaded_at)}
         table = self._direct if stream_batch is None else self._streamed
         return table.append(cleaned.withColumns(stamps).select(*stamps, *STAGING_COLUMNS), stream_batch)

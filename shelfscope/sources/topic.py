@@ -100,8 +100,12 @@ class KafkaTopic:
     def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str]):
         self._spark, self._name, self._options = spark, name, options
 
+    def unpublished(self, files: DataFrame) -> DataFrame:
+        """All the files: the broker does not know which were published, so pass it only new ones."""
+        return files
+
     def publish(self, files: DataFrame) -> None:
-        """Publish the valid files, failing on a delivery error. A retry may send records again."""
+        """Publish the valid files, failing on a delivery error. Records that a retry sends again become one fact."""
         records = to_kafka_records(listing_messages(files))
         records.write.format("kafka").options(topic=self._name, **self._options).save()
 

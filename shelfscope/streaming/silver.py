@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
@@ -48,4 +49,6 @@ class Silver:
         """Append the batches that are not staged yet to staging, as one load."""
         staged_up_to = staging.last_stream_batch()
         if waiting := [batch for batch in self.table.batches() if batch.number > staged_up_to]:
-            staging.append(self.listings(waiting), loaded_at, waiting[-1].number)
+            first_id = self.table.read(waiting).agg(F.min("listing_id")).scalar()
+            load = self.listings(waiting).withColumn("listing_id", F.col("listing_id") - first_id)
+            staging.append(load, loaded_at, waiting[-1].number)

@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfscope import cli
+from shelfscope.operators.analytics.filters import ListingFilter
 from shelfscope.operators.warehouse.star import build_star, dim_product, merge_dim_product
 from shelfscope.plans import collection
+from shelfscope.plans.dashboard import refresh_dashboard
 from shelfscope.plans.marts import Marts, upsert_dim_product
 from shelfscope.plans.refresh import daily_refresh
 from shelfscope.queries import ingestion, sql
@@ -155,6 +157,33 @@ def test_the_command_line_keeps_a_warehouse_from_night_to_night(spark, awkward_d
     assert run("refresh", "--validate-only") == 1
 
 
+def test_the_unfiltered_dashboard_shows_the_reports(awkward_dir, tables, tmp_path):
+    shown = refresh_dashboard(build_star(tables("staged_listings")), ListingFilter(), str(tmp_path))
+    reports = {
+        "market": "market_summary",
+        "categories": "category_summary",
+        "sellers": "seller_summary",
+        "bands": "band_distributions",
+        "rankings": "dashboard_rankings",
+        "sources": "seller_source_split",
+    }
+    for name, report in reports.items():
+        assert_same_table(shown[name], run_sql(sql.statement(report), awkward_dir))
+
+
+def test_the_command_line_reports_from_stored_marts(spark, awkward_dir, tables, stored, tmp_path):
+    Marts(spark, str(tmp_path / "marts")).rebuild(tables("staged_listings"))
+    view = sql.expand("SELECT * EXCLUDE (view_name) FROM {{ dashboard_refresh }} WHERE view_name = 'platform_gaps'")
+    assert cli.main(["dashboard", str(tmp_path), "--platform", "--no-in-stock"]) == 0
+    assert_same_table(stored("dashboard/market").read(), run_sql(view, awkward_dir))
+    assert by_key(stored("dashboard/options").read().where("facet = 'source'"), "label", "listings")["other"] > 0
+
+    asked = ["--metrics", "total_product_listings", "--by", "seller_name", "--where", '{"seller_name": ["a"]}']
+    assert cli.main(["metrics", str(tmp_path), *asked, "--output", str(tmp_path / "out")]) == 0
+    facts = sql.expand("SELECT product_seller, fact_rows FROM {{ grain_reconciliation }} WHERE product_seller = 'a'")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), tuples(run_sql(facts, awkward_dir)))
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["list"]) == cli.main(["query", "dim_seller", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert "dim_seller: Each seller with its platform flag." in capsys.readouterr().out

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfscope.queries import ingestion, sql
+from shelfscope.queries import extraction, ingestion, sql
 from shelfscope.queries.directory import all_queries
 from shelfscope.schemas import STAGING_COLUMNS
 from tests.brute_force import feeds, payloads
@@ -40,6 +40,30 @@ def test_batch_load_stages_the_conformed_records_cleaned(spark, data_dir):
     assert_same_table(ingestion.batch_feed_load(spark, data_dir), cleaned(raw, data_dir).select(STAGING_COLUMNS))
 
 
+def test_saved_pages_are_staged_as_extracted_and_cleaned(spark, data_dir):
+    extracted = extraction.extract_by_site_rules(spark, data_dir).orderBy("fetch_id", "record_index").collect()
+    raw = []
+    for number, found in enumerate(extracted):
+        category, subcategory, *_ = [*(found.category.split(" > ") if found.category else []), None, None]
+        raw.append(
+            {
+                "listing_id": number,
+                "seller": found.feed,
+                "datetimezone": found.fetched_at,
+                "title": found.title,
+                "product_current_price": f"{found.current_price:.4f}",
+                "product_old_price": found.old_price and f"{found.old_price:.4f}",
+                "product_availability": {"in_stock": "true", "out_of_stock": "false"}.get(found.stock_status),
+                "product_category": category,
+                "product_subcategory": subcategory,
+                "scraping_time": str(found.fetched_at),
+                "timestamp_timezone": "UTC",
+                **{f"product_{name}": found[name] for name in ("url", "image_url", "seller", "brand")},
+            }
+        )
+    assert_same_table(ingestion.saved_page_load(spark, data_dir), cleaned(raw, data_dir).select(STAGING_COLUMNS))
+
+
 def test_nightly_run_gives_the_facts_of_old_and_new_rows(spark, data_dir):
     history = pq.read_table(f"{data_dir}/staged_listings.parquet")
     load = cleaned([listing for _, listing in feeds.published(data_dir)], data_dir)
