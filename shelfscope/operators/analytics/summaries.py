@@ -12,6 +12,7 @@ from shelfscope.operators.joins import lookup
 from shelfscope.operators.warehouse.wide import PLATFORM_SOURCE
 from shelfscope.sources.workspace import materialize
 
+MEASURED = ("product_current_price", "product_discount_percentage", "product_has_discount", "product_availability")
 MEASURES = {
     "total_listings": "count(*)",
     "unique_products": "count(DISTINCT product_sk)",

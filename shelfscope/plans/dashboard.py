@@ -12,13 +12,11 @@ from shelfscope.operators.warehouse.wide import wide_listings
 from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.workspace import concurrently, materialize
 
-_MEASURED = ("product_current_price", "product_discount_percentage", "product_has_discount", "product_availability")
-
 
 def refresh_dashboard(star: Star, chosen: ListingFilter, folder: str) -> dict[str, DataFrame]:
     """Replace the dashboard's tables in ``folder`` and return them by name. The star is joined once for all of them."""
     joined = wide_listings(star, FILTERED_ATTRIBUTES)
-    wide = materialize(joined.select("product_sk", "seller_sk", *_MEASURED, *FILTERED_ATTRIBUTES), "listings")
+    wide = materialize(joined.select("product_sk", "seller_sk", *summaries.MEASURED, *FILTERED_ATTRIBUTES), "listings")
     shown = filter_listings(wide, chosen)
     tables = {
         "market": summaries.market_summary(shown),

@@ -3,14 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.operators.analytics import estimates, history, metrics, rankings, summaries
 from shelfscope.operators.analytics.filters import FILTERED_ATTRIBUTES, ListingFilter
 from shelfscope.operators.cleaning.chain import clean_listings
-from shelfscope.operators.warehouse.star import build_star
+from shelfscope.operators.warehouse.star import GRAIN, build_star
 from shelfscope.operators.warehouse.wide import PLATFORM_SOURCE, wide_listings
-from shelfscope.queries.inputs import cleaning_rules, staged_listings, staged_star
+from shelfscope.queries.inputs import cleaning_rules, read_to_parse, staged_listings, staged_star
+from shelfscope.schemas import TABLE_SCHEMAS
 from shelfscope.sources.tables import read_table
+from shelfscope.sources.workspace import materialize
 
 SAVED_VIEWS = {
     "all": ListingFilter(),
@@ -45,10 +49,14 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category report straight from raw listings: cleaned, modelled and aggregated in one plan."""
-    cleaned = clean_listings(read_table(spark, data_dir, "raw_listings"), cleaning_rules(spark, data_dir))
-    star = build_star(cleaned.withColumnRenamed("listing_id", "row_id"), prunable=True)
-    return summaries.category_summary(wide_listings(star, ["product_category"]))
+    """The category report straight from raw listings: cleaned, modelled and aggregated in one run.
+
+    Facts and products both derive from the cleaned rows, so those are stored once, with only the columns that matter.
+    """
+    cleaned = clean_listings(read_to_parse(spark, data_dir, "raw_listings"), cleaning_rules(spark, data_dir))
+    needed = cleaned.select(F.col("listing_id").alias("row_id"), *GRAIN, *summaries.MEASURED, "product_category")
+    staged = materialize(needed, "cleaned").to(StructType.fromDDL(TABLE_SCHEMAS["staged_listings"]))
+    return summaries.category_summary(wide_listings(build_star(staged, prunable=True), ["product_category"]))
 
 
 def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,18 @@ def append_table(rows: DataFrame, name: str, table_format: str = "parquet", part
 
 
 def load_warehouse(
-    rows: DataFrame, connector: str, options: Mapping[str, str], as_of: datetime, mode: str = "append"
+    rows: DataFrame, connector: str, options: Mapping[str, str], as_of: datetime, *, truncate: bool = False
 ) -> None:
-    """Write from the executors through a connector such as ``jdbc``, in Spark's save ``mode``.
+    """Append from the executors through a connector such as ``jdbc``, creating the table if need be.
 
-    Names are upper-cased, and dates that a warehouse cannot hold become ``as_of``. A connector that can truncate is
-    asked to when overwriting, so the table keeps its grants and types.
+    Names are upper-cased, and dates that a warehouse cannot hold become ``as_of``. With ``truncate`` the table is
+    emptied first, keeping its grants and types; that is refused for files, which this library never removes.
     """
+    if truncate and "path" in map(str.lower, options):
+        raise ValueError("only a database table can be truncated, not a path")
     loadable = clamp_temporal(rows, as_of).toDF(*(name.upper() for name in rows.columns))
-    loadable.write.format(connector).options(**{"truncate": "true", **options}).mode(mode).save()
+    writer = loadable.write.format(connector).options(**options)
+    writer.option("truncate", truncate).mode("overwrite" if truncate else "append").save()
 
 
 def scan_warehouse(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:

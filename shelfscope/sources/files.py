@@ -16,7 +16,7 @@ from shelfscope.sources.feeds import FIELD_ALIASES, Aliases, source_names
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
-_IDS_PER_SECOND = 2**30
+_IDS_PER_SECOND = 2**31
 
 
 def _whole_files(spark: SparkSession, folder: str, extensions: Iterable[str]) -> DataFrame:

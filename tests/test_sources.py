@@ -160,6 +160,8 @@ def test_a_warehouse_load_upper_cases_names_and_clamps_dates(spark, tmp_path):
     rows = spark.sql("SELECT 1 AS id, TIMESTAMP_NTZ '+20000-01-01 00:00:00' AS seen_at")
     for _ in range(2):
         external.load_warehouse(rows, "parquet", options, RUN_TIME)
+    with pytest.raises(ValueError, match="not a path"):
+        external.load_warehouse(rows, "parquet", options, RUN_TIME, truncate=True)
     assert spark.read.parquet(options["path"]).columns == ["ID", "SEEN_AT"]
     loaded = external.scan_warehouse(spark, "parquet", options)
     assert [row.asDict() for row in loaded.collect()] == [{"id": 1, "seen_at": datetime(2027, 1, 5)}] * 2
