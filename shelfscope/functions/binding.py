@@ -18,13 +18,18 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def singleton(value: ColumnOrName) -> Column:
+    """An array of one value. Inside a lambda, where Spark interprets expressions, ``array`` is far slower."""
+    return F.array_repeat(value, 1)
+
+
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it any number of times in ``body``.
 
     Spark copies an expression into every place that mentions it and shares no work between the branches of a
     condition, so a parsed document that is read ten times would otherwise be parsed ten times.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(singleton(value), lambda bound: body(bound))[0]
 
 
 def first_per_key(entries: Column, key: str) -> Column:

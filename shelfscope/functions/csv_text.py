@@ -43,4 +43,4 @@ def column_positions(header: ColumnOrName, names: Sequence[str]) -> Column:
 
 def cell_value(cells: ColumnOrName, position: Column) -> Column:
     """The trimmed value at a position of :func:`column_positions`; null if it is blank or absent."""
-    return non_empty(trimmed(_unquoted(F.get(cells, position))))
+    return F.when(position >= 0, non_empty(trimmed(_unquoted(F.get(cells, position)))))

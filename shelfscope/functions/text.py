@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, as_column, bind
+from shelfscope.functions.binding import ColumnOrName, as_column, bind, singleton
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 ARABIC = r"\u0600-\u06FF"
@@ -33,7 +33,8 @@ _MISWRITTEN = {
     "â€™": "'",
 }
 _LATIN_EXTENSIONS = range(0xC0, 0x250)
-_INVISIBLE_MARKS = r"[Â\uFFFD\u200B-\u200F\u202A-\u202E]"
+_INVISIBLE_MARKS = r"Â\uFFFD\u200B-\u200F\u202A-\u202E"
+_OTHER_SPACES = r"\t\n\x0B\f\r\xA0"
 
 
 def any_of(phrases: Iterable[str]) -> str:
@@ -63,7 +64,7 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty. Unlike ``nullif``, this never evaluates its argument twice."""
-    return F.get(F.array_remove(F.array(text), ""), 0)
+    return F.get(F.array_remove(singleton(text), ""), 0)
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -101,14 +102,27 @@ def collapse_spaces(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, "  +", " "))
 
 
-def clean_text(text: ColumnOrName) -> Column:
-    """Readable text without markup, entities, mojibake or invisible marks. Null becomes empty."""
-    text = F.regexp_replace(or_empty(text), r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", " ")
+def _cleaned(text: Column) -> Column:
+    text = F.regexp_replace(text, r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", " ")
     text = F.regexp_replace(text, "<[^>]++>", " ")
     for miswritten, meant in _MISWRITTEN.items():
         text = replace(text, miswritten, meant)
-    text = F.regexp_replace(text, _INVISIBLE_MARKS, "")
-    return F.trim(F.regexp_replace(text, r"[\s\u00A0]+", " "))
+    text = F.regexp_replace(text, f"[{_INVISIBLE_MARKS}]", "")
+    return F.trim(F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " "))
+
+
+def clean_text(text: ColumnOrName) -> Column:
+    """Readable text without markup, entities, mojibake or invisible marks. Null becomes empty.
+
+    Most text is clean already, which one scan finds out.
+    """
+    initials = "".join(sorted({miswritten[0] for miswritten in _MISWRITTEN}))
+    dirt = f"[<{initials}{_OTHER_SPACES}{_INVISIBLE_MARKS}]"
+
+    def clean(it: Column) -> Column:
+        return F.when(it.rlike(dirt) | it.contains("  "), _cleaned(it)).otherwise(F.trim(it))
+
+    return bind(or_empty(text), clean)
 
 
 def clean_or_null(text: ColumnOrName) -> Column:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName, bind, record
-from shelfscope.functions.text import non_placeholder
+from shelfscope.functions.text import non_placeholder, or_empty
 from shelfscope.functions.title_keys import classification_key, name_key
 from shelfscope.operators.joins import hot_keys, lookup
-from shelfscope.operators.relational import keep, union_all
+from shelfscope.operators.relational import union_all
 
 BRAND = "product_brand"
 CATEGORY_LEVELS = ("product_category", "product_subcategory")
@@ -24,9 +24,12 @@ def prediction_keys(listings: DataFrame) -> DataFrame:
 
 
 def cache_key(text: ColumnOrName) -> Column:
-    """The key of a title, or of an older key, for the row's ``target_field``."""
+    """The key of a title, or of an older key, for the row's ``target_field``.
+
+    It is declared never null, so that a join on it does not compute it a second time to test that.
+    """
     is_brand = F.col("target_field") == BRAND
-    return bind(name_key(text), lambda key: F.when(is_brand, key).otherwise(classification_key(key)))
+    return or_empty(bind(name_key(text), lambda key: F.when(is_brand, key).otherwise(classification_key(key))))
 
 
 def impute_defaults(listings: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def _latest_answers(cache: DataFrame, key: str) -> DataFrame:
         F.max_by("predicted_value", F.when(target_field == target, F.col("entry_id"))).alias(f"_cached_{target}")
         for target in targets
     ]
-    return keep(keyed, F.col(key) != "").groupBy(key).agg(*newest)
+    return keyed.groupBy(key).agg(*newest)
 
 
 def impute_from_cache(listings: DataFrame, cache: DataFrame) -> DataFrame:

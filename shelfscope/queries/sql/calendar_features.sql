@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT listing_id, local_time::DATE AS date,
-        (SELECT arg_min(holiday_name, holiday_id) FROM holiday_calendar WHERE holiday_date = local_time::DATE) AS holiday
+        (SELECT arg_min(holiday_name, holiday_id) FROM holiday_calendar WHERE holiday_date = local_time::DATE)
+            AS holiday
     FROM {{ event_times }}
 )
 SELECT listing_id, strftime(date, '%Y%m%d')::BIGINT AS date_id, date,

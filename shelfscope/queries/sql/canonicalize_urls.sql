@@ -4,7 +4,8 @@ WITH absolute AS (
             ELSE written END AS url
     FROM raw_listings LEFT JOIN seller_profiles ON seller = feed
 ), parted AS (
-    SELECT listing_id, unnest(regexp_extract(url, '(?i)^https?://([^/?#]+)([^?#]*)\??([^#]*)', ['host', 'path', 'query']))
+    SELECT listing_id, unnest(regexp_extract(url, '(?i)^https?://([^/?#]+)([^?#]*)\??([^#]*)',
+        ['host', 'path', 'query']))
     FROM absolute
 )
 SELECT listing_id, 'https://' || lower(nullif(host, ''))

@@ -1,6 +1,7 @@
 WITH events AS (
     SELECT feed, 'url' AS event, status FROM {{ upsert_url_worklist }}
-    UNION ALL BY NAME SELECT feed, 'fetch' AS event, http_status = 200 AND body IS NOT NULL AS is_good FROM landed_payloads
+    UNION ALL BY NAME SELECT feed, 'fetch' AS event, http_status = 200 AND body IS NOT NULL AS is_good
+        FROM landed_payloads
     UNION ALL BY NAME SELECT feed, 'snapshot' AS event, len(variants) AS size,
         snapshot_id = max(snapshot_id) OVER (PARTITION BY feed, handle) AS is_latest FROM storefront_products
 )

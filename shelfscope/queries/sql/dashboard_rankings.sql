@@ -10,7 +10,8 @@ WITH entities AS (
         ('seller', 'availability_rate', 12), ('brand', 'total_listings', 10)
 ), scored AS (
     SELECT *, CASE ranking WHEN 'total_listings' THEN total_listings WHEN 'unique_products' THEN unique_products
-        WHEN 'avg_discount' THEN avg_discount WHEN 'availability_rate' THEN availability_rate ELSE avg_price END AS score
+        WHEN 'avg_discount' THEN avg_discount WHEN 'availability_rate' THEN availability_rate
+            ELSE avg_price END AS score
     FROM entities JOIN lists USING (entity) WHERE ranking <> 'cheapest' OR avg_price > 0
 )
 SELECT entity, ranking, row_number() OVER (PARTITION BY entity, ranking

@@ -12,7 +12,8 @@ SELECT view_name, count(fact_id) AS total_listings, count(DISTINCT product_sk) A
     count(*) FILTER (NOT product_availability) AS out_of_stock, min(date) AS first_date, max(date) AS last_date
 FROM views LEFT JOIN {{ wide_listings }} ON CASE view_name
     WHEN 'all' THEN true
-    WHEN 'spring_deals' THEN date BETWEEN '2026-03-01' AND '2026-05-31' AND product_has_discount AND product_availability
+    WHEN 'spring_deals' THEN date BETWEEN '2026-03-01' AND '2026-05-31' AND product_has_discount
+        AND product_availability
     WHEN 'tech_direct'
         THEN product_category IN ('electronics', 'appliances', 'Unknown') AND NOT product_is_platform_source
     WHEN 'platform_gaps' THEN product_is_platform_source AND NOT product_availability

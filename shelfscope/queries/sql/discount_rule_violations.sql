@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, product_has_discount AS flag, product_discount_amount AS amount, product_discount_percentage AS percentage,
+    SELECT *, product_has_discount AS flag, product_discount_amount AS amount,
+        product_discount_percentage AS percentage,
         product_old_price - product_current_price AS saving,
         flag = 1 AND abs(amount - saving) > 0.01::DOUBLE AS discount_amount,
         flag = 1 AND product_old_price > 0 AND abs(percentage - saving / product_old_price * 100) > 0.5

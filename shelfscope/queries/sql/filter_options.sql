@@ -1,5 +1,6 @@
 WITH labels AS (
-    UNPIVOT (SELECT product_category AS category, product_brand AS brand, product_seller AS seller FROM {{ wide_listings }})
+    UNPIVOT (SELECT product_category AS category, product_brand AS brand, product_seller AS seller
+        FROM {{ wide_listings }})
     ON * INTO NAME facet VALUE label
 ), passing AS (
     SELECT product_is_platform_source AS is_platform FROM {{ wide_listings }}

@@ -11,4 +11,5 @@ WITH known AS (
         FROM {{ fact_product }}
     ) ON dim_product, dim_seller, dim_date, dim_time INTO NAME table_name VALUE missing_key
 )
-SELECT table_name, fact_id, product_sk, seller_sk, missing_key FROM needed ANTI JOIN known USING (table_name, missing_key)
+SELECT table_name, fact_id, product_sk, seller_sk, missing_key FROM needed
+    ANTI JOIN known USING (table_name, missing_key)

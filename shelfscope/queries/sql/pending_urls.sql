@@ -1,5 +1,6 @@
 WITH planned AS (
-    SELECT feed, url, coalesce(category, '') AS category, min(logged_at) AS first_logged_at FROM url_worklist GROUP BY ALL
+    SELECT feed, url, coalesce(category, '') AS category, min(logged_at) AS first_logged_at
+        FROM url_worklist GROUP BY ALL
 )
 SELECT planned.*, count(fetch_id) AS failed_fetches
 FROM planned LEFT JOIN landed_payloads USING (feed, url)

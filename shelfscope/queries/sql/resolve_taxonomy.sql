@@ -1,5 +1,6 @@
 WITH forms AS (
-    SELECT * FROM (UNPIVOT {{ normalize_labels }} ON category_form, subcategory_form, name_form INTO NAME field VALUE text)
+    SELECT * FROM (UNPIVOT {{ normalize_labels }} ON category_form, subcategory_form, name_form
+        INTO NAME field VALUE text)
     WHERE field = 'name_form' OR text NOT IN (SELECT brand FROM {{ brands_used_as_categories }})
 ), steps(step, kind, field) AS (
     VALUES (1, 'category_alias', 'category_form'), (2, 'category_rule', 'category_form'),

@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT listing_id, {{ amount(product_current_price) }} AS current_price, {{ amount(product_old_price) }} AS stated_old,
+    SELECT listing_id, {{ amount(product_current_price) }} AS current_price,
+        {{ amount(product_old_price) }} AS stated_old,
         {{ trim(product_discount) }} AS discount,
         regexp_replace(lower(product_availability), '[ \t-\r_-]', '', 'g') AS stock
     FROM raw_listings

@@ -10,7 +10,8 @@ WITH judged AS (
             if(product_old_price <> '' AND NOT {{ is_numeral(product_old_price) }}, 'bad_old_price', NULL),
             if(product_discount <> '' AND NOT {{ is_numeral(product_discount) }}, 'bad_discount', NULL),
             if(timestamp_timezone = 'Africa/Cairo', NULL, 'wrong_zone'),
-            if(len(regexp_extract_all(title, '[\x{600}-\x{6FF}]')) > greatest(5, length(title) / 3), 'arabic_title', NULL)
+            if(len(regexp_extract_all(title, '[\x{600}-\x{6FF}]')) > greatest(5, length(title) / 3), 'arabic_title',
+                NULL)
         ) AS warnings
     FROM raw_listings
 )

@@ -4,7 +4,8 @@ WITH rules(table_name, check_name) AS (
         ('dim_time', 'am_pm'), ('dim_time', 'one_part_of_day'), ('dim_date', 'one_season'), ('dim_date', 'quarter'),
         ('dim_date', 'season'), ('dim_date', 'weekend'), ('dim_product', 'image_flag')
 ), violations AS (
-    SELECT check_name FROM {{ discount_rule_violations }} UNION ALL SELECT check_name FROM {{ dimension_rule_violations }}
+    SELECT check_name FROM {{ discount_rule_violations }} UNION ALL SELECT check_name
+        FROM {{ dimension_rule_violations }}
 ), tests AS (
     SELECT * FROM {{ mart_column_checks }}
     UNION ALL SELECT 'staged_listings', * FROM {{ staging_column_checks }}

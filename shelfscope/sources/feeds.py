@@ -4,6 +4,8 @@ Each file is read by its own header, so one plan covers every layout and a bad f
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +58,7 @@ def _with_verdict(files: DataFrame) -> DataFrame:
     position = {name: F.col("_positions")[index] for index, name in enumerate(LISTING_FIELDS)}
 
     def lacks_required(cells: Column) -> Column:
-        values = F.array_compact(F.array(*(cell_value(cells, position[name]) for name in REQUIRED_FIELDS)))
-        return F.size(values) < len(REQUIRED_FIELDS)
+        return reduce(or_, (cell_value(cells, position[name]).isNull() for name in REQUIRED_FIELDS))
 
     absent = F.filter(constant(LISTING_FIELDS, "array<string>"), lambda _, index: F.col("_positions")[index] < 0)
     findings = {

@@ -70,6 +70,12 @@ def test_cleaning_matches_a_single_pass_decoder(spark):
     assert evaluate(spark, text.clean_or_null("value"), texts) == [plain.clean(value) for value in texts]
 
 
+def test_each_kind_of_dirt_is_noticed_on_its_own(spark):
+    dirt = [*plain.WHITE, "  ", "\xa0", "<i>", "â€“", *map(chr, plain.INVISIBLE), *(f"&{it};" for it in plain.ENTITIES)]
+    texts = [f"a{piece}b" for piece in dirt]
+    assert evaluate(spark, text.clean_text("value"), texts) == [plain.clean(value) for value in texts]
+
+
 def test_links_resolve_as_when_taken_apart_by_hand(spark):
     page = "HTTP://Shop.example/a?page=1"
     links = random_texts(["https://", "/", "/ar", "/en/", "Host", "?", "&", "&amp;", "utm_a=1", "id=2", "#", " "])
