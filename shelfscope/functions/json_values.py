@@ -48,6 +48,11 @@ def is_object(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "struct<any_member: variant>").isNotNull()
 
 
+def is_scalar(value: ColumnOrName) -> Column:
+    """Whether the variant is a string, a number or a boolean."""
+    return ~F.schema_of_variant(value).rlike("^(?:OBJECT|ARRAY|VOID)")
+
+
 def as_text(value: ColumnOrName, path: str = "$") -> Column:
     """Whatever is at the path, as text."""
     return F.try_variant_get(value, path, "string")

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName
+from shelfscope.functions.binding import ColumnOrName, record
 from shelfscope.functions.text import any_of, clean_or_null, extract, extract_all
 
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
 _ATTRIBUTE = rf"[^\s=>]++(?:\s*+=\s*+(?>{_QUOTED}|[^\s>]*+))?+"
-_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+# An attribute's value without its quotes; one whose closing quote was cut off is none.
+_VALUE = r"""["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)"""
+# What lies before the closing tag whose name is group 1; an element that was cut off has no content.
 _CONTENT = r"((?:[^<]++|<(?!/?\1[\s/>]))*+)</\1\s*+>"
 
 
@@ -79,8 +81,8 @@ def meta_tags(markup: ColumnOrName) -> Column:
     meta = Selector("meta")
 
     def read(tag: Column) -> Column:
-        names = [F.trim(meta.attribute(tag, attribute)).alias(attribute) for attribute in ("property", "name")]
-        return F.struct(*names, clean_or_null(meta.attribute(tag, "content")).alias("content"))
+        names = {attribute: F.trim(meta.attribute(tag, attribute)) for attribute in ("property", "name")}
+        return record(**names, content=clean_or_null(meta.attribute(tag, "content")))
 
     return F.filter(F.transform(meta.opening_tags(markup), read), lambda tag: tag["content"].isNotNull())
 

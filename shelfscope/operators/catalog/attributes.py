@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import bind
+from shelfscope.functions.binding import bind, record
 from shelfscope.functions.matching import WHOLE_WORDS, first_listed_phrase, longest_first, mapped
 from shelfscope.functions.numbers import NUMERAL, NUMERAL_START, number
 from shelfscope.functions.text import WORD_END, WORD_START, any_of, extract, extract_all, non_placeholder, trimmed
@@ -50,7 +50,7 @@ def _storage_candidate(mention: Column, position: Column) -> Column:
     stated = number(mention) * F.when(mention.contains("tb"), GB_PER_TB).otherwise(1)
     size = F.when(mention.contains("/"), _sizes_in_pair(mention)[1]).otherwise(stated)
     medium = F.coalesce(mapped(extract(mention, _MEDIUM), STORAGE_TYPES), F.lit("unknown"))
-    return F.struct(size.alias("gb"), (-position).alias("leftmost"), medium.alias("type"))
+    return record(gb=size, leftmost=-position, type=medium)
 
 
 def extract_memory_storage(listings: DataFrame) -> DataFrame:

@@ -41,10 +41,10 @@ class Taxonomy:
         """
         kind = F.col("kind")
         comparable = (
-            F.when(kind.endswith("_rule"), F.col("pattern"))
-            .when(kind.endswith("_alias"), F.lower(trimmed("pattern")))
+            F.when(kind.endswith("_alias"), F.lower(trimmed("pattern")))
             .when(kind == "brand_noise", matching_form("pattern"))
-            .otherwise(F.lower("pattern"))
+            .when(kind.isin("brand_name", "color"), F.lower("pattern"))
+            .otherwise(F.col("pattern"))
         )
         rows = table.select("rule_id", kind, comparable.alias("pattern"), "label").sort("rule_id").take(max_rules + 1)
         if len(rows) > max_rules:

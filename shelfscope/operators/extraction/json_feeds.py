@@ -6,8 +6,18 @@ Each function returns one row per product, and one with a ``problem`` per respon
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, bind
-from shelfscope.functions.json_values import amount_at, elements, is_object, member, number_at, parse_json, string_at
+from shelfscope.functions.binding import ColumnOrName, bind, record
+from shelfscope.functions.json_values import (
+    amount_at,
+    as_text,
+    elements,
+    is_object,
+    is_scalar,
+    member,
+    number_at,
+    parse_json,
+    string_at,
+)
 from shelfscope.functions.markup import Selector
 from shelfscope.functions.text import non_empty
 from shelfscope.functions.urls import site_of
@@ -21,8 +31,8 @@ def _non_zero(value: Column) -> Column:
     return bind(value, lambda it: F.when(it != 0, it))
 
 
-def _or_no_elements(values: Column) -> Column:
-    return F.coalesce(values, F.array())
+def _listed(value: Column, name: str) -> Column:
+    return F.coalesce(elements(value, f"$.{name}"), F.array())
 
 
 def flatten_catalog_feed(payloads: DataFrame) -> DataFrame:
@@ -73,31 +83,32 @@ def mark_repeated_skus(items: DataFrame) -> DataFrame:
     return compared.select(*items.columns, is_repeat)
 
 
-def menu_items(body: ColumnOrName) -> Column:
-    """Every ``item`` of a menu with its ``category_path`` and ``vendor``; null if the menu is not JSON."""
+def _section_items(section: Column, path: Column, vendor: Column) -> Column:
+    items = F.filter(_listed(section, "items"), is_object)
+    return F.transform(items, lambda item: record(item=item, category_path=path, vendor=vendor))
 
-    def items_of_menu(menu: Column, vendor: Column) -> Column:
-        def items_of(section: Column, path: Column) -> Column:
-            items = F.filter(_or_no_elements(elements(section, "$.items")), is_object)
-            shared = (path.alias("category_path"), vendor.alias("vendor"))
-            return F.transform(items, lambda item: F.struct(item.alias("item"), *shared))
 
-        def items_below(category: Column, name: Column) -> Column:
-            nested = F.transform(
-                _or_no_elements(elements(category, "$.subCategories")),
-                lambda sub: items_of(sub, F.concat_ws(" > ", name, F.coalesce(string_at(sub, "$.name"), name))),
-            )
-            return F.concat(items_of(category, name), F.flatten(nested))
+def _category_items(category: Column, vendor: Column) -> Column:
+    def under(name: Column) -> Column:
+        def of_subcategory(section: Column) -> Column:
+            path = F.concat_ws(" > ", name, F.coalesce(string_at(section, "$.name"), name))
+            return _section_items(section, path, vendor)
 
-        def all_items(category: Column) -> Column:
-            name = F.coalesce(string_at(category, "$.name"), F.lit("Unknown"))
-            return bind(name, lambda it: items_below(category, it))
+        nested = F.flatten(F.transform(_listed(category, "subCategories"), of_subcategory))
+        return F.concat(_section_items(category, name, vendor), nested)
 
-        return F.flatten(F.transform(_or_no_elements(elements(menu, "$.categories")), all_items))
+    return bind(F.coalesce(string_at(category, "$.name"), F.lit("Unknown")), under)
+
+
+def menu_items(body: ColumnOrName) -> Column:
+    """Every ``item`` of a menu with its ``category_path`` and ``vendor``; null if the menu is not JSON."""
 
     def read(menu: Column) -> Column:
-        vendor = F.struct(*(string_at(menu, f"$.vendor.{name}").alias(name) for name in ("name", "area", "country")))
-        return F.when(menu.isNotNull(), bind(vendor, lambda it: items_of_menu(menu, it)))
+        def sold_by(vendor: Column) -> Column:
+            return F.flatten(F.transform(_listed(menu, "categories"), lambda it: _category_items(it, vendor)))
+
+        details = {name: string_at(menu, f"$.vendor.{name}") for name in ("name", "area", "country")}
+        return F.when(menu.isNotNull(), bind(record(**details), sold_by))
 
     return bind(parse_json(body), read)
 
@@ -132,6 +143,31 @@ def flatten_vendor_menus(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _resolved(value: Column, state: Column) -> Column:
+    """What a member's value stands for, unless that is null, empty, an object or a list."""
+    index = value.cast("long")
+    is_index = F.when(F.schema_of_variant(value) == "BIGINT", index.between(0, F.size(state) - 1))
+    meant = F.when(is_index, state[index]).otherwise(value)
+    return bind(meant, lambda it: F.when(is_scalar(it) & (as_text(it) != ""), it))
+
+
+def _state_product(entry: Column, index: Column, state: Column) -> Column:
+    def first_of(*names: str) -> Column:
+        return F.coalesce(*(bind(member(entry, f"$.{name}"), lambda it: _resolved(it, state)) for name in names))
+
+    product = record(
+        state_index=index,
+        product_id=as_text(first_of("id", "sku")),
+        title=as_text(first_of("name")),
+        brand=as_text(first_of("brand", "manufacturer")),
+        url_key=as_text(first_of("url_key")),
+        stock_status=as_text(first_of("stock_status")),
+        current_price=amount_at(first_of("price")),
+        old_price=amount_at(first_of("old_price", "original_price")),
+    )
+    return F.when(member(entry, "$.price").isNotNull(), product)
+
+
 def state_products(body: ColumnOrName) -> Column:
     """The products in a page's state, a flat array whose objects give their values as indexes into it.
 
@@ -139,31 +175,8 @@ def state_products(body: ColumnOrName) -> Column:
     """
 
     def products(state: Column) -> Column:
-        def followed(value: Column) -> Column:
-            index = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
-            return bind(index, lambda it: F.when(it.between(0, F.size(state) - 1), state[it]).otherwise(value))
-
-        def if_scalar(value: Column) -> Column:
-            return F.when(~F.to_json(value).rlike(r'\A(?:[{\[]|null\z|""\z)'), value)
-
-        def product(entry: Column, index: Column) -> Column:
-            def first_of(*names: str) -> Column:
-                stated = F.array_compact(F.array(*(member(entry, f"$.{name}") for name in names)))
-                return F.get(F.array_compact(F.transform(F.transform(stated, followed), if_scalar)), 0)
-
-            fields = F.struct(
-                index.alias("state_index"),
-                first_of("id", "sku").cast("string").alias("product_id"),
-                first_of("name").cast("string").alias("title"),
-                first_of("brand", "manufacturer").cast("string").alias("brand"),
-                first_of("url_key").cast("string").alias("url_key"),
-                first_of("stock_status").cast("string").alias("stock_status"),
-                amount_at(first_of("price")).alias("current_price"),
-                amount_at(first_of("old_price", "original_price")).alias("old_price"),
-            )
-            return F.when(member(entry, "$.price").isNotNull(), fields)
-
-        return F.filter(F.transform(state, product), lambda found: found["product_id"].isNotNull())
+        candidates = F.transform(state, lambda entry, index: _state_product(entry, index, state))
+        return F.filter(candidates, lambda product: product["product_id"].isNotNull())
 
     return bind(elements(parse_json(PAGE_STATE.content(body))), products)
 

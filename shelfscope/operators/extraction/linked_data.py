@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import ColumnOrName, bind, record
+from shelfscope.functions.binding import ColumnOrName, bind, record, singleton
 from shelfscope.functions.json_values import amount_at, elements, member, parse_json, string_at
 from shelfscope.functions.markup import Selector
 from shelfscope.operators.extraction.fetches import good_fetches
@@ -15,16 +15,20 @@ _TYPE = '$["@type"]'
 
 
 def _nodes(script: Column) -> Column:
-    """The values of a script in document order, with arrays and ``@graph`` members opened to any depth."""
+    """The values of a script in document order, with arrays and ``@graph`` members opened to any depth.
+
+    Expressions cannot recurse, so one level is opened per step; there cannot be more levels than opening brackets.
+    """
 
     def entries(nodes: Column, opened: bool) -> Column:
         return F.transform(nodes, lambda node: record(node=node, opened=F.lit(opened)))
 
     def open_one_level(entry: Column) -> Column:
         node = entry["node"]
-        graph = entries(F.array_compact(F.array(member(node, _GRAPH))), opened=False)
-        inside = F.coalesce(entries(elements(node), opened=False), F.concat(entries(F.array(node), opened=True), graph))
-        return F.when(entry["opened"], F.array(entry)).otherwise(inside)
+        graph = entries(F.array_compact(singleton(member(node, _GRAPH))), opened=False)
+        with_graph = F.concat(entries(singleton(node), opened=True), graph)
+        inside = F.coalesce(entries(elements(node), opened=False), with_graph)
+        return F.when(entry["opened"], singleton(entry)).otherwise(inside)
 
     def progress(found: Column) -> Column:
         return record(found=found, finished=F.forall(found, lambda entry: entry["opened"]))
@@ -34,13 +38,13 @@ def _nodes(script: Column) -> Column:
         return F.when(so_far["finished"], so_far).otherwise(deeper)
 
     without_trailing_commas = F.regexp_replace(script, r",(?=\s*[\]}])", "")
-    root = F.array(F.coalesce(parse_json(script), parse_json(without_trailing_commas)))
+    root = singleton(F.coalesce(parse_json(script), parse_json(without_trailing_commas)))
     enough_steps = F.array_repeat(F.lit(0), F.regexp_count(script, F.lit(r"[\[{]")) + 1)
     return F.aggregate(enough_steps, bind(entries(root, opened=False), progress), step)["found"]["node"]
 
 
 def _is_product(node: Column) -> Column:
-    types = F.coalesce(elements(node, _TYPE), F.array(member(node, _TYPE)))
+    types = F.coalesce(elements(node, _TYPE), singleton(member(node, _TYPE)))
     return F.exists(types, lambda name: F.lower(string_at(name)).contains("product"))
 
 
@@ -50,13 +54,13 @@ def _itself_or_first(node: Column, name: str) -> Column:
 
 def _product(node: Column) -> Column:
     def with_offer(offer: Column) -> Column:
-        return F.struct(
-            string_at(node, "$.name").alias("name"),
-            string_at(node, "$.sku").alias("sku"),
-            F.coalesce(string_at(node, "$.brand"), string_at(node, "$.brand.name")).alias("brand"),
-            string_at(_itself_or_first(node, "image")).alias("image_url"),
-            F.coalesce(*(amount_at(offer, f"$.{name}") for name in ("price", "lowPrice", "highPrice"))).alias("price"),
-            string_at(offer, "$.availability").alias("availability"),
+        return record(
+            name=string_at(node, "$.name"),
+            sku=string_at(node, "$.sku"),
+            brand=F.coalesce(string_at(node, "$.brand"), string_at(node, "$.brand.name")),
+            image_url=string_at(_itself_or_first(node, "image")),
+            price=F.coalesce(*(amount_at(offer, f"$.{name}") for name in ("price", "lowPrice", "highPrice"))),
+            availability=string_at(offer, "$.availability"),
         )
 
     return bind(_itself_or_first(node, "offers"), with_offer)

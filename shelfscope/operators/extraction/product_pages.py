@@ -128,7 +128,7 @@ def spec_attributes(pages: DataFrame) -> DataFrame:
 
     def attribute(cells: Column, position: Column) -> Column:
         label = F.btrim(F.lower(clean_text(cells[0])), F.lit(": "))
-        return F.struct(label.alias("spec_label"), (-position).alias("last_first"), cells[1].alias("value"))
+        return record(spec_label=label, last_first=-position, value=cells[1])
 
     all_rows = F.transform(Selector("tr").contents("body"), Selector(("th", "td")).contents)
     rows = F.filter(all_rows, lambda cells: F.size(cells) >= 2)

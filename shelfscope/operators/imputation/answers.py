@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.binding import bind
+from shelfscope.functions.binding import bind, record
 from shelfscope.functions.json_values import elements, members, parse_json, string_at
 from shelfscope.functions.text import trimmed
 from shelfscope.operators.extraction.fetches import good_fetches, one_row_per_record
@@ -56,8 +56,8 @@ def parse_model_replies(payloads: DataFrame) -> DataFrame:
         return F.coalesce(elements(reply), elements(first_member))
 
     def read(answer: Column, index: Column) -> Column:
-        values = [string_at(answer, f"$.{name}").alias(name) for name in ("input_key", "predicted_value")]
-        return F.struct(index.alias("answer_index"), *values)
+        values = {name: string_at(answer, f"$.{name}") for name in ("input_key", "predicted_value")}
+        return record(answer_index=index, **values)
 
     unfenced = F.regexp_replace(F.btrim(trimmed("body"), F.lit("`")), r"\Ajson", "")
     answers = F.transform(bind(parse_json("body"), answer_list), read)

@@ -34,10 +34,14 @@ _TYPES = {**STAGING_COLUMNS, "fact_id": "string", "product_sk": "string", "selle
 
 
 class Marts:
-    """The fact table, its four dimensions and the time spine, stored under one folder."""
+    """The fact table, its four dimensions and the time spine, stored under one folder.
+
+    The six tables of a build bear one number, and readers take the last number that all of them have. So a build that
+    stops midway is never seen, and facts never meet older dimensions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark, self._folder = spark, folder
         self.tables = {
             name: StoredTable(spark, f"{folder}/{name}", ddl({column: _TYPES[column] for column in columns}))
             for name, columns in _STORED_COLUMNS.items()
@@ -51,20 +55,26 @@ class Marts:
         if input_bytes(staged) >= PARTITION_FACTS_FROM_BYTES:
             plans[FACT] = plans[FACT].hint("rebalance", "date_id")
             targets[FACT] = replace(targets[FACT], partition_by=["date_id"])
-        concurrently(self._spark, [partial(targets[name].replace, rows) for name, rows in plans.items()])
+        build = max((batch.number for table in targets.values() for batch in table.batches()), default=-1) + 1
+        concurrently(self._spark, [partial(targets[name].replace, rows, build) for name, rows in plans.items()])
 
-    def table(self, name: str) -> DataFrame:
-        """One table as last built."""
-        return self.tables[name].read().selectExpr(*_STORED_COLUMNS[name])
+    def _last_build(self) -> dict[str, DataFrame]:
+        complete = set.intersection(*(set(table.batches()) for table in self.tables.values()))
+        if not complete:
+            raise FileNotFoundError(f"no marts have been built in {self._folder}")
+        last = [max(complete)]
+        return {name: table.read(last).selectExpr(*_STORED_COLUMNS[name]) for name, table in self.tables.items()}
 
     def read(self) -> Star:
         """The star as last built."""
-        return Star(*map(self.table, MART_COLUMNS))
+        tables = self._last_build()
+        return Star(*(tables[name] for name in MART_COLUMNS))
 
     def inventory(self) -> DataFrame:
         """Each stored table's rows, distinct keys and range of keys."""
+        tables = self._last_build()
         return union_all(
-            self.table(name).agg(
+            tables[name].agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.count_distinct(key).alias("distinct_keys"),

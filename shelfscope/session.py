@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
+    # Rows are parted into a few outcomes on writing, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python line behind every expression doubles the time it takes to build these wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The warehouse tests alone generate more classes than the default cache holds.

@@ -56,7 +56,7 @@ class StoredTable:
         return batches[start:]
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced batches and failed attempts, which a retention job may delete while nothing uses the table."""
+        """Replaced batches and failed attempts, which a retention job may delete after a successful run."""
         live = {batch.folder for batch in self.live_batches()}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(("batch=", _ATTEMPT)) and name not in live]

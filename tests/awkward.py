@@ -244,7 +244,7 @@ def _category_pages() -> list[tuple[str, str]]:
     return [
         ("", odd_links + anchors("/collections/a", " HTTP://WWW.shop.example/products/w ", "/en/") + cards),
         ("/en/collections/a?utm_x=1", anchors("?page=x&amp;page=02", "?page=1234567890", "/products/a") + cards),
-        ("/collections/a", anchors("/collections/b", "/collections/a")),
+        ("/collections/a", anchors("/collections/b", "/collections/a") + '<a href="/products/cut'),
         ("/collections/b", anchors("/collections/a", "/collections/c", "/products/z")),
         ("/collections/unlinked", anchors("/products/unreached")),
         ("/?page=2", ""),

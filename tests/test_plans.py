@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfscope import cli
@@ -70,6 +70,18 @@ def test_a_rebuild_replaces_the_marts(spark, tables, tmp_path, monkeypatch, part
     assert any(tmp_path.glob("fact_product/*/date_id=*")) == partitioned
 
 
+def test_a_build_that_stopped_midway_is_not_seen(spark, tables, tmp_path):
+    marts, staged = Marts(spark, str(tmp_path)), tables("staged_listings")
+    with pytest.raises(FileNotFoundError, match="no marts"):
+        marts.read()
+    marts.rebuild(staged)
+    unwritable_times = F.raise_error("stopped midway").cast("string")
+    with pytest.raises(PySparkException, match="stopped midway"):
+        marts.rebuild(staged.where(F.col("product_seller") == "a").withColumn("meridiem", unwritable_times))
+    assert len(marts.tables["fact_product"].batches()) == 2
+    assert_same_rows(marts.read().fact_product, build_star(staged).fact_product)
+
+
 def test_merged_loads_equal_a_rebuild_and_repeats_change_nothing(tables, stored):
     staged = tables("staged_listings")
     loads = [staged.where(F.col("row_id") % 4 == remainder) for remainder in (2, 0, 3, 1)]
