@@ -23,6 +23,11 @@ def to_utc(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), utc_literal(datetime(1970, 1, 1)))
 
 
+def run_time(as_of: datetime | None) -> Column:
+    """The given moment or, without one, the time at which the query or micro-batch runs."""
+    return to_utc(F.current_timestamp()) if as_of is None else utc_literal(as_of)
+
+
 def parse_utc(text: ColumnOrName, source_zone: ColumnOrName | None = None) -> Column:
     """An ISO date and time in UTC, or null if the text is none.
 

@@ -3,7 +3,7 @@
 import re
 import string
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,9 +42,18 @@ def any_of(phrases: Iterable[str]) -> str:
     return "(?:" + "|".join(re.escape(phrase) for phrase in phrases) + ")"
 
 
-def whole(pattern: str) -> str:
-    """The pattern where no letter or digit of any script, and no underscore, touches it."""
-    return f"{WORD_START}(?:{pattern}){WORD_END}"
+def whole(pattern: str, initials: str = "") -> str:
+    """The pattern where no letter or digit of any script, and no underscore, touches it.
+
+    Naming the characters that a match can start with spares the costly test for a boundary everywhere else.
+    """
+    guard = f"(?=[{initials}])" if initials else ""
+    return f"{guard}{WORD_START}(?:{pattern}){WORD_END}"
+
+
+def whole_words(words: Collection[str]) -> str:
+    """:func:`whole` for any one of the literal words."""
+    return whole(any_of(words), re.escape("".join(sorted({word[0] for word in words}))))
 
 
 def replace(text: ColumnOrName, old: str, new: str) -> Column:

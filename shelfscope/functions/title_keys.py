@@ -8,9 +8,9 @@ from shelfscope.functions.text import ARABIC, ASCII_WORD, collapse_spaces, non_e
 
 # What tells the variants of one product apart: sizes, pack counts and bare numbers, removed in this order.
 _VARIANT_MARKS = (
-    r"[0-9]+ *(?:kg|g|gm|ml|l|m|cm|mm|inch|oz)",
-    r"(?:pack|set|bundle|box) *(?:of)? *[0-9]+",
-    r"[0-9]+",
+    whole("[0-9]+ *(?:kg|g|gm|ml|l|m|cm|mm|inch|oz)", initials="0-9"),
+    whole("(?:pack|set|bundle|box) *(?:of)? *[0-9]+", initials="psb"),
+    whole("[0-9]+", initials="0-9"),
 )
 
 
@@ -27,5 +27,5 @@ def classification_key(key: ColumnOrName) -> Column:
     """
     rest = key
     for mark in _VARIANT_MARKS:
-        rest = F.regexp_replace(rest, whole(mark), " ")
+        rest = F.regexp_replace(rest, mark, " ")
     return F.coalesce(non_empty(collapse_spaces(rest)), key)

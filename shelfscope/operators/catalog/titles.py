@@ -14,6 +14,7 @@ from shelfscope.functions.text import (
     slug,
     trimmed,
     whole,
+    whole_words,
     without_accents,
     without_arabic,
 )
@@ -29,8 +30,8 @@ SPECIFICATION_UNITS = ("GB", "TB", "MB", "KG", "Liter", "Liters", "L", "W", "Wat
 COLOR_WORDS = ("black", "white", "silver", "gray", "grey", "red", "blue", "green", "pink", "orange", "gold")
 SIZE_UNITS = ("ml", "l", "g", "kg", "pcs", "pc", "oz")
 
-_MEASUREMENT = whole(rf"[48]K|[0-9]+\s*{any_of(SPECIFICATION_UNITS)}|{NUMERAL}\s*(?:Inch|cm)")
-_SPECIFICATION_MARK = f"(?:{any_of(FEATURE_WORDS)}|(?=[0-9]){_MEASUREMENT})"
+_MEASUREMENT = whole(rf"[48]K|[0-9]+\s*{any_of(SPECIFICATION_UNITS)}|{NUMERAL}\s*(?:Inch|cm)", initials="0-9")
+_SPECIFICATION_MARK = f"(?:{any_of(FEATURE_WORDS)}|{_MEASUREMENT})"
 
 
 def clean_catalog_text(rows: DataFrame, column: str, *, fold_accents: bool = False) -> DataFrame:
@@ -65,8 +66,8 @@ def shorten_names(listings: DataFrame, max_length: int = MAX_NAME_LENGTH) -> Dat
     head, brand = F.substring_index("_title", " - ", 1), F.col("_brand")
     starts_with_brand = (brand != "") & F.lower(head).startswith(F.concat(F.lower(brand), F.lit(" ")))
     name = F.when(starts_with_brand, F.substr(head, F.length(brand) + 2)).otherwise(head)
-    name = F.regexp_replace(name, "(?i)(?=[0-9])" + whole(f"{NUMERAL} ?{any_of(SIZE_UNITS)}"), "")
-    name = F.regexp_replace(name, "(?i)" + whole(any_of(COLOR_WORDS)), "")
+    name = F.regexp_replace(name, "(?i)" + whole(f"{NUMERAL} ?{any_of(SIZE_UNITS)}", initials="0-9"), "")
+    name = F.regexp_replace(name, "(?i)" + whole_words(COLOR_WORDS), "")
     name = F.coalesce(non_empty(F.btrim(collapse_spaces(name), F.lit(", "))), "_title")
     cut = F.regexp_replace(F.substring("_name", 1, max_length), r" [^ ]*\z", "")
     return (

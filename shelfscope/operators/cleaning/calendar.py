@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.temporal import parse_utc, utc_literal
+from shelfscope.functions.temporal import parse_utc, run_time
 from shelfscope.market import DEFAULT_MARKET, Market
 from shelfscope.operators.joins import lookup
 from shelfscope.operators.relational import earliest_per_key
@@ -96,14 +96,14 @@ def _with_expressions(rows: DataFrame, *layers: dict[str, str]) -> DataFrame:
     return rows
 
 
-def with_event_time(listings: DataFrame, as_of: datetime) -> DataFrame:
+def with_event_time(listings: DataFrame, as_of: datetime | None) -> DataFrame:
     """Add ``event_time``, which is ``scraping_time`` in UTC.
 
-    An unreadable time, or one after ``as_of``, becomes ``as_of``. Times without an offset are UTC, unless the rows
-    have a ``source_zone`` column, as from their seller's profile, that names another zone.
+    An unreadable time, or one after ``as_of``, becomes ``as_of``, which is the present if it is None. Times without an
+    offset are UTC, unless the rows have a ``source_zone`` column, as from their seller's profile, that names a zone.
     """
     source_zone = F.coalesce("source_zone", F.lit("UTC")) if "source_zone" in listings.columns else None
-    return listings.withColumn("event_time", F.least(parse_utc("scraping_time", source_zone), utc_literal(as_of)))
+    return listings.withColumn("event_time", F.least(parse_utc("scraping_time", source_zone), run_time(as_of)))
 
 
 def with_local_time(listings: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
@@ -111,7 +111,7 @@ def with_local_time(listings: DataFrame, market: Market = DEFAULT_MARKET) -> Dat
     return listings.withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.lit(market.time_zone), "event_time"))
 
 
-def localize_event_time(listings: DataFrame, as_of: datetime, market: Market = DEFAULT_MARKET) -> DataFrame:
+def localize_event_time(listings: DataFrame, as_of: datetime | None, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Add both ``event_time`` and ``local_time``."""
     return with_local_time(with_event_time(listings, as_of), market)
 
@@ -137,9 +137,9 @@ def clock_features(listings: DataFrame) -> DataFrame:
     return _with_expressions(listings, _CLOCK_PARTS, _CLOCK_ATTRIBUTES)
 
 
-def clamp_temporal(rows: DataFrame, as_of: datetime) -> DataFrame:
+def clamp_temporal(rows: DataFrame, as_of: datetime | None) -> DataFrame:
     """Replace dates and times outside the years 1 to 9999, which warehouses refuse, by ``as_of``."""
-    now = utc_literal(as_of)
+    now = run_time(as_of)
     stand_ins = {
         "date": now.cast("date"),
         "timestamp_ntz": now,

@@ -28,7 +28,8 @@ class CleaningRules:
         profiles: Settings per feed.
         taxonomy: Aliases and rules for categories and brands.
         holidays: The holiday calendar.
-        as_of: The time of the run, which stands in for unusable observation times.
+        as_of: The time of the run, which stands in for unusable and future observation times. A stream that runs on
+            needs None, which means the time of each micro-batch.
         impute: Fills the categories and brands that no rule found; by default without asking a model.
         market: The local clock and the delivery platform.
         normalize: Adds the labels' matching forms; ``normalize_labels`` has options for it.
@@ -37,7 +38,7 @@ class CleaningRules:
     profiles: DataFrame
     taxonomy: Taxonomy
     holidays: DataFrame
-    as_of: datetime
+    as_of: datetime | None
     impute: Callable[[DataFrame], DataFrame] = impute_defaults
     market: Market = DEFAULT_MARKET
     normalize: Callable[[DataFrame], DataFrame] = normalize_labels

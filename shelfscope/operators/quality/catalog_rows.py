@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import NUMERAL
-from shelfscope.functions.text import any_of, is_mostly_arabic, is_placeholder, non_empty, or_empty, whole
+from shelfscope.functions.text import is_mostly_arabic, is_placeholder, non_empty, or_empty, whole_words
 from shelfscope.market import DEFAULT_MARKET, Market
 
 # Words that give away a shop's trial products.
@@ -20,7 +20,7 @@ def _issues(market: Market) -> dict[str, Column]:
 
     return {
         "bad_title": is_placeholder("title"),
-        "test_row": F.col("title").rlike("(?i)" + whole(any_of(TRIAL_WORDS))),
+        "test_row": F.col("title").rlike("(?i)" + whole_words(TRIAL_WORDS)),
         "bad_price": is_not(NUMERAL, "product_current_price"),
         "bad_url": ~or_empty("product_url").startswith("https://"),
         "bad_image": ~or_empty("product_image_url").startswith("https://"),

@@ -38,8 +38,8 @@ def _whole_files(spark: SparkSession, folder: str, extensions: Iterable[str]) ->
 def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV, JSON Lines and JSON files of a landing folder in the layout of ``feed_files``.
 
-    A file directly in the folder names its feed itself. Each file becomes one value, so exports of hundreds of
-    megabytes are better read by :func:`scan_seller_csv` or :func:`scan_json_records`.
+    A file directly in the folder names its feed itself, and one without any byte is not seen. Each file becomes one
+    value, so exports of hundreds of megabytes are better read by :func:`scan_seller_csv` or :func:`scan_json_records`.
     """
     return _whole_files(spark, folder, ("csv", "jsonl", "json"))
 
@@ -85,7 +85,10 @@ def scan_listing_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def scan_json_records(spark: SparkSession, path: str | list[str], aliases: Aliases = FIELD_ALIASES) -> DataFrame:
-    """JSON Lines files, or whole-file arrays if the path ends in ``.json``, with the known names read as text."""
+    """JSON Lines files, or whole-file arrays if the path ends in ``.json``, with the known names read as text.
+
+    Malformed JSON is an error here; ``conform_feed_records`` over :func:`scan_feed_files` goes on past it.
+    """
     names = {name: "string" for candidates in source_names(aliases).values() for name in candidates}
     whole_file = (path if isinstance(path, str) else path[0]).endswith(".json")
     return spark.read.schema(ddl(names)).json(path, multiLine=whole_file, mode="FAILFAST")

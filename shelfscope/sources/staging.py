@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.temporal import utc_literal
+from shelfscope.functions.temporal import run_time
 from shelfscope.operators.relational import next_id, union_all
 from shelfscope.schemas import STAGING_COLUMNS, TABLE_SCHEMAS
 from shelfscope.sources.stored import StoredTable
@@ -30,12 +30,12 @@ class Staging:
         """The number of the last stream batch that is staged; -1 if none is."""
         return max((load.number for load in self._streamed.batches()), default=-1)
 
-    def append(self, cleaned: DataFrame, loaded_at: datetime, stream_batch: int | None = None) -> DataFrame:
+    def append(self, cleaned: DataFrame, loaded_at: datetime | None, stream_batch: int | None = None) -> DataFrame:
         """Stage cleaned listings in the order of their ids, above every existing ``row_id``, and return that load.
 
         The ids must not be negative and should start near 0. A load from the stream names the last batch that it holds,
         and is then staged only once.
         """
-        stamps = {"row_id": next_id(self.read(), "row_id") + F.col("listing_id"), "loaded_at": utc_literal(loaded_at)}
+        stamps = {"row_id": next_id(self.read(), "row_id") + F.col("listing_id"), "loaded_at": run_time(loaded_at)}
         table = self._direct if stream_batch is None else self._streamed
         return table.append(cleaned.withColumns(stamps).select(*stamps, *STAGING_COLUMNS), stream_batch)

@@ -20,8 +20,13 @@ OFFER = ("seller", "product_url")
 SELLER_DAY = ("seller", "event_date")
 
 
-def priced_listings(raw: DataFrame, profiles: DataFrame, as_of: datetime, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """Raw listings, in a stream or not, with their event time, repaired prices, discount and availability."""
+def priced_listings(
+    raw: DataFrame, profiles: DataFrame, as_of: datetime | None = None, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """Raw listings, in a stream or not, with their event time, repaired prices, discount and availability.
+
+    No event time is later than ``as_of``, so leave that unset for a stream that runs on.
+    """
     return (
         apply_seller_profiles(with_known_feed(raw), profiles)
         .transform(localize_event_time, as_of, market)

@@ -1,5 +1,7 @@
 """Streams give the same tables however they are cut, stopped and replayed."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from shelfscope.streaming.bronze import Bronze
 from shelfscope.streaming.silver import Silver
 from shelfscope.streaming.upserts import UpsertTable
 from tests.brute_force import feeds
-from tests.helpers import assert_same_rows, assert_same_table, by_key, frame, read_rows, run_sql
+from tests.helpers import assert_same_rows, assert_same_table, by_key, frame, read_rows, run_sql, write_tables
 
 
 def arrive(data_dir, name, folder, parts):
@@ -87,6 +89,15 @@ def test_live_tables_survive_disorder_stops_and_replays(spark, awkward_dir, tmp_
     assert_same_table(table.read().drop("batch_id"), run_sql(sql.statement(name), awkward_dir))
 
 
+def test_a_stream_without_a_fixed_run_time_moves_with_the_clock(spark, awkward_dir, tmp_path):
+    listing = {"listing_id": 1, "seller": "shop", "product_url": "/a", "scraping_time": "2999-01-01 00:00:00"}
+    raw = stream_table(spark, write_tables(tmp_path, {"raw_listings": [listing]}), "raw_listings")
+    started = datetime.now(UTC).replace(microsecond=0)
+    priced = live_tables.priced_listings(raw, read_table(spark, awkward_dir, "seller_profiles"))
+    offer = live_tables.track_latest_offers(priced, str(tmp_path / "live")).read().first()
+    assert started <= offer.event_time.replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_piled_up_batches_are_folded(spark, tmp_path):
     table = UpsertTable(StoredTable(spark, str(tmp_path / "table")), ["key"], ["version"], max_batches=2)
     for batch_id, version in enumerate([5, 1, 2, 7, 3]):
