@@ -1,11 +1,14 @@
 """Kinds of data test, and a runner that evaluates any number of them in a few passes.
 
-Every check can list its ``violations``; :func:`quality_report` counts them.
+Every check can list its ``violations``, and :func:`quality_report` counts them. For that, a check across rows names
+the keys that it ``tallies`` in its own table and in one other, and states its ``failures`` as an aggregate over each
+key's ``own`` and ``other`` number of rows.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +18,15 @@ from shelfscope.operators.joins import lookup
 from shelfscope.operators.relational import union_all
 
 Tables = Mapping[str, DataFrame]
+Tallies = dict[Literal["own", "other"], tuple[str, str]]
 
-_NAME_PARTS = ("table", "column", "check")
+_NAME_FIELDS = "table_name: string, column_name: string, check_name: string"
+
+
+def _as_one_text(columns: Sequence[str], *, keep_nulls: bool = False) -> str:
+    """SQL for a text that is equal exactly where the columns are; null if one of them is, unless ``keep_nulls``."""
+    parts = [f"octet_length(string(`{column}`)) || ':' || string(`{column}`)" for column in columns]
+    return " || ".join(f"coalesce({part}, '-')" if keep_nulls else part for part in parts)
 
 
 @dataclass(frozen=True)
@@ -41,15 +51,16 @@ class UniqueCheck:
     column: str
     name: str
     key: tuple[str, ...]
+    failures: ClassVar[str] = "count_if(own > 1 AND key IS NOT NULL)"
+
+    def tallies(self) -> Tallies:
+        """The key in its own table."""
+        return {"own": (self.table, _as_one_text(self.key))}
 
     def violations(self, tables: Tables) -> DataFrame:
         """The repeated values with their ``count``."""
         return tables[self.table].dropna(subset=self.key).groupBy(*self.key).count().where("count > 1")
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """One row with the number of repeated values."""
-        return self.violations(tables).agg(F.count("*"))
-
 
 @dataclass(frozen=True)
 class ForeignKeyCheck:
@@ -60,17 +71,18 @@ class ForeignKeyCheck:
     name: str
     key: str
     parent: str
+    failures: ClassVar[str] = "sum(if(other = 0 AND key IS NOT NULL, own, 0))"
+
+    def tallies(self) -> Tallies:
+        """The key in its own table and in the parent."""
+        return {"own": (self.table, _as_one_text([self.key])), "other": (self.parent, _as_one_text([self.key]))}
 
     def violations(self, tables: Tables) -> DataFrame:
         """The orphaned rows."""
         rows = tables[self.table].where(F.isnotnull(self.key))
         parents = tables[self.parent].groupBy(self.key).agg(F.count("*").alias("_parents"))
-        return lookup(rows, parents, [self.key]).where(F.isnull("_parents")).select(*rows.columns)
-
-    def failures(self, tables: Tables) -> DataFrame:
-        """One row with the number of orphaned rows. They are counted per key first, so only distinct keys move."""
-        per_key = tables[self.table].where(F.isnotnull(self.key)).groupBy(self.key).count()
-        return per_key.join(tables[self.parent], self.key, "left_anti").agg(F.coalesce(F.sum("count"), F.lit(0)))
+        matched = lookup(rows, parents, [self.key], salt_by=rows.columns)
+        return matched.where(F.isnull("_parents")).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -82,17 +94,17 @@ class RowCountCheck:
     name: str
     source: str
     grain: tuple[str, ...]
+    failures: ClassVar[str] = "int(sum(own) != count_if(other > 0))"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """One row with the ``expected`` and ``actual`` counts if they differ."""
-        expected = tables[self.source].select(*self.grain).distinct().agg(F.count("*").alias("expected"))
-        actual = tables[self.table].agg(F.count("*").alias("actual"))
-        counts = union_all([expected, actual]).agg(*(F.max(name).alias(name) for name in ("expected", "actual")))
-        return counts.where("expected != actual")
+    def tallies(self) -> Tallies:
+        """All its own rows as one key, and the grain in the source."""
+        return {"own": (self.table, "NULL"), "other": (self.source, _as_one_text(self.grain, keep_nulls=True))}
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """One row with 1 if the counts differ, else 0."""
-        return self.violations(tables).agg(F.count("*"))
+    def violations(self, tables: Tables) -> DataFrame:
+        """One row with the ``actual`` and ``expected`` counts if they differ."""
+        expected = tables[self.source].select(*self.grain).distinct().agg(F.count("*")).scalar()
+        counts = tables[self.table].agg(F.count("*").alias("actual")).withColumn("expected", expected)
+        return counts.where("actual != expected")
 
 
 Check = RowCheck | UniqueCheck | ForeignKeyCheck | RowCountCheck
@@ -151,27 +163,48 @@ def broken_rules(rows: DataFrame, checks: Iterable[RowCheck]) -> DataFrame:
     return rows.select(F.explode(broken).alias("check_name"), "*")
 
 
-def _row_failures(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
-    counts = ", ".join(f"struct({position}, count_if({check.failing}))" for position, check in checks.items())
-    return rows.agg(F.expr(f"array({counts})").alias("counts")).select(F.inline("counts"))
+def _row_failures(tables: Tables, checks: Mapping[int, RowCheck]) -> Iterator[DataFrame]:
+    counts = defaultdict(list)
+    for position, check in checks.items():
+        counts[check.table].append(f"struct({position} AS position, count_if({check.failing}) AS failures)")
+    for table, of_table in counts.items():
+        yield tables[table].selectExpr(f"array({', '.join(of_table)}) AS counts").select(F.inline("counts"))
+
+
+def _key_failures(tables: Tables, checks: Mapping[int, Check]) -> Iterator[DataFrame]:
+    sightings = defaultdict(list)
+    for position, check in checks.items():
+        for side, (table, key) in check.tallies().items():
+            sightings[table].append(f"struct({position} AS position, {key} AS key, {side == 'own'} AS is_own)")
+    if checks:
+        cases = " ".join(f"WHEN {position} THEN {check.failures}" for position, check in checks.items())
+        yield (
+            union_all(tables[name].selectExpr(f"inline(array({', '.join(of)}))") for name, of in sightings.items())
+            .groupBy("key", "position")
+            .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("other"))
+            .groupBy("position")
+            .agg(F.expr(f"CASE position {cases} END").alias("failures"))
+        )
 
 
 def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of ``failures`` and its ``status``.
 
-    All row checks of a table share one scan, and checks that differ only in name share one count.
+    The row checks of a table share one scan. All other checks share one aggregation, which needs no join and so is not
+    unbalanced by a hot key. Checks that differ only in name are counted once.
     """
-    row_checks, key_checks = defaultdict(dict), defaultdict(list)
-    for position, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            row_checks[check.table][position] = check
-        else:
-            key_checks[replace(check, column="", name="")].append(position)
-    counts = [_row_failures(tables[table], of_table) for table, of_table in row_checks.items()]
-    counts += [check.failures(tables).select(F.explode(F.lit(places)), "*") for check, places in key_checks.items()]
-    names = constant([(check.table, check.column, check.name) for check in checks], "array<array<string>>")
-    return union_all(count.toDF("position", "failures") for count in counts).select(
-        *(names[F.col("position")][index].alias(f"{part}_name") for index, part in enumerate(_NAME_PARTS)),
-        "failures",
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    names = defaultdict(list)
+    for check in checks:
+        name = {"table_name": check.table, "column_name": check.column, "check_name": check.name}
+        names[replace(check, column="", name="")].append(name)
+    of_rows = {position: check for position, check in enumerate(names) if isinstance(check, RowCheck)}
+    of_keys = {position: check for position, check in enumerate(names) if position not in of_rows}
+    every_check = next(iter(tables.values())).sparkSession.range(0, len(names), numPartitions=1).toDF("position")
+    named = constant(list(names.values()), f"array<array<struct<{_NAME_FIELDS}>>>")
+    return (
+        union_all([every_check, *_row_failures(tables, of_rows), *_key_failures(tables, of_keys)])
+        .groupBy("position")
+        .agg(F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"))
+        .select(F.inline(named[F.col("position")]), "failures")
+        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )

@@ -87,7 +87,7 @@ class Marts:
     def run_tests(self, staged: DataFrame) -> DataFrame:
         """Run every test of staging and the stored marts, and store the results. Failures remove no rows."""
         report = quality_report({STAGING: staged, **self.read().tables()}, warehouse_checks())
-        results = self.test_results.replace(report.hint("rebalance"))
+        results = self.test_results.replace(report)
         if failed := results.where(F.col("status") == "fail").count():
             log.warning("%d warehouse tests failed; see %s", failed, self.test_results.path)
         return results

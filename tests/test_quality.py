@@ -48,6 +48,14 @@ def test_the_report_counts_them(tables):
     assert by_key(report, "check_name", "failures", "status") == expected
 
 
+def test_keys_of_several_columns_are_not_confused(spark):
+    pairs = [("a", "bc"), ("ab", "c"), ("1:a", ""), (None, "x"), (None, "x"), ("x", None), ("-", "x")]
+    tables = {"pairs": frame(spark, "first string, second string", pairs), "six": spark.range(6)}
+    key = ("first", "second")
+    suite = [checks.UniqueCheck("pairs", "", "grain", key), checks.RowCountCheck("six", "", "rows", "pairs", key)]
+    assert by_key(checks.quality_report(tables, suite), "check_name", "failures") == {"grain": 0, "rows": 0}
+
+
 def test_the_suites_have_distinct_tests():
     sizes = [len(suite()) for suite in (suites.staging_checks, suites.mart_checks, suites.assertions)]
     assert sizes == [117, 142, 17]
