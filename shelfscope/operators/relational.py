@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope.functions.binding import ColumnOrName
 
@@ -14,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def with_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """The rows with exactly the schema's columns, null where they lack one."""
+    return rows.to(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
 def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     # Sorting compares the first eight bytes of the first key before anything else, and feeds and URLs share those.
     lead = [F.xxhash64(*keys).alias("_lead")] if len(keys) > 1 else []

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfscope.operators.analytics import estimates, history, metrics, rankings, summaries
 from shelfscope.operators.analytics.filters import FILTERED_ATTRIBUTES, ListingFilter
 from shelfscope.operators.cleaning.chain import clean_listings
+from shelfscope.operators.relational import with_schema
 from shelfscope.operators.warehouse.star import GRAIN, build_star
 from shelfscope.operators.warehouse.wide import PLATFORM_SOURCE, wide_listings
 from shelfscope.queries.inputs import cleaning_rules, read_to_parse, staged_listings, staged_star
@@ -55,7 +55,7 @@ def category_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned = clean_listings(read_to_parse(spark, data_dir, "raw_listings"), cleaning_rules(spark, data_dir))
     needed = cleaned.select(F.col("listing_id").alias("row_id"), *GRAIN, *summaries.MEASURED, "product_category")
-    staged = materialize(needed, "cleaned").to(StructType.fromDDL(TABLE_SCHEMAS["staged_listings"]))
+    staged = with_schema(materialize(needed, "cleaned"), TABLE_SCHEMAS["staged_listings"])
     return summaries.category_summary(wide_listings(build_star(staged, prunable=True), ["product_category"]))
 
 

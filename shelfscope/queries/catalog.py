@@ -82,7 +82,7 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing is the first of its product. Kept and removed listings are stored apart, whole."""
-    marked = identity.dedup_by_identity(read_table(spark, data_dir, "raw_listings"))
+    marked = identity.dedup_by_identity(_listings(spark, data_dir))
     marked = marked.withColumn("problem", F.when(~F.col("is_kept"), "duplicate"))
     kept, removed, _ = set_aside(marked, new_folder(spark, "identities"), "duplicate listings")
     return union_all([kept, removed]).select("listing_id", "identity_kind", "kept_listing_id", "is_kept")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscope.jvm import Folder
+from shelfscope.operators.relational import with_schema
 
 _ATTEMPT = "_attempt-"
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-(append|replace)")
@@ -67,7 +68,7 @@ class StoredTable:
         if not batches:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing is stored in {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return with_schema(self.spark.range(0).select(), self.schema)
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         folders = [f"{self.path}/{batch.folder}" for batch in batches]
         return reader.option("basePath", self.path).parquet(*folders).drop("batch")

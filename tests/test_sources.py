@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfscope.operators.joins import is_small
 from shelfscope.queries.inputs import RUN_TIME
 from shelfscope.schemas import LISTING_FIELDS, TABLE_SCHEMAS
 from shelfscope.sources import exports, external, files, topic, workspace
@@ -40,6 +41,11 @@ def test_a_table_is_its_last_replacement_and_what_followed(spark, table):
     assert table.obsolete_folders() == [f"{table.path}/{table.batches()[0].folder}"]
 
 
+def test_a_table_that_was_never_written_counts_as_small(table):
+    assert is_small(table.read())
+    assert table.read().dtypes == [("id", "bigint")]
+
+
 def test_a_batch_number_is_written_once(spark, table):
     table.append(spark.range(1), 4)
     assert ids(table.append(spark.range(9), 4)) == ids(table.read()) == [0]
