@@ -17,13 +17,14 @@ def with_known_feed(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("seller") != "")
 
 
-def dedup_listings(listings: DataFrame) -> DataFrame:
+def dedup_listings(listings: DataFrame, *, prunable: bool = False) -> DataFrame:
     """Keep the latest observation of each product per seller and day of arrival, and count its ``copies``.
 
     Needs the seller's profile, whose ``dedup_key`` says whether URL or title identifies a product, and ``event_time``.
+    A ``prunable`` result suits readers of only a few columns; see ``latest_per_key``.
     """
     by_title = has_setting("dedup_key", "product_name")
     title, url = non_placeholder("title", UNKNOWN_PRODUCT), non_placeholder("product_url", UNKNOWN)
     keys = {"batch_date": F.to_date("datetimezone"), "dedup_value": F.when(by_title, title).otherwise(url)}
     keyed = listings.withColumns(keys).drop("datetimezone", "dedup_key")
-    return latest_per_key(keyed, BATCH_PRODUCT, RECENCY, F.count("*").alias("copies"))
+    return latest_per_key(keyed, BATCH_PRODUCT, RECENCY, F.count("*").alias("copies"), prunable=prunable)

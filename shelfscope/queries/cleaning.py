@@ -108,8 +108,7 @@ def clock_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing that stands for each product in a seller's daily batch, and the number of its copies."""
     listings = calendar.localize_event_time(dedup.with_known_feed(profiled_listings(spark, data_dir)), RUN_TIME)
-    needed = listings.select("seller", "datetimezone", "dedup_key", "title", "product_url", *dedup.RECENCY)
-    return dedup.dedup_listings(needed).select(*dedup.BATCH_PRODUCT, "listing_id", "copies")
+    return dedup.dedup_listings(listings, prunable=True).select(*dedup.BATCH_PRODUCT, "listing_id", "copies")
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
