@@ -123,6 +123,7 @@ def _windows(texts: DataFrame, items: DataFrame, settings: MatchSettings, scratc
 
     found = texts.join(broadcast_if_small(places), "doc_id").withColumn("words", _words(F.col("text")))
     windows = found.select("doc_id", "words", F.inline("places"))
+    windows = windows.where((F.col("start") == 0) | (F.col("start") + F.col("size") <= F.size("words")))
     return windows.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
 
 
@@ -157,7 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
     Returns ``doc_id``, ``item_id``, the window's ``start`` and ``size`` in words, the fingerprints' ``distance`` and
     the ``similarity``. Words are runs of letters and digits, lower-cased. Texts and items without words, or null,
-    match nothing, and nor does a document with fewer words than the item. Repeated items count once. Null and
+    match nothing. A document with fewer words than the item is one window. Repeated items count once. Null and
     repeated document ids are settled by :meth:`Corpus.of`, and other columns are ignored.
     """
     return _matches(Corpus.of(docs).texts, benchmark, settings)
