@@ -6,8 +6,8 @@ A dataset is a folder of two Parquet tables, so that Spark commits it on any fil
     One row: the code ``lengths`` by id and ``block_ids``, which together define a
     :class:`~shelfscope.llm.huffman.HuffmanCode`. It is written last and so marks the dataset as complete.
 ``segments``
-    A row per run of documents, by ascending ``doc_id``: ``start`` (the number of ids before it), ``doc_ids``,
-    ``n_tokens`` of each, the coded ``stream`` of all their ids and its bit-offset ``checkpoints``.
+    A row per run of documents: ``start`` (the number of ids before it), ``doc_ids``, ``n_tokens`` of each, the coded
+    ``stream`` of all their ids and its bit-offset ``checkpoints``. Files, and the rows in them, ascend by ``doc_id``.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,7 @@ from shelfscope.llm.token_ids import TextEncoder, Vocabulary
 from shelfscope.operators.joins import lookup
 
 TASK_BYTES = 80 * 1024**2
+IDS_PER_FILE = 32 * 1024**2
 INDEX = "doc_ids array<bigint>, n_tokens array<bigint>"
 PLAIN_SEGMENTS = f"first_doc bigint, size bigint, {INDEX}, ids binary, used array<bigint>, counts array<bigint>"
 SEGMENTS = f"start bigint, {INDEX}, checkpoints array<bigint>, stream binary"
@@ -98,8 +99,8 @@ def write_token_files(
         raise ValueError(f"end_id {end_id} is not in the vocabulary")
     with Scratch(spark) as scratch:
         plain = scratch.store(_plain_segments(Corpus.of(docs), vocabulary, end_id))
-        code = HuffmanCode(limited_code_lengths(_global_counts(plain, vocabulary.size), max_bits), block_ids)
-        id_type = vocabulary.dtype
+        counts, id_type = _global_counts(plain, vocabulary.size), vocabulary.dtype
+        code = HuffmanCode(limited_code_lengths(counts, max_bits), block_ids)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
@@ -108,7 +109,8 @@ def write_token_files(
                 yield index.append_column("stream", pa.array([stream]))
 
         placed = lookup(plain, _starts(plain, scratch), ["first_doc"]).select("start", "doc_ids", "n_tokens", "ids")
-        segments = placed.mapInArrow(encode, SEGMENTS).sortWithinPartitions("start")
+        n_files, file = int(counts.sum()) // IDS_PER_FILE + 1, F.expr(f"int(start div {IDS_PER_FILE})")
+        segments = placed.mapInArrow(encode, SEGMENTS).repartitionById(n_files, file).sortWithinPartitions("start")
         segments.write.options(**SMALL_ROW_GROUPS).parquet(f"{path}/segments", compression="none")
     header = spark.range(1, numPartitions=1).select(F.lit(code.lengths.tobytes()), F.lit(block_ids))
     header.toDF("lengths", "block_ids").write.parquet(f"{path}/code")
