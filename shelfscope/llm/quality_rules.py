@@ -35,7 +35,8 @@ class RuleSettings:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_character_distance: float = 0.3
-    max_word_distance: float = 0.3
+    # Word choice alone varies a good deal between honest texts, so it is limited only together with the characters.
+    max_total_distance: float = 0.42
     # Shorter texts have too few observations for a histogram to say anything.
     character_guard: int = 50
     word_guard: int = 30
@@ -170,7 +171,8 @@ def judge_profiles(profiles: DataFrame, references: Sequence[Row], settings: Rul
             return F.when(_total(F.col(kind)) >= least, jensen_shannon(F.col(kind), reference[kind]))
 
         def ranked(far: Column) -> Column:
-            excess = F.greatest(far[0] / settings.max_character_distance, far[1] / settings.max_word_distance)
+            total = far[0] + far[1]
+            excess = F.greatest(far[0] / settings.max_character_distance, total / settings.max_total_distance)
             return record(excess=excess, lang=reference.lang, characters=far[0], words=far[1])
 
         distances = guarded("characters", settings.character_guard), guarded("words", settings.word_guard)
