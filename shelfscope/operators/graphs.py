@@ -4,80 +4,71 @@ Every step is a join whose result is written to shared storage, so plans stay sh
 one step. Nodes are named within their ``feed``, and a feed may be as large as the whole graph.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import hot_keys, lookup
-from shelfscope.sources.stored import StoredTable
-from shelfscope.sources.workspace import materialize, new_folder
+from shelfscope.sources.workspace import concurrently, materialize
 
 NODE = ["feed", "node"]
 TARGET = ["feed", "target"]
-MAX_EDGES_PER_TASK = 500_000
 
 
-def _step(frontier: DataFrame, edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
-    followed = lookup(edges, frontier, NODE, salt_by=["target"], hot=hubs).where(F.isnotnull("depth"))
-    return followed.select("feed", F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
+def _step(frontier: DataFrame, paths: DataFrame, hubs: Sequence[int]) -> DataFrame:
+    followed = lookup(paths, frontier.select(*NODE, "depth"), NODE, salt_by=["target"], hot=hubs)
+    depth = (F.col("depth") + F.col("length")).alias("depth")
+    return followed.where(F.isnotnull("depth")).select("feed", F.col("target").alias("node"), depth)
 
 
 def _without_dead_ends(edges: DataFrame, popular: Sequence[int]) -> DataFrame:
-    leads_further = edges.groupBy("feed", F.col("node").alias("target")).agg(F.count("*").alias("_exits"))
-    marked = lookup(edges, leads_further, TARGET, salt_by=["node"], hot=popular)
-    return marked.where(F.isnotnull("_exits")).select(*NODE, "target")
+    """The edges whose target leads further, each with the number of ``entrances`` that it has."""
+    ends = edges.select(*TARGET, F.lit(False).alias("exit")).union(edges.select(*NODE, F.lit(True)))
+    targets = ends.groupBy(*TARGET).agg(F.bool_or("exit").alias("exit"), F.count_if(~F.col("exit")).alias("entrances"))
+    return lookup(edges, targets, TARGET, salt_by=["node"], hot=popular).where("exit").drop("exit")
 
 
-def _walk_by_joins(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
-    """One distributed join per level, for feeds of any size. Edges without a ``node`` lead to the starts."""
-    levels = StoredTable(edges.sparkSession, new_folder(edges.sparkSession, "levels"))
-    starts = edges.where(F.isnull("node")).select("feed", F.col("target").alias("node"), F.lit(0).alias("depth"))
-    frontier = levels.append(starts)
-    while not frontier.isEmpty():
-        frontier = levels.append(_step(frontier, edges, hubs).distinct().join(levels.read(), NODE, "left_anti"))
-    return levels.read()
+def _successors(inner: DataFrame) -> DataFrame:
+    """Each node's likeliest "next page": of its least linked targets, the one with the highest number."""
+    likeliest = F.max_by("target", F.struct(-F.col("entrances"), F.length("target"), "target"))
+    return inner.groupBy(*NODE).agg(likeliest.alias("target"), F.lit(1).alias("length"))
 
 
-def _walk_in_tasks(edges: DataFrame) -> DataFrame:
-    """All levels of a feed in one task, for feeds known to be small."""
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Paths twice as long, without those that come back to where they began."""
+    onward = shortcuts.select("feed", F.col("node").alias("target"), F.col("target").alias("beyond"))
+    joined = lookup(shortcuts, onward, TARGET, salt_by=["node"]).where(F.col("beyond") != F.col("node"))
+    return joined.select(*NODE, F.col("beyond").alias("target"), (2 * F.col("length")).alias("length"))
 
-    def walk(of_feed: pa.Table) -> pa.Table:
-        targets = defaultdict(list)
-        for node, target in zip(of_feed["node"].to_pylist(), of_feed["target"].to_pylist(), strict=True):
-            targets[node].append(target)
-        depths, frontier, depth = {}, set(targets[None]), 0
-        while frontier:
-            depths |= dict.fromkeys(frontier, depth)
-            frontier = {target for node in frontier for target in targets[node] if target not in depths}
-            depth += 1
-        columns = {"node": pa.array(list(depths), pa.string()), "depth": pa.array(depths.values(), pa.int32())}
-        return pa.table({"feed": pa.repeat(of_feed["feed"][0], len(depths)), **columns})
 
-    return edges.groupBy("feed").applyInArrow(walk, "feed string, node string, depth int")
+def _relaxed(depths: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's lowest depth so far, and whether one of the offers has just ``improved`` it."""
+    rows = depths.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
+    return rows.groupBy(*NODE).agg(F.min(F.struct("depth", "improved")).alias("best")).select(*NODE, "best.*")
 
 
-def shortest_depths(starts: DataFrame, edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``depth`` of every ``node`` that the edges, from ``node`` to ``target``, lead to from the starts.
 
-    The breadth-first walk covers only nodes that lead further. Dead ends, which in a shop are all the products, are
-    attached by one join afterwards. Walking by joins costs a job per level, and a chain of "next page" links can be
-    thousands long, so feeds that are counted to have few edges are each walked within one task instead.
+    Each round follows the paths from the nodes whose depth has just improved, until none does. Chains of "next page"
+    links can be thousands long, so every round also doubles one shortcut per node, and a chain takes rounds in
+    proportion to its logarithm. Shortcuts are real paths, so a badly chosen one costs time but never a wrong depth.
+
+    Dead ends, which in a shop are all the products, stay out of the rounds and are attached by one join afterwards.
     """
     hubs, popular = hot_keys(edges, NODE), hot_keys(edges, TARGET)
-    edges = edges.dropna().distinct()
-    entrances = starts.select("feed", F.lit(None).alias("node"), F.col("node").alias("target")).distinct()
-    inner = materialize(_without_dead_ends(edges, popular).unionByName(entrances), "edges")
-    large_feeds = inner.groupBy("feed").count().where(F.col("count") > max_edges_per_task)
-    if large_feeds.isEmpty():
-        walked = _walk_in_tasks(inner)
-    else:
-        sized = lookup(inner, materialize(large_feeds, "large-feeds"), ["feed"], salt_by=["node", "target"])
-        small, large = (sized.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
-        walked = _walk_in_tasks(small).unionByName(_walk_by_joins(large, hubs))
-    reached = materialize(walked, "depths")
+    edges = edges.dropna().where(F.col("node") != F.col("target")).distinct().withColumn("length", F.lit(1))
+    inner = materialize(_without_dead_ends(edges, popular), "edges")
+    paths, shortcuts, doublings = inner.drop("entrances"), _successors(inner), inner.count().bit_length() - 1
+    depths = starts.select(*NODE).distinct().withColumns({"depth": F.lit(0), "improved": F.lit(True)})
+    while not (frontier := depths.where("improved")).isEmpty():
+        plans = [_relaxed(depths, _step(frontier, paths, hubs)), *([_doubled(shortcuts)] if doublings > 0 else [])]
+        depths, *longer = concurrently(edges.sparkSession, [partial(materialize, plan, "walk") for plan in plans])
+        if longer:
+            paths, shortcuts, doublings = paths.unionByName(longer[0]), longer[0], doublings - 1
+    reached = depths.drop("improved")
     return reached.unionByName(_step(reached, edges, hubs)).groupBy(*NODE).agg(F.min("depth").alias("depth"))
 
 
