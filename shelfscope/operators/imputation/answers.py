@@ -17,6 +17,7 @@ from shelfscope.operators.imputation.predictors import Predictor, answer_in_batc
 from shelfscope.schemas import ddl
 
 BATCH_SIZE = 50
+MAX_CALLERS = 8
 
 _QUESTION = ("target_field", "cache_key", "product_name")
 _ANSWER = (*_QUESTION, "predicted_value")
@@ -24,12 +25,12 @@ _ANSWERS_PER_ARROW_BATCH = 10_000
 
 
 def predict_missing(
-    misses: DataFrame, predictors: Sequence[Predictor], batch_size: int = BATCH_SIZE, max_callers: int | None = None
+    misses: DataFrame, predictors: Sequence[Predictor], batch_size: int = BATCH_SIZE, max_callers: int = MAX_CALLERS
 ) -> DataFrame:
     """Ask the predictors for the keys of ``cache_misses``, giving each answered one its ``predicted_value``.
 
-    The calls are made by the executors, at most ``max_callers`` at a time if that is given. Spark may run a plan more
-    than once, so store the result before using it.
+    The calls are made by the executors, at most ``max_callers`` at a time. Spark may run a plan more than once, so
+    store the result before using it.
     """
     cloudpickle.register_pickle_by_value(predictors_module)
 
@@ -39,9 +40,7 @@ def predict_missing(
         while chunk := list(itertools.islice(answers, _ANSWERS_PER_ARROW_BATCH)):
             yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk, strict=True)], _ANSWER)
 
-    questions = misses.select(*_QUESTION)
-    if max_callers:
-        questions = questions.repartition(max_callers, "cache_key")
+    questions = misses.select(*_QUESTION).repartition(max_callers, "cache_key")
     return questions.sortWithinPartitions("target_field").mapInArrow(ask, ddl(dict.fromkeys(_ANSWER, "string")))
 
 

@@ -3,19 +3,25 @@
 This module runs inside tasks and is sent to them by value, so it imports only the standard library.
 """
 
+import contextlib
 import itertools
 import json
 import logging
 import os
+import re
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 from http import HTTPStatus
 
 log = logging.getLogger(__name__)
 
+# Sending the same request again cannot help after these.
+REFUSALS = (HTTPStatus.BAD_REQUEST, HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+
 Predictor = Callable[[str, Mapping[str, str]], Mapping[str, str | None]]
 """Given a target field and product names by key, answers some or all of the keys, or raises."""
 
@@ -69,44 +75,78 @@ def post_json(url: str, api_key: str, request: dict, timeout: float) -> dict:
         return json.load(response)
 
 
+def _requested_pause(error: urllib.error.HTTPError) -> float:
+    """The seconds that ``Retry-After`` asks for, as a number or as a date; 0 if it says neither."""
+    value = error.headers.get("Retry-After", "")
+    with contextlib.suppress(ValueError):
+        return float(value)
+    with contextlib.suppress(ValueError):
+        return parsedate_to_datetime(value).timestamp() - time.time()
+    return 0
+
+
+def read_reply(content: str) -> dict[str, str | None]:
+    """The answers in the first JSON array of objects in a reply, whatever wraps it or stands around it."""
+    for opening in re.finditer(r"\[\s*(?:null\s*,\s*)*[{\]]", content):
+        with contextlib.suppress(ValueError):
+            listed, _ = json.JSONDecoder().raw_decode(content, opening.start())
+            pairs = [(one.get("input_key"), one.get("predicted_value")) for one in listed if isinstance(one, dict)]
+            keyed = {key: value for key, value in pairs if isinstance(key, str)}
+            return {key: value.strip().lower() if isinstance(value, str) else None for key, value in keyed.items()}
+    raise ValueError("the reply holds no list of answers")
+
+
 @dataclass
 class ChatModel:
     """A predictor that asks a hosted language model through a chat-completions endpoint.
 
-    List one per model and API key to fail over between them. Within a task, one that has failed ``max_failures`` times
-    in a row is not called again, so a spent quota costs only a few requests.
+    List one per model and API key to fail over between them. A model is never given up on: every batch tries it again,
+    except while a long ``Retry-After`` lasts.
 
     Attributes:
         url: The endpoint's full address.
         model: The model's name there.
         key_variable: The executors' environment variable that holds the API key, which so stays out of the plan.
-        max_wait: The longest ``Retry-After``, in seconds, that is waited out instead of failing over.
+        max_wait: The seconds that one batch may spend waiting out rate limits before it fails over.
+        retries: How often a batch is sent again after another fault. A model whose last batch failed gets one try.
+        first_pause: The seconds before the first new try; each further pause is twice as long, up to ``longest_pause``.
     """
 
     url: str
     model: str
     key_variable: str
     timeout: float = 60
-    max_wait: float = 30
-    max_failures: int = 3
+    max_wait: float = 300
+    retries: int = 3
+    first_pause: float = 0.25
+    longest_pause: float = 20
     post: Callable[[str, str, dict, float], dict] = post_json
-    failures: int = 0
+    _healthy: bool = True
+    _resting_until: float = 0
 
     def __call__(self, target: str, names: Mapping[str, str]) -> Mapping[str, str | None]:
-        while self.failures < self.max_failures:
-            self.failures += 1
+        if time.time() < self._resting_until:
+            raise ConnectionError(f"{self.model} has asked not to be called yet")
+        api_key, request = os.environ[self.key_variable], self._request(target, names)
+        retries, self._healthy = self.retries if self._healthy else 0, False
+        backoff, waited = self.first_pause, 0.0
+        while True:
+            pause = backoff
             try:
-                reply = self.post(self.url, os.environ[self.key_variable], self._request(target, names), self.timeout)
-            except urllib.error.HTTPError as error:
-                wait = float(error.headers.get("Retry-After", "inf"))
-                if error.code != HTTPStatus.TOO_MANY_REQUESTS or wait > self.max_wait:
-                    raise
-                time.sleep(wait)
-            else:
-                answers = self._answers(reply["choices"][0]["message"]["content"])
-                self.failures = 0
+                reply = self.post(self.url, api_key, request, self.timeout)
+                answers, self._healthy = read_reply(reply["choices"][0]["message"]["content"] or ""), True
                 return answers
-        raise ConnectionError(f"{self.model} failed {self.failures} times in a row")
+            except (OSError, ValueError, LookupError) as error:
+                status = error.code if isinstance(error, urllib.error.HTTPError) else None
+                if status == HTTPStatus.TOO_MANY_REQUESTS:
+                    pause = max(pause, _requested_pause(error))
+                    if waited + pause > self.max_wait:
+                        self._resting_until = time.time() + pause - self.max_wait
+                        raise
+                elif status in REFUSALS or (retries := retries - 1) < 0:
+                    raise
+            time.sleep(pause)
+            backoff, waited = min(2 * backoff, self.longest_pause), waited + pause
 
     def _request(self, target: str, names: Mapping[str, str]) -> dict:
         instructions = (
@@ -124,10 +164,3 @@ class ChatModel:
                 {"role": "user", "content": json.dumps(products, ensure_ascii=False)},
             ],
         }
-
-    @staticmethod
-    def _answers(content: str) -> dict[str, str | None]:
-        """The answers in the first JSON object of a reply, whatever the model wrote around it."""
-        reply, _ = json.JSONDecoder().raw_decode(content, content.index("{"))
-        values = {answer.get("input_key"): answer.get("predicted_value") for answer in reply["predictions"]}
-        return {key: value.strip().lower() if isinstance(value, str) else None for key, value in values.items()}

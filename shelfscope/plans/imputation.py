@@ -1,19 +1,23 @@
 """The imputation job: find uncached gaps, ask the predictors, cache their answers and fill the listings."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators.imputation.answers import BATCH_SIZE, predict_missing
+from shelfscope.operators.imputation.answers import BATCH_SIZE, MAX_CALLERS, predict_missing
 from shelfscope.operators.imputation.gaps import as_cache_entries, cache_misses, impute_defaults, impute_from_cache
 from shelfscope.operators.imputation.learning import answer_from_products
 from shelfscope.operators.imputation.predictors import ChatModel, Predictor
 from shelfscope.sources.prediction_cache import PredictionCache
 from shelfscope.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MODEL_URL_SETTING = "spark.shelfscope.model.url"
 MODEL_NAMES_SETTING = "spark.shelfscope.model.names"
 MODEL_KEYS_SETTING = "spark.shelfscope.model.keyVariables"
+MODEL_CALLERS_SETTING = "spark.shelfscope.model.maxCallers"
 
 
 def impute_with_predictors(
@@ -28,13 +32,18 @@ def impute_with_predictors(
     """Fill missing categories and brands, asking the predictors in order for each key that is not cached.
 
     Answers are stored before they are used, so reading the result never calls a model again, and neither does the next
-    run. With ``skip_model`` every gap gets its default.
+    run. Keys that stay unanswered are counted in the log, get the default and are asked again by the next run. With
+    ``skip_model`` every gap gets its default. ``max_callers``, by default from the session's settings, bounds the calls
+    in flight.
     """
     if skip_model:
         return impute_defaults(listings)
     if predictors:
-        answers = predict_missing(cache_misses(listings, cache.entries()), predictors, batch_size, max_callers)
-        cache.append(as_cache_entries(answers))
+        callers = max_callers or int(listings.sparkSession.conf.get(MODEL_CALLERS_SETTING, str(MAX_CALLERS)))
+        misses = materialize(cache_misses(listings, cache.entries()), "cache-misses")
+        answers = cache.append(as_cache_entries(predict_missing(misses, predictors, batch_size, callers)))
+        unanswered = (asked := misses.count()) - answers.count()
+        log.log(logging.WARNING if unanswered else logging.INFO, "%d of %d keys stayed unanswered", unanswered, asked)
     return impute_from_cache(listings, cache.entries())
 
 

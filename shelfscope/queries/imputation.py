@@ -1,11 +1,12 @@
 """Filling missing categories and brands, and looking after the cache of predictions."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.imputation import answers, gaps, learning
-from shelfscope.operators.imputation.predictors import unavailable_predictor, word_predictor
+from shelfscope.operators.imputation.predictors import Predictor, unavailable_predictor, word_predictor
 from shelfscope.plans import imputation
 from shelfscope.queries.inputs import read_to_parse, staged_star
 from shelfscope.sources.prediction_cache import PredictionCache
@@ -55,12 +56,12 @@ def impute_with_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("listing_id", *gaps.TARGETS)
 
 
-def impute_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's filled labels and their origin, asking the hosted models in the session's settings.
+def impute_with_hosted_model(spark: SparkSession, data_dir: str, models: Sequence[Predictor] = ()) -> DataFrame:
+    """Each listing's filled labels and their origin, asking the given models or those in the session's settings.
 
     Without ``spark.shelfscope.model.url`` nothing is sent anywhere, and only earlier answers and defaults are used.
     """
-    models = imputation.configured_models(spark)
+    models = models or imputation.configured_models(spark)
     if not models:
         log.warning("%s is not set, so no model is asked", imputation.MODEL_URL_SETTING)
     filled = imputation.impute_with_predictors(_listings(spark, data_dir), _copy_of_cache(spark, data_dir), models)

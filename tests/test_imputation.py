@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from shelfscope.operators.imputation import gaps, learning
 from shelfscope.operators.imputation.predictors import (
     ChatModel,
     answer_in_batches,
+    read_reply,
     unavailable_predictor,
     word_predictor,
 )
@@ -21,8 +23,10 @@ from shelfscope.plans import imputation
 from shelfscope.plans.imputation import impute_with_predictors
 from shelfscope.queries import imputation as queries
 from shelfscope.queries.inputs import RUN_TIME, cleaning_rules, staged_star
+from shelfscope.sources import prediction_cache
 from shelfscope.sources.prediction_cache import PredictionCache
 from shelfscope.sources.tables import read_table
+from tests.brute_force import payloads
 from tests.helpers import assert_same_rows, by_key, frame, tuples
 
 KEY_VARIABLE = "SHELFSCOPE_TEST_KEY"
@@ -96,6 +100,18 @@ def test_compacting_changes_no_answer_and_is_idempotent(spark, awkward_dir, cach
     assert_same_rows(gaps.impute_from_cache(raw, cache.entries()), gaps.impute_from_cache(raw, entries))
 
 
+def test_a_compacted_cache_has_files_of_bounded_size(spark, tmp_path):
+    entries = spark.range(prediction_cache.ROWS_PER_FILE + 5).selectExpr(
+        "id AS entry_id", "'product_brand' AS target_field", "string(id) AS input_key", "'x' AS predicted_value"
+    )
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    stored = PredictionCache(spark, str(tmp_path))
+    stored.seed(entries)
+    stored.compact()
+    assert sorted(pq.read_metadata(file).num_rows for file in tmp_path.glob("*replace/*/*.parquet")) == [5, 100_000]
+
+
 def test_later_replies_win_in_the_cache(spark, cache):
     cache.seed(frame(spark, "prediction_cache", [(2**40, "product_brand", "cola", "seeded")]))
     replies = [(fetch, "product_brand", "cola", f"reply {fetch}") for fetch in (3, 9, 1)]
@@ -116,7 +132,7 @@ def scripted_model(monkeypatch, *outcomes):
             raise outcome
         return {"choices": [{"message": {"content": outcome}}]}
 
-    return ChatModel(MODEL_URL, "small", KEY_VARIABLE, post=post), requests
+    return ChatModel(MODEL_URL, "small", KEY_VARIABLE, first_pause=0.0001, post=post), requests
 
 
 def rate_limit(seconds):
@@ -132,11 +148,46 @@ def test_a_hosted_model_waits_out_a_short_rate_limit(monkeypatch):
     assert json.loads(request["messages"][-1]["content"]) == [{"input_key": "k", "product_name": "حليب"}]
 
 
-def test_a_hosted_model_that_keeps_failing_is_no_longer_called(monkeypatch):
-    model, requests = scripted_model(monkeypatch, rate_limit("3600"), "sorry, no", TimeoutError())
+@pytest.mark.parametrize("retry_after", ["3600", "Fri, 01 Jan 2100 00:00:00 GMT"])
+def test_a_model_with_a_spent_quota_rests_while_the_next_one_answers(monkeypatch, retry_after):
+    model, requests = scripted_model(monkeypatch, rate_limit(retry_after))
     questions = [("product_brand", f"acme {number}", "name") for number in range(10)]
     assert [answer[-1] for answer in answer_in_batches(questions, [model, word_predictor], 1)] == ["acme"] * 10
-    assert len(requests) == model.max_failures
+    assert len(requests) == 1
+
+
+def test_a_failing_model_gets_one_try_per_batch_until_it_recovers(monkeypatch):
+    faults = ["sorry, no", TimeoutError(), urllib.error.HTTPError(MODEL_URL, 503, "down", {}, None), "", "[{", ""]
+    model, requests = scripted_model(monkeypatch, *faults, '[{"input_key": "d", "predicted_value": "back"}]')
+    answers = answer_in_batches([("product_brand", key, "name") for key in "abcd"], [model], 1)
+    assert (list(answers), len(requests)) == ([("product_brand", "d", "name", "back")], 7)
+
+
+def test_every_saved_reply_can_be_read(data_root):
+    data_dir = str(data_root / "sf0.1")
+    bodies = {fetch["fetch_id"]: fetch["body"] for fetch in payloads.fetches(data_dir, "model_reply")}
+    stored = list(payloads.store_model_replies(data_dir))
+    assert stored and all(key in read_reply(bodies[fetch_id]) for fetch_id, _, _, key, _ in stored)
+
+
+def test_a_burst_of_rate_limits_loses_no_key_and_omitted_ones_are_reported(spark, sample_dir, caplog):
+    calls = []
+
+    def post(url, api_key, request, timeout):
+        calls.append(url)
+        if len(calls) <= 8:
+            raise urllib.error.HTTPError(url, 429, "slow down", {"Retry-After": "0"}, None)
+        keys = [product["input_key"] for product in json.loads(request["messages"][-1]["content"])]
+        answers = json.dumps([{"input_key": key, "predicted_value": "Hosted"} for key in keys if key.isascii()])
+        shapes = (answers, f'{{"results": {answers}}}', f"```json\n{answers}\n```")
+        return {"choices": [{"message": {"content": shapes[len(calls) % 3]}}]}
+
+    model = ChatModel(MODEL_URL, "small", "PATH", first_pause=0.0001, post=post)
+    filled = tuples(queries.impute_with_hosted_model(spark, sample_dir, [model]))
+    misses = queries.prediction_cache_misses(spark, sample_dir).collect()
+    omitted = [miss for miss in misses if not miss.cache_key.isascii()]
+    assert sum(row.count("hosted") for row in filled) == sum(miss.listings for miss in misses if miss not in omitted)
+    assert omitted and f"{len(omitted)} of {len(misses)} keys stayed unanswered" in caplog.text
 
 
 def test_hosted_models_are_called_from_the_tasks(listings, cache):
