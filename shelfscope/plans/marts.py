@@ -1,13 +1,11 @@
 """Building, storing and testing the star schema."""
 
 import logging
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.jvm import input_bytes
 from shelfscope.operators.quality.checks import quality_report
 from shelfscope.operators.quality.suites import FACT, STAGING, warehouse_checks
 from shelfscope.operators.relational import union_all
@@ -16,7 +14,6 @@ from shelfscope.operators.warehouse.star import (
     TABLE_KEYS,
     Star,
     build_star,
-    dim_date,
     merge_dim_product,
     time_spine,
 )
@@ -26,9 +23,6 @@ from shelfscope.sources.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
-# Below this size of staging, a partition per day would only make tiny files.
-PARTITION_FACTS_FROM_BYTES = 64 * 1024**3
-
 _STORED_COLUMNS = {**MART_COLUMNS, "time_spine": ("date_day",)}
 _TYPES = {**STAGING_COLUMNS, "fact_id": "string", "product_sk": "string", "seller_sk": "string", "date_day": "date"}
 
@@ -46,17 +40,22 @@ class Marts:
             name: StoredTable(spark, f"{folder}/{name}", ddl({column: _TYPES[column] for column in columns}))
             for name, columns in _STORED_COLUMNS.items()
         }
+        self.tables[FACT].partition_by = ["month_id"]
         self.test_results = StoredTable(spark, f"{folder}/test_results")
 
     def rebuild(self, staged: DataFrame) -> None:
-        """Replace all six tables from staging. A large fact table is partitioned by date."""
-        plans = {**build_star(staged).tables(), "time_spine": time_spine(dim_date(staged, prunable=True))}
-        targets = dict(self.tables)
-        if input_bytes(staged) >= PARTITION_FACTS_FROM_BYTES:
-            plans[FACT] = plans[FACT].hint("rebalance", "date_id")
-            targets[FACT] = replace(targets[FACT], partition_by=["date_id"])
-        build = max((batch.number for table in targets.values() for batch in table.batches()), default=-1) + 1
-        concurrently(self._spark, [partial(targets[name].replace, rows, build) for name, rows in plans.items()])
+        """Replace all six tables from staging. Facts are partitioned by month and sorted by date."""
+        plans = build_star(staged).tables()
+        by_month = plans[FACT].withColumn("month_id", F.expr("date_id div 100")).hint("rebalance", "month_id")
+        plans[FACT] = by_month.sortWithinPartitions("month_id", "date_id")
+        build = max((batch.number for table in self.tables.values() for batch in table.batches()), default=-1) + 1
+
+        def store(name: str) -> None:
+            stored = self.tables[name].replace(plans[name], build)
+            if name == "dim_date":
+                self.tables["time_spine"].replace(time_spine(stored), build)
+
+        concurrently(self._spark, [partial(store, name) for name in plans])
 
     def _last_build(self) -> dict[str, DataFrame]:
         complete = set.intersection(*(set(table.batches()) for table in self.tables.values()))

@@ -13,7 +13,8 @@ from shelfscope.plans import collection
 from shelfscope.plans.dashboard import refresh_dashboard
 from shelfscope.plans.marts import Marts, upsert_dim_product
 from shelfscope.plans.refresh import daily_refresh
-from shelfscope.queries import ingestion, sql
+from shelfscope.queries import catalog as catalog_queries
+from shelfscope.queries import extraction, ingestion, sql
 from shelfscope.queries.inputs import cleaning_rules
 from shelfscope.sources.staging import Staging
 from shelfscope.sources.stored import StoredTable
@@ -56,10 +57,7 @@ def test_a_refresh_can_be_retried_after_a_failure_and_after_success(spark, awkwa
     assert run.test_results.count() == 276
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_a_rebuild_replaces_the_marts(spark, tables, tmp_path, monkeypatch, partitioned):
-    if partitioned:
-        monkeypatch.setattr("shelfscope.plans.marts.PARTITION_FACTS_FROM_BYTES", 0)
+def test_a_rebuild_replaces_the_marts(spark, tables, tmp_path):
     staged = tables("staged_listings")
     fewer = staged.where(F.col("product_seller") == "a")
     for source in (staged, fewer):
@@ -67,7 +65,7 @@ def test_a_rebuild_replaces_the_marts(spark, tables, tmp_path, monkeypatch, part
     rebuilt = Marts(spark, str(tmp_path)).read().tables()
     for name, expected in build_star(fewer, prunable=True).tables().items():
         assert_same_rows(rebuilt[name], expected)
-    assert any(tmp_path.glob("fact_product/*/date_id=*")) == partitioned
+    assert any(tmp_path.glob("fact_product/*/month_id=*"))
 
 
 def test_a_build_that_stopped_midway_is_not_seen(spark, tables, tmp_path):
@@ -136,6 +134,22 @@ def test_storefront_exports_hold_the_same_rows(tables, tmp_path):
     assert list(as_csv[0]) == list(as_json[0]) == variants.accepted.columns
 
 
+def test_the_audit_is_written_as_a_json_report(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(extraction, "new_folder", lambda _, label: str(tmp_path / label))
+    audit = tuples(extraction.collection_audit(spark, awkward_dir))
+    assert audit
+    assert_same_rows((tuple(row.values()) for row in read_json_files(tmp_path / "audit-report")), audit)
+
+
+def test_samples_are_written_with_ten_columns_per_seller(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog_queries, "new_folder", lambda _, label: str(tmp_path / label))
+    samples = catalog_queries.curate_samples(spark, sample_dir)
+    files = [read_csv_files(folder) for folder in (tmp_path / "sample-files").glob("of=*")]
+    assert {len(row) for rows in files for row in rows} == {10}
+    assert all(len({row["seller"] for row in rows}) == 1 for rows in files)
+    assert_same_rows(((row["seller"], row["name"]) for rows in files for row in rows), samples.select("seller", "name"))
+
+
 def test_screening_summarizes_every_issue(awkward_dir, tables, tmp_path):
     collection.screen_catalog(tables("raw_listings"), str(tmp_path))
     counts = """
