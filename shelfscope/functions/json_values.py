@@ -3,12 +3,14 @@
 A value of the wrong type reads as null instead of being coerced, and never spoils its neighbours.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName, bind
 from shelfscope.functions.numbers import amount
 
+ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _END_MARK = "end of document"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -18,7 +20,11 @@ def parse_json(text: ColumnOrName) -> Column:
     """The text as a variant, or null unless all of it is one JSON value.
 
     ``try_parse_json`` ignores whatever follows the first value, so a mark is put behind the text and looked for.
+
+    Of a repeated member the last counts. Spark offers that only as a setting of the session, which it reads again when
+    the plan runs, so this turns the setting on and leaves it on.
     """
+    SparkSession.active().conf.set(ALLOW_REPEATED_NAMES, "true")
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
     return bind(marked, lambda pair: F.when(as_text(pair, "$[1]") == _END_MARK, member(pair, "$[0]")))
 

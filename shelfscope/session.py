@@ -8,7 +8,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # Rows are parted into a few outcomes on writing, which then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
