@@ -30,12 +30,18 @@ class Staging:
         """The number of the last stream batch that is staged; -1 if none is."""
         return max((load.number for load in self._streamed.batches()), default=-1)
 
-    def append(self, cleaned: DataFrame, loaded_at: datetime | None, stream_batch: int | None = None) -> DataFrame:
+    def _append(self, table: StoredTable, rows: DataFrame, loaded_at: datetime | None, number: int | None) -> DataFrame:
+        stamps = {"row_id": next_id(self.read(), "row_id") + F.col("listing_id"), "loaded_at": run_time(loaded_at)}
+        return table.append(rows.withColumns(stamps).select(*stamps, *STAGING_COLUMNS), number)
+
+    def append(self, cleaned: DataFrame, loaded_at: datetime | None, load_number: int | None = None) -> DataFrame:
         """Stage cleaned listings in the order of their ids, above every existing ``row_id``, and return that load.
 
-        The ids must not be negative and should start near 0. A load from the stream names the last batch that it holds,
-        and is then staged only once.
+        The ids must not be negative and should start near 0. A load with a number is staged only once, however often
+        it is retried; without one it takes the next.
         """
-        stamps = {"row_id": next_id(self.read(), "row_id") + F.col("listing_id"), "loaded_at": run_time(loaded_at)}
-        table = self._direct if stream_batch is None else self._streamed
-        return table.append(cleaned.withColumns(stamps).select(*stamps, *STAGING_COLUMNS), stream_batch)
+        return self._append(self._direct, cleaned, loaded_at, load_number)
+
+    def append_streamed(self, cleaned: DataFrame, loaded_at: datetime | None, last_batch: int) -> DataFrame:
+        """Like :meth:`append`, for a load from the stream, which bears the number of the last batch that it holds."""
+        return self._append(self._streamed, cleaned, loaded_at, last_batch)

@@ -64,14 +64,24 @@ class StoredTable:
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table as it is now, or only the given batches."""
-        batches = self.live_batches() if batches is None else batches
-        if not batches:
+        return self._read([batch.folder for batch in (self.live_batches() if batches is None else batches)])
+
+    def latest_partitions(self) -> dict[str, Batch]:
+        """For each partition, such as ``day=2026-01-31``, the last batch that wrote to it."""
+        written = ((batch, Folder(self.spark, f"{self.path}/{batch.folder}").names()) for batch in self.live_batches())
+        return {name: batch for batch, names in written for name in names if "=" in name}
+
+    def read_partitions(self, partitions: Mapping[str, Batch]) -> DataFrame:
+        """Each of the partitions as the given batch wrote it."""
+        return self._read([f"{batch.folder}/{name}" for name, batch in partitions.items()])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing is stored in {self.path}")
             return with_schema(self.spark.range(0).select(), self.schema)
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        folders = [f"{self.path}/{batch.folder}" for batch in batches]
-        return reader.option("basePath", self.path).parquet(*folders).drop("batch")
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders)).drop("batch")
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add the rows as batch ``number``, by default the next, and return that batch as stored."""

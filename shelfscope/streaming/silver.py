@@ -1,6 +1,5 @@
 """The silver table: raw listings cleaned as they arrive."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,45 +9,59 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
 from shelfscope.operators.cleaning.dedup import BATCH_PRODUCT, RECENCY
 from shelfscope.operators.relational import latest_per_key
-from shelfscope.schemas import STAGING_COLUMNS, ddl
+from shelfscope.schemas import STAGING_COLUMNS, TABLE_SCHEMAS, ddl
 from shelfscope.sources.staging import Staging
-from shelfscope.sources.stored import Batch, StoredTable
+from shelfscope.sources.stored import StoredTable
 from shelfscope.streaming.runner import run_stream
 
 _SCHEMA = (
-    "seller string, batch_date date, dedup_value string, event_time timestamp_ntz, listing_id bigint, "
-    + ddl(STAGING_COLUMNS)
+    "seller string, dedup_value string, event_time timestamp_ntz, listing_id bigint, stream_batch bigint, "
+    f"{ddl(STAGING_COLUMNS)}, batch_date date"
 )
 
 
 class Silver:
-    """Cleaned listings, appended once per micro-batch. A batch that fails stops the stream and is retried."""
+    """One cleaned listing per seller, product and day of arrival, however the stream was cut.
+
+    A micro-batch writes a new version of only the days that it touches, and readers take the last version of each, so
+    neither moves the history. A batch that fails stops the stream and is retried. Listings that name no seller cannot
+    be cleaned and are kept in ``rejected``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/table", _SCHEMA)
+        self.table = StoredTable(spark, f"{folder}/table", _SCHEMA, partition_by=["batch_date"])
+        self.rejected = StoredTable(spark, f"{folder}/rejected", TABLE_SCHEMAS["raw_listings"])
         self._checkpoint = f"{folder}/progress"
 
-    def load(self, raw: DataFrame, rules: CleaningRules, every: str | None = None) -> StreamingQuery:
-        """Clean and append the listings of the stream that earlier runs have not."""
+    def _merge(self, raw: DataFrame, rules: CleaningRules, batch_id: int) -> None:
+        keyless = F.coalesce("seller", F.lit("")) == ""
+        day = F.concat(F.lit("batch_date="), F.to_date("datetimezone"))
+        days, any_keyless = raw.agg(F.collect_set(day), F.bool_or(keyless)).first()
+        if any_keyless:
+            self.rejected.append(raw.where(keyless), batch_id)
+        rows = clean_listings(raw, rules).withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
+        if touched := {day: batch for day, batch in self.table.latest_partitions().items() if day in days}:
+            rows = latest_per_key(rows.unionByName(self.table.read_partitions(touched)), BATCH_PRODUCT, RECENCY)
+        self.table.append(rows.hint("rebalance", "batch_date"), batch_id)
 
-        def append(batch: DataFrame, batch_id: int) -> None:
-            self.table.append(clean_listings(batch, rules), batch_id)
+    def load(self, raw: DataFrame, rules: CleaningRules, every: str | None = None) -> StreamingQuery:
+        """Clean and merge the listings of the stream that earlier runs have not."""
+        writer = raw.writeStream.foreachBatch(lambda batch, batch_id: self._merge(batch, rules, batch_id))
+        return run_stream(writer, self._checkpoint, every)
 
-        return run_stream(raw.writeStream.foreachBatch(append), self._checkpoint, every)
+    def listings(self, after_batch: int = -1) -> DataFrame:
+        """The current listings, or those of them that came after a micro-batch."""
+        days = {day: batch for day, batch in self.table.latest_partitions().items() if batch.number > after_batch}
+        return self.table.read_partitions(days).where(F.col("stream_batch") > after_batch)
 
-    def listings(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The cleaned listings of all batches, or of the given ones.
+    def stage(self, staging: Staging, loaded_at: datetime) -> None:
+        """Append the current listings that are not staged yet to staging, as one load.
 
-        A seller's day may span batches, so duplicates are removed across them; how the stream was cut does not matter.
+        Staging is a log and takes nothing back. So a listing that a later run supersedes on the same day stays a fact,
+        as the earlier observation that it was, while one that arrives after its successor is never staged.
         """
-        batches = self.table.batches() if batches is None else batches
-        rows = self.table.read(batches)
-        return latest_per_key(rows, BATCH_PRODUCT, RECENCY) if len(batches) > 1 else rows
-
-    def stage(self, staging: Staging, loaded_at: datetime) -> None:
-        """Append the batches that are not staged yet to staging, as one load."""
         staged_up_to = staging.last_stream_batch()
         if waiting := [batch for batch in self.table.batches() if batch.number > staged_up_to]:
-            first_id = self.table.read(waiting).agg(F.min("listing_id")).scalar()
-            load = self.listings(waiting).withColumn("listing_id", F.col("listing_id") - first_id)
-            staging.append(load, loaded_at, waiting[-1].number)
+            load = self.listings(staged_up_to)
+            from_zero = F.col("listing_id") - load.agg(F.min("listing_id")).scalar()
+            staging.append_streamed(load.withColumn("listing_id", from_zero), loaded_at, waiting[-1].number)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.queries import ingestion, sql
 from shelfscope.queries.inputs import RUN_TIME, cleaning_rules
 from shelfscope.schemas import STAGING_COLUMNS
+from shelfscope.sources.staging import Staging
 from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.streaming import live_tables
@@ -72,6 +73,24 @@ def test_silver_does_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, tmp
     assert_same_table(silver.listings().select("listing_id", *STAGING_COLUMNS), expected)
 
 
+def test_silver_rewrites_only_touched_days_and_stages_what_each_run_adds(spark, awkward_dir, tmp_path):
+    def seen(listing_id, day, hour, seller="shop"):
+        listing = {"listing_id": listing_id, "seller": seller, "datetimezone": datetime(2026, 11, day)}
+        offer = {"product_url": "u", "product_current_price": str(listing_id)}
+        return listing | offer | {"scraping_time": f"2026-11-0{day} {hour}:00:00"}
+
+    silver, staging = Silver(spark, str(tmp_path / "silver")), Staging(spark, str(tmp_path / "staging"))
+    for run in ([seen(1, 1, 10), seen(2, 2, 10), seen(3, 3, 12), seen(4, 3, 13, "")], [seen(5, 2, 11), seen(6, 3, 11)]):
+        frame(spark, "raw_listings", run).write.parquet(str(tmp_path / "raw_listings.parquet"), mode="append")
+        silver.load(stream_table(spark, str(tmp_path), "raw_listings"), cleaning_rules(spark, awkward_dir))
+        silver.stage(staging, RUN_TIME)
+    assert [batch.number for batch in silver.table.latest_partitions().values()] == [0, 1, 1]
+    assert "Exchange" not in silver.listings()._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(silver.listings().select("listing_id"), [(1,), (3,), (5,)])
+    assert_same_rows(staging.read().select("product_current_price"), [(1.0,), (2.0,), (3.0,), (5.0,)])
+    assert_same_rows(silver.rejected.read().select("listing_id"), [(4,)])
+
+
 @pytest.mark.parametrize(
     ("track", "name"),
     [
