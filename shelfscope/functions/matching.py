@@ -3,17 +3,14 @@
 import json
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName, as_column
-from shelfscope.functions.text import WORD_END, WORD_START, any_of, extract_all
-
-ANYWHERE = ("", "")
-WHOLE_WORDS = (WORD_START, WORD_END)
+from shelfscope.functions.text import any_of, extract_all
 
 _PHRASE = r"[a-z0-9]+(?:[ &']+[a-z0-9]+)*(?:[a-z]\?)?"
 _PHRASE_LIST = re.compile(rf"\\b(?:({_PHRASE})|\((?:\?:)?({_PHRASE}(?:\|{_PHRASE})*)\))\\b")
@@ -24,14 +21,14 @@ def constant(value: Mapping | Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
-def sql_list(values: Iterable[str]) -> str:
-    """Text values as a parenthesized list of SQL literals."""
-    return "(" + ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values) + ")"
+def sql_text(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_one_of(column: str, values: Collection[str]) -> Column:
-    """``isin`` for a long list, which reaches the JVM in one call."""
-    return F.expr(f"`{column}` IN {sql_list(values)}") if values else F.lit(False)
+def sql_list(values: Iterable[str]) -> str:
+    """Text values as a parenthesized list of SQL literals."""
+    return f"({', '.join(map(sql_text, values))})"
 
 
 def mapped(key: ColumnOrName, mapping: Mapping[str, str]) -> Column:
@@ -39,11 +36,6 @@ def mapped(key: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(constant(dict(mapping), "map<string, string>"), as_column(key))
 
 
-def longest_first(labels: Mapping[str, str]) -> dict[str, str]:
-    """The same phrases from longest to shortest; those of equal length keep their order."""
-    return dict(sorted(labels.items(), key=lambda entry: -len(entry[0])))
-
-
 def _by_initial(phrases: Iterable[str]) -> str:
     """A pattern for the first of the phrases that fits, which tries only those with the right first letter."""
     endings = defaultdict(list)
@@ -52,16 +44,13 @@ def _by_initial(phrases: Iterable[str]) -> str:
     return "|".join(re.escape(initial) + any_of(endings[initial]) for initial in sorted(endings, reverse=True))
 
 
-def first_listed_phrase(text: ColumnOrName, labels: Mapping[str, str], between: tuple[str, str]) -> Column:
-    """The label of the earliest phrase of ``labels`` that occurs in the text ``between`` two patterns, or null.
+def _first_listed_phrase(text: ColumnOrName, labels: Mapping[str, str]) -> Column:
+    """The label of the earliest phrase of ``labels`` that occurs in the text between word boundaries, or null.
 
     The text is scanned once, however many phrases there are. A look-ahead finds the best phrase at each position,
     so phrases that overlap cannot hide each other.
     """
-    if not labels:
-        return F.lit(None).cast("string")
-    before, after = between
-    found = extract_all(text, f"{before}(?=({_by_initial(labels)}){after})", 1)
+    found = extract_all(text, rf"\b(?=({_by_initial(labels)})\b)", 1)
     phrases = constant(list(labels), "array<string>")
     best = F.array_min(F.transform(found, lambda phrase: F.array_position(phrases, phrase)))
     return F.try_element_at(constant(list(labels.values()), "array<string>"), best.cast("int"))
@@ -86,7 +75,7 @@ def first_matching_rule(text: ColumnOrName, rules: Iterable[tuple[str, str]]) ->
             labels = {}
             for pattern, label in neighbours:
                 labels |= {phrase: label for phrase in _listed_phrases(pattern) if phrase not in labels}
-            attempts.append(first_listed_phrase(text, labels, (r"\b", r"\b")))
+            attempts.append(_first_listed_phrase(text, labels))
         else:
             attempts += [F.when(text.rlike(pattern), label) for pattern, label in neighbours]
     return F.coalesce(*attempts, F.lit(None).cast("string"))

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import bind, record
-from shelfscope.functions.matching import WHOLE_WORDS, first_listed_phrase, longest_first, mapped
+from shelfscope.functions.matching import mapped
 from shelfscope.functions.numbers import NUMERAL, NUMERAL_START, number
 from shelfscope.functions.text import WORD_END, WORD_START, any_of, extract, extract_all, non_placeholder, trimmed
 from shelfscope.operators.cleaning.taxonomy import Taxonomy
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.phrases import label_by_phrase
 
 RAM_GB = (2, 256)
 STORAGE_GB = (32, 65536)
@@ -53,14 +55,14 @@ def _storage_candidate(mention: Column, position: Column) -> Column:
     return record(gb=size, leftmost=-position, type=medium)
 
 
-def extract_memory_storage(listings: DataFrame) -> DataFrame:
-    """Add ``ram_gb``, ``storage_gb`` and ``storage_type``: the largest plausible sizes in the title.
+def extract_memory_storage(listings: DataFrame, text: str = "title") -> DataFrame:
+    """Add ``ram_gb``, ``storage_gb`` and ``storage_type``: the largest plausible sizes in a text.
 
     A size counts only with a word that says what it is, or in a pair such as ``8/256``, so graphics memory is none.
     """
-    mentions = F.transform(extract_all("title", f"(?i)(?=[0-9])(?=({_DRIVE}|{_RAM_AND_STORAGE}))", 1), F.lower)
+    mentions = F.transform(extract_all(text, f"(?i)(?=[0-9])(?=({_DRIVE}|{_RAM_AND_STORAGE}))", 1), F.lower)
     ram_sizes = F.concat(
-        F.transform(extract_all("title", _RAM), _ram_size),
+        F.transform(extract_all(text, _RAM), _ram_size),
         F.transform("_mentions", lambda mention: _sizes_in_pair(mention)[0]),
     )
     drives = F.filter(F.transform("_mentions", _storage_candidate), lambda drive: drive["gb"].between(*STORAGE_GB))
@@ -107,20 +109,23 @@ def match_known_brands(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
     The stated brand counts even if the dictionary lacks it; without one, the longest known brand in the title does.
     """
-    brands = taxonomy.labels("brand_name")
-    stated = F.col("_stated")
-    spelled = bind(F.lower(stated), lambda spelling: F.coalesce(mapped(spelling, brands), stated))
-    in_title = first_listed_phrase(F.lower("title"), longest_first(brands), WHOLE_WORDS)
-    source = F.when(stated.isNotNull(), "stated").when(F.isnotnull("brand"), "title").otherwise("none")
-    return (
-        listings.withColumn("_stated", trimmed(non_placeholder("product_brand")))
-        .withColumn("brand", F.coalesce(spelled, in_title))
-        .withColumn("brand_source", source)
-        .drop("_stated")
-    )
+    brands, stated = taxonomy.phrases("brand_name", any_case=True), trimmed(non_placeholder("product_brand"))
+    spellings = brands.groupBy("pattern").agg(F.min_by("label", "rule_id")).toDF("_spelling", "_spelled")
+    title = F.when(stated.isNull(), F.lower("title"))
+    searched = label_by_phrase(listings, ["listing_id"], [title], brands, "_in_title", whole=True)
+    keyed = searched.withColumn("_spelling", F.lower(stated))
+    spelled = lookup(keyed, spellings, ["_spelling"], salt_by=["listing_id"])
+    source = F.when(stated.isNotNull(), "stated").when(F.isnotnull("_in_title"), "title").otherwise("none")
+    columns = {"brand": F.coalesce("_spelled", stated, "_in_title"), "brand_source": source}
+    return spelled.withColumns(columns).drop("_spelling", "_spelled", "_in_title")
 
 
 def extract_color(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add ``color``: the first colour of the dictionary that the title names, in English or Arabic."""
-    color = first_listed_phrase(F.lower("title"), taxonomy.labels("color"), WHOLE_WORDS)
-    return listings.withColumn("color", color)
+    colors = taxonomy.phrases("color", any_case=True)
+    return label_by_phrase(listings, ["listing_id"], [F.lower("title")], colors, "color", whole=True, longest=False)
+
+
+def gigabytes(size: str) -> Column:
+    """A size as listings state it, such as ``8GB``."""
+    return F.concat(F.round(size).cast("int"), F.lit("GB"))

@@ -1,14 +1,14 @@
 """Mapping sellers' own labels to shared categories and brands."""
 
 import logging
-from collections import defaultdict
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.matching import first_matching_rule, is_one_of, mapped
+from shelfscope.functions.binding import record
+from shelfscope.functions.matching import first_matching_rule
 from shelfscope.functions.text import is_placeholder, matching_form, non_placeholder, trimmed
 from shelfscope.jvm import is_valid_regex
 from shelfscope.operators.cleaning.profiles import has_setting
@@ -17,7 +17,7 @@ from shelfscope.operators.relational import earliest_per_key
 
 log = logging.getLogger(__name__)
 
-MAX_RULES = 20_000
+LEVELS = ("category", "subcategory")
 LABEL_FORMS = {
     "category_form": "product_category",
     "subcategory_form": "product_subcategory",
@@ -26,44 +26,51 @@ LABEL_FORMS = {
 }
 
 
-@dataclass(frozen=True)
 class Taxonomy:
-    """The hand-written dictionaries and rules, ready to be compiled into expressions."""
+    """Dictionaries and ordered rules, from a table of ``rule_id``, ``kind``, ``pattern`` and ``label``.
 
-    rules: dict[str, dict[str, str]]
+    Dictionaries are joined and may be of any size. Regular expressions are code, so they alone are read from the table,
+    when first needed, and compiled into the plan.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    @cached_property
+    def _expressions(self) -> dict[str, list[tuple[str, str]]]:
+        by_kind = {f"{level}_rule": [] for level in LEVELS}
+        rows = self.table.where(F.col("kind").isin(*by_kind) & F.isnotnull("pattern")).collect()
+        for row in sorted(rows, key=lambda row: row.rule_id):
+            if is_valid_regex(self.table.sparkSession, row.pattern):
+                by_kind[row.kind].append((row.pattern, row.label))
+            else:
+                log.warning("Skipping rule %d: %r is no regular expression", row.rule_id, row.pattern)
+        return by_kind
 
-    @classmethod
-    def load(cls, table: DataFrame, max_rules: int = MAX_RULES) -> Self:
-        """Read a table of ``rule_id``, ``kind``, ``pattern`` and ``label``.
+    def rules(self, level: str) -> list[tuple[str, str]]:
+        """A level's valid regular expressions with their labels, in rule order."""
+        return self._expressions[f"{level}_rule"]
 
-        Patterns are brought into the form in which they are compared; of equal ones the lowest ``rule_id`` counts.
-        Invalid regular expressions are skipped. Alias tables too large to compile belong in :func:`lookup_aliases`.
-        """
+    def phrases(self, kind: str, *, any_case: bool = False) -> DataFrame:
+        """A dictionary's ``rule_id``, ``pattern`` and ``label``, with lower-case patterns if asked for ``any_case``."""
+        pattern = F.lower("pattern") if any_case else F.col("pattern")
+        return self.table.where(F.col("kind") == kind).select("rule_id", pattern.alias("pattern"), "label")
+
+    @cached_property
+    def _forms(self) -> DataFrame:
         kind = F.col("kind")
-        comparable = (
-            F.when(kind.endswith("_alias"), F.lower(trimmed("pattern")))
-            .when(kind == "brand_noise", matching_form("pattern"))
-            .when(kind.isin("brand_name", "color"), F.lower("pattern"))
-            .otherwise(F.col("pattern"))
-        )
-        rows = table.select("rule_id", kind, comparable.alias("pattern"), "label").sort("rule_id").take(max_rules + 1)
-        if len(rows) > max_rules:
-            raise ValueError(f"the taxonomy has more than {max_rules} rules; join long alias lists with lookup_aliases")
-        rules = defaultdict(dict)
-        for row in rows:
-            if row.kind.endswith("_rule") and not is_valid_regex(table.sparkSession, row.pattern):
-                log.warning("Skipping rule %d: %r is no regular expression", row.rule_id, row.pattern)
-            elif row.pattern is not None:
-                rules[row.kind].setdefault(row.pattern, row.label)
-        return cls(dict(rules))
+        is_brand = kind == "brand_noise"
+        form = F.when(is_brand, matching_form("pattern")).otherwise(F.lower(trimmed("pattern")))
+        aliases = {level: F.min_by("label", F.when(kind == f"{level}_alias", F.col("rule_id"))) for level in LEVELS}
+        by_form = self.table.where(is_brand | kind.endswith("_alias")).withColumn("_form", form).groupBy("_form")
+        return by_form.agg(record(**aliases, is_brand=F.bool_or(is_brand)))
 
-    def labels(self, kind: str) -> dict[str, str]:
-        """The patterns of one kind with their labels, in rule order."""
-        return self.rules.get(kind, {})
+    def look_up(self, rows: DataFrame, form: str, output: str, salt_by: Sequence[str] = ("listing_id",)) -> DataFrame:
+        """Add a struct of the ``category`` and ``subcategory`` that a matching form is an alias of, and ``is_brand``.
 
-    def is_brand(self, form: str) -> Column:
-        """Whether a category's matching form is really a brand."""
-        return is_one_of(form, self.labels("brand_noise"))
+        It is null for a form that no dictionary lists. Of equal aliases the lowest ``rule_id`` counts.
+        """
+        return lookup(rows, self._forms.toDF(form, output), [form], salt_by=salt_by)
 
 
 def normalize_labels(listings: DataFrame, *, keep_arabic: bool = False, drop_placeholders: bool = False) -> DataFrame:
@@ -84,7 +91,16 @@ def lookup_aliases(listings: DataFrame, aliases: DataFrame, column: str, output:
     """
     keyed = aliases.select(F.lower(trimmed("pattern")).alias("_alias"), "rule_id", F.col("label").alias(output))
     first = earliest_per_key(keyed, ["_alias"], ["rule_id"]).drop("rule_id")
-    return lookup(listings.withColumn("_alias", F.lower(trimmed(column))), first, ["_alias"]).drop("_alias")
+    keyed_listings = listings.withColumn("_alias", F.lower(trimmed(column)))
+    return lookup(keyed_listings, first, ["_alias"], salt_by=["listing_id"]).drop("_alias")
+
+
+def _with_entries(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Add ``category_entry`` and ``subcategory_entry``, unless an earlier step has looked them up."""
+    if "category_entry" not in listings.columns:
+        for level in LEVELS:
+            listings = taxonomy.look_up(listings, f"{level}_form", f"{level}_entry")
+    return listings
 
 
 def resolve_taxonomy(listings: DataFrame, taxonomy: Taxonomy, default: str | None = None) -> DataFrame:
@@ -93,23 +109,14 @@ def resolve_taxonomy(listings: DataFrame, taxonomy: Taxonomy, default: str | Non
     Each level asks the seller's label for that level, then the other level's, by alias and then by rule, and finally
     the title by rule. Labels that are really brands say nothing. Later steps run only for rows that need them.
     """
-
-    def resolve(level: str, other_level: str) -> Column:
-        aliases, rules = taxonomy.labels(f"{level}_alias"), taxonomy.labels(f"{level}_rule").items()
-        attempts = []
-        for hint in (f"_{level}_hint", f"_{other_level}_hint"):
-            attempts += [mapped(hint, aliases), first_matching_rule(hint, rules)]
-        return F.coalesce(*attempts, first_matching_rule("name_form", rules), F.lit(default))
-
-    hints = {
-        f"_{level}_hint": F.when(~taxonomy.is_brand(f"{level}_form"), F.col(f"{level}_form"))
-        for level in ("category", "subcategory")
-    }
-    resolved = {
-        "product_category": resolve("category", "subcategory"),
-        "product_subcategory": resolve("subcategory", "category"),
-    }
-    return listings.withColumns(hints).withColumns(resolved).drop(*hints)
+    resolved = {}
+    for level, other_level in (LEVELS, LEVELS[::-1]):
+        rules, attempts = taxonomy.rules(level), []
+        for asked in (level, other_level):
+            label = F.coalesce(f"{asked}_entry.{level}", first_matching_rule(f"{asked}_form", rules))
+            attempts.append(F.when(F.col(f"{asked}_entry.is_brand"), None).otherwise(label))
+        resolved[f"product_{level}"] = F.coalesce(*attempts, first_matching_rule("name_form", rules), F.lit(default))
+    return _with_entries(listings, taxonomy).withColumns(resolved)
 
 
 def resolve_brand(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -122,8 +129,8 @@ def resolve_brand(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     word_is_usable = has_setting("brand_strategy", "title_only") & (F.length(word) >= 2) & ~is_placeholder(word)
     signals = {
         "brand_column": F.col("brand_form"),
-        "category_brand_noise": F.when(taxonomy.is_brand("category_form"), F.col("category_form")),
-        "subcategory_brand_noise": F.when(taxonomy.is_brand("subcategory_form"), F.col("subcategory_form")),
+        "category_brand_noise": F.when(F.col("category_entry.is_brand"), F.col("category_form")),
+        "subcategory_brand_noise": F.when(F.col("subcategory_entry.is_brand"), F.col("subcategory_form")),
         "product_name_first_token": F.when(word_is_usable, word),
     }
     sources = [F.when(signal.isNotNull(), source) for source, signal in signals.items()]
@@ -132,7 +139,8 @@ def resolve_brand(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "product_brand_source": F.coalesce(*sources, F.lit("llm_pending")),
     }
     first_word = F.rtrim(F.substring_index("name_form", " ", 1), F.lit("'"))
-    return listings.withColumn("_first_word", first_word).withColumns(brand).drop("_first_word")
+    described = _with_entries(listings, taxonomy).withColumn("_first_word", first_word)
+    return described.withColumns(brand).drop("_first_word")
 
 
 def unresolved_labels(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:

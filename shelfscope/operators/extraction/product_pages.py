@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import ColumnOrName, bind, first_per_key, record
 from shelfscope.functions.markup import Selector, meta_content, meta_tags
-from shelfscope.functions.matching import ANYWHERE, first_listed_phrase, longest_first
 from shelfscope.functions.numbers import amount, percent_off
 from shelfscope.functions.stock import OUT_OF_STOCK, stock_status
 from shelfscope.functions.text import any_of, clean_or_null, clean_text, extract, non_blank, non_empty, replace
@@ -18,6 +17,7 @@ from shelfscope.operators.cleaning.taxonomy import Taxonomy
 from shelfscope.operators.extraction.fetches import good_fetches
 from shelfscope.operators.extraction.linked_data import linked_products
 from shelfscope.operators.joins import lookup
+from shelfscope.operators.phrases import label_by_phrase
 from shelfscope.operators.relational import latest_per_key
 
 # The meta tag behind each metadata column.
@@ -42,7 +42,8 @@ def with_metadata(pages: DataFrame) -> DataFrame:
     """Add title, heading, brand, price and stock tags, and the product's image as opposed to the shop's logo."""
     titles = [meta_content("_meta", "og:title"), meta_content("_meta", "title")]
     shared_image = extract(meta_content("_meta", "og:image"), r"(?is)\A(?!.*logo).*")
-    shown_image = clean_or_null(Selector("img", "product-image").attribute("body", "src"))
+    first_image = F.get(Selector("img", "product-image").opening_tags("body"), 0)
+    shown_image = clean_or_null(Selector("img").attribute(first_image, "src"))
     columns = {
         "title": F.coalesce(*titles, "heading", Selector("title").text("body")),
         **{column: meta_content("_meta", name) for column, name in PRODUCT_META_TAGS.items()},
@@ -116,19 +117,24 @@ def with_breadcrumbs(pages: DataFrame) -> DataFrame:
 
 
 def map_category_keywords(pages: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Add ``mapped_category``: the label of the longest keyword in ``category_path``, else in the URL's path."""
-    keywords = longest_first(taxonomy.labels("category_keyword"))
-    texts = (replace("category_path", " ", "-"), path_of("url"))
-    labels = [first_listed_phrase(F.lower(text), keywords, ANYWHERE) for text in texts]
-    return pages.withColumn("mapped_category", F.coalesce(*labels))
+    """Add ``mapped_category``: the label of the longest keyword in ``category_path``, else in the URL's path.
+
+    The pages are read twice, so store their paths first.
+    """
+    texts = [F.lower(text) for text in (replace("category_path", " ", "-"), path_of("url"))]
+    return label_by_phrase(pages, ["fetch_id"], texts, taxonomy.phrases("category_keyword"), "mapped_category")
+
+
+def specification_label(markup: ColumnOrName) -> Column:
+    """A specification's label in lower case, without colons at its ends."""
+    return F.btrim(F.lower(clean_text(markup)), F.lit(": "))
 
 
 def spec_attributes(pages: DataFrame) -> DataFrame:
     """One row per page and label of its specification tables; where a label repeats, the last row counts."""
 
     def attribute(cells: Column, position: Column) -> Column:
-        label = F.btrim(F.lower(clean_text(cells[0])), F.lit(": "))
-        return record(spec_label=label, last_first=-position, value=cells[1])
+        return record(spec_label=specification_label(cells[0]), last_first=-position, value=cells[1])
 
     all_rows = F.transform(Selector("tr").contents("body"), Selector(("th", "td")).contents)
     rows = F.filter(all_rows, lambda cells: F.size(cells) >= 2)

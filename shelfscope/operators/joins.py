@@ -20,6 +20,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Ask for a broadcast only of rows whose files were measured to be small."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
     """The hashes of the keys that are frequent in a sample of the rows, for :func:`lookup`.
 

@@ -28,7 +28,7 @@ def profiled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:
     """The dictionaries and rules for categories, brands and colours."""
-    return Taxonomy.load(read_table(spark, data_dir, "taxonomy_rules"))
+    return Taxonomy(read_table(spark, data_dir, "taxonomy_rules"))
 
 
 def cleaning_rules(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> CleaningRules:

@@ -10,7 +10,7 @@ from shelfscope.market import Market
 from shelfscope.operators.cleaning import calendar, prices
 from shelfscope.operators.cleaning.chain import clean_listings
 from shelfscope.operators.cleaning.measures import extract_measure
-from shelfscope.operators.cleaning.taxonomy import Taxonomy, normalize_labels, resolve_taxonomy
+from shelfscope.operators.cleaning.taxonomy import normalize_labels, resolve_taxonomy
 from shelfscope.queries.inputs import RUN_TIME, cleaning_rules, load_taxonomy
 from shelfscope.schemas import STAGING_COLUMNS
 from shelfscope.sources.tables import read_table
@@ -74,11 +74,6 @@ def test_impossible_years_are_clamped(spark):
     assert tuples(calendar.clamp_temporal(rows, RUN_TIME)) == expected
 
 
-def test_a_taxonomy_too_large_to_compile_is_refused(spark, awkward_dir):
-    with pytest.raises(ValueError, match="more than 5 rules"):
-        Taxonomy.load(read_table(spark, awkward_dir, "taxonomy_rules"), max_rules=5)
-
-
 def test_unresolved_labels_can_get_a_default(spark, awkward_dir):
     listings = normalize_labels(frame(spark, "raw_listings", [{"title": "Cola can", "product_category": "Hot Deals"}]))
     resolved = resolve_taxonomy(listings, load_taxonomy(spark, awkward_dir), default="other")

@@ -91,13 +91,6 @@ def test_rules_that_share_a_scan_keep_their_order(spark):
     assert evaluate(spark, matching.first_matching_rule("value", rules), texts) == expected
 
 
-def test_a_phrase_is_found_although_an_earlier_one_overlaps_it(spark):
-    labels = matching.longest_first({"acme": "short", "acme pro": "middle", "pro kettle": "long"})
-    found = matching.first_listed_phrase("value", labels, matching.WHOLE_WORDS)
-    titles = {"acme pro kettle": "long", "acme pro": "middle", "acme prof": "short", "acmeس": None, None: None}
-    assert evaluate(spark, found, titles) == list(titles.values())
-
-
 def test_json_must_be_valid_to_its_end(spark):
     texts = {"[1]": True, " null ": True, "[1]]": False, "{} x": False, "1, 2": False, "": False, None: False}
     assert evaluate(spark, json_values.parse_json("value").isNotNull(), texts) == list(texts.values())
