@@ -29,10 +29,10 @@ def _up_to_value_of(attribute: str) -> str:
 
 @dataclass(frozen=True)
 class Selector:
-    """Elements by tag or tags, by one word of their ``class`` and by the value of one attribute; each is optional."""
+    """Elements by tag or tags, by a word of their ``class`` and by the value of one attribute; each is optional."""
 
     tag: str | tuple[str, ...] = ()
-    css_class: str | None = None
+    css_class: str | tuple[str, ...] | None = None
     having: tuple[str, str] | None = None
 
     def _start(self) -> str:
@@ -40,7 +40,8 @@ class Selector:
         tags = [self.tag] if isinstance(self.tag, str) else self.tag
         pattern = rf"<({any_of(tags) if tags else '[a-z][a-z0-9:-]*+'})(?=[\s/>])"
         if self.css_class:
-            word = rf"""(?:["'](?:[^"']*\s)?)?{re.escape(self.css_class)}[\s"'>]"""
+            classes = [self.css_class] if isinstance(self.css_class, str) else self.css_class
+            word = rf"""(?:["'](?:[^"']*\s)?)?{any_of(classes)}[\s"'>]"""
             pattern += f"(?={_up_to_value_of('class')}{word})"
         if self.having:
             name, value = self.having

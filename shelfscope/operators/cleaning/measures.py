@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.matching import mapped
@@ -21,17 +21,22 @@ UNIT_SPELLINGS = {
 }
 
 
+def first_size(text: str, units: Mapping[str, Sequence[str]] = UNIT_SPELLINGS) -> Column:
+    """The first stretch of a text that is a number and a unit, as it is written."""
+    spellings = [spelling for of_unit in units.values() for spelling in of_unit]
+    return extract(text, rf"(?i){NUMERAL}\s*{any_of(spellings)}{WORD_END}")
+
+
 def extract_measure(listings: DataFrame, units: Mapping[str, Sequence[str]] = UNIT_SPELLINGS) -> DataFrame:
     """Read unit, weight and count from ``product_weight``, or else from the title's first size.
 
     Nothing is converted. Pieces have a count and no weight; everything else has a weight and counts as one.
     """
     meanings = {spelling: unit for unit, spellings in units.items() for spelling in spellings}
-    size_in_title = extract("title", rf"(?i){NUMERAL}\s*{any_of(meanings)}{WORD_END}")
     unit = F.coalesce(mapped("_letters", meanings), F.initcap("_letters"), F.lit(PIECE))
     counted, quantity = unit == PIECE, F.col("_quantity")
     return (
-        listings.withColumn("_size", F.coalesce(non_placeholder("product_weight"), size_in_title))
+        listings.withColumn("_size", F.coalesce(non_placeholder("product_weight"), first_size("title", units)))
         .withColumns({"_letters": F.lower(extract("_size", "[A-Za-z]+")), "_quantity": number("_size")})
         .withColumns(
             {

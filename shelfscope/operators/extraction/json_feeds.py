@@ -24,6 +24,7 @@ from shelfscope.functions.urls import site_of
 from shelfscope.operators.extraction.fetches import good_fetches, one_row_per_record
 from shelfscope.operators.joins import lookup
 
+CATALOG_ITEMS = "$.data.products.items"
 PAGE_STATE = Selector("script", having=("id", "page-state"))
 
 
@@ -37,7 +38,7 @@ def _listed(value: Column, name: str) -> Column:
 
 def flatten_catalog_feed(payloads: DataFrame) -> DataFrame:
     """The items of saved catalog API responses, each under its most specific category."""
-    items = elements(parse_json("body"), "$.data.products.items")
+    items = elements(parse_json("body"), CATALOG_ITEMS)
     prices = "$.price_range.minimum_price"
     regular, final = F.col("regular_price"), F.col("final_price")
     return (

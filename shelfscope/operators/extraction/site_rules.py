@@ -15,20 +15,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import bind, record
-from shelfscope.functions.json_values import as_text, parse_json
+from shelfscope.functions.json_values import as_text, elements, parse_json
 from shelfscope.functions.markup import Selector, meta_content, meta_tags
 from shelfscope.functions.matching import first_matching_rule, mapped
 from shelfscope.functions.numbers import NUMERAL, amount, number, percent_off
 from shelfscope.functions.stock import IN_STOCK, OUT_OF_STOCK, stock_status
 from shelfscope.functions.text import clean_or_null, extract
 from shelfscope.functions.urls import absolute_url, resolve_link, site_of
+from shelfscope.operators.catalog.attributes import gigabytes
+from shelfscope.operators.cleaning.raw_listings import fetched_listings
+from shelfscope.operators.extraction import specifications
 from shelfscope.operators.extraction.fetches import good_fetches
 from shelfscope.operators.extraction.json_feeds import menu_items, state_products
 from shelfscope.operators.extraction.linked_data import linked_products
 from shelfscope.operators.extraction.product_pages import breadcrumbs, highest_struck_out, lowest_amount
-from shelfscope.schemas import LISTING_FIELDS
+from shelfscope.operators.extraction.specifications import AttributeRule
 
-FIELDS = ("sku", "title", "brand", "seller", "category", "price", "old_price", "availability", "url", "image_url")
+PRICE_FIELDS = ("price", "old_price", "saving")
+FIELDS = (
+    *("sku", "title", "brand", "seller", "category", "availability", "url", "image_url"),
+    *(*PRICE_FIELDS, "discount", "weight", "ram", "storage"),
+)
 
 _MORE_THAN_MARKUP = r"(?s)\A(?=(?:\s|<[^>]++>)*+.)(.*)"
 _DECODERS = {"menu": menu_items, "page_state": state_products, "linked_data": linked_products}
@@ -45,7 +52,7 @@ class Source:
     """One place where a value, or a list of records, may be found.
 
     Attributes:
-        json: A path into a JSON record, such as ``$.image.url``.
+        json: A path into a JSON record, such as ``$.image.url``; ``[-1]`` is the last element of a list.
         tag, css_class, having: An element, as for :class:`Selector`; its content is the value.
         attribute: Take this attribute of the element instead.
         page: Look in the whole response instead of the record.
@@ -54,11 +61,12 @@ class Source:
             ``menu``, ``page_state`` or ``linked_data``, which give JSON records.
         pattern: Keep only the first group of this regular expression; alone, it searches the record.
         value: Give this text instead of what was found; alone, it is a default.
+        below_page: Append this, and then what was found, to the response's URL.
     """
 
     json: str | None = None
     tag: str | Sequence[str] = ()
-    css_class: str | None = None
+    css_class: str | Sequence[str] | None = None
     having: Sequence[str] | None = None
     attribute: str | None = None
     page: bool = False
@@ -66,6 +74,7 @@ class Source:
     builtin: str | None = None
     pattern: str | None = None
     value: str | None = None
+    below_page: str | None = None
 
     def _selector(self) -> Selector:
         return Selector(self.tag, self.css_class, self.having)
@@ -86,7 +95,10 @@ class Source:
         elif self.meta:
             found = meta_content("meta", self.meta)
         elif self.json:
-            found = as_text(document, self.json)
+            *lists, rest = self.json.replace("[-1]", "[-1]$").split("[-1]")
+            for path in lists:
+                document = F.try_element_at(elements(document, path), F.lit(-1))
+            found = as_text(document, rest)
         elif self.attribute:
             found = self._selector().attribute(found, self.attribute)
         elif self.tag or self.css_class or self.having:
@@ -94,6 +106,8 @@ class Source:
         elif not self.pattern:
             return F.lit(self.value)
         found = extract(found, self.pattern or _MORE_THAN_MARKUP, 1)
+        if self.below_page:
+            found = F.concat("url", F.lit(self.below_page), found)
         return found if self.value is None else F.when(found.isNotNull(), self.value)
 
 
@@ -104,7 +118,9 @@ class SiteRule:
     Attributes:
         records: Where the records are; without it the response is one record.
         single: Only the first record counts, and a response without any is still read, by its ``page`` sources.
-        fields: For each of :data:`FIELDS`, the sources to try in order.
+        fields: For each of :data:`FIELDS`, the sources to try in order. A ``saving`` gives the old price where
+            none is stated, and ``weight``, ``ram`` and ``storage`` go before what title and specifications say.
+        specifications: ``page`` for those of the whole response, or the path of a JSON record's attribute list.
         required: Fields besides title and price without which a record is no product.
         repairs: For each field, regular expressions and their replacements, applied in order.
         categories: Regular expressions on the title, with their labels, for records that state no category.
@@ -117,6 +133,7 @@ class SiteRule:
     feeds: Sequence[str] = ()
     records: Source | None = None
     single: bool = False
+    specifications: str | None = None
     required: Sequence[str] = ()
     repairs: Mapping[str, Sequence[tuple[str, str]]] = field(default_factory=dict)
     categories: Sequence[tuple[str, str]] = ()
@@ -146,8 +163,10 @@ class SiteRule:
         """The current response's listings; one without any value if its records cannot be read."""
 
         def listing(text: Column) -> Column:
-            document = F.when(text.startswith("{"), F.try_parse_json(text))
-            return bind(bind(document, lambda parsed: self._values(text, parsed)), self._listing)
+            def read(document: Column) -> Column:
+                return bind(self._values(text, document), lambda values: self._listing(values, document))
+
+            return bind(F.when(text.startswith("{"), F.try_parse_json(text)), read)
 
         texts = self.records.records() if self.records else F.array("body")
         counted = F.array(F.get(texts, 0)) if self.single else F.coalesce(texts, F.array(F.lit(None)))
@@ -164,12 +183,19 @@ class SiteRule:
             values.append(value)
         return F.transform(F.array(*values), clean_or_null)
 
-    def _listing(self, values: Column) -> Column:
+    def _specifications(self, document: Column) -> Column:
+        if self.specifications == "page":
+            return specifications.page_specifications("body")
+        if self.specifications:
+            return specifications.listed_specifications(document, self.specifications)
+        return F.array().cast("array<struct<label: string, value: string>>")
+
+    def _listing(self, values: Column, document: Column) -> Column:
         fields = {name: values[index] for index, name in enumerate(FIELDS)}
         lacking = [F.when(fields[name].isNull(), f"no {name}") for name in ("title", *self.required)]
         fields["category"] = F.coalesce(fields["category"], first_matching_rule(fields["title"], self.categories))
-        fields |= {name: _price(fields[name]) / self.price_divisor for name in ("price", "old_price")}
-        return record(**fields, problem=F.coalesce(*lacking))
+        fields |= {name: _price(fields[name]) / self.price_divisor for name in PRICE_FIELDS}
+        return record(**fields, specifications=self._specifications(document), problem=F.coalesce(*lacking))
 
 
 def _price(text: Column) -> Column:
@@ -189,11 +215,14 @@ def load_site_rules(text: str | None = None) -> list[SiteRule]:
     return [SiteRule.parse(settings) for settings in known.values()]
 
 
-def extract_by_site_rules(payloads: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+def extract_by_site_rules(
+    payloads: DataFrame, rules: Sequence[SiteRule], attribute_rules: Sequence[AttributeRule] = ()
+) -> DataFrame:
     """One listing per record of every good response that a rule covers; a rule for its feed goes before a general one.
 
     Text is cleaned, prices become numbers, URLs absolute and stock one vocabulary. A record without a title or a price
-    has a ``problem``, as has the one row given for a response whose records cannot be read.
+    has a ``problem``, as has the one row given for a response whose records cannot be read. Brand, size, RAM and
+    storage are also taken from titles and specifications, under the ``attribute_rules``.
     """
     rules = sorted(rules, key=lambda rule: not rule.feeds)
 
@@ -201,12 +230,15 @@ def extract_by_site_rules(payloads: DataFrame, rules: Sequence[SiteRule]) -> Dat
         return F.coalesce(*(F.when(F.col("rule") == rule.name, choose(rule)) for rule in rules))
 
     price = F.col("found.price")
-    old_price = F.when(F.col("found.old_price") > price, F.col("found.old_price"))
+    earlier_prices = (F.col("found.old_price"), price + F.col("found.saving"))
+    old_price = F.coalesce(*(F.when(earlier > price, earlier) for earlier in earlier_prices))
     return (
         good_fetches(payloads, *sorted({rule.kind for rule in rules}))
         .withColumn("rule", F.coalesce(*(F.when(rule.applies(), rule.name) for rule in rules)))
         .withColumn("meta", F.when(by_rule(SiteRule.reads_meta_tags), meta_tags("body")))
         .select("*", F.posexplode(by_rule(SiteRule.listings)).alias("record_index", "found"))
+        .withColumns({name: F.col(f"found.{name}") for name in ("title", "brand", "specifications")})
+        .transform(specifications.with_attributes, attribute_rules)
         .select(
             "fetch_id",
             "record_index",
@@ -214,8 +246,8 @@ def extract_by_site_rules(payloads: DataFrame, rules: Sequence[SiteRule]) -> Dat
             "fetched_at",
             "rule",
             "found.sku",
-            "found.title",
-            "found.brand",
+            "title",
+            "brand",
             F.coalesce("found.seller", "feed").alias("seller"),
             "found.category",
             price.alias("current_price"),
@@ -224,6 +256,9 @@ def extract_by_site_rules(payloads: DataFrame, rules: Sequence[SiteRule]) -> Dat
             stock_status("found.availability").alias("stock_status"),
             resolve_link("found.url", "url").alias("url"),
             absolute_url("found.image_url", site_of("url")).alias("image_url"),
+            F.col("found.discount").alias("stated_discount"),
+            F.coalesce("found.weight", "size_text").alias("weight"),
+            *(F.coalesce(f"found.{part}", gigabytes(f"{part}_gb")).alias(part) for part in ("ram", "storage")),
             F.coalesce("found.problem", F.when(price.isNull() | (price <= 0), "no price")).alias("problem"),
         )
     )
@@ -240,11 +275,11 @@ def as_raw_listings(extracted: DataFrame) -> DataFrame:
         "title": F.col("title"),
         **prices,
         **{f"product_{name}": F.col(name) for name in ("url", "image_url", "seller", "brand")},
+        **{f"product_{name}": F.col(name) for name in ("weight", "ram", "storage")},
+        "product_discount": F.col("stated_discount"),
         "product_availability": mapped("stock_status", {IN_STOCK: "true", OUT_OF_STOCK: "false"}),
         "product_category": F.get(levels, 0),
         "product_subcategory": F.get(levels, 1),
-        "scraping_time": F.col("fetched_at"),
         "timestamp_timezone": F.lit("UTC"),
     }
-    arrival = ["listing_id", F.col("feed").alias("seller"), F.col("fetched_at").alias("datetimezone")]
-    return extracted.select(*arrival, *(fields.get(it, F.lit(None)).cast("string").alias(it) for it in LISTING_FIELDS))
+    return fetched_listings(extracted, fields)

@@ -14,6 +14,7 @@ from shelfscope.operators.extraction import (
     product_pages,
     site_rules,
     sitemaps,
+    specifications,
     worklist,
 )
 from shelfscope.operators.extraction.fetches import good_fetches
@@ -85,7 +86,8 @@ def spec_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def breadcrumb_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product page's category path from its breadcrumbs, and the shared category that keywords map it to."""
     pages = product_pages.with_breadcrumbs(_product_pages(spark, data_dir))
-    mapped = product_pages.map_category_keywords(pages, load_taxonomy(spark, data_dir))
+    paths = materialize(pages.select("fetch_id", "url", "category_path", "root", "leaf"), "breadcrumbs")
+    mapped = product_pages.map_category_keywords(paths, load_taxonomy(spark, data_dir))
     return mapped.select("fetch_id", "category_path", "root", "leaf", "mapped_category")
 
 
@@ -127,12 +129,19 @@ def embedded_state_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_aside(products, new_folder(spark, "state-products"), "pages with unreadable state").accepted
 
 
-def extract_by_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings in one layout from every kind of saved page and feed, by the bundled site rules."""
-    listings = site_rules.extract_by_site_rules(_payloads(spark, data_dir), site_rules.load_site_rules())
+def extract_by_site_rules(spark: SparkSession, data_dir: str, rules_json: str | None = None) -> DataFrame:
+    """Listings in one layout from every kind of saved page and feed, by the given site rules or the bundled ones."""
+    rules = site_rules.load_site_rules(rules_json), specifications.load_attribute_rules()
+    listings = site_rules.extract_by_site_rules(_payloads(spark, data_dir), *rules)
     return set_aside(listings, new_folder(spark, "site-listings"), "records that are no product").accepted
 
 
+def harvest_listing_attributes(spark: SparkSession, data_dir: str, rules_json: str | None = None) -> DataFrame:
+    """Brand, size, RAM, storage and stated discount of saved pages and API items, under given or bundled rules."""
+    rules = specifications.load_attribute_rules(rules_json)
+    return specifications.harvest_attributes(_payloads(spark, data_dir), rules)
+
+
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's categories with their depth, full path and root, and whether they are leaves."""
     return category_trees.category_hierarchy(read_table(spark, data_dir, "category_nodes"))

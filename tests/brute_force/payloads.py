@@ -22,7 +22,7 @@ from tests.brute_force.text import (
     split_url,
     stock_status,
 )
-from tests.helpers import read_rows, run_sql
+from tests.helpers import arrow_table, read_rows, run_sql, tuples
 
 CAMPAIGNS = ("offer", "sale", "save", "less than", "end of year", "mother", "eid", "summer", "ramadan", "school")
 
@@ -91,7 +91,7 @@ def metadata(fetch):
         return first(*(clean(tag.get("content")) for tag in tags if name in (tag.get("property"), tag.get("name"))))
 
     shared = meta("og:image")
-    shown = clean(first(*page.values("src", "img", css_class="product-image")))
+    shown = clean(next((image.attributes.get("src") for image in page.find("img", css_class="product-image")), None))
     image = shared if shared and "logo" not in shared.lower() else shown
     return {
         "title": meta("og:title") or meta("title") or page.first_text("h1") or page.first_text("title"),
@@ -445,3 +445,42 @@ def store_model_replies(data_dir):
         for index, answer in enumerate(answers if isinstance(answers, list) else []):
             if (key := dig(answer, "input_key", str)) is not None:
                 yield fetch["fetch_id"], index, fetch["url"].split("/")[-1], key, dig(answer, "predicted_value", str)
+
+
+def page_pairs(page):
+    for element in (it for it in page.elements if it.inner is not None):
+        inside = Markup(element.inner)
+        if element.tag == "tr" and len(cells := inside.inners("th", "td")) > 1:
+            yield cells[:2]
+        if "spec-row" in element.attributes.get("class", "").split():
+            yield [first(*inside.inners(css_class=name)) for name in ("spec-label", "spec-value")]
+
+
+def described_products(data_dir):
+    for fetch in fetches(data_dir, "product_page"):
+        page, meta = Markup(fetch["body"]), metadata(fetch)
+        marked = page.find(css_class="discount") + page.find(css_class="saving")
+        badges = [element.inner for element in page.elements if element in marked]
+        yield fetch, 0, meta["title"], meta["brand"], page_pairs(page), clean(first(*badges))
+    for fetch in fetches(data_dir, "catalog_api"):
+        for index, item in enumerate(dig(load_json(fetch["body"]), "data.products.items", list) or []):
+            listed = dig(item, "custom_attributes", list) or []
+            pairs = [(dig(entry, "attribute_code", str), dig(entry, "value", str)) for entry in listed]
+            if item is not None:
+                yield fetch, index, dig(item, "name", str), None, pairs, None
+
+
+def harvest_listing_attributes(data_dir):
+    units = "kg|kilograms?|g|gm|grams?|m|ml|milliliter|l|liters?|pcs?|piece"
+    rows, searched = [], []
+    for fetch, index, title, brand, pairs, discount in described_products(data_dir):
+        specs = {(clean(label) or "").lower().strip(": "): clean(value) for label, value in pairs if value is not None}
+        specs.pop("", None)
+        values = [] if fetch["feed"] == "dukkanix" else [specs[label] or "" for label in sorted(specs)]
+        searched.append({"listing_id": len(rows), "title": " | ".join([title or "", *values])})
+        size = re.search(rf"(?i)[0-9]+(\.[0-9]+)?[{WHITE}]*({units})(?!\w)", searched[-1]["title"])
+        brand = specs.get("manufacturer") or specs.get("brand") or brand
+        rows.append((fetch["fetch_id"], index, len(specs), brand, size and size[0], discount))
+    titles = arrow_table("raw_listings", searched)
+    memory = run_sql(sql.statement("extract_memory_storage"), data_dir, raw_listings=titles)
+    return [(*rows[number][:-1], ram, storage, rows[number][-1]) for number, ram, storage, _ in tuples(memory)]

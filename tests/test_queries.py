@@ -59,6 +59,8 @@ def test_saved_pages_are_staged_as_extracted_and_cleaned(spark, data_dir):
                 "scraping_time": str(found.fetched_at),
                 "timestamp_timezone": "UTC",
                 **{f"product_{name}": found[name] for name in ("url", "image_url", "seller", "brand")},
+                **{f"product_{name}": found[name] for name in ("weight", "ram", "storage")},
+                "product_discount": found.stated_discount,
             }
         )
     assert_same_table(ingestion.saved_page_load(spark, data_dir), cleaned(raw, data_dir).select(STAGING_COLUMNS))

@@ -4,11 +4,13 @@ import json
 
 import pytest
 
+from shelfscope.functions.json_values import ALLOW_REPEATED_NAMES
 from shelfscope.operators.extraction.site_rules import extract_by_site_rules, load_site_rules
 from shelfscope.queries import extraction
+from shelfscope.queries.directory import all_queries
 from tests.brute_force import payloads
-from tests.brute_force.text import clean
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.brute_force.text import canonical, clean
+from tests.helpers import assert_same_rows, by_key, frame, tuples, write_tables
 
 RULES = [
     {
@@ -99,3 +101,82 @@ def test_the_bundled_rules_find_what_the_dedicated_readers_find(spark, data_dir)
     for reader, (fetch, title, price) in positions.items():
         products = {(row[fetch], clean(row[title]), row[price]) for row in reader(data_dir)}
         assert {product for product in products if product[1] and (product[2] or 0) > 0} <= found
+
+
+def test_prices_categories_urls_and_attributes_agree_with_the_dedicated_readers(spark, sample_dir):
+    def offers(rows):
+        usable = [row[1:] for row in rows if clean(row[0]) and (row[1] or 0) > 0]
+        return [(*rest, now, old if (old or 0) > now else None) for now, old, *rest in usable]
+
+    def found(rule, *columns):
+        return extracted.where(extracted.rule == rule).select("fetch_id", *columns, "current_price", "old_price")
+
+    extracted = extraction.extract_by_site_rules(spark, sample_dir)
+    titles = {row[0]: row[1] for row in payloads.page_metadata(sample_dir)}
+    attributes = {row[0]: row for row in payloads.harvest_listing_attributes(sample_dir)}
+    pages = [
+        (titles[fetch], price, old, fetch, size, ram and f"{ram}GB", storage and f"{storage:.0f}GB", discount)
+        for fetch, price, old, _ in payloads.page_prices(sample_dir)
+        for size, ram, storage, discount in [attributes[fetch][4:]]
+    ]
+    items = payloads.catalog_api_listings(sample_dir)
+    items = [(*row[4:7], row[0], clean(row[12]), row[8] and canonical(row[8])) for row in items]
+    menus = [(*row[6:9], row[0], canonical(row[10])) for row in payloads.vendor_menu_listings(sample_dir)]
+    assert_same_rows(found("product_page", "weight", "ram", "storage", "stated_discount"), offers(pages))
+    assert_same_rows(found("catalog_api", "category", "url"), offers(items))
+    assert_same_rows(found("vendor_menu", "url"), offers(menus))
+
+
+def saved(folder, bodies, **tables):
+    shared = {"feed": "shop", "url": "https://shop.example/product_brand", "http_status": 200}
+    fetches = [{"fetch_id": n, "kind": kind, "body": body, **shared} for n, (kind, body) in enumerate(bodies.items())]
+    return write_tables(folder, {"landed_payloads": fetches, **tables})
+
+
+def test_specifications_in_every_layout_deep_categories_and_lazy_images(spark, tmp_path):
+    def block(label, value):
+        return f"<div class='x spec-row'><b class='spec-label'>{label}</b><span class='spec-value'>{value}</span></div>"
+
+    page = (
+        "<h1>Laptop</h1><img class='product-image' data-src='/lazy'><img class='product-image' src='/second'>"
+        "<i class='special-price'>90</i><p class='saving'>Save 10</p><p class='discount'>10%</p>"
+        f"{block('Brand', 'Old')}"
+        "<table><tr><th>Brand:</th><td>Acme</td></tr><tr><th>Memory</th><td>4GB RAM</td></tr><tr><td>Alone</td></tr>"
+        f"</table>{block('memory', '16GB DDR5')}{block('Weight', '1.5 kg')}{block('Manufacturer', '')}"
+    )
+    listed = [{"attribute_code": code, "value": value} for code, value in (("Disk", "1TB"), ("brand", "B"), ("n", 5))]
+    item = {"name": "Drive", "categories": [{"name": f"L{n}"} for n in range(1, 6)]}
+    item |= {"price_range": {"minimum_price": {"final_price": {"value": 5}}}, "custom_attributes": [*listed, None]}
+    response = json.dumps({"data": {"products": {"items": [item]}}})
+    data_dir = saved(tmp_path, {"product_page": page, "catalog_api": response})
+    harvested = [(0, 0, 4, "Acme", "1.5 kg", 16, None, "Save 10"), (1, 0, 2, "B", None, None, 1024.0, None)]
+    assert_same_rows(extraction.harvest_listing_attributes(spark, data_dir), harvested)
+    listings = extraction.extract_by_site_rules(spark, data_dir)
+    listings = listings.select("brand", "category", "old_price", "ram", "storage")
+    assert_same_rows(listings, [("Acme", None, 100.0, "16GB", None), ("B", "L5", None, None, "1024GB")])
+    assert by_key(extraction.page_metadata(spark, data_dir), "fetch_id", "image_url") == {0: None}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "jsonld_products",
+        "catalog_api_listings",
+        "vendor_menu_listings",
+        "embedded_state_products",
+        "store_model_replies",
+        "conform_feed_records",
+    ],
+)
+def test_a_repeated_json_member_loses_no_document_in_any_session(spark, tmp_path, settings, name):
+    twice = '"x": 1, "x": 2, "name": "Tea"'
+    bodies = {
+        "product_page": f'<script type="application/ld+json">{{"@type": "Product", {twice}}}</script>',
+        "catalog_api": f'{{"data": {{"products": {{"items": [{{{twice}}}]}}}}}}',
+        "vendor_menu": f'{{"categories": [{{"items": [{{{twice}}}]}}]}}',
+        "state_page": f'<script id="page-state">[{{"id": "i", "price": 9.5, {twice}}}]</script>',
+        "model_reply": f'[{{"input_key": "tea", {twice}}}]',
+    }
+    data_dir = saved(tmp_path, bodies, feed_files=[{"file_id": 1, "file_format": "json", "content": f"[{{{twice}}}]"}])
+    settings({ALLOW_REPEATED_NAMES: "false"})
+    assert len(all_queries()[name](spark, data_dir).collect()) == 1
