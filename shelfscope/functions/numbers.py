@@ -30,6 +30,11 @@ def signed_number(text: ColumnOrName) -> Column:
     return number(text, rf"\A *([+-]?{NUMERAL}) *\z", 1)
 
 
+def plain_numeral(value: ColumnOrName) -> Column:
+    """A double as text without an exponent, which :func:`signed_number` reads back as the same number."""
+    return F.when(as_column(value).isNotNull(), F.format_string("%.30f", value))
+
+
 def percent_off(current: ColumnOrName, old: ColumnOrName) -> Column:
     """How far the current price lies below the old one, in percent of the old; null if that is 0."""
     return F.try_divide(as_column(old) - as_column(current), old) * 100

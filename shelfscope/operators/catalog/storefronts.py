@@ -1,17 +1,25 @@
 """Shops' nested product feeds: a product is seen many times, in several collections and with many variants."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import amount, percent_off
+from shelfscope.functions.binding import record
+from shelfscope.functions.matching import first_matching_rule
+from shelfscope.functions.numbers import amount, percent_off, plain_numeral
 from shelfscope.functions.stock import IN_STOCK, OUT_OF_STOCK
-from shelfscope.functions.text import clean_or_null, is_blank, non_blank
+from shelfscope.functions.text import clean_or_null, clean_text, is_blank, matching_form, non_blank, replace
 from shelfscope.functions.urls import with_scheme
+from shelfscope.operators.catalog.attributes import extract_memory_storage, gigabytes
 from shelfscope.operators.cleaning.profiles import apply_seller_profiles, has_setting
+from shelfscope.operators.cleaning.raw_listings import fetched_listings
+from shelfscope.operators.cleaning.taxonomy import Taxonomy
 from shelfscope.operators.joins import lookup
-from shelfscope.operators.relational import latest_per_key
+from shelfscope.operators.phrases import label_by_phrase
+from shelfscope.operators.relational import latest_per_key, union_all
+from shelfscope.sources.workspace import materialize
 
 PRODUCT = ("feed", "handle")
+LATEST = ("snapshot_id",)
 
 # Collections that promote products rather than classify them.
 MARKETING_HANDLES = (
@@ -42,7 +50,7 @@ def _memberships(snapshots: DataFrame) -> DataFrame:
         "product_type",
         "snapshot_id",
     )
-    return latest_per_key(sightings, [*PRODUCT, "membership"], ["snapshot_id"])
+    return latest_per_key(sightings, [*PRODUCT, "membership"], LATEST)
 
 
 def collection_memberships(snapshots: DataFrame) -> DataFrame:
@@ -50,6 +58,12 @@ def collection_memberships(snapshots: DataFrame) -> DataFrame:
     return _memberships(snapshots).where(F.isnotnull("membership")).select(*PRODUCT, F.col("title").alias("collection"))
 
 
+def _specificity() -> Column:
+    """Orders memberships from the smallest collection that is not for marketing to the least telling one."""
+    is_marketing = F.col("membership").isin(*MARKETING_HANDLES)
+    return F.struct(is_marketing, F.isnull("products_count"), "products_count", F.length("title"), "title")
+
+
 def primary_collection(snapshots: DataFrame) -> DataFrame:
     """Each product's collections, and the most specific of them as its ``category``.
 
@@ -57,10 +71,7 @@ def primary_collection(snapshots: DataFrame) -> DataFrame:
     to one per collection first, so the list of titles does not grow with how often a product was seen.
     """
     membership = F.col("membership")
-    specificity = F.struct(
-        membership.isin(*MARKETING_HANDLES), F.isnull("products_count"), "products_count", F.length("title"), "title"
-    )
-    most_specific = F.min_by("title", F.when(membership.isNotNull(), specificity))
+    most_specific = F.min_by("title", F.when(membership.isNotNull(), _specificity()))
     return (
         _memberships(snapshots)
         .groupBy(*PRODUCT)
@@ -72,29 +83,60 @@ def primary_collection(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _current_products(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
-    """What all variants of a product share, computed once from its latest snapshot."""
-    described = snapshots.select(*PRODUCT, "snapshot_id", "shop_url", "title", "vendor", "tags", "images", "variants")
-    latest = apply_seller_profiles(latest_per_key(described, PRODUCT, ["snapshot_id"]), profiles, "feed")
-    tagged_out = F.exists("tags", lambda tag: tag.rlike("(?i)out-of-stock|out of stock"))
-    return lookup(latest, primary_collection(snapshots), PRODUCT).select(
-        *PRODUCT,
-        clean_or_null("title").alias("product_title"),
-        clean_or_null("vendor").alias("brand"),
-        F.concat("shop_url", F.lit("/products/"), "handle").alias("product_url"),
-        F.get(F.filter("images", lambda image: ~is_blank(image)), 0).alias("product_image"),
-        F.coalesce(tagged_out, F.lit(False)).alias("tagged_out"),
-        F.when(has_setting("minor_units"), 100).otherwise(1).alias("price_divisor"),
-        "category",
-        "variants",
+def _subcategories(products: DataFrame, snapshots: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """The first label that a product's tags, then its collections, then its text have, with that ``source``."""
+    whole_text = F.concat_ws(" ", clean_text("title"), F.transform("tags", clean_text), clean_text("body_html"))
+    memberships = _memberships(snapshots).where(F.isnotnull("membership"))
+    hints = {
+        "tag": products.select(*PRODUCT, F.posexplode("tags").alias("place", "text")),
+        "collection": memberships.select(*PRODUCT, _specificity().alias("specificity"), F.col("title").alias("text")),
+        "text": products.select(*PRODUCT, whole_text.alias("text")),
+    }
+    texts = union_all(
+        rows.withColumns({"source": F.lit(source), "turn": F.lit(turn), "form": matching_form("text")})
+        for turn, (source, rows) in enumerate(hints.items())
     )
+    label = F.coalesce("entry.subcategory", first_matching_rule("form", taxonomy.rules("subcategory")))
+    known = taxonomy.look_up(texts, "form", "entry", salt_by=PRODUCT)
+    labelled = known.withColumn("label", F.when(F.col("entry.is_brand"), None).otherwise(label))
+    order = F.when(F.isnotnull("label"), F.struct("turn", "place", "specificity"))
+    return labelled.groupBy(*PRODUCT).agg(F.min_by(F.struct("label", "source"), order).alias("found"))
 
 
-def explode_variants(snapshots: DataFrame, profiles: DataFrame, *, first_only: bool = False) -> DataFrame:
-    """One listing per variant of each product as last seen, or only for its first variant.
+def categories_from_tags(snapshots: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each product's ``subcategory``, the ``source`` that gave it, and the shared ``category`` that keywords suggest.
 
-    Variants inherit the product's title, image and brand. ``problem`` says why one cannot be listed.
+    Shops classify by tags first, so those are asked before the collections, from the most specific on, and the text
+    last. If the taxonomy knows none of them, the shop's own primary collection is the ``fallback``.
     """
+    products = latest_per_key(snapshots.select(*PRODUCT, "snapshot_id", "title", "tags", "body_html"), PRODUCT, LATEST)
+    own = primary_collection(snapshots).select(*PRODUCT, F.col("category").alias("own"))
+    fallback = record(label=F.col("own"), source=F.when(F.isnull("own"), "none").otherwise("fallback"))
+    chosen = F.coalesce("found", fallback)
+    found = _subcategories(products, snapshots, taxonomy)
+    joined = products.join(own, list(PRODUCT)).join(found, list(PRODUCT), "left")
+    stored = materialize(
+        joined.select(*PRODUCT, chosen.label.alias("subcategory"), chosen.source.alias("source"), "tags"), "labels"
+    )
+    words = replace(F.lower(F.concat_ws(" ", "subcategory", "tags")), " ", "-")
+    return label_by_phrase(stored, PRODUCT, [words], taxonomy.phrases("category_keyword"), "category").drop("tags")
+
+
+def _shared_by_variants(products: DataFrame, profiles: DataFrame) -> DataFrame:
+    tagged_out = F.exists("tags", lambda tag: tag.rlike("(?i)out-of-stock|out of stock"))
+    return apply_seller_profiles(products, profiles, "feed").withColumns(
+        {
+            "product_title": clean_or_null("title"),
+            "brand": clean_or_null("vendor"),
+            "product_url": F.concat("shop_url", F.lit("/products/"), "handle"),
+            "product_image": F.get(F.filter("images", lambda image: ~is_blank(image)), 0),
+            "tagged_out": F.coalesce(tagged_out, F.lit(False)),
+            "price_divisor": F.when(has_setting("minor_units"), 100).otherwise(1),
+        }
+    )
+
+
+def _variants(products: DataFrame, profiles: DataFrame, *also: str, first_only: bool = False) -> DataFrame:
     variants = F.slice("variants", 1, 1) if first_only else F.col("variants")
     current, old = F.col("current_price"), F.col("compare_at")
     higher_old = F.when(old > current, old)
@@ -105,7 +147,7 @@ def explode_variants(snapshots: DataFrame, profiles: DataFrame, *, first_only: b
         .when(F.isnull("image_url"), "no image")
     )
     return (
-        _current_products(snapshots, profiles)
+        _shared_by_variants(products, profiles)
         .select("*", F.posexplode(variants).alias("variant_index", "variant"))
         .withColumns(
             {
@@ -128,7 +170,37 @@ def explode_variants(snapshots: DataFrame, profiles: DataFrame, *, first_only: b
             F.when(F.col("variant.available") & ~F.col("tagged_out"), IN_STOCK)
             .otherwise(OUT_OF_STOCK)
             .alias("availability"),
-            "category",
+            *also,
             problem.alias("problem"),
         )
     )
+
+
+def explode_variants(snapshots: DataFrame, profiles: DataFrame, *, first_only: bool = False) -> DataFrame:
+    """One listing per variant of each product as last seen, or only for its first variant.
+
+    Variants inherit the product's title, image and brand. ``problem`` says why one cannot be listed.
+    """
+    described = snapshots.select(*PRODUCT, "snapshot_id", "shop_url", "title", "vendor", "tags", "images", "variants")
+    products = lookup(latest_per_key(described, PRODUCT, LATEST), primary_collection(snapshots), PRODUCT)
+    return _variants(products, profiles, "category", first_only=first_only)
+
+
+def observed_variants(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Like :func:`explode_variants`, for every sighting: with ``snapshot_id``, ``fetched_at`` and ``grams``."""
+    return _variants(snapshots, profiles, "snapshot_id", "fetched_at", "variant.grams")
+
+
+def variants_as_raw_listings(variants: DataFrame, categories: DataFrame) -> DataFrame:
+    """:func:`observed_variants` that have a ``listing_id``, with their :func:`categories_from_tags`, for cleaning."""
+    fields = {
+        "title": F.col("title"),
+        "product_seller": F.col("feed"),
+        **{f"product_{name}": plain_numeral(name) for name in ("current_price", "old_price")},
+        **{f"product_{name}": F.col(name) for name in ("url", "image_url", "availability", "brand")},
+        **{f"product_{name}": F.col(name) for name in ("category", "subcategory")},
+        **{f"product_{part}": gigabytes(f"{part}_gb") for part in ("ram", "storage")},
+        "product_weight": F.when(F.col("grams") > 0, F.concat("grams", F.lit(" g"))),
+    }
+    labelled = lookup(variants, categories, PRODUCT, salt_by=["listing_id"])
+    return fetched_listings(extract_memory_storage(labelled), fields)

@@ -111,6 +111,12 @@ def primary_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return storefronts.primary_collection(read_table(spark, data_dir, "storefront_products"))
 
 
+def categories_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop product's subcategory from its tags, collections or text, and the shared category that it maps to."""
+    snapshots = read_table(spark, data_dir, "storefront_products")
+    return storefronts.categories_from_tags(snapshots, load_taxonomy(spark, data_dir))
+
+
 def storefront_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One listing per usable variant of the shops' products, which is also exported as CSV and JSON."""
     snapshots, profiles = (read_table(spark, data_dir, name) for name in ("storefront_products", "seller_profiles"))

@@ -1,15 +1,8 @@
-WITH memberships AS (
-    SELECT feed, handle, collection.title AS name, collection.products_count AS size,
-        collection.handle IN ('all', 'best-sellers', 'new-releases', 'newly-restocked', 'featured', 'top-deals',
-            'deal-of-the-day', 'under-500', 'under-1000', 'under-5000', 'last-piece', 'exclusive-products', 'pre-order')
-            AS is_marketing
-    FROM storefront_products WHERE NOT {{ blank(collection.handle) }} AND NOT {{ blank(collection.title) }}
-    QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY feed, handle, collection.handle)
-), products AS (
+WITH products AS (
     SELECT feed, handle, if({{ blank(product_type) }}, NULL, product_type) AS product_type FROM storefront_products
     QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY feed, handle)
 )
 SELECT feed, handle, count(name)::INT AS collection_count,
     coalesce(string_agg(name, ' | ' ORDER BY name), '') AS collections,
     coalesce(first(name ORDER BY is_marketing, size NULLS LAST, length(name), name), product_type) AS category
-FROM products LEFT JOIN memberships USING (feed, handle) GROUP BY feed, handle, product_type
+FROM products LEFT JOIN {{ collection_memberships }} USING (feed, handle) GROUP BY feed, handle, product_type
