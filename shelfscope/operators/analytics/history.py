@@ -5,14 +5,16 @@ A series is one product at one seller. Rows whose URL is a placeholder belong to
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import is_blank, is_placeholder
 from shelfscope.functions.title_keys import name_key
+from shelfscope.operators.joins import lookup
 from shelfscope.operators.relational import keep, latest_per_key
 from shelfscope.operators.series import Running, with_earlier
-from shelfscope.operators.warehouse.star import OBSERVATION_ORDER, fact_product
+from shelfscope.operators.warehouse.star import OBSERVATION_ORDER, dim_product, fact_product
+from shelfscope.operators.warehouse.wide import coerce_report_types
 
 SERIES = ("product_sk", "seller_sk")
 MOMENT = ("date_id", "time_id")
@@ -105,3 +107,26 @@ def cross_seller_price_comparison(staged: DataFrame) -> DataFrame:
         )
         .drop("cheapest")
     )
+
+
+def category_price_index(staged: DataFrame) -> DataFrame:
+    """Each category's monthly price level, from 100, on offers that were also priced the month before.
+
+    A month's ratio is the geometric mean of those offers' price changes, and the index chains the ratios. So products
+    that come and go do not pass for a trend. An offer's price in a month is the last one observed.
+    """
+    price, month = F.col("product_current_price"), F.col("month_start")
+    day = F.regexp_replace(F.col("date_id").cast("string"), r"(\d\d)(\d\d)\z", "-$1-$2").try_cast("date")
+    priced = _observations(staged, "product_current_price").where((price > 0) & (price < float("inf")))
+    dated = priced.where(F.col("date_id").between(10**7, 10**8 - 1)).withColumn("month_start", F.trunc(day, "month"))
+    monthly = latest_per_key(dated.where(month.isNotNull()), [*SERIES, "month_start"], MOMENT)
+
+    before = F.lag(F.struct(month, price)).over(Window.partitionBy(*SERIES).orderBy(month))
+    change = F.when(F.add_months(before.month_start, 1) == month, F.ln(price) - F.ln(before.product_current_price))
+    categories = coerce_report_types(dim_product(staged, prunable=True).select("product_sk", "product_category"))
+    offers = lookup(monthly.withColumn("change", change), categories, ["product_sk"], salt_by=["seller_sk"])
+    months = offers.groupBy(F.col("product_category").alias("category"), month).agg(
+        F.count("*").alias("offers"), F.count("change").alias("matched_offers"), F.avg("change").alias("change")
+    )
+    so_far = F.coalesce(F.sum("change").over(Window.partitionBy("category").orderBy(month)), F.lit(0.0))
+    return months.withColumns({"monthly_ratio": F.exp("change"), "price_index": 100 * F.exp(so_far)}).drop("change")

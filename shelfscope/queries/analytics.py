@@ -124,3 +124,8 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_seller_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest prices of the same product at different sellers, and the cheapest offer."""
     return history.cross_seller_price_comparison(staged_listings(spark, data_dir))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly price level on like-for-like offers."""
+    return history.category_price_index(staged_listings(spark, data_dir))
