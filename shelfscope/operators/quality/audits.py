@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import record
-from shelfscope.operators.quality.checks import broken_rules
+from shelfscope.operators.quality.checks import Tables, broken_rules, valid_url
 from shelfscope.operators.quality.suites import CONTRADICTIONS, FACT, consistency_checks
 from shelfscope.operators.relational import union_all
 from shelfscope.operators.warehouse.star import DIMENSION_KEYS, GRAIN, Star
 
+URL_COLUMNS = ("product_url", "product_image_url")
 FACT_KEYS = ("fact_id", "product_sk", "seller_sk")
 
 
@@ -75,3 +76,17 @@ def source_freshness(staged: DataFrame, today: date, warn_after_days: int = 3, f
         rows.select(F.lit(scope).alias("scope"), "*", age.alias("age_days"), status.alias("status"))
         for scope, rows in {"seller": sellers, "table": table}.items()
     )
+
+
+def invalid_urls(tables: Tables) -> DataFrame:
+    """Each product or image link that fails the URL test, with how many rows of each table and column hold it."""
+
+    def failing(table: str) -> DataFrame:
+        links = [
+            record(column_name=F.lit(column), url_value=F.when(F.expr(valid_url(table, column).failing), F.col(column)))
+            for column in URL_COLUMNS
+        ]
+        return tables[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*links)))
+
+    values = union_all(map(failing, tables)).where(F.isnotnull("url_value"))
+    return values.groupBy("table_name", "column_name", "url_value").agg(F.count("*").alias("failures"))

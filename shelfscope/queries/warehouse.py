@@ -1,5 +1,6 @@
 """The star schema and its tests."""
 
+import uuid
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from shelfscope.functions.temporal import utc_literal
 from shelfscope.operators.quality import audits, suites
 from shelfscope.operators.quality.checks import quality_report
+from shelfscope.operators.relational import union_all
 from shelfscope.operators.warehouse import star, wide
 from shelfscope.plans import marts
-from shelfscope.queries.inputs import staged_listings, staged_star
+from shelfscope.queries.inputs import RUN_TIME, staged_listings, staged_star
+from shelfscope.sources.external import CatalogTable, load_warehouse
 from shelfscope.sources.stored import StoredTable
+from shelfscope.sources.tables import read_table
 from shelfscope.sources.workspace import new_folder
 
 SECOND_LOAD_FROM = datetime(2026, 7, 1)
@@ -77,6 +81,28 @@ def upsert_dim_product(spark: SparkSession, data_dir: str, second_from: datetime
     return star.with_merge_outcome(marts.upsert_dim_product(table, staged.where(~_loaded_before(second_from)), 2), 2)
 
 
+def warehouse_load(spark: SparkSession, data_dir: str, second_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+    """What a lake table and two warehouse tables hold after two loads of staging and a retry of the second."""
+    staged = staged_listings(spark, data_dir)
+    namespace, folder = f"loads_{uuid.uuid4().hex}", new_folder(spark, "loads")
+    tables = {name: CatalogTable(spark, namespace, name, folder) for name in ("lake", "warehouse", "warehouse_replace")}
+    loads = {1: staged.where(_loaded_before(second_from)), 2: staged.where(~_loaded_before(second_from))}
+    for number in (1, 2, 2):
+        tables["lake"].deliver(loads[number], number)
+        load_warehouse(loads[number], tables["warehouse"], number, RUN_TIME)
+        load_warehouse(loads[number], tables["warehouse_replace"], number, RUN_TIME, "replace")
+    stored = union_all(table.read().withColumn("target", F.lit(name)) for name, table in tables.items())
+    return stored.groupBy("target", "load_number", "product_seller").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("row_id").alias("distinct_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.sum("product_current_price").alias("price_total"),
+        F.sum(F.octet_length("product_name")).alias("name_bytes"),
+    )
+
+
 def staging_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of staged rows that fail each column test."""
     report = quality_report({suites.STAGING: staged_listings(spark, data_dir)}, suites.staging_checks())
@@ -110,6 +136,12 @@ def orphan_facts(spark: SparkSession, data_dir: str, dimensions_built_at: dateti
     return audits.orphan_facts(replace(stale, fact_product=star.fact_product(staged, prunable=True), staged=staged))
 
 
+def invalid_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product and image links in bronze, staging and the product dimension that are no web addresses."""
+    tables = {name: read_table(spark, data_dir, name) for name in ("raw_listings", "staged_listings")}
+    return audits.invalid_urls({**tables, "dim_product": staged_star(spark, data_dir).dim_product})
+
+
 def grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, staged rows against facts, and how many observations repeat or conflict."""
     return audits.grain_reconciliation(staged_listings(spark, data_dir))

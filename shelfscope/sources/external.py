@@ -1,21 +1,87 @@
 """Tables in a Spark catalog or in another warehouse, reached through whichever connector is installed."""
 
-from collections.abc import Mapping, Sequence
+import logging
+import re
+from collections.abc import Mapping
 from datetime import datetime
+from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.functions.matching import sql_text
 from shelfscope.operators.cleaning.calendar import clamp_temporal
+from shelfscope.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
 
-def append_table(rows: DataFrame, name: str, table_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Append to a catalog table such as ``lake.silver.products``, creating it and its namespace on first use."""
-    if namespace := name.rpartition(".")[0]:
-        rows.sparkSession.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-    rows.write.saveAsTable(name, format=table_format, mode="append", partitionBy=list(partition_by) or None)
+Mode = Literal["append", "replace"]
+
+
+def _lower_case(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def _loadable(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows with upper-case names, and with ``as_of`` for the dates that a warehouse cannot hold."""
+    return clamp_temporal(rows, as_of).toDF(*(name.upper() for name in rows.columns))
+
+
+class CatalogTable:
+    """A Parquet table in the session's catalog, which any SQL user can read, with a partition per ``load_number``.
+
+    A load's files are stored whole before the catalog learns of them. Replacing only drops the earlier partitions from
+    the catalog, so no file is ever removed. A new namespace lies in ``folder``, by default in Spark's warehouse folder.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, name: str, folder: str | None = None):
+        if not re.fullmatch(r"\w+\.\w+", f"{namespace}.{name}", re.ASCII):
+            raise ValueError("namespace and name may hold only letters, digits and underscores")
+        self._spark, self._namespace, self._table, self._folder = spark, namespace, name, folder
+        self.name = f"`{namespace}`.`{name}`"
+
+    def _files(self) -> StoredTable:
+        location = f"LOCATION {sql_text(self._folder)}" if self._folder else ""
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self._namespace}` {location}")
+        root = unquote(self._spark.catalog.getDatabase(self._namespace).locationUri)
+        return StoredTable(self._spark, f"{root}/{self._table.lower()}")
+
+    def deliver(self, rows: DataFrame, load_number: int, mode: Mode = "append") -> int:
+        """Store a load, creating namespace and table on first use, and return the rows written: 0 on a retry."""
+        if mode not in ("append", "replace"):
+            raise ValueError(f"unknown mode {mode!r}")
+        files = self._files()
+        is_retry = any(batch.number == load_number for batch in files.batches())
+        stored = (files.append if mode == "append" else files.replace)(rows, load_number)
+        number = "LOAD_NUMBER" if "".join(rows.columns).isupper() else "load_number"
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({stored.schema.toDDL()}, {number} int) USING parquet "
+            f"PARTITIONED BY ({number}) LOCATION {sql_text(files.path)}"
+        )
+        live = files.live_batches()
+        if replaced := [f"PARTITION ({number} = {batch.number})" for batch in files.batches() if batch not in live]:
+            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(replaced)}")
+        places = {batch.number: sql_text(f"{files.path}/{batch.folder}") for batch in live}
+        added = " ".join(f"PARTITION ({number} = {load}) LOCATION {place}" for load, place in places.items())
+        self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+        self._spark.catalog.refreshTable(self.name)
+        written = 0 if is_retry else stored.count()
+        log.info("Load %d wrote %d rows to %s", load_number, written, self.name)
+        return written
+
+    def read(self) -> DataFrame:
+        """The table by its name, with lower-case columns."""
+        return _lower_case(self._spark.table(self.name))
 
 
 def load_warehouse(
+    rows: DataFrame, table: CatalogTable, load_number: int, as_of: datetime, mode: Mode = "append"
+) -> int:
+    """Deliver a load in a warehouse's conventions: upper-case names, and ``as_of`` for dates out of range."""
+    return table.deliver(_loadable(rows, as_of), load_number, mode)
+
+
+def load_through_connector(
     rows: DataFrame, connector: str, options: Mapping[str, str], as_of: datetime, *, truncate: bool = False
 ) -> None:
     """Append from the executors through a connector such as ``jdbc``, creating the table if need be.
@@ -25,12 +91,10 @@ def load_warehouse(
     """
     if truncate and "path" in map(str.lower, options):
         raise ValueError("only a database table can be truncated, not a path")
-    loadable = clamp_temporal(rows, as_of).toDF(*(name.upper() for name in rows.columns))
-    writer = loadable.write.format(connector).options(**options)
+    writer = _loadable(rows, as_of).write.format(connector).options(**options)
     writer.option("truncate", truncate).mode("overwrite" if truncate else "append").save()
 
 
-def scan_warehouse(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:
+def scan_through_connector(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:
     """Read a table through a connector, with lower-case names. Large ``jdbc`` ones need its partition options."""
-    rows = spark.read.format(connector).options(**options).load()
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    return _lower_case(spark.read.format(connector).options(**options).load())

@@ -155,19 +155,13 @@ def test_messages_survive_the_kafka_layout(spark, awkward_dir):
     assert_same_rows(received.drop("message_id"), messages.drop("file_id"))
 
 
-def test_a_catalog_table_is_created_and_then_appended_to(spark):
-    for _ in range(2):
-        external.append_table(frame(spark, "id int, title string", TRICKY), "lake.products", partition_by=["id"])
-    assert_same_rows(spark.table("lake.products").select("id", "title"), TRICKY * 2)
-
-
 def test_a_warehouse_load_upper_cases_names_and_clamps_dates(spark, tmp_path):
     options = {"path": str(tmp_path / "warehouse")}
     rows = spark.sql("SELECT 1 AS id, TIMESTAMP_NTZ '+20000-01-01 00:00:00' AS seen_at")
     for _ in range(2):
-        external.load_warehouse(rows, "parquet", options, RUN_TIME)
+        external.load_through_connector(rows, "parquet", options, RUN_TIME)
     with pytest.raises(ValueError, match="not a path"):
-        external.load_warehouse(rows, "parquet", options, RUN_TIME, truncate=True)
+        external.load_through_connector(rows, "parquet", options, RUN_TIME, truncate=True)
     assert spark.read.parquet(options["path"]).columns == ["ID", "SEEN_AT"]
-    loaded = external.scan_warehouse(spark, "parquet", options)
+    loaded = external.scan_through_connector(spark, "parquet", options)
     assert [row.asDict() for row in loaded.collect()] == [{"id": 1, "seen_at": datetime(2027, 1, 5)}] * 2
