@@ -7,13 +7,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.analytics.filters import ListingFilter
 from shelfscope.operators.analytics.metrics import DIMENSIONS, METRICS, TIME_DIMENSION, query_metrics
 from shelfscope.operators.cleaning.chain import CleaningRules
-from shelfscope.plans.batch_load import batch_load
+from shelfscope.operators.extraction.site_rules import load_site_rules
+from shelfscope.operators.extraction.specifications import load_attribute_rules
+from shelfscope.plans.batch_load import batch_load, bulk_load, load_saved_pages, load_storefronts
 from shelfscope.plans.dashboard import refresh_dashboard
 from shelfscope.plans.imputation import configured_models, impute_with_predictors
 from shelfscope.plans.marts import Marts
@@ -93,12 +96,22 @@ def _refresh(options: Options) -> int:
 
 
 def _load(options: Options) -> int:
-    """Load files of any layout straight into the warehouse; exits with 1 if a test failed."""
+    """Load files, shop feeds or saved pages straight into the warehouse; exits with 1 if a seller or a test failed."""
     spark, marts = _session(), _marts(options)
     staging = Staging(spark, f"{options.warehouse}/staging", _history(options))
-    batch_load(_files(options), _rules(options), staging, new_folder(spark, "records"))
+    job, failed_sellers = (_rules(options), staging, new_folder(spark, "records"), options.number), {}
+    if options.sellers is not None:
+        failed_sellers = bulk_load(spark, options.sellers, *job).failed
+    elif options.storefronts:
+        load_storefronts(read_table(spark, options.data_dir, "storefront_products"), *job)
+    elif options.pages:
+        payloads = read_table(spark, options.data_dir, "landed_payloads")
+        site_rules = load_site_rules(options.site_rules and options.site_rules.read_text("utf-8"))
+        load_saved_pages(payloads, site_rules, *job, attribute_rules=load_attribute_rules())
+    else:
+        batch_load(_files(options), *job)
     marts.rebuild(staging.read())
-    return _show_faults(marts.run_tests(staging.read()))
+    return _show_faults(marts.run_tests(staging.read())) or int(bool(failed_sellers))
 
 
 def _metrics(options: Options) -> None:
@@ -133,6 +146,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--with-history", action="store_true", help="start staging from the staged_listings table")
         command.add_argument("--skip-model", action="store_true", help="fill missing labels with defaults only")
         command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="time of the run")
+    source = load.add_mutually_exclusive_group()
+    source.add_argument("--sellers", type=json.loads, help='large files by seller, as in {"shop": "/in/shop.csv"}')
+    source.add_argument("--storefronts", action="store_true", help="load the shops' product feeds")
+    source.add_argument("--pages", action="store_true", help="load the saved pages and API responses")
+    load.add_argument("--site-rules", type=Path, help="JSON file of rules for --pages, in place of the bundled ones")
+    load.add_argument("--number", type=int, help="number of the load; a retry under the same one adds nothing")
     refresh.add_argument("--validate-only", action="store_true", help="check the files and stop")
 
     metrics.add_argument("--metrics", nargs="+", choices=METRICS, default=list(METRICS))

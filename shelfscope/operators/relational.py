@@ -83,13 +83,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort rows that are costly to work on afterwards, without merging them into fewer partitions than cores."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-
-
 def next_id(existing: DataFrame, column: str) -> Column:
     """The lowest id above all those in a column, as a subquery; 0 if there are none."""
     return existing.agg(F.coalesce(F.max(column) + 1, F.lit(0))).scalar()

@@ -76,12 +76,13 @@ class Star:
             dimension = materialize(dimension, "dimension")
         if not salted or is_small(dimension):
             return lookup(facts, dimension, [key])
-        hot = hot_keys(self.fact_product if self.staged is None else _with_surrogate_keys(self.staged), [key])
+        hot = hot_keys(self.fact_product if self.staged is None else with_surrogate_keys(self.staged), [key])
         other_keys = [name for name in DIMENSION_KEYS.values() if name != key]
         return lookup(facts, dimension, [key], salt_by=other_keys if hot else [], hot=hot)
 
 
-def _with_surrogate_keys(rows: DataFrame) -> DataFrame:
+def with_surrogate_keys(rows: DataFrame) -> DataFrame:
+    """Add the keys of the product and seller dimensions to staged rows."""
     return rows.withColumns({"product_sk": F.md5("product_url"), "seller_sk": F.md5("product_seller")})
 
 
@@ -89,11 +90,11 @@ def fact_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """One row per product, seller and second; where staging has several, the last one loaded counts."""
     fact_id = F.md5(F.concat_ws("", "product_url", "date_id", "time_id", "product_seller"))
     latest = latest_per_key(staged.select(*GRAIN, "row_id", *FACT_VALUES), GRAIN, ["row_id"], prunable=prunable)
-    return _with_surrogate_keys(latest).select(fact_id.alias("fact_id"), *DIMENSION_KEYS.values(), *FACT_VALUES)
+    return with_surrogate_keys(latest).select(fact_id.alias("fact_id"), *DIMENSION_KEYS.values(), *FACT_VALUES)
 
 
 def _product_observations(staged: DataFrame) -> DataFrame:
-    return _with_surrogate_keys(staged).select("product_sk", *PRODUCT_ATTRIBUTES, *OBSERVATION_ORDER)
+    return with_surrogate_keys(staged).select("product_sk", *PRODUCT_ATTRIBUTES, *OBSERVATION_ORDER)
 
 
 def dim_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:

@@ -1,37 +1,136 @@
-"""Loading sellers' files and saved pages straight into staging, without the topic."""
+"""Loading sellers' files, saved pages and shop feeds straight into staging, without the topic.
 
-from collections.abc import Sequence
+Every job appends one load and keeps what it read on the way in a new ``folder``. Give it a ``load_number``, and a retry
+under the same number adds nothing.
+"""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.temporal import run_time
+from shelfscope.operators.catalog.storefronts import categories_from_tags, observed_variants, variants_as_raw_listings
 from shelfscope.operators.cleaning.chain import CleaningRules, clean_listings
 from shelfscope.operators.extraction.site_rules import SiteRule, as_raw_listings, extract_by_site_rules
-from shelfscope.operators.relational import in_order, with_ids
+from shelfscope.operators.extraction.specifications import AttributeRule
+from shelfscope.operators.numbering import number_records
+from shelfscope.operators.relational import with_schema
+from shelfscope.schemas import LISTING_FIELDS, ddl
 from shelfscope.sources.feeds import conform_feed_records
+from shelfscope.sources.files import scan_seller_files
 from shelfscope.sources.rejects import set_aside
 from shelfscope.sources.staging import Staging
+from shelfscope.sources.workspace import concurrently
+
+log = logging.getLogger(__name__)
+
+_SELLER_RECORDS = f"seller string, feed_number int, position bigint, {ddl(dict.fromkeys(LISTING_FIELDS, 'string'))}"
+
+
+class BulkLoad(NamedTuple):
+    """The ``staged`` rows of a load, the sellers that were ``loaded``, and why each of the others ``failed``."""
 
+    staged: DataFrame
+    loaded: list[str]
+    failed: dict[str, str]
 
-def batch_load(files: DataFrame, rules: CleaningRules, staging: Staging, folder: str) -> DataFrame:
-    """Conform and clean files of any layout, append them to staging as one load, and return that load.
 
-    The conformed records are kept in the new ``folder``, beside what could not be read, which does not stop the rest.
+class StorefrontLoad(NamedTuple):
+    """The ``staged`` rows of a load, the usable ``variants`` with their ``listing_id``, and how many were not."""
+
+    staged: DataFrame
+    variants: DataFrame
+    dropped: int
+
+
+def batch_load(
+    files: DataFrame, rules: CleaningRules, staging: Staging, folder: str, load_number: int | None = None
+) -> DataFrame:
+    """Conform and clean files of any layout and return the load. What cannot be read does not stop the rest."""
+    readable = set_aside(conform_feed_records(files), folder, "unreadable files and records").accepted
+    numbered = number_records(readable, "file_id", "record_index")
+    raw = numbered.withColumnsRenamed({"feed": "seller", "landed_at": "datetimezone"})
+    return staging.append(clean_listings(raw, rules), rules.as_of, load_number)
+
+
+def bulk_load(
+    spark: SparkSession,
+    seller_files: Mapping[str, str | list[str]],
+    rules: CleaningRules,
+    staging: Staging,
+    folder: str,
+    load_number: int | None = None,
+    *,
+    id_column: str | None = None,
+    skip_model: bool = False,
+) -> BulkLoad:
+    """Load each seller's files, of any size, as one batch. Missing or unreadable files fail only their own seller.
+
+    Each seller's records are first stored by a job of their own, and all of them are then cleaned by one plan.
+
+    Args:
+        id_column: A column of the files whose values are unique across sellers and rise in the order of writing.
+            Without one, records are numbered as they are read.
+        skip_model: Fill missing categories and brands with defaults, whatever ``rules.impute`` is.
     """
-    records = conform_feed_records(in_order(files, "file_id"))
-    numbered = records.withColumn("listing_id", F.monotonically_increasing_id())
-    readable = set_aside(numbered, folder, "unreadable files and records").accepted
-    raw = readable.withColumnsRenamed({"feed": "seller", "landed_at": "datetimezone"})
-    return staging.append(clean_listings(raw, rules), rules.as_of)
+    paths = {seller: f"{folder}/{number}" for number, seller in enumerate(seller_files)}
+
+    def land(number: int, seller: str) -> str | None:
+        try:
+            records = scan_seller_files(spark, seller_files[seller], id_column)
+            records.withColumns({"seller": F.lit(seller), "feed_number": F.lit(number)}).write.parquet(paths[seller])
+        except (PySparkException, Py4JJavaError) as error:
+            return str(getattr(error, "java_exception", error)).splitlines()[0]
+        return None
+
+    faults = concurrently(spark, [partial(land, *numbered) for numbered in enumerate(seller_files)])
+    failed = {seller: fault for seller, fault in zip(seller_files, faults, strict=True) if fault}
+    loaded = [seller for seller in seller_files if seller not in failed]
+    records = with_schema(spark.range(0).select(), _SELLER_RECORDS)
+    if loaded:
+        records = spark.read.schema(_SELLER_RECORDS).parquet(*(paths[seller] for seller in loaded))
+    if id_column:
+        raw = records.withColumnRenamed("position", "listing_id")
+    else:
+        raw = number_records(records, "feed_number", "position")
+    raw = raw.withColumn("datetimezone", run_time(rules.as_of)).drop("feed_number", "position")
+    cleaned = clean_listings(raw, rules.without_model() if skip_model else rules)
+    staged = staging.append(cleaned, rules.as_of, load_number)
+    log.info("Loaded %d sellers: %s", len(loaded), ", ".join(loaded))
+    for seller, fault in failed.items():
+        log.warning("Seller %s was not loaded: %s", seller, fault)
+    return BulkLoad(staged, loaded, failed)
 
 
 def load_saved_pages(
-    payloads: DataFrame, site_rules: Sequence[SiteRule], rules: CleaningRules, staging: Staging, folder: str
+    payloads: DataFrame,
+    site_rules: Sequence[SiteRule],
+    rules: CleaningRules,
+    staging: Staging,
+    folder: str,
+    load_number: int | None = None,
+    *,
+    attribute_rules: Sequence[AttributeRule] = (),
 ) -> DataFrame:
-    """Extract and clean the listings in saved responses, append them to staging as one load, and return that load.
+    """Extract and clean the listings in saved responses and return the load."""
+    extracted = extract_by_site_rules(payloads, site_rules, attribute_rules)
+    products = set_aside(extracted, folder, "records that are no product").accepted
+    raw = as_raw_listings(number_records(products, "fetch_id", "record_index"))
+    return staging.append(clean_listings(raw, rules), rules.as_of, load_number)
 
-    What was extracted is kept in the new ``folder``, beside the records that are no product.
-    """
-    products = set_aside(extract_by_site_rules(payloads, site_rules), folder, "records that are no product").accepted
-    raw = as_raw_listings(with_ids(products, "listing_id", ["fetch_id", "record_index"], F.lit(0)))
-    return staging.append(clean_listings(raw, rules), rules.as_of)
+
+def load_storefronts(
+    snapshots: DataFrame, rules: CleaningRules, staging: Staging, folder: str, load_number: int | None = None
+) -> StorefrontLoad:
+    """Clean every sighting of every variant in shops' product feeds, which leaves one observation per day."""
+    usable, _, dropped = set_aside(observed_variants(snapshots, rules.profiles), folder, "unusable variants")
+    variants = number_records(usable, "snapshot_id", "variant_index")
+    raw = variants_as_raw_listings(variants, categories_from_tags(snapshots, rules.taxonomy))
+    cleaned = clean_listings(raw.withColumn("timestamp_timezone", F.lit(rules.market.time_zone)), rules)
+    return StorefrontLoad(staging.append(cleaned, rules.as_of, load_number), variants, dropped)

@@ -58,7 +58,7 @@ def daily_refresh(
     if validate_only:
         return Refresh(validation)
 
-    topic.publish(files)
+    topic.publish(files, validation)
     bronze = Bronze(spark, f"{folder}/bronze")
     bronze.ingest(topic.subscribe(), run_number=len(report.batches()))
     silver = Silver(spark, f"{folder}/silver")

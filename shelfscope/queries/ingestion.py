@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.extraction.site_rules import load_site_rules
-from shelfscope.plans.batch_load import batch_load, load_saved_pages
+from shelfscope.operators.extraction.specifications import load_attribute_rules
+from shelfscope.operators.joins import lookup
+from shelfscope.operators.warehouse.star import DIMENSION_KEYS, fact_product, with_surrogate_keys
+from shelfscope.plans.batch_load import batch_load, load_saved_pages, load_storefronts
 from shelfscope.plans.refresh import daily_refresh
 from shelfscope.queries.inputs import RUN_TIME, cleaning_rules, read_to_parse, staged_listings
-from shelfscope.schemas import LISTING_FIELDS, STAGING_COLUMNS
+from shelfscope.schemas import LISTING_FIELDS, LOAD_REPORT_COLUMNS, STAGING_COLUMNS
 from shelfscope.sources import feeds
 from shelfscope.sources.rejects import set_aside
 from shelfscope.sources.staging import Staging
+from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.sources.topic import FileTopic
 from shelfscope.sources.workspace import new_folder
@@ -45,22 +49,39 @@ def conform_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging rows that sellers' files of every format give when loaded directly, without the topic."""
     folder = new_folder(spark, "batch-load")
-    files, rules = read_table(spark, data_dir, "feed_files"), cleaning_rules(spark, data_dir)
+    files, rules = read_to_parse(spark, data_dir, "feed_files"), cleaning_rules(spark, data_dir)
     return batch_load(files, rules, Staging(spark, f"{folder}/staging"), f"{folder}/records").select(*STAGING_COLUMNS)
 
 
-def saved_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging rows that saved pages and API responses give when extracted by site rules and cleaned."""
+def saved_page_load(spark: SparkSession, data_dir: str, rules_json: str | None = None) -> DataFrame:
+    """The staging rows that saved pages and API responses give under the given site rules or the bundled ones."""
     folder = new_folder(spark, "page-load")
-    payloads, rules = read_to_parse(spark, data_dir, "landed_payloads"), cleaning_rules(spark, data_dir)
-    staging = Staging(spark, f"{folder}/staging")
-    return load_saved_pages(payloads, load_site_rules(), rules, staging, f"{folder}/records").select(*STAGING_COLUMNS)
+    return load_saved_pages(
+        read_to_parse(spark, data_dir, "landed_payloads"),
+        load_site_rules(rules_json),
+        cleaning_rules(spark, data_dir),
+        Staging(spark, f"{folder}/staging"),
+        f"{folder}/records",
+        attribute_rules=load_attribute_rules(),
+    ).select(*STAGING_COLUMNS)
+
+
+def storefront_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rows that the shops' product feeds give, each with its variant and its row of the stored facts."""
+    folder, keys = new_folder(spark, "storefront-load"), list(DIMENSION_KEYS.values())
+    snapshots, staging = read_to_parse(spark, data_dir, "storefront_products"), Staging(spark, f"{folder}/staging")
+    load = load_storefronts(snapshots, cleaning_rules(spark, data_dir), staging, f"{folder}/variants", load_number=1)
+    facts = StoredTable(spark, f"{folder}/fact_product").replace(fact_product(staging.read()))
+    # In the first load of a staging table, row ids equal listing ids.
+    variants = load.variants.select(F.col("listing_id").alias("row_id"), "snapshot_id", "variant_index")
+    staged = lookup(with_surrogate_keys(load.staged), facts.select("fact_id", *keys), keys, salt_by=["row_id"])
+    return lookup(staged, variants, ["row_id"]).select("snapshot_id", "variant_index", "fact_id", *LOAD_REPORT_COLUMNS)
 
 
 def publish_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed binary messages that the valid CSV files give, as published to a new topic."""
     topic = FileTopic(spark, new_folder(spark, "topic"))
-    topic.publish(read_table(spark, data_dir, "feed_files"))
+    topic.publish(read_to_parse(spark, data_dir, "feed_files"))
     return topic.read().select("file_id", F.col("message_key").cast("string"), "message_value")
 
 

@@ -103,6 +103,12 @@ CLOCK_COLUMNS = {
 }
 
 STAGING_COLUMNS = PRODUCT_COLUMNS | CALENDAR_COLUMNS | CLOCK_COLUMNS
+# What is shown of a load: each product in full, and the main calendar and clock attributes.
+LOAD_REPORT_COLUMNS = (
+    *PRODUCT_COLUMNS,
+    *("date_id", "date", "is_weekend", "is_holyday", "holyday_name", "season"),
+    *("time_id", "hour_24", "part_of_day"),
+)
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -80,14 +80,14 @@ def validate_feed_files(files: DataFrame) -> DataFrame:
     return _with_verdict(files).select("file_id", "feed", "status", "missing_columns", "row_count", "invalid_rows")
 
 
-def valid_records(files: DataFrame) -> DataFrame:
-    """One row per record of each valid CSV file, with its trimmed listing ``fields`` as an array.
+def listing_records(files: DataFrame) -> DataFrame:
+    """One row per record of each CSV file, with its ``record_index`` and its trimmed listing ``fields`` as an array.
 
     The files' other columns are kept, and the records of a file stay together and in order.
     """
-    records = F.explode(F.when(F.col("status") == "valid", F.col("_records")))
-    unnested = _with_verdict(files).withColumn("_record", records)
-    return unnested.select(*files.drop("content").columns, _csv_values("_record").alias("fields"))
+    unnested = _split_csv(files, LISTING_FIELDS).select("*", F.posexplode_outer("_records").alias("_index", "_record"))
+    columns = [*files.drop("content").columns, F.col("_index").alias("record_index")]
+    return unnested.where(F.isnotnull("_index")).select(*columns, _csv_values("_record").alias("fields"))
 
 
 def source_names(aliases: Aliases = FIELD_ALIASES) -> dict[str, tuple[str, ...]]:

@@ -11,7 +11,7 @@ from shelfscope.jvm import Folder
 from shelfscope.operators.extraction.fetches import HTTP_OK
 from shelfscope.operators.joins import lookup
 from shelfscope.operators.relational import union_all
-from shelfscope.schemas import ddl
+from shelfscope.schemas import LISTING_FIELDS, ddl
 from shelfscope.sources.feeds import FIELD_ALIASES, Aliases, source_names
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
@@ -39,7 +39,7 @@ def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV, JSON Lines and JSON files of a landing folder in the layout of ``feed_files``.
 
     A file directly in the folder names its feed itself, and one without any byte is not seen. Each file becomes one
-    value, so exports of hundreds of megabytes are better read by :func:`scan_seller_csv` or :func:`scan_json_records`.
+    value, so exports of hundreds of megabytes are better read by :func:`scan_seller_files`.
     """
     return _whole_files(spark, folder, ("csv", "jsonl", "json"))
 
@@ -63,7 +63,7 @@ def scan_landed_pages(spark: SparkSession, folder: str, plan: DataFrame) -> Data
     )
 
 
-def conform_listings(rows: DataFrame, aliases: Aliases = FIELD_ALIASES) -> DataFrame:
+def conform_listings(rows: DataFrame, aliases: Aliases = FIELD_ALIASES, *also: Column) -> DataFrame:
     """The listing fields, each the first non-blank value under one of its names, from a table of any layout."""
     absent = F.lit(None).cast("string")
 
@@ -71,7 +71,7 @@ def conform_listings(rows: DataFrame, aliases: Aliases = FIELD_ALIASES) -> DataF
         present = (F.col(name).cast("string") for name in names if name in rows.columns)
         return F.coalesce(*(non_empty(trimmed(value)) for value in present), absent)
 
-    return rows.select(*(first_value(names).alias(field) for field, names in source_names(aliases).items()))
+    return rows.select(*(first_value(names).alias(field) for field, names in source_names(aliases).items()), *also)
 
 
 def scan_seller_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -84,16 +84,33 @@ def scan_listing_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return conform_listings(scan_seller_csv(spark, path), aliases={})
 
 
-def scan_json_records(spark: SparkSession, path: str | list[str], aliases: Aliases = FIELD_ALIASES) -> DataFrame:
+def scan_json_records(
+    spark: SparkSession, path: str | list[str], aliases: Aliases = FIELD_ALIASES, also: Iterable[str] = ()
+) -> DataFrame:
     """JSON Lines files, or whole-file arrays if the path ends in ``.json``, with the known names read as text.
 
     Malformed JSON is an error here; ``conform_feed_records`` over :func:`scan_feed_files` goes on past it.
     """
-    names = {name: "string" for candidates in source_names(aliases).values() for name in candidates}
+    names = {name: "string" for candidates in (*source_names(aliases).values(), also) for name in candidates}
     whole_file = (path if isinstance(path, str) else path[0]).endswith(".json")
     return spark.read.schema(ddl(names)).json(path, multiLine=whole_file, mode="FAILFAST")
 
 
+def scan_seller_files(spark: SparkSession, path: str | list[str], id_column: str | None = None) -> DataFrame:
+    """The listing fields of one seller's CSV or JSON files, of any size, and each record's ``position``.
+
+    That is the value of ``id_column``, or else rises as the records are read. CSV files that have all the listing
+    fields arrive unchanged, with null for empty text; any other layout is conformed.
+    """
+    is_json = (path if isinstance(path, str) else path[0]).endswith((".json", ".jsonl"))
+    ids = [id_column] if id_column else []
+    rows = scan_json_records(spark, path, also=ids) if is_json else scan_seller_csv(spark, path)
+    position = (F.col(id_column).cast("bigint") if id_column else F.monotonically_increasing_id()).alias("position")
+    if is_json or not set(LISTING_FIELDS) <= set(rows.columns):
+        return conform_listings(rows, FIELD_ALIASES, position)
+    return rows.select(*(non_empty(field).alias(field) for field in LISTING_FIELDS), position)
+
+
 def union_seller_feeds(feeds: Mapping[str, DataFrame], aliases: Aliases = FIELD_ALIASES) -> DataFrame:
     """Several sellers' tables, of any layouts, as one table of ``seller`` and the listing fields."""
     return union_all(

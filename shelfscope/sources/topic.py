@@ -9,21 +9,30 @@ from pyspark.sql import functions as F
 from shelfscope.functions.avro import decode_record, encode_record
 from shelfscope.functions.temporal import to_utc
 from shelfscope.operators.cleaning.defaults import UNKNOWN_SELLER
-from shelfscope.operators.relational import in_order, next_id
+from shelfscope.operators.joins import broadcast_if_small
+from shelfscope.operators.numbering import running_offsets
+from shelfscope.operators.relational import next_id
 from shelfscope.schemas import LISTING_FIELDS, TABLE_SCHEMAS
-from shelfscope.sources.feeds import valid_records
+from shelfscope.sources.feeds import listing_records, validate_feed_files
 from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.tables import MAX_BYTES_PER_BATCH
+from shelfscope.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 MAX_KAFKA_PARTITIONS = 2**16
 
 
-def listing_messages(files: DataFrame) -> DataFrame:
-    """One message per record of each valid CSV file, timed by the file's arrival."""
+def listing_messages(files: DataFrame, validation: DataFrame | None = None) -> DataFrame:
+    """One message per record of each valid CSV file, timed by the file's arrival and numbered from 0 in file order.
+
+    Given a stored ``validation`` report, only the files that it calls valid count, and none is validated again.
+    """
+    report = materialize(validate_feed_files(files), "validation") if validation is None else validation
+    offsets = running_offsets(report.where(F.col("status") == "valid"), "file_id", "row_count")
     seller = F.coalesce(F.col("fields")[LISTING_FIELDS.index("product_seller")], F.lit(UNKNOWN_SELLER))
-    return valid_records(files).select(
+    return listing_records(files.join(broadcast_if_small(offsets), "file_id")).select(
+        (F.col("offset") + F.col("record_index")).alias("message_id"),
         seller.cast("binary").alias("message_key"),
         encode_record("fields").alias("message_value"),
         F.col("landed_at").alias("broker_time"),
@@ -54,14 +63,13 @@ class FileTopic:
         """The files that have no message in the topic."""
         return files.join(self.read().select("file_id").distinct(), "file_id", "left_anti")
 
-    def publish(self, files: DataFrame) -> int:
+    def publish(self, files: DataFrame, validation: DataFrame | None = None) -> int:
         """Publish the valid files that are not in the topic yet, all or none, and return the number of messages.
 
-        Message ids rise by file and then by record.
+        Message ids rise by file and then by record. ``validation`` is the report on the :meth:`unpublished` files.
         """
-        message_id = next_id(self.read(), "message_id") + F.monotonically_increasing_id()
-        new_files = in_order(self.unpublished(files), "file_id")
-        messages = listing_messages(new_files).select(message_id.alias("message_id"), "*")
+        messages = listing_messages(self.unpublished(files) if validation is None else files, validation)
+        messages = messages.withColumn("message_id", next_id(self.read(), "message_id") + F.col("message_id"))
         count = self._table.append(messages).count()
         log.info("Published %d messages to %s", count, self._table.path)
         return count
@@ -104,9 +112,9 @@ class KafkaTopic:
         """All the files: the broker does not know which were published, so pass it only new ones."""
         return files
 
-    def publish(self, files: DataFrame) -> None:
+    def publish(self, files: DataFrame, validation: DataFrame | None = None) -> None:
         """Publish the valid files, failing on a delivery error. Records that a retry sends again become one fact."""
-        records = to_kafka_records(listing_messages(files))
+        records = to_kafka_records(listing_messages(files, validation))
         records.write.format("kafka").options(topic=self._name, **self._options).save()
 
     def subscribe(self) -> DataFrame:

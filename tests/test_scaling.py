@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import joins, relational
+from shelfscope.operators import graphs, joins, relational
 from shelfscope.operators.graphs import lineages, shortest_depths
 from shelfscope.operators.series import with_earlier
 from shelfscope.queries.directory import all_queries
 from shelfscope.sources.tables import read_table
+from shelfscope.sources.topic import listing_messages
 from tests.brute_force.payloads import depths
 from tests.helpers import assert_same_rows, by_key, frame, tuples
 
@@ -126,8 +127,7 @@ def test_running_aggregates_by_period_equal_those_over_the_whole_series(lopsided
     assert_same_rows(with_earlier(rows, ["key"], ["id"], F.floor(F.col("id") / 20), running), expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 50, 10_000])
-def test_walking_by_joins_and_in_tasks_agree_with_a_queue(spark, max_edges_per_task):
+def test_the_walk_agrees_with_a_queue(spark):
     draw = random.Random(1)
     edges = [("large", str(draw.randrange(40)), str(draw.randrange(60))) for _ in range(150)]
     edges += [("small", "0", "1"), ("small", "1", "1"), ("small", "1", "0"), ("small", "1", "end"), ("small", "x", "y")]
@@ -139,11 +139,27 @@ def test_walking_by_joins_and_in_tasks_agree_with_a_queue(spark, max_edges_per_t
     walked = shortest_depths(
         frame(spark, "feed string, node string", starts),
         frame(spark, "feed string, node string, target string", edges),
-        max_edges_per_task,
     )
     assert_same_rows(walked, [(*node, depth) for node, depth in depths(starts, targets).items()])
 
 
+def test_chains_of_a_thousand_pages_take_few_rounds(spark, monkeypatch):
+    rounds, relaxed = [], graphs._relaxed
+    monkeypatch.setattr(graphs, "_relaxed", lambda *tables: rounds.append(1) or relaxed(*tables))
+    pages, files = [f"?page={n}" for n in range(1000)], random.Random(0).sample([str(n) for n in range(1000)], 1000)
+    targets = {"home": [pages[0], files[0]], **{one: [other] for one, other in zip(files, files[1:])}}
+    targets |= {page: ["home", *pages[max(0, n - 1) : n + 2], f"product {n}"] for n, page in enumerate(pages)}
+    edges = [("shop", node, target) for node, linked in targets.items() for target in linked]
+    starts = frame(spark, "feed string, node string", [("shop", "home")])
+    walked = shortest_depths(starts, frame(spark, "feed string, node string, target string", edges))
+    assert by_key(walked, "node", "depth") == depths(["home"], targets)
+    assert len(rounds) <= 15
+
+
+def test_publishing_does_not_shuffle_the_files(spark, sample_dir):
+    assert "partitioning" not in plan_of(listing_messages(read_table(spark, sample_dir, "feed_files")))
+
+
 def test_a_deep_chain_is_climbed_beside_a_long_loop(spark):
     chain = [("a", str(node), str(node - 1), node) for node in range(300)]
     loop = [("b", str(node), str((node + 1) % 50), node) for node in range(50)]
@@ -156,9 +172,6 @@ def test_a_deep_chain_is_climbed_beside_a_long_loop(spark):
     "name",
     [
         "repair_prices",
-        "resolve_taxonomy",
-        "resolve_brand",
-        "match_brand_and_color",
         "validate_feed_files",
         "page_links",
         "page_prices",
@@ -170,6 +183,16 @@ def test_work_within_a_row_needs_no_python_and_no_keyed_shuffle(spark, sample_di
     assert not re.search("Python|hashpartitioning|NestedLoop", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [("resolve_taxonomy", "_form"), ("resolve_brand", "_form"), ("match_brand_and_color", "pattern listing_id")],
+)
+def test_small_dictionaries_come_to_the_listings(spark, sample_dir, name, keys):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == set(keys.split())
+    assert not re.search("Python|NestedLoop", plan)
+
+
 def test_reports_read_only_their_columns(spark, sample_dir):
     plan = plan_of(QUERIES["category_summary"](spark, sample_dir), "formatted")
     scanned = " ".join(re.findall("ReadSchema: (.*)", plan))
