@@ -152,7 +152,7 @@ def test_messages_survive_the_kafka_layout(spark, awkward_dir):
     messages = topic.listing_messages(read_table(spark, awkward_dir, "feed_files"))
     delivery = {"partition": F.lit(3), "offset": F.lit(2), "timestamp": F.lit("2026-11-14 23:30:00Z").cast("timestamp")}
     received = topic.from_kafka_records(topic.to_kafka_records(messages).withColumns(delivery))
-    assert_same_rows(received.drop("message_id"), messages.drop("file_id"))
+    assert_same_rows(received.drop("message_id"), messages.drop("message_id", "file_id"))
 
 
 def test_a_warehouse_load_upper_cases_names_and_clamps_dates(spark, tmp_path):
