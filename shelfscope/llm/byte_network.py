@@ -129,8 +129,8 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed:
         counts = np.minimum(available[texts], CHUNKS_PER_STEP)
         owners = np.repeat(texts, counts)
         drawn = chunks[firsts[owners] + random.integers(available[owners])]
-        rate = LEARNING_RATE * (1 - (step - 1) / steps)
-        for weights, slope, mean, square in zip(network, network.gradients(drawn, counts, labels[texts]), means, squares):
+        slopes, rate = network.gradients(drawn, counts, labels[texts]), LEARNING_RATE * (1 - (step - 1) / steps)
+        for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

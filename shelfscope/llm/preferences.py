@@ -63,7 +63,7 @@ def _side_by_side(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
 ) -> DataFrame:
-    """Render each pair of conversations, given as ``conv_id``, ``turn``, ``role`` and ``text``, for preference training.
+    """Render pairs of conversations, given as ``conv_id``, ``turn``, ``role`` and ``text``, for preference training.
 
     The sides are compared by turn number, and all turns before the first difference are the prompt. Returns
     ``conv_id``, ``part``, ``n_prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``, their masks

@@ -88,7 +88,8 @@ def _with_character_counts(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(f"rest_{number}", F.regexp_replace(rest, pattern, ""))
         left.append(F.length(rest := f"rest_{number}"))
     counts = [before - after for before, after in zip(left, left[1:])]
-    return rows.withColumns({"characters": F.array(*counts, left[-1]), "n_symbols": F.regexp_count(rest, F.lit(SYMBOL))})
+    n_symbols = F.regexp_count(rest, F.lit(SYMBOL))
+    return rows.withColumns({"characters": F.array(*counts, left[-1]), "n_symbols": n_symbols})
 
 
 def _word_histogram(words: Column, vocabulary: Sequence[str]) -> Column:
@@ -203,8 +204,8 @@ def apply_quality_rules(docs: DataFrame, settings: RuleSettings = RuleSettings()
     that the first means reject. Documents without a language make up the language ``und``. Where there is no
     reference, the base rules alone decide.
     """
-    text, lang = (F.col(name).cast("string") for name in ("text", "lang"))
-    docs = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang"))
+    docs = docs.select("doc_id", *(F.col(name).cast("string") for name in ("text", "lang")))
+    docs = docs.fillna({"text": "", "lang": "und"})
     profiles = store_result(profile_documents(docs, common_words(docs, settings), settings), "profiles")
     rough = judge_profiles(profiles, _pooled(profiles.where(~F.col("base_failed")), settings), settings)
     judged = judge_profiles(profiles, _pooled(rough.where("kept"), settings), settings)

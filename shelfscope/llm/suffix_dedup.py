@@ -179,7 +179,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200, shard_suffixes: int = 65
 
     @F.arrow_udf("string")
     def kept_text(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        kept = ["".join(piece.decode(errors="ignore") for piece in pieces) for pieces in _pieces_outside(texts, removed)]
+        kept = ["".join(one.decode(errors="ignore") for one in pieces) for pieces in _pieces_outside(texts, removed)]
         return pc.if_else(texts.is_null(), None, pa.array(kept, pa.string()))
 
     marked = corpus.rows.drop("removed").join(broadcast_if_small(runs), "doc_id", "left")

@@ -15,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, sliced
@@ -24,6 +24,7 @@ from shelfscope.llm.huffman import HuffmanCode, limited_code_lengths
 from shelfscope.llm.scratch import SMALL_ROW_GROUPS, Scratch
 from shelfscope.llm.token_ids import TextEncoder, Vocabulary
 from shelfscope.operators.joins import lookup
+from shelfscope.operators.numbering import running_offsets
 
 TASK_BYTES = 80 * 1024**2
 IDS_PER_FILE = 32 * 1024**2
@@ -62,16 +63,6 @@ def _plain_segments(corpus: Corpus, vocabulary: Vocabulary, end_id: int) -> Data
     return ordered.mapInArrow(tokenize, PLAIN_SEGMENTS)
 
 
-def _starts(segments: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each segment's ``start``: a running total within ranges of segments, plus the totals of the earlier ranges."""
-    sizes = segments.select("first_doc", "size").repartitionByRange("first_doc")
-    sizes = scratch.store(sizes.withColumn("range", F.spark_partition_id()))
-    totals = sizes.groupBy("range").agg(F.sum("size").alias("size"))
-    earlier = totals.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("earlier"))
-    within = F.sum("size").over(Window.partitionBy("range").orderBy("first_doc")) - F.col("size")
-    return scratch.store(sizes.join(earlier, "range").select("first_doc", (F.col("earlier") + within).alias("start")))
-
-
 def _global_counts(segments: DataFrame, n_ids: int) -> np.ndarray:
     """How often each id occurs in the corpus; at most one row per id of the vocabulary is collected."""
     totals = segments.select(F.inline(F.arrays_zip("used", "counts"))).groupBy("used").sum("counts").toArrow()
@@ -108,7 +99,8 @@ def write_token_files(
                 index = segment.drop_columns("ids").append_column("checkpoints", _cell(checkpoints))
                 yield index.append_column("stream", pa.array([stream]))
 
-        placed = lookup(plain, _starts(plain, scratch), ["first_doc"]).select("start", "doc_ids", "n_tokens", "ids")
+        starts = running_offsets(plain, "first_doc", "size").withColumnRenamed("offset", "start")
+        placed = lookup(plain, starts, ["first_doc"]).select("start", "doc_ids", "n_tokens", "ids")
         n_files, file = int(counts.sum()) // IDS_PER_FILE + 1, F.expr(f"int(start div {IDS_PER_FILE})")
         segments = placed.mapInArrow(encode, SEGMENTS).repartitionById(n_files, file).sortWithinPartitions("start")
         segments.write.options(**SMALL_ROW_GROUPS).parquet(f"{path}/segments", compression="none")

@@ -47,7 +47,8 @@ def test_divergence_keeps_prose_and_drops_junk(verdicts, sample_dir):
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     run = "a b c d e"
-    texts = [*ODD_TEXTS, "x " * 5, "x " * 6, "a\n \na\n\n \na\r\na\n", "<#*$%&|> \u2028 \x85\n\x85\n\x85", prose(30_000, 1)]
+    texts = [*ODD_TEXTS, "x " * 5, "x " * 6, "a\n \na\n\n \na\r\na\n", "<#*$%&|> \u2028 \x85\n\x85\n\x85"]
+    texts += [prose(30_000, 1)]
     texts += [f"{run} {prose(n, 2)} {run}" for n in (39, 40)] + [f"{run} f {prose(20_000, 3)} {run} f {run}"]
     rows = [(n or None, text, None if n % 2 else "en", None, None) for n, text in enumerate(texts)]
     docs = with_clashes(stored(spark, "documents", 2 * rows), "words", "kept", "n_words", "spaced", "nearest")
