@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import hot_keys, lookup
+from shelfscope.operators.relational import union_all
 from shelfscope.sources.workspace import concurrently, materialize
 
 NODE = ["feed", "node"]
@@ -82,15 +83,16 @@ def lineages(nodes: DataFrame) -> DataFrame:
     ancestor = F.col("_ancestor")
     climbing = ancestor.isNotNull()
     start = nodes.select(*NODE, F.array("payload").alias("lineage"), F.col("parent").alias("_ancestor"))
-    paths, climbing_before = materialize(start, "lineages"), None
+    paths, finished, climbing_before = materialize(start, "lineages"), [], None
     # Every step brings some node to its root, until only nodes without one are left.
     while (still_climbing := paths.where(climbing).count()) not in (0, climbing_before):
-        above = paths.select(
+        above = union_all([paths, *finished]).select(
             "feed", F.col("node").alias("_ancestor"), F.col("lineage").alias("_above"), ancestor.alias("_next")
         )
         longer = F.coalesce(F.concat("_above", "lineage"), "lineage").alias("lineage")
         climbed = lookup(paths.where(climbing), above, ["feed", "_ancestor"], salt_by=["node"]).select(
             *NODE, longer, F.col("_next").alias("_ancestor")
         )
-        paths, climbing_before = materialize(climbed.unionByName(paths.where(~climbing)), "lineages"), still_climbing
-    return paths.select(*NODE, "lineage", (~climbing).alias("is_rooted"))
+        finished.append(paths.where(~climbing))
+        paths, climbing_before = materialize(climbed, "lineages"), still_climbing
+    return union_all([paths, *finished]).select(*NODE, "lineage", (~climbing).alias("is_rooted"))
