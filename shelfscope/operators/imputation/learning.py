@@ -18,10 +18,10 @@ from shelfscope.operators.joins import hot_keys, lookup
 from shelfscope.operators.relational import latest_per_key
 from shelfscope.sources.workspace import materialize
 
-# Half a counter-example is assumed for every term, so that one seen once is not taken as certain.
-PRIOR_MISSES = 0.5
+# A quarter of a counter-example is assumed for every term, so that one seen once is not taken as certain.
+PRIOR_MISSES = 0.25
 # A term's confidence is raised to this power, so that one sure term outvotes many vague ones.
-SHARPNESS = 16
+SHARPNESS = 8
 # Votes are whole numbers, so that their sum does not depend on the order of rows.
 FULL_VOTE = 10**12
 HELD_OUT_KEYS = "^[012]"
