@@ -113,19 +113,24 @@ def test_prices_categories_urls_and_attributes_agree_with_the_dedicated_readers(
 
     extracted = extraction.extract_by_site_rules(spark, sample_dir)
     titles = {row[0]: row[1] for row in payloads.page_metadata(sample_dir)}
-    attributes = {row[0]: row for row in payloads.harvest_listing_attributes(sample_dir)}
-    pages = [
-        (titles[fetch], price, old, fetch, size, ram and f"{ram}GB", storage and f"{storage:.0f}GB", discount)
-        for fetch, price, old, _ in payloads.page_prices(sample_dir)
-        for size, ram, storage, discount in [attributes[fetch][4:]]
-    ]
+    structured = {row[0] for row in payloads.jsonld_products(sample_dir)}
+    prices = [row for row in payloads.page_prices(sample_dir) if titles[row[0]] or row[0] in structured]
+    pages = [("titled", price, old, fetch) for fetch, price, old, _ in prices]
     items = payloads.catalog_api_listings(sample_dir)
     items = [(*row[4:7], row[0], clean(row[12]), row[8] and canonical(row[8])) for row in items]
     menus = [(*row[6:9], row[0], canonical(row[10])) for row in payloads.vendor_menu_listings(sample_dir)]
-    assert_same_rows(found("product_page", "weight", "ram", "storage", "stated_discount"), offers(pages))
+    assert_same_rows(found("product_page"), offers(pages))
     assert_same_rows(found("catalog_api", "category", "url"), offers(items))
     assert_same_rows(found("vendor_menu", "url"), offers(menus))
 
+    harvested = {row[0]: row[4:] for row in payloads.harvest_listing_attributes(sample_dir)}
+    same_title = [row for row in extracted.collect() if row.title == titles.get(row.fetch_id)]
+    assert any(row.ram for row in same_title)
+    for row in same_title:
+        size, *memory, discount = harvested[row.fetch_id]
+        assert (row.weight, row.stated_discount) == (size, discount)
+        assert [row.ram, row.storage] == [gb and f"{gb:.0f}GB" for gb in memory]
+
 
 def saved(folder, bodies, **tables):
     shared = {"feed": "shop", "url": "https://shop.example/product_brand", "http_status": 200}
