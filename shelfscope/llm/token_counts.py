@@ -23,7 +23,6 @@ NOTHING = 0
 # A sequence takes a round per merge, so longer pre-tokens are merged a block at a time.
 BLOCK_SYMBOLS = 128
 SEQUENCES_AT_ONCE = 16384
-BATCH_BYTES = 16 * 1024**2
 PROBE = "  Tokenizers disagree:\tﬁne ½ <s> naïve 12345 \U0001fae0\U0001fae0\r\n" + " " * 40 + "unbelievably"
 
 
@@ -158,7 +157,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 
     @F.arrow_udf("bigint")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([merger.count(texts[rows]) for rows in slices(texts, BATCH_BYTES)]))
+        return pa.array(np.concatenate([merger.count(texts[rows]) for rows in slices(texts)]))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counted = docs.withColumns({"n_bytes": F.octet_length(text).cast("bigint"), "n_tokens": n_tokens(text)})
