@@ -2,7 +2,7 @@
 
 A corpus has hundreds of such keys per document, too many for a Spark row each. They travel as packed arrays instead,
 one row per slice of documents and hash bucket. A key that repeats within a slice is sent once and without its
-documents, so a frequent key cannot swell its bucket.
+documents, so a frequent key cannot swell its bucket. The answers return to their documents packed in the same way.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfscope.llm.arrays import binary_column, flat_bytes, list_column, run_heads, sliced
+from shelfscope.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, ranges, run_heads, scramble, sliced
 
 PACKED = "bucket bigint, keys binary, doc_ids binary, places binary, repeated binary"
+REPLIES = "bucket bigint, doc_ids binary, counts binary, places binary"
 
 
 class Occurrences(NamedTuple):
@@ -33,12 +34,16 @@ def _occurs_once(keys: np.ndarray) -> np.ndarray:
     return once
 
 
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
+
+
 def _pack(found: Occurrences, doc_ids: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     def by_bucket(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chosen = chosen[np.argsort(buckets[chosen], kind="stable")]
         return chosen, np.append(np.searchsorted(buckets[chosen], used), len(chosen))
 
-    buckets = ((found.keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
+    buckets = _buckets(found.keys, n_buckets)
     used = np.unique(buckets)
     once = _occurs_once(found.keys)
     others = np.flatnonzero(~once)
@@ -57,21 +62,40 @@ def _pack(found: Occurrences, doc_ids: np.ndarray, n_buckets: int) -> pa.RecordB
     )
 
 
-def _sole_in_bucket(packed: pa.Table) -> pa.Table:
-    def unpacked(name: str, dtype: type) -> np.ndarray:
-        return flat_bytes(packed[name])[0].view(dtype)
+def _unpacked(packed: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return flat_bytes(packed[name])[0].view(dtype)
+
 
-    keys, places = unpacked("keys", np.uint32), unpacked("places", np.int32)
-    sole = _occurs_once(np.concatenate([keys, unpacked("repeated", np.uint32)]))[: len(keys)]
-    doc_ids = unpacked("doc_ids", np.int64)[sole]
+def _replies(packed: pa.Table, n_buckets: int) -> pa.Table:
+    """The once-only keys of a bucket, as runs per document, packed anew by a hash of the document."""
+    keys, places = _unpacked(packed, "keys", np.uint32), _unpacked(packed, "places", np.int32)
+    sole = _occurs_once(np.concatenate([keys, _unpacked(packed, "repeated", np.uint32)]))[: len(keys)]
+    doc_ids = _unpacked(packed, "doc_ids", np.int64)[sole]
     firsts = np.flatnonzero(run_heads(doc_ids))
-    offsets = np.append(firsts, len(doc_ids))
-    listed = list_column(places[sole], offsets) if len(places) else pa.nulls(len(firsts), pa.list_(pa.int32()))
-    return pa.table({"doc_id": doc_ids[firsts], "n_sole": np.diff(offsets), "places": listed})
+    buckets = _buckets(scramble(doc_ids[firsts]), n_buckets)
+    order = np.argsort(buckets, kind="stable")
+    counts, firsts = np.diff(firsts, append=len(doc_ids))[order], firsts[order]
+    used, starts = np.unique(buckets[order], return_index=True)
+    offsets, listed = np.append(starts, len(order)), pa.nulls(len(used), pa.binary())
+    if len(places):
+        listed = binary_column(places[sole][ranges(firsts, counts)], offsets_of(counts)[offsets])
+    runs = {"doc_ids": binary_column(doc_ids[firsts], offsets), "counts": binary_column(counts.astype(np.int32), offsets)}
+    return pa.table({"bucket": used.astype(np.int64), **runs, "places": listed})
+
+
+def _by_document(replies: pa.Table) -> pa.Table:
+    doc_ids, counts = _unpacked(replies, "doc_ids", np.int64), _unpacked(replies, "counts", np.int32)
+    order = np.argsort(doc_ids)
+    firsts = np.flatnonzero(run_heads(doc_ids[order]))
+    offsets = offsets_of(counts[order])[np.append(firsts, len(order))]
+    listed = pa.nulls(len(firsts), pa.list_(pa.int32()))
+    if len(places := _unpacked(replies, "places", np.int32)):
+        listed = list_column(places[ranges(offsets_of(counts)[order], counts[order])], offsets)
+    return pa.table({"doc_id": doc_ids[order[firsts]], "n_sole": np.diff(offsets), "places": listed})
 
 
 def sole_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Occurrences], n_buckets: int) -> DataFrame:
-    """Rows of ``doc_id``, ``n_sole`` and ``places`` (32-bit) that together list each document's once-only keys.
+    """For each document that has once-only keys: ``doc_id``, their number ``n_sole`` and their 32-bit ``places``.
 
     Within a bucket keys are told apart by 32 bits. A collision hides a once-only key and never invents one, so
     whatever is reported is certain and can be pruned safely.
@@ -81,5 +105,6 @@ def sole_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Occurrences], n_bu
         for batch in sliced(batches):
             yield _pack(keys_of(batch["text"]), batch["doc_id"].to_numpy(), n_buckets)
 
-    buckets = texts.mapInArrow(scatter, PACKED).groupBy("bucket")
-    return buckets.applyInArrow(_sole_in_bucket, "doc_id bigint, n_sole bigint, places array<int>")
+    asked = texts.mapInArrow(scatter, PACKED).groupBy("bucket")
+    answered = asked.applyInArrow(lambda packed: _replies(packed, n_buckets), REPLIES).groupBy("bucket")
+    return answered.applyInArrow(_by_document, "doc_id bigint, n_sole bigint, places array<int>")

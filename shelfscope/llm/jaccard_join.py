@@ -35,8 +35,8 @@ POSTINGS_PER_SLICE = 256
 
 def _shingled(corpus: Corpus, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """Each document's set ``size`` and, unless too many are its own to reach any other, ``shingles`` and ``digest``."""
-    census = sole_keys(across_cores(corpus.texts), partial(shingle_sets, width=width), corpus.shares(BUCKET_BYTES))
-    own = scratch.store(census.groupBy("doc_id").agg(F.sum("n_sole").alias("n_sole")))
+    texts = across_cores(corpus.texts)
+    own = scratch.store(sole_keys(texts, partial(shingle_sets, width=width), corpus.shares(BUCKET_BYTES)).drop("places"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -48,7 +48,7 @@ def _shingled(corpus: Corpus, width: int, percent: int, scratch: Scratch) -> Dat
             columns = [batch["doc_id"], sizes, pa.array(digests, pa.binary()), list_column(keys, offsets)]
             yield pa.record_batch(columns, names=["doc_id", "size", "digest", "shingles"])
 
-    counted = across_cores(corpus.texts).join(broadcast_if_small(own), "doc_id", "left")
+    counted = texts.join(broadcast_if_small(own), "doc_id", "left")
     return counted.mapInArrow(shingle, "doc_id bigint, size bigint, digest binary, shingles array<bigint>")
 
 

@@ -50,8 +50,7 @@ def _sole_phrases(corpus: Corpus, parser: Parser) -> DataFrame:
         parse = parser.parse(data, offsets)
         return Occurrences(parse.hashes, parse.rows, (parse.starts - offsets[parse.rows]).astype(np.int32))
 
-    found = sole_keys(across_cores(corpus.texts), phrases, corpus.shares(BUCKET_BYTES))
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return sole_keys(across_cores(corpus.texts), phrases, corpus.shares(BUCKET_BYTES)).drop("n_sole")
 
 
 def _open_suffixes(texts: DataFrame, sole: DataFrame, parser: Parser, window: int) -> DataFrame:
