@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import list_column, offsets_of, sliced
+from shelfscope.llm.arrays import list_column, offsets_of, owners_of, sliced
 from shelfscope.llm.census import sole_keys
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.corpus import Corpus, across_cores, broadcast_if_small
@@ -31,10 +31,19 @@ BUCKET_BYTES = 16 * 1024**2
 # Pivot rounds go on while more pairs than this are open for each prefix shingle, and while they halve that number.
 OPEN_PAIRS_PER_POSTING = 16
 POSTINGS_PER_SLICE = 256
+BITMAP_WORDS = 8
+SHINGLED = "doc_id bigint, size bigint, digest binary, shingles array<bigint>, bitmap array<bigint>"
+
+
+def _parity_bitmaps(keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each set, a bitmap in which every shingle flips one bit. Sets differ at least as much as their bitmaps."""
+    bits, listed = 64 * BITMAP_WORDS, sizes[sizes > 0]
+    odd = np.bincount(owners_of(listed) * bits + keys % bits, minlength=len(listed) * bits) % 2 == 1
+    return list_column(np.packbits(odd).view(np.int64), offsets_of(BITMAP_WORDS * (sizes > 0)))
 
 
 def _shingled(corpus: Corpus, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Each document's set ``size`` and, unless too many are its own to reach any other, ``shingles`` and ``digest``."""
+    """Each document's set ``size`` and, unless too many shingles are its own to reach any other, the set itself."""
     texts = across_cores(corpus.texts)
     own = scratch.store(sole_keys(texts, partial(shingle_sets, width=width), corpus.shares(BUCKET_BYTES)).drop("places"))
 
@@ -46,14 +55,15 @@ def _shingled(corpus: Corpus, width: int, percent: int, scratch: Scratch) -> Dat
             keys, offsets = found.keys[may_link[found.rows]].view(np.int64), offsets_of(sizes * may_link)
             digests = [xxhash.xxh3_128_digest(one) if len(one) else None for one in np.split(keys, offsets[1:-1])]
             columns = [batch["doc_id"], sizes, pa.array(digests, pa.binary()), list_column(keys, offsets)]
-            yield pa.record_batch(columns, names=["doc_id", "size", "digest", "shingles"])
+            bitmaps = _parity_bitmaps(keys, sizes * may_link)
+            yield pa.record_batch([*columns, bitmaps], names=["doc_id", "size", "digest", "shingles", "bitmap"])
 
     counted = texts.join(broadcast_if_small(own), "doc_id", "left")
-    return counted.mapInArrow(shingle, "doc_id bigint, size bigint, digest binary, shingles array<bigint>")
+    return counted.mapInArrow(shingle, SHINGLED)
 
 
 class _GroupedPrefixJoin:
-    """The join over distinct sets, each with a ``doc_id``, a ``size`` and its ``shingles``."""
+    """The join over distinct sets, each with a ``doc_id``, a ``size``, its ``shingles`` and their ``bitmap``."""
 
     def __init__(self, sets: DataFrame, percent: int, scratch: Scratch):
         self._sets, self._percent, self._scratch = sets, percent, scratch
@@ -115,14 +125,20 @@ class _GroupedPrefixJoin:
     def _remaining_pairs(self, contested: DataFrame, members: DataFrame) -> DataFrame:
         """The members of all pairs of groups in different classes that pass the filters.
 
-        A shingle's postings are cut into slices, and its outsiders visit each slice.
+        A shingle's postings are cut into slices, and its outsiders visit each slice. Groups of one are also filtered by
+        their bitmaps, which stops the near misses of a large family.
         """
+        bitmaps = self._sets.select(F.col("doc_id").alias("leader"), F.lit(1).cast("bigint").alias("members"), "bitmap")
+        contested = lookup(contested, bitmaps, ["leader", "members"])
+        apart = sum(F.expr(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])") for word in range(BITMAP_WORDS))
+        most_shared = F.shiftright(F.expr("size + other.size") - F.coalesce(apart, F.lit(0)), 1)
         slices = F.expr(f"total div {POSTINGS_PER_SLICE} + 1")
-        visitor = F.struct("signature", "component", "size", "room").alias("other")
+        visitor = F.struct("signature", "component", "size", "room", "bitmap").alias("other")
         visits = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
         outsiders = contested.where("outsider").select("shingle", visitor, visits)
         met = contested.withColumn("slice", F.pmod(F.xxhash64("leader"), slices)).join(outsiders, ["shingle", "slice"])
         met = met.where((~F.col("outsider") | (F.col("component") < F.col("other.component"))) & self._may_link())
+        met = met.where(self._reaches(most_shared, F.col("size"), F.col("other.size")))
         group = F.struct("signature", "component")
         groups = met.select(group, F.struct("other.signature", "other.component")).toDF("one", "other").distinct()
         listed = members.select(group, "doc_id")
@@ -173,7 +189,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     with Scratch(docs.sparkSession) as scratch:
         shingled = scratch.store(_shingled(Corpus.of(docs), shingle_words, percent, scratch))
         copies = shingled.where(F.col("digest").isNotNull()).groupBy("digest", "size")
-        sets = scratch.store(copies.agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")))
+        alike = [F.first(name).alias(name) for name in ("shingles", "bitmap")]
+        sets = scratch.store(copies.agg(F.min("doc_id").alias("doc_id"), *alike))
         components = _GroupedPrefixJoin(sets, percent, scratch).components()
         classes = sets.join(components, "doc_id", "left").select("digest", F.coalesce("component", "doc_id"))
         placed = lookup(shingled.drop("shingles"), classes.toDF("digest", "class"), ["digest"], salt_by=["doc_id"])
