@@ -75,7 +75,7 @@ class _GroupedPrefixJoin:
     def _members(self) -> DataFrame:
         """Each set's ``prefix`` without the shingles that no other set has, and the ``signature`` of its group."""
         held = self._sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-        shared = self._scratch.store(held.groupBy("shingle").count().where(F.col("count") > 1))
+        shared = held.groupBy("shingle").count().where(F.col("count") > 1)
         counted = lookup(held, shared, ["shingle"], salt_by=["doc_id"]).where(F.col("count").isNotNull())
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         length = F.greatest(F.count("*") - self._least_overlap + 1, F.lit(0)).cast("int")
@@ -149,9 +149,10 @@ class _GroupedPrefixJoin:
         pairs = self._scratch.store(candidates.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
         if pairs.isEmpty():
             return members
-        sets = self._sets.join(broadcast_if_small(members.select("doc_id", "component")), "doc_id")
         verified = pairs
         for side in ("b", "a"):
+            wanted = members.select("doc_id", "component").join(pairs.select(side).distinct().toDF("doc_id"), "doc_id")
+            sets = self._sets.join(broadcast_if_small(self._scratch.store(wanted)), "doc_id")
             named = sets.select(F.col("doc_id").alias(side), F.struct("component", "size", "shingles").alias(2 * side))
             verified = lookup(verified, named, [side], salt_by=["a", "b"], hot=hot_keys(pairs, [side]))
         overlap = F.size(F.array_intersect("aa.shingles", "bb.shingles")).cast("bigint")
