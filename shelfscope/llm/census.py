@@ -79,8 +79,8 @@ def _replies(packed: pa.Table, n_buckets: int) -> pa.Table:
     offsets, listed = np.append(starts, len(order)), pa.nulls(len(used), pa.binary())
     if len(places):
         listed = binary_column(places[sole][ranges(firsts, counts)], offsets_of(counts)[offsets])
-    runs = {"doc_ids": binary_column(doc_ids[firsts], offsets), "counts": binary_column(counts.astype(np.int32), offsets)}
-    return pa.table({"bucket": used.astype(np.int64), **runs, "places": listed})
+    runs = [binary_column(values, offsets) for values in (doc_ids[firsts], counts.astype(np.int32))]
+    return pa.table([used.astype(np.int64), *runs, listed], names=["bucket", "doc_ids", "counts", "places"])
 
 
 def _by_document(replies: pa.Table) -> pa.Table:

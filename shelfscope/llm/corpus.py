@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.jvm import input_bytes
-from shelfscope.operators.joins import is_small
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -37,11 +36,6 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if size < SPREAD_BELOW_BYTES and len(rows.inputFiles()) < tasks else rows
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Ask for a broadcast of a stored table only if its files were measured to be small."""
-    return F.broadcast(stored) if is_small(stored) else stored
-
-
 class Corpus(NamedTuple):
     """Documents with exactly one row per ``doc_id``, and the size of their texts."""
 

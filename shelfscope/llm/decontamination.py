@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import bind, record
-from shelfscope.llm.corpus import Corpus, across_cores, broadcast_if_small
+from shelfscope.llm.corpus import Corpus, across_cores
 from shelfscope.llm.scratch import Scratch, store_result
+from shelfscope.operators.joins import broadcast_if_small
 from shelfscope.operators.relational import union_all
 
 FINGERPRINT_BITS = 64

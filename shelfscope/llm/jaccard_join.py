@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from shelfscope.llm.arrays import list_column, offsets_of, owners_of, sliced
 from shelfscope.llm.census import sole_keys
 from shelfscope.llm.components import connected_components
-from shelfscope.llm.corpus import Corpus, across_cores, broadcast_if_small
+from shelfscope.llm.corpus import Corpus, across_cores
 from shelfscope.llm.scratch import Scratch, store_result
 from shelfscope.llm.shingles import shingle_sets
-from shelfscope.operators.joins import hot_keys, lookup
+from shelfscope.operators.joins import broadcast_if_small, hot_keys, lookup
 
 BUCKET_BYTES = 16 * 1024**2
 # Pivot rounds go on while more pairs than this are open for each prefix shingle, and while they halve that number.
@@ -44,8 +44,8 @@ def _parity_bitmaps(keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def _shingled(corpus: Corpus, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """Each document's set ``size`` and, unless too many shingles are its own to reach any other, the set itself."""
-    texts = across_cores(corpus.texts)
-    own = scratch.store(sole_keys(texts, partial(shingle_sets, width=width), corpus.shares(BUCKET_BYTES)).drop("places"))
+    texts, n_buckets = across_cores(corpus.texts), corpus.shares(BUCKET_BYTES)
+    own = scratch.store(sole_keys(texts, partial(shingle_sets, width=width), n_buckets).drop("places"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -178,17 +178,11 @@ class _GroupedPrefixJoin:
         return members.select("doc_id", "component")
 
 
-def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
-
-    Two documents link when their sets of shingles (see :func:`~shelfscope.llm.shingles.shingle_sets`) have a Jaccard
-    similarity of at least ``percent`` in 100, ties included. A null or blank text has no shingles and links with
-    nothing. Null and repeated ids are settled by :meth:`Corpus.of`, and other columns are ignored.
-    """
+def _classes(corpus: Corpus, shingle_words: int, percent: int) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent between 1 and 100")
-    with Scratch(docs.sparkSession) as scratch:
-        shingled = scratch.store(_shingled(Corpus.of(docs), shingle_words, percent, scratch))
+    with Scratch(corpus.rows.sparkSession) as scratch:
+        shingled = scratch.store(_shingled(corpus, shingle_words, percent, scratch))
         copies = shingled.where(F.col("digest").isNotNull()).groupBy("digest", "size")
         alike = [F.first(name).alias(name) for name in ("shingles", "bitmap")]
         sets = scratch.store(copies.agg(F.min("doc_id").alias("doc_id"), *alike))
@@ -199,8 +193,18 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
         return store_result(result.toDF("doc_id", "n_shingles", "component_id"), "near-duplicates")
 
 
+def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
+
+    Two documents link when their sets of shingles (see :func:`~shelfscope.llm.shingles.shingle_sets`) have a Jaccard
+    similarity of at least ``percent`` in 100, ties included. A null or blank text has no shingles and links with
+    nothing. Null and repeated ids are settled by :meth:`Corpus.of`, and other columns are ignored.
+    """
+    return _classes(Corpus.of(docs), shingle_words, percent)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each of the :func:`near_duplicate_classes`, with all its columns."""
-    classes = near_duplicate_classes(docs, shingle_words, percent)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return Corpus.of(docs).rows.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    corpus = Corpus.of(docs)
+    copies = _classes(corpus, shingle_words, percent).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return corpus.rows.join(broadcast_if_small(copies), "doc_id", "left_anti")

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.arrays import flat_bytes, sliced, substrings
 from shelfscope.llm.census import Occurrences, sole_keys
-from shelfscope.llm.corpus import Corpus, across_cores, broadcast_if_small
+from shelfscope.llm.corpus import Corpus, across_cores
 from shelfscope.llm.prefix_free import Parser, corpus_order, parse_suffix_array
 from shelfscope.llm.scratch import Scratch, store_result
-from shelfscope.operators.joins import lookup
+from shelfscope.operators.joins import broadcast_if_small, lookup
 
 BUCKET_BYTES = 64 * 1024**2
 ROWS_PER_BATCH = 16384
