@@ -62,9 +62,9 @@ def clean_listings(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         .transform(dedup_listings)
     )
     labelled = (
-        survivors.transform(apply_seller_profiles, rules.profiles)
-        .transform(rules.normalize)
+        survivors.transform(rules.normalize)
         .transform(resolve_taxonomy, rules.taxonomy)
+        .transform(apply_seller_profiles, rules.profiles)
         .transform(resolve_brand, rules.taxonomy)
         .transform(rules.impute)
         .withColumns({target: non_placeholder(target) for target in TARGETS})
