@@ -92,7 +92,9 @@ _CLOCK_ATTRIBUTES = {
 
 def _with_expressions(rows: DataFrame, *layers: dict[str, str]) -> DataFrame:
     for layer in layers:
-        rows = rows.withColumns({name: F.expr(expression) for name, expression in layer.items()})
+        replaced = ", ".join(name for name in rows.columns if name.lower() in layer)
+        added = (f"{expression} AS `{name}`" for name, expression in layer.items())
+        rows = rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", *added)
     return rows
 
 

@@ -81,5 +81,5 @@ def clean_listings(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         .transform(calendar.calendar_features)
         .transform(calendar.holiday_features, rules.holidays)
         .transform(calendar.clock_features)
-        .select(*BATCH_PRODUCT, *RECENCY, *STAGING_COLUMNS)
+        .selectExpr(*BATCH_PRODUCT, *RECENCY, *STAGING_COLUMNS)
     )
