@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.sources.workspace import new_folder
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITE_SETTINGS = {
+    # Drop a query's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch is held several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Rows may hold megabytes. Small row groups, measured early, bound the memory of those who write and read them.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024**2), "parquet.page.size.row.check.min": "1"}
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in WRITE_SETTINGS}
     try:
+        for name, value in WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with _freeing_shuffles(spark):
+    with _write_settings(spark):
         rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
