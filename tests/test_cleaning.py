@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.market import Market
