@@ -12,7 +12,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfscope.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, ranges, run_heads, scramble, sliced
+from shelfscope.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    ranges,
+    run_heads,
+    scramble,
+    sliced,
+)
 
 PACKED = "bucket bigint, keys binary, doc_ids binary, places binary, repeated binary"
 REPLIES = "bucket bigint, doc_ids binary, counts binary, places binary"
