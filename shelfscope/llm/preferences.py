@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.binding import record
-from shelfscope.operators.joins import hot_keys, lookup
+from shelfscope.llm.scratch import store_result
+from shelfscope.operators.joins import lookup
 
 SIDES = ("chosen", "rejected")
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -76,12 +77,12 @@ def format_preferences(
     a null role is the template's ``missing_role``. Rows without an id or a turn number are left out, of rows that share
     both the greatest role and text count, and other columns are ignored.
     """
-    turns = _side_by_side(chosen, rejected, template)
+    turns = store_result(_side_by_side(chosen, rejected, template), "turns")
     fork = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
     answers = [F.max(F.when(F.col(side).role == template.trained_role, F.col("turn"))) >= fork for side in SIDES]
     usable = F.coalesce(answers[0] & answers[1], F.lit(False))
     forks = turns.groupBy("conv_id").agg(fork.alias("fork"), usable.alias("usable"))
-    placed = lookup(turns, forks, ["conv_id"], salt_by=["turn"], hot=hot_keys(chosen, ["conv_id"]))
+    placed = lookup(turns, store_result(forks, "forks"), ["conv_id"], salt_by=["turn"])
 
     def in_order(side: str, wanted: Column) -> Column:
         numbered = F.when(wanted & F.col(side).isNotNull(), F.struct("turn", side))
