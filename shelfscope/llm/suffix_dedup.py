@@ -80,7 +80,7 @@ def _open_suffixes(texts: DataFrame, sole: DataFrame, parser: Parser, window: in
                     }
                 )
 
-    suffixes = texts.join(broadcast_if_small(sole), "doc_id", "left").mapInArrow(cut, SUFFIXES)
+    suffixes = texts.join(sole, "doc_id", "left").mapInArrow(cut, SUFFIXES)
     return suffixes.withColumn("phrase", F.unhex(F.md5("phrase")))
 
 
