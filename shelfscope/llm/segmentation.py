@@ -2,11 +2,14 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from itertools import accumulate
 from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.scratch import Scratch
+
 MAX_WORD_LETTERS = 24
 # A word that the corpus lacks is this much less likely with every letter.
 UNKNOWN_LETTER_COST = log(26)
@@ -40,10 +43,19 @@ class Segmenter:
         return [word for letters in re.findall(r"[^\W\d_]+", name.lower()) for word in self._split_letters(letters)]
 
 
+def _commonest(counted: DataFrame, max_words: int) -> dict[str, int]:
+    """At most so many words, without splitting a tie. The cut is found first, so only those words are collected."""
+    histogram = counted.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(max_words + 1)
+    totals = accumulate(n_words for _, n_words in histogram)
+    too_rare = next((count for (count, _), total in zip(histogram, totals) if total > max_words), 0)
+    return dict(counted.where(F.col("count") > too_rare).collect())
+
+
 def fit_segmenter(texts: DataFrame, listed: Iterable[str] = (), max_words: int = 100_000) -> Segmenter:
-    """Count the words of all of ``texts.text``. The ``max_words`` commonest and the ``listed`` ones are the lexicon."""
+    """Count the words of all of ``texts.text``. The commonest and the ``listed`` ones are the lexicon."""
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\p{L}]+"), 0)).alias("word"))
     counted = words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
-    counts = dict(counted.orderBy(F.desc("count"), "word").take(max_words))
+    with Scratch(texts.sparkSession) as scratch:
+        counts = _commonest(scratch.store(counted), max_words)
     floor = max(1.0, LISTED_WORD_SHARE * sum(counts.values()))
     return Segmenter(counts | {word: max(counts.get(word, 0), floor) for word in listed})

@@ -40,6 +40,7 @@ def test_the_lexicon_comes_from_the_corpus(spark):
     texts = stored(spark, "text string", [("Best roads, best NEWS: the free roads",), (None,), ("",)])
     segmenter = fit_segmenter(texts, UNWANTED_WORDS)
     assert segmenter.split("theBestFreeCasino24-roadsnews") == ["the", "best", "free", "casino", "roads", "news"]
+    assert set(fit_segmenter(texts, max_words=3)._costs) == {"best", "roads"}
     pages = stored(spark, "url string", [("http://bestads.test/",), ("http://bestroads.test/ads",), (None,)])
     labels = by_key(label_by_words(pages, segmenter), "url", "unwanted")
     assert labels == {"http://bestads.test/": True, "http://bestroads.test/ads": False, None: False}
