@@ -110,7 +110,7 @@ def _load(options: Options) -> int:
         load_saved_pages(payloads, site_rules, *job, attribute_rules=load_attribute_rules())
     else:
         batch_load(_files(options), *job)
-    marts.rebuild(staging.read())
+    marts.update(staging.read())
     return _show_faults(marts.run_tests(staging.read())) or int(bool(failed_sellers))
 
 

@@ -93,14 +93,24 @@ def fact_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     return with_surrogate_keys(latest).select(fact_id.alias("fact_id"), *DIMENSION_KEYS.values(), *FACT_VALUES)
 
 
+def merge_facts(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """Stored facts and those of rows that were staged after them, which win where both have the same grain."""
+    rows = stored.withColumn("_load", F.lit(0)).unionByName(fact_product(load).withColumn("_load", F.lit(1)))
+    return latest_per_key(rows, list(DIMENSION_KEYS.values()), ["_load"]).select(*stored.columns)
+
+
 def _product_observations(staged: DataFrame) -> DataFrame:
     return with_surrogate_keys(staged).select("product_sk", *PRODUCT_ATTRIBUTES, *OBSERVATION_ORDER)
 
 
+def last_observations(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
+    """:func:`dim_product` with the date, time and ``row_id`` of the observation that describes each product."""
+    return latest_per_key(_product_observations(staged), ["product_sk"], OBSERVATION_ORDER, prunable=prunable)
+
+
 def dim_product(staged: DataFrame, *, prunable: bool = False) -> DataFrame:
     """Each product URL as it was last observed, whenever that observation was loaded."""
-    latest = latest_per_key(_product_observations(staged), ["product_sk"], OBSERVATION_ORDER, prunable=prunable)
-    return latest.drop(*OBSERVATION_ORDER)
+    return last_observations(staged, prunable=prunable).drop(*OBSERVATION_ORDER)
 
 
 def merge_dim_product(stored: DataFrame | None, load: DataFrame, load_number: int) -> DataFrame:

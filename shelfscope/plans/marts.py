@@ -11,10 +11,16 @@ from shelfscope.operators.quality.suites import FACT, STAGING, warehouse_checks
 from shelfscope.operators.relational import union_all
 from shelfscope.operators.warehouse.star import (
     MART_COLUMNS,
+    OBSERVATION_ORDER,
     TABLE_KEYS,
     Star,
-    build_star,
+    dim_date,
+    dim_seller,
+    dim_time,
+    fact_product,
+    last_observations,
     merge_dim_product,
+    merge_facts,
     time_spine,
 )
 from shelfscope.schemas import STAGING_COLUMNS, ddl
@@ -23,15 +29,26 @@ from shelfscope.sources.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
-_STORED_COLUMNS = {**MART_COLUMNS, "time_spine": ("date_day",)}
-_TYPES = {**STAGING_COLUMNS, "fact_id": "string", "product_sk": "string", "seller_sk": "string", "date_day": "date"}
+_COLUMNS = {**MART_COLUMNS, "time_spine": ("date_day",)}
+# Products also keep when they were observed, which tells a late row from a new one.
+_STORED_COLUMNS = {**_COLUMNS, "dim_product": (*MART_COLUMNS["dim_product"], *OBSERVATION_ORDER)}
+_KEY_TYPES = {"fact_id": "string", "product_sk": "string", "seller_sk": "string", "row_id": "bigint"}
+_TYPES = {**STAGING_COLUMNS, **_KEY_TYPES, "date_day": "date"}
+_DIMENSIONS = {"dim_product": last_observations, "dim_seller": dim_seller, "dim_date": dim_date, "dim_time": dim_time}
+_MONTH = "date_id div 100"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _plans(staged: DataFrame) -> dict[str, DataFrame]:
+    return {FACT: fact_product(staged), **{name: derive(staged) for name, derive in _DIMENSIONS.items()}}
 
 
 class Marts:
     """The fact table, its four dimensions and the time spine, stored under one folder.
 
-    The six tables of a build bear one number, and readers take the last number that all of them have. So a build that
-    stops midway is never seen, and facts never meet older dimensions.
+    The six tables of a build bear one number, and readers take only the numbers that all of them have. So a build that
+    stops midway is never seen, and facts never meet older dimensions. Facts are partitioned by month and sorted by
+    date, and each month is read from the last build that wrote it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,27 +59,79 @@ class Marts:
         }
         self.tables[FACT].partition_by = ["month_id"]
         self.test_results = StoredTable(spark, f"{folder}/test_results")
+        self._coverage = StoredTable(spark, f"{folder}/coverage", "n_rows bigint, last_row_id bigint")
 
     def rebuild(self, staged: DataFrame) -> None:
-        """Replace all six tables from staging. Facts are partitioned by month and sorted by date."""
-        plans = build_star(staged).tables()
-        by_month = plans[FACT].withColumn("month_id", F.expr("date_id div 100")).hint("rebalance", "month_id")
-        plans[FACT] = by_month.sortWithinPartitions("month_id", "date_id")
-        build = max((batch.number for table in self.tables.values() for batch in table.batches()), default=-1) + 1
-
-        def store(name: str) -> None:
+        """Replace all six tables from staging."""
+        self._store(_plans(staged), self._next_build(), all_months=True)
+
+    def update(self, staged: DataFrame) -> None:
+        """Give the result of :meth:`rebuild` by merging only the rows that were staged since the last update.
+
+        Staging must only grow, each load above every earlier ``row_id``. Facts of months that no new row falls in are
+        neither read nor written. If the last build did not come from this method, or staging no longer has as many
+        rows up to its last ``row_id``, everything is rebuilt.
+        """
+        covered, build = self._covered(staged), self._next_build()
+        load = staged.where(F.col("row_id") > F.lit(covered))
+        if covered is not None and load.isEmpty():
+            return
+        self._coverage.append(staged.agg(F.count("*").alias("n_rows"), F.max("row_id").alias("last_row_id")), build)
+        plans = _plans(staged) if covered is None else self._merged(load, covered)
+        self._store(plans, build, all_months=covered is None)
+
+    def _complete_builds(self) -> set[int]:
+        return set.intersection(*({batch.number for batch in table.batches()} for table in self.tables.values()))
+
+    def _next_build(self) -> int:
+        tables = [*self.tables.values(), self._coverage]
+        return max((batch.number for table in tables for batch in table.batches()), default=-1) + 1
+
+    def _covered(self, staged: DataFrame) -> int | None:
+        """The ``row_id`` up to which the last build holds staging, if more can be merged into that build."""
+        builds = self._complete_builds()
+        noted = [batch for batch in self._coverage.batches() if batch.number == max(builds, default=None)]
+        # After a rebuild that stopped midway, the earlier months count as obsolete and must not be built upon.
+        if not noted or self.tables[FACT].live_batches()[0].number not in builds:
+            return None
+        n_rows, last_row_id = self._coverage.read(noted).first()
+        earlier = staged.where(F.isnull("row_id") | (F.col("row_id") <= F.lit(last_row_id)))
+        return last_row_id if earlier.count() == n_rows else None
+
+    def _merged(self, load: DataFrame, covered: int) -> dict[str, DataFrame]:
+        """The dimensions, and the months that the load touches, with the load merged in."""
+        builds, facts = self._complete_builds(), self.tables[FACT]
+        months = load.select(F.coalesce(F.expr(_MONTH).cast("string"), F.lit(_NULL_PARTITION))).distinct().collect()
+        touched = {f"month_id={row[0]}" for row in months}
+        written = facts.latest_partitions(facts.live_batches(builds))
+        stored = facts.read_partitions({month: batch for month, batch in written.items() if month in touched})
+        plans = {FACT: merge_facts(stored.select(*MART_COLUMNS[FACT]), load)}
+        for name, derive in _DIMENSIONS.items():
+            plans[name] = derive(union_all([self._read(name, builds).withColumn("row_id", F.lit(covered)), load]))
+        return plans
+
+    def _store(self, plans: dict[str, DataFrame], build: int, *, all_months: bool) -> None:
+        def store_facts() -> None:
+            by_month = plans[FACT].withColumn("month_id", F.expr(_MONTH)).hint("rebalance", "month_id")
+            write = self.tables[FACT].replace if all_months else self.tables[FACT].append
+            write(by_month.sortWithinPartitions("month_id", "date_id"), build)
+
+        def store_dimension(name: str) -> None:
             stored = self.tables[name].replace(plans[name], build)
             if name == "dim_date":
                 self.tables["time_spine"].replace(time_spine(stored), build)
 
-        concurrently(self._spark, [partial(store, name) for name in plans])
+        concurrently(self._spark, [store_facts, *(partial(store_dimension, name) for name in _DIMENSIONS)])
+
+    def _read(self, name: str, builds: set[int]) -> DataFrame:
+        table = self.tables[name]
+        batches = table.live_batches(builds)
+        return table.read_partitions(table.latest_partitions(batches)) if name == FACT else table.read(batches)
 
     def _last_build(self) -> dict[str, DataFrame]:
-        complete = set.intersection(*(set(table.batches()) for table in self.tables.values()))
-        if not complete:
+        if not (builds := self._complete_builds()):
             raise FileNotFoundError(f"no marts have been built in {self._folder}")
-        last = [max(complete)]
-        return {name: table.read(last).selectExpr(*_STORED_COLUMNS[name]) for name, table in self.tables.items()}
+        return {name: self._read(name, builds).selectExpr(*columns) for name, columns in _COLUMNS.items()}
 
     def read(self) -> Star:
         """The star as last built."""

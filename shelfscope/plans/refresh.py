@@ -1,4 +1,4 @@
-"""The nightly run: validate, publish, stream into bronze, silver and staging, rebuild the marts and test them."""
+"""The nightly run: validate, publish, stream into bronze, silver and staging, update the marts and test them."""
 
 import logging
 from typing import NamedTuple
@@ -68,5 +68,5 @@ def daily_refresh(
 
     marts = Marts(spark, f"{folder}/marts")
     staged = staging.read()
-    marts.rebuild(staged)
+    marts.update(staged)
     return Refresh(validation, marts.read(), marts.run_tests(staged))

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -50,9 +50,9 @@ class StoredTable:
         found = (_BATCH_FOLDER.fullmatch(name) for name in Folder(self.spark, self.path).names())
         return sorted(Batch(int(match[1]), match[2]) for match in found if match)
 
-    def live_batches(self) -> list[Batch]:
-        """The writes that make up the table: the last replacement and what was appended since."""
-        batches = self.batches()
+    def live_batches(self, among: Container[int] | None = None) -> list[Batch]:
+        """The last replacement and what was appended since, of all writes or of those with the given numbers."""
+        batches = [batch for batch in self.batches() if among is None or batch.number in among]
         start = max((index for index, batch in enumerate(batches) if batch.mode == "replace"), default=0)
         return batches[start:]
 
@@ -66,9 +66,10 @@ class StoredTable:
         """The table as it is now, or only the given batches."""
         return self._read([batch.folder for batch in (self.live_batches() if batches is None else batches)])
 
-    def latest_partitions(self) -> dict[str, Batch]:
-        """For each partition, such as ``day=2026-01-31``, the last batch that wrote to it."""
-        written = ((batch, Folder(self.spark, f"{self.path}/{batch.folder}").names()) for batch in self.live_batches())
+    def latest_partitions(self, batches: Sequence[Batch] | None = None) -> dict[str, Batch]:
+        """For each partition, such as ``day=2026-01-31``, the last of the live or given batches that wrote to it."""
+        batches = self.live_batches() if batches is None else batches
+        written = ((batch, Folder(self.spark, f"{self.path}/{batch.folder}").names()) for batch in batches)
         return {name: batch for batch, names in written for name in names if "=" in name}
 
     def read_partitions(self, partitions: Mapping[str, Batch]) -> DataFrame:

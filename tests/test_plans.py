@@ -21,7 +21,16 @@ from shelfscope.sources.stored import StoredTable
 from shelfscope.sources.tables import read_table
 from tests import awkward
 from tests.brute_force import payloads
-from tests.helpers import assert_same_rows, assert_same_table, by_key, read_csv_files, read_json_files, run_sql, tuples
+from tests.helpers import (
+    assert_same_rows,
+    assert_same_table,
+    by_key,
+    frame,
+    read_csv_files,
+    read_json_files,
+    run_sql,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -80,6 +89,41 @@ def test_a_build_that_stopped_midway_is_not_seen(spark, tables, tmp_path):
     assert_same_rows(marts.read().fact_product, build_star(staged).fact_product)
 
 
+def test_updates_equal_a_rebuild(spark, tables, tmp_path):
+    marts, staged = Marts(spark, str(tmp_path)), tables("staged_listings")
+    row_ids = sorted(row_id for (row_id,) in tuples(staged.select("row_id")))
+    for last in (row_ids[len(row_ids) // 3], row_ids[2 * len(row_ids) // 3], row_ids[-1], row_ids[-1]):
+        marts.update(staged.where(F.col("row_id") <= last))
+    assert [batch.mode for batch in marts.tables["fact_product"].batches()] == ["replace", "append", "append"]
+    updated = marts.read().tables()
+    for name, expected in build_star(staged).tables().items():
+        assert_same_rows(updated[name], expected)
+
+
+def test_an_update_rewrites_only_its_months_and_survives_a_stop(spark, tmp_path):
+    observed = [(20260105, 1.0), (20260205, 2.0), (None, 3.0), (20260105, 4.0), (None, 5.0), (20260106, 6.0)]
+    offer = {"product_url": "https://shop.example/a", "product_seller": "shop", "time_id": 0}
+    rows = [
+        offer | {"row_id": row_id, "date_id": day, "product_current_price": price, "product_name": f"name {row_id}"}
+        for row_id, (day, price) in enumerate(observed)
+    ]
+    marts, staged = Marts(spark, str(tmp_path)), frame(spark, "staged_listings", rows)
+
+    def prices():
+        return sorted(row.product_current_price for row in marts.read().fact_product.collect())
+
+    marts.update(staged.where("row_id < 3"))
+    with pytest.raises(PySparkException, match="stopped midway"):
+        marts.update(staged.withColumn("meridiem", F.raise_error("stopped midway").cast("string")))
+    assert prices() == [1, 2, 3]
+    marts.update(staged)
+    assert prices() == [2, 4, 5, 6]
+    assert tuples(marts.read().dim_product.select("product_name")) == [("name 1",)]
+    assert len(list(tmp_path.glob("fact_product/*/month_id=202602"))) == 1
+    marts.update(staged.where("row_id != 3"))
+    assert prices() == [1, 2, 5, 6]
+
+
 def test_merged_loads_equal_a_rebuild_and_repeats_change_nothing(tables, stored):
     staged = tables("staged_listings")
     loads = [staged.where(F.col("row_id") % 4 == remainder) for remainder in (2, 0, 3, 1)]
