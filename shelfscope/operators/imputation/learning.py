@@ -60,16 +60,24 @@ def train(examples: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def predict(rows: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Replace the ``name`` of distinct rows by the label ``predicted`` from it; null if the model knows no term."""
-    identity, keys = rows.drop("name").columns, [*per, "term"]
-
-    def one_row_per_term(named: DataFrame) -> DataFrame:
-        return named.select(*identity, F.explode_outer(terms("name")).alias("term"))
+    """Replace the ``name`` of distinct rows by the label ``predicted`` from it; null if the model knows no term.
 
-    common = hot_keys(rows, keys, derive=one_row_per_term)
-    votes = lookup(one_row_per_term(rows), model, keys, salt_by=identity, hot=common)
-    tallies = votes.groupBy(*identity, "predicted").agg(F.sum("weight").alias("votes"))
-    return latest_per_key(tallies, identity, ["votes", "predicted"]).drop("votes")
+    A term carries only the number of its row. The other columns may be as long as the name, so a copy of them for each
+    term would grow with the square of that length. The numbered rows are stored, so that a retry cannot renumber them.
+    """
+    identity, keys = rows.drop("name").columns, [*per, "term"]
+    distinct = rows.groupBy(*identity).agg(F.collect_list("name").alias("_names"))
+    numbered = materialize(distinct.withColumn("_number", F.monotonically_increasing_id()), "questions")
+
+    def one_row_per_term(questions: DataFrame) -> DataFrame:
+        named = questions.select("_number", *per, F.explode("_names").alias("name"))
+        return named.select("_number", *per, F.explode(terms("name")).alias("term"))
+
+    common = hot_keys(numbered, keys, derive=one_row_per_term)
+    votes = lookup(one_row_per_term(numbered), model, keys, salt_by=["_number"], hot=common)
+    tallies = votes.groupBy("_number", "predicted").agg(F.sum("weight").alias("votes"))
+    winners = latest_per_key(tallies, ["_number"], ["votes", "predicted"])
+    return numbered.join(winners, "_number", "left").select(*identity, "predicted")
 
 
 def answer_from_products(misses: DataFrame, products: DataFrame) -> DataFrame:

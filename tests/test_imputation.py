@@ -251,6 +251,16 @@ def test_the_learned_model_replaces_only_defaults(spark, data_dir):
             assert before in (after, default)
 
 
+def test_rows_that_differ_only_in_name_vote_together_and_silent_rows_stay(spark):
+    votes = [("milk", "dairy", 2), ("drill", "tools", 3), ("cola", "drinks", 3)]
+    model = frame(spark, "term string, predicted string, weight bigint", votes)
+    names = {"repeated": ["milk", "milk", "drill"], None: ["milk", None], "tie": ["cola drill"]}
+    names |= {"new": ["kettle"], "nameless": [None, ""]}
+    rows = frame(spark, "key string, name string", [(key, name) for key, own in names.items() for name in own])
+    expected = [("repeated", "dairy"), (None, "dairy"), ("tie", "tools"), ("new", None), ("nameless", None)]
+    assert_same_rows(learning.predict(rows, model), expected)
+
+
 def test_predictions_ignore_case_and_held_out_labels(spark):
     products = [
         ("a1", "Acme milk", "dairy", " Acme"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import graphs, joins, relational
 from shelfscope.operators.graphs import lineages, shortest_depths
+from shelfscope.operators.imputation import gaps, learning
 from shelfscope.operators.series import with_earlier
 from shelfscope.queries.directory import all_queries
 from shelfscope.sources.tables import read_table
@@ -108,6 +109,33 @@ def test_picking_rows_per_key_starts_before_the_shuffle(lopsided):
     assert re.search("(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(top))
 
 
+def shuffled_bytes(spark):
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(index).totalShuffleWrite() for index in range(executors.size()))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_voting_shuffles_in_proportion_to_the_length_of_titles(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    known = [("Zed cola", "drinks", "soda", "Zed")]
+    products = frame(spark, ", ".join(f"{name} string" for name in ("product_name", *gaps.TARGETS)), known)
+
+    def shuffled_for(words):
+        # Titles of random words, made up for the test.
+        draw = random.Random(words)
+        titles = [" ".join(["cola", *(draw.randbytes(4).hex() for _ in range(words))]) for _ in range(5)]
+        questions = [(gaps.BRAND, title, title.upper()) for title in titles]
+        misses = frame(spark, "target_field string, cache_key string, product_name string", questions)
+        before = shuffled_bytes(spark)
+        assert_same_rows(learning.answer_from_products(misses, products), [(*asked, "zed") for asked in questions])
+        return shuffled_bytes(spark) - before
+
+    assert 0 < shuffled_for(800) < 5 * shuffled_for(200)
+
+
 def test_a_kept_column_is_computed_once(lopsided):
     assert plan_of(relational.keep(lopsided, F.col("text") > "8")).count("sha2") == 1
 
