@@ -8,32 +8,38 @@ from shelfscope.functions.urls import query_parameter
 from shelfscope.operators.catalog.attributes import extract_memory_storage, match_known_brands
 from shelfscope.operators.catalog.titles import split_titles
 from shelfscope.operators.cleaning.taxonomy import Taxonomy, normalize_labels, resolve_taxonomy
-from shelfscope.operators.joins import lookup
+from shelfscope.operators.joins import hot_keys, lookup
 from shelfscope.sources.workspace import materialize
 
 FAMILY_ID_LENGTH = 12
 
+_IDENTITY = ("_seller", "identity_kind", "_identity")
+
+
+def _with_identity(listings: DataFrame) -> DataFrame:
+    content = [or_empty(name) for name in ("title", "product_current_price", "product_image_url")]
+    stated_id = F.when(F.col("product_url").contains("id="), query_parameter("product_url", "id"))
+    kind = F.when(F.isnotnull("_id"), "id").when(F.isnotnull("_url"), "url").otherwise("content")
+    identity = F.coalesce("_id", "_url", F.to_json(F.array(*content)), F.lit(""))
+    read = listings.withColumns({"_id": stated_id, "_url": trimmed(non_placeholder("product_url"))})
+    return read.withColumns({"_seller": or_empty("seller"), "identity_kind": kind, "_identity": identity})
+
 
 def dedup_by_identity(listings: DataFrame) -> DataFrame:
     """Mark each seller's first listing of a product with ``is_kept`` and point all to it with ``kept_listing_id``.
 
     ``identity_kind`` says what identified the product: the URL's ``id`` parameter, else the URL, else its content.
     """
-    content = [or_empty(name) for name in ("title", "product_current_price", "product_image_url")]
-    kind = F.when(F.isnotnull("_id"), "id").when(F.isnotnull("_url"), "url").otherwise("content")
-    identity = F.coalesce("_id", "_url", F.to_json(F.array(*content)), F.lit(""))
-    keys = {"_seller": or_empty("seller"), "identity_kind": kind, "_identity": identity}
-    identified = listings.withColumns(
-        {"_id": query_parameter("product_url", "id"), "_url": trimmed(non_placeholder("product_url"))}
-    ).withColumns(keys)
+    identified = _with_identity(listings)
     repeated = (
-        identified.groupBy(*keys)
+        identified.groupBy(*_IDENTITY)
         .agg(F.min("listing_id").alias("_first"), F.count("*").alias("_listings"))
         .where(F.col("_listings") > 1)
     )
     first = F.coalesce("_first", "listing_id")
     marks = [first.alias("kept_listing_id"), (first == F.col("listing_id")).alias("is_kept")]
-    compared = lookup(identified, repeated, list(keys), salt_by=["listing_id"])
+    hot = hot_keys(listings, _IDENTITY, _with_identity)
+    compared = lookup(identified, repeated, _IDENTITY, salt_by=["listing_id"], hot=hot)
     return compared.select(*listings.columns, "identity_kind", *marks)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators import graphs, joins, relational
+from shelfscope.operators.catalog.identity import dedup_by_identity
 from shelfscope.operators.graphs import lineages, shortest_depths
 from shelfscope.operators.imputation import gaps, learning
 from shelfscope.operators.series import with_earlier
@@ -136,6 +137,41 @@ def test_voting_shuffles_in_proportion_to_the_length_of_titles(spark, settings):
     assert 0 < shuffled_for(800) < 5 * shuffled_for(200)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_hot_identities_are_found_without_reading_every_url(lopsided, monkeypatch):
+    sampled, sample = [], type(lopsided).sample
+    monkeypatch.setattr(type(lopsided), "sample", lambda it, *by, **how: sampled.append(it) or sample(it, *by, **how))
+    unknown = [F.lit("").alias(name) for name in ("seller", "title", "product_current_price", "product_image_url")]
+    listings = lopsided.select(F.col("id").alias("listing_id"), F.col("key").alias("product_url"), *unknown)
+    assert "_salt" in plan_of(dedup_by_identity(listings))
+    assert ["regexp_extract" in plan_of(rows) for rows in sampled] == [False]
+
+
+@pytest.mark.parametrize("small_bytes", [0, joins.SMALL_INPUT_BYTES])
+def test_odd_listings_are_marked_and_stay_whole_at_any_size(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", small_bytes)
+    # Listings made up for the test, each with its kind of identity, its product's first listing and whether it is that.
+    cases = [
+        ((1, None, "/a", None), ("url", 1, True)),
+        ((2, "", " /a\t", None), ("url", 1, False)),
+        ((None, "", "/a", None), ("url", 1, None)),
+        ((3, "shop", "/a", None), ("url", 3, True)),
+        ((3, "shop", "/a", None), ("url", 3, True)),
+        ((4, "shop", "/b?id=&id=/a", None), ("id", 3, False)),
+        ((3, "shop", "/c?id=/a#id=9", None), ("id", 3, True)),
+        ((5, "shop", "/c?grid=1#id=9", None), ("url", 5, True)),
+        ((6, "shop", None, None), ("content", 6, True)),
+        ((7, "shop", "", ""), ("content", 6, False)),
+        ((8, "shop", "N/A", "Lamp"), ("content", 8, True)),
+        ((9, "shop", '["","",""]', None), ("url", 9, True)),
+        ((10, "shop", "\t", None), ("url", 10, True)),
+    ]
+    columns = ("listing_id", "seller", "product_url", "title")
+    listings = frame(spark, "raw_listings", [dict(zip(columns, values, strict=True)) for values, _ in cases])
+    expected = [(*row, *marks) for row, (_, marks) in zip(tuples(listings), cases, strict=True)]
+    assert_same_rows(dedup_by_identity(listings), expected)
+
+
 def test_a_kept_column_is_computed_once(lopsided):
     assert plan_of(relational.keep(lopsided, F.col("text") > "8")).count("sha2") == 1
 
