@@ -25,6 +25,17 @@ def _with_identity(listings: DataFrame) -> DataFrame:
     return read.withColumns({"_seller": or_empty("seller"), "identity_kind": kind, "_identity": identity})
 
 
+def _swap_keys_with_nulls(identified: DataFrame) -> DataFrame:
+    """Null the seller and URL where they equal their key, and put the key where they are null.
+
+    They nearly always equal it, so a shuffle then moves them only once. Keys are never null, so a second swap restores
+    the rows exactly.
+    """
+    keys = {"seller": "_seller", "product_url": "_identity"}
+    swapped = {name: F.when(F.isnull(name), F.col(key)).otherwise(F.nullif(name, key)) for name, key in keys.items()}
+    return identified.withColumns(swapped)
+
+
 def dedup_by_identity(listings: DataFrame) -> DataFrame:
     """Mark each seller's first listing of a product with ``is_kept`` and point all to it with ``kept_listing_id``.
 
@@ -39,8 +50,8 @@ def dedup_by_identity(listings: DataFrame) -> DataFrame:
     first = F.coalesce("_first", "listing_id")
     marks = [first.alias("kept_listing_id"), (first == F.col("listing_id")).alias("is_kept")]
     hot = hot_keys(listings, _IDENTITY, _with_identity)
-    compared = lookup(identified, repeated, _IDENTITY, salt_by=["listing_id"], hot=hot)
-    return compared.select(*listings.columns, "identity_kind", *marks)
+    compared = lookup(_swap_keys_with_nulls(identified), repeated, _IDENTITY, salt_by=["listing_id"], hot=hot)
+    return _swap_keys_with_nulls(compared).select(*listings.columns, "identity_kind", *marks)
 
 
 def product_families(listings: DataFrame, taxonomy: Taxonomy) -> DataFrame:

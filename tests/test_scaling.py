@@ -147,6 +147,17 @@ def test_hot_identities_are_found_without_reading_every_url(lopsided, monkeypatc
     assert ["regexp_extract" in plan_of(rows) for rows in sampled] == [False]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_url_is_shuffled_once_to_be_counted_and_once_with_its_listing(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    # Random URLs, made up for the test and too long for compression to hide a second copy.
+    urls = [f"/{random.Random(number).randbytes(50_000).hex()}" for number in range(10)]
+    rows = [{"listing_id": number, "product_url": url} for number, url in enumerate(urls)]
+    before = shuffled_bytes(spark)
+    assert len(tuples(dedup_by_identity(frame(spark, "raw_listings", rows)))) == len(urls)
+    assert 0 < shuffled_bytes(spark) - before < 2.5 * sum(map(len, urls))
+
+
 @pytest.mark.parametrize("small_bytes", [0, joins.SMALL_INPUT_BYTES])
 def test_odd_listings_are_marked_and_stay_whole_at_any_size(spark, monkeypatch, small_bytes):
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", small_bytes)
