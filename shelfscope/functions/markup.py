@@ -5,7 +5,10 @@ Their quantifiers are possessive, so long pages neither backtrack nor exhaust th
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +25,21 @@ _VALUE = r"""["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)"""
 _CONTENT = r"((?:[^<]++|<(?!/?\1[\s/>]))*+)</\1\s*+>"
 
 
+def _words(one_or_more: str | Sequence[str]) -> Sequence[str]:
+    return [one_or_more] if isinstance(one_or_more, str) else one_or_more
+
+
+def _tag_name(tags: Sequence[str]) -> str:
+    """A pattern for ``<`` and one of the tags, or any if there are none, which is its first group.
+
+    Java skips ahead to the literal text that a pattern starts with, but a group ends that text and it then tries every
+    position. So a single tag is matched first and captured afterwards.
+    """
+    if tags and len(tags) == 1:
+        return f"<{re.escape(tags[0])}(?<=({re.escape(tags[0])}))"
+    return f"<({any_of(tags) if tags else '[a-z][a-z0-9:-]*+'})"
+
+
 def _up_to_value_of(attribute: str) -> str:
     name = rf"{re.escape(attribute)}\s*+="
     return rf"(?:\s*+(?!{name}){_ATTRIBUTE})*+\s*+{name}\s*+"
@@ -35,13 +53,21 @@ class Selector:
     css_class: str | tuple[str, ...] | None = None
     having: tuple[str, str] | None = None
 
+    def _searchable(self, markup: ColumnOrName) -> ColumnOrName:
+        """The markup, emptied where it never mentions the class, which spares reading the attributes of every tag.
+
+        An expression is left as it is, because it would be computed twice.
+        """
+        if not self.css_class or not isinstance(markup, str):
+            return markup
+        mentioned = reduce(or_, map(F.col(markup).contains, _words(self.css_class)))
+        return F.when(~mentioned, "").otherwise(F.col(markup))
+
     def _start(self) -> str:
         """A pattern for the start of the opening tag, whose first group is the tag's name."""
-        tags = [self.tag] if isinstance(self.tag, str) else self.tag
-        pattern = rf"<({any_of(tags) if tags else '[a-z][a-z0-9:-]*+'})(?=[\s/>])"
+        pattern = rf"{_tag_name(_words(self.tag))}(?=[\s/>])"
         if self.css_class:
-            classes = [self.css_class] if isinstance(self.css_class, str) else self.css_class
-            word = rf"""(?:["'](?:[^"']*\s)?)?{any_of(classes)}[\s"'>]"""
+            word = rf"""(?:["'](?:[^"']*\s)?)?{any_of(_words(self.css_class))}[\s"'>]"""
             pattern += f"(?={_up_to_value_of('class')}{word})"
         if self.having:
             name, value = self.having
@@ -50,19 +76,19 @@ class Selector:
 
     def opening_tags(self, markup: ColumnOrName) -> Column:
         """The opening tag of every match."""
-        return extract_all(markup, self._start() + _REST_OF_TAG)
+        return extract_all(self._searchable(markup), self._start() + _REST_OF_TAG)
 
     def elements(self, markup: ColumnOrName) -> Column:
         """Every match from its opening to its closing tag."""
-        return extract_all(markup, self._start() + _REST_OF_TAG + _CONTENT)
+        return extract_all(self._searchable(markup), self._start() + _REST_OF_TAG + _CONTENT)
 
     def contents(self, markup: ColumnOrName) -> Column:
         """The markup inside every match."""
-        return extract_all(markup, self._start() + _REST_OF_TAG + _CONTENT, 2)
+        return extract_all(self._searchable(markup), self._start() + _REST_OF_TAG + _CONTENT, 2)
 
     def content(self, markup: ColumnOrName) -> Column:
         """The markup inside the first match; null if it is empty or absent."""
-        return extract(markup, self._start() + _REST_OF_TAG + _CONTENT, 2)
+        return extract(self._searchable(markup), self._start() + _REST_OF_TAG + _CONTENT, 2)
 
     def text(self, markup: ColumnOrName) -> Column:
         """The cleaned text of the first match; null if it is empty or absent."""
@@ -70,11 +96,11 @@ class Selector:
 
     def attributes(self, markup: ColumnOrName, name: str) -> Column:
         """The attribute's value, as written, in every match that has it."""
-        return extract_all(markup, self._start() + _up_to_value_of(name) + _VALUE, 2)
+        return extract_all(self._searchable(markup), self._start() + _up_to_value_of(name) + _VALUE, 2)
 
     def attribute(self, markup: ColumnOrName, name: str) -> Column:
         """The attribute's value, as written, in the first match that has it; null if it is empty or absent."""
-        return extract(markup, self._start() + _up_to_value_of(name) + _VALUE, 2)
+        return extract(self._searchable(markup), self._start() + _up_to_value_of(name) + _VALUE, 2)
 
 
 def meta_tags(markup: ColumnOrName) -> Column:
@@ -82,7 +108,7 @@ def meta_tags(markup: ColumnOrName) -> Column:
     meta = Selector("meta")
 
     def read(tag: Column) -> Column:
-        names = {attribute: F.trim(meta.attribute(tag, attribute)) for attribute in ("property", "name")}
+        names = {key: F.when(tag.contains(key), F.trim(meta.attribute(tag, key))) for key in ("property", "name")}
         return record(**names, content=clean_or_null(meta.attribute(tag, "content")))
 
     return F.filter(F.transform(meta.opening_tags(markup), read), lambda tag: tag["content"].isNotNull())

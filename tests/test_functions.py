@@ -101,6 +101,22 @@ def test_attributes_are_not_found_inside_other_attributes(spark):
     assert evaluate(spark, Selector("img").attribute("value", "src"), tags) == list(tags.values())
 
 
+@pytest.mark.parametrize("markup", [str, F.col])
+@pytest.mark.parametrize("selector", [Selector("del"), Selector(("del", "s")), Selector(css_class=("old", "w.s"))])
+def test_selectors_tell_missing_markup_from_markup_without_a_match(spark, selector, markup):
+    # Odd and cut-off markup, made up for the test.
+    pages = {
+        None: None,
+        "": [],
+        "<p>new</p>": [],
+        "<delta class='older was'>old del</delta>": [],
+        "<del class=old>cut off": [],
+        "<del title='a < b > c' class='x old'>9</del >": ["9"],
+        '<del class="w.s">٩<b>8</b></del><del class=w.s></del>': ["٩<b>8</b>", ""],
+    }
+    assert evaluate(spark, selector.contents(markup("value")), pages) == list(pages.values())
+
+
 def test_csv_written_by_the_standard_library_is_read_back(spark):
     cells = random_texts(['"', ",", "\n", "\r\n", "\\", "a", "ب", " "], count=900, longest=4)
     rows = [cells[start : start + 3] for start in range(0, len(cells), 3)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import graphs, joins, relational
 from shelfscope.operators.catalog.identity import dedup_by_identity
+from shelfscope.operators.extraction.product_pages import page_listings
 from shelfscope.operators.graphs import lineages, shortest_depths
 from shelfscope.operators.imputation import gaps, learning
 from shelfscope.operators.series import with_earlier
@@ -279,6 +280,12 @@ def test_the_kind_of_fetch_is_filtered_in_the_scan(spark, sample_dir):
     assert "EqualTo(kind,product_page)" in plan_of(QUERIES["page_metadata"](spark, sample_dir), "formatted")
 
 
+def test_pages_are_searched_for_literal_text_before_their_tags_are_read(spark, sample_dir):
+    plan = plan_of(page_listings(read_table(spark, sample_dir, "landed_payloads")))
+    assert set(re.findall(r"Contains\(body#\d+, ([\w-]+)\)", plan)) >= {"breadcrumbs", "saving", "special-price"}
+    assert set(re.findall(r"\(body#\d+, <(\w+)", plan)) >= {"meta", "script", "del"}
+
+
 def test_the_cleaning_chain_generates_no_method_too_large_to_compile(spark, sample_dir, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(QUERIES["clean_listings"](spark, sample_dir), "codegen"))
