Stop shuffling totals that stockout_spells does not need

Symptom: stockout_spells wrote 103 MB of shuffle and read 123 MB for 21 MB of staged listings.
Evidence: Every product's history was totalled per ten days and again per in-stock observation; histories are sparse, so 345,089 rows gave over 300,000 partial totals each time, and the ten-day ones went through three shuffles.
Fix: Total only what is needed: cut into periods just the histories that a sample shows to be long, and group just the observations that can belong to a stock-out or end one.
Effect: at 1 GB of input CPU 247 -> 199 s, shuffle 1.10 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 193 -> 111 MB; at 6 GB of input CPU 591 -> 406 s, shuffle 6.62 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 243 MB; with hot keys, at 1 GB of input CPU 240 -> 216 s, shuffle 1.10 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 193 -> 111 MB.

@@ -5,14 +5,14 @@ A series is one product at one seller. Rows whose URL is a placeholder belong to
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import is_blank, is_placeholder
 from shelfscope.functions.title_keys import name_key
 from shelfscope.operators.joins import lookup
 from shelfscope.operators.relational import keep, latest_per_key
-from shelfscope.operators.series import Running, with_earlier
+from shelfscope.operators.series import Running, in_long_series, with_earlier
 from shelfscope.operators.warehouse.star import OBSERVATION_ORDER, dim_product, fact_product
 from shelfscope.operators.warehouse.wide import coerce_report_types
 
@@ -24,9 +24,9 @@ def _observations(staged: DataFrame, *values: str) -> DataFrame:
     return fact_product(staged.where(~is_placeholder("product_url")), prunable=True).select(*SERIES, *MOMENT, *values)
 
 
-def _with_history(observations: DataFrame, running: Mapping[str, Running]) -> DataFrame:
+def _with_history(observations: DataFrame, running: Mapping[str, Running], long: Column | None = None) -> DataFrame:
     """A series has at most one fact per second, so ten days of it are at most 864,000 rows for one task."""
-    return with_earlier(observations, SERIES, MOMENT, F.floor(F.col("date_id") / 10), running)
+    return with_earlier(observations, SERIES, MOMENT, F.floor(F.col("date_id") / 10), running, long)
 
 
 def price_change_events(staged: DataFrame) -> DataFrame:
@@ -52,12 +52,19 @@ def price_change_events(staged: DataFrame) -> DataFrame:
 def stockout_spells(staged: DataFrame) -> DataFrame:
     """Every run of out-of-stock observations, and the date on which the product was seen back in stock.
 
-    A run and the observation that ends it have the same last in-stock moment before them, which groups them.
+    A run and the observation that ends it have the same last in-stock moment before them, which groups them. Most
+    other observations follow no stock-out, and are dropped before that.
     """
     sold_out, moment = F.col("product_availability") == 0, F.struct(*MOMENT)
     stated = _observations(staged, "product_availability").where(sold_out.isNotNull())
+    running = {
+        "last_in_stock": (F.max, F.when(~sold_out, moment)),
+        "last_day_out": (F.max, F.when(sold_out, F.col("date_id"))),
+    }
+    may_end_a_run = F.col("last_day_out") >= F.coalesce("last_in_stock.date_id", "last_day_out")
     return (
-        _with_history(stated, {"last_in_stock": (F.max, F.when(~sold_out, moment))})
+        _with_history(stated, running, in_long_series(staged, SERIES, _observations))
+        .where(sold_out | may_end_a_run)
         .groupBy(*SERIES, "last_in_stock")
         .agg(
             F.min(F.when(sold_out, moment)).alias("start"),

@@ -5,15 +5,41 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators.joins import is_small
+
 Running = tuple[Callable[[str], Column], Column]
 
+# A series is long from about this many rows, which is still few for one task and twenty in the sample.
+LONG_SERIES_ROWS = 20_000
+SAMPLE_FRACTION = 0.001
+MAX_LISTED_SERIES = 1000
+
+
+def in_long_series(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]) -> Column:
+    """A condition on the keys of the series that a sample shows to be long, or of all if those are too many to list.
+
+    It only steers :func:`with_earlier`, so a wrong guess cannot change a result. ``derive`` turns the sample into rows
+    of series.
+    """
+    if is_small(rows):
+        return F.lit(False)
+    series = F.xxhash64(*keys)
+    counts = derive(rows.sample(SAMPLE_FRACTION, seed=0)).groupBy(series.alias("series")).count()
+    long = counts.where(F.col("count") >= LONG_SERIES_ROWS * SAMPLE_FRACTION).take(MAX_LISTED_SERIES + 1)
+    return F.lit(True) if len(long) > MAX_LISTED_SERIES else series.isin([row.series for row in long])
+
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column, running: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    period: Column,
+    running: Mapping[str, Running],
+    long: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of each row's series.
 
-    No task holds a whole series. Each is cut into periods, the periods' totals are accumulated, and every period
+    No task holds a whole long series. Each is cut into periods, the periods' totals are accumulated, and every period
     then starts with one extra row that stands for everything before it.
 
     Args:
@@ -21,14 +47,18 @@ def with_earlier(
         order: Columns that order a series, without nulls or ties.
         period: An expression that never decreases along ``order``.
         running: For each new column, ``F.min``, ``F.max`` or ``F.sum`` and the value that it aggregates.
+        long: The series to cut, from :func:`in_long_series`; by default all. The others need no totals, which for a
+            sparse series are nearly as many as its rows.
     """
 
     def over_earlier(partition: Sequence[str], sort: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(window) for name, (aggregate, _) in running.items()}
 
-    values = rows.withColumns({"_period": period, **{name: value for name, (_, value) in running.items()}})
-    totals = values.groupBy(*keys, "_period").agg(*(total(name).alias(name) for name, (total, _) in running.items()))
+    cut = F.lit(True) if long is None else long
+    values = rows.withColumns({"_period": F.when(cut, period), **{name: value for name, (_, value) in running.items()}})
+    periods = values.where(cut).groupBy(*keys, "_period")
+    totals = periods.agg(*(total(name).alias(name) for name, (total, _) in running.items()))
     openers = totals.withColumns(over_earlier(keys, ["_period"]))
     return (
         values.unionByName(openers, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """The shapes of plans that scale, and the paths that only large or lopsided data takes."""
 
 import contextlib
+import hashlib
 import io
 import random
 import re
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import graphs, joins, relational
+from shelfscope.operators import graphs, joins, relational, series
+from shelfscope.operators.analytics import history
 from shelfscope.operators.catalog.identity import dedup_by_identity
 from shelfscope.operators.extraction.product_pages import page_listings
 from shelfscope.operators.graphs import lineages, shortest_depths
@@ -203,6 +205,64 @@ def test_running_aggregates_by_period_equal_those_over_the_whole_series(lopsided
     assert_same_rows(with_earlier(rows, ["key"], ["id"], F.floor(F.col("id") / 20), running), expected)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_only_long_series_are_cut_unless_they_are_too_many_to_list(lopsided, monkeypatch):
+    def cut():
+        return lopsided.where(series.in_long_series(lopsided, ["key"], lambda sample: sample))
+
+    assert tuples(cut().groupBy("key").count()) == [("hot", 30_000)]
+    monkeypatch.setattr(series, "MAX_LISTED_SERIES", 0)
+    assert cut().count() == 90_000
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_short_stock_histories_shuffle_no_totals(spark, sample_dir):
+    plan = plan_of(QUERIES["stockout_spells"](spark, sample_dir))
+    assert plan.count("Window [") == 1
+    assert plan.count("Exchange") <= 3
+
+
+@pytest.mark.parametrize("cut", ["false", "product_sk = md5('/a')", "true"])
+def test_stockouts_among_odd_rows_are_the_same_whichever_series_are_cut(spark, monkeypatch, cut):
+    monkeypatch.setattr(history, "in_long_series", lambda *_: F.expr(cut))
+    # Observations made up for the test, with a copy, corrections, null keys and placeholder URLs.
+    observations = [
+        (1, "/a", "shop", 20260101, 1, 1),
+        (2, "/a", "shop", 20260101, 2, 0),
+        (2, "/a", "shop", 20260101, 2, 0),
+        (3, "/a", "shop", 20260101, 3, 24),
+        (4, "/a", "shop", 20260102, 1, 1),
+        (5, "/a", "shop", 20260109, None, 0),
+        (6, "/a", "shop", 20260215, 1, 1),
+        (7, "/a", "shop", 20260215, 1, None),
+        (8, "/a", "shop", 20260320, 1, 1),
+        (9, "/a", "shop", 20260320, 1, 0),
+        (10, "/a", "shop", 20260501, 1, 1),
+        (11, "/a", "shop", 20260601, 1, 0),
+        (12, "/a", None, None, 1, 1),
+        (13, "/a", None, 20260101, 1, 0),
+        (14, "/a", None, 20260301, 1, 1),
+        (15, "/b", "", None, 1, 0),
+        (16, "/b", "", 20260105, 1, 0),
+        (17, "/b", "", 20260125, 1, 1),
+        (18, "/c", "shop", 20260101, 1, 1),
+        (19, None, "shop", 20260101, 1, 0),
+        (20, "unknown", "shop", 20260101, 1, 0),
+    ]
+    spells = [
+        ("/a", "shop", 20260101, 2, 20260101, 1, 20260101),
+        ("/a", "shop", 20260109, None, 20260320, 2, 20260501),
+        ("/a", "shop", 20260601, 1, 20260601, 1, None),
+        ("/a", None, 20260101, 1, 20260101, 1, 20260301),
+        ("/b", "", 20260105, 1, 20260105, 1, 20260125),
+    ]
+    columns = ("row_id", "product_url", "product_seller", "date_id", "time_id", "product_availability")
+    staged = frame(spark, "staged_listings", [dict(zip(columns, values, strict=True)) for values in observations])
+    keys = {text: hashlib.md5(text.encode()).hexdigest() for text in ("/a", "/b", "shop", "")}
+    expected = [(keys[url], keys.get(seller), *spell) for url, seller, *spell in spells]
+    assert_same_rows(history.stockout_spells(staged), expected)
+
+
 def test_the_walk_agrees_with_a_queue(spark):
     draw = random.Random(1)
     edges = [("large", str(draw.randrange(40)), str(draw.randrange(60))) for _ in range(150)]
